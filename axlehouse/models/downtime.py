@@ -45,7 +45,7 @@ def bookings(maintenance: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 
 def train(orders: DataFrame) -> DataFrame:
-    """The model, as a table of expected ``hours`` per job and make."""
+    """The model, as a table of expected ``hours`` per job and known make."""
     medians = checkpointed(
         orders.where("downtime_hours BETWEEN 0 AND 1e6")
         .rollup("job", "make")
@@ -61,6 +61,7 @@ def train(orders: DataFrame) -> DataFrame:
     return (
         medians.withColumn("fleet_hours", fleet)
         .withColumn("job_hours", F.max(job_hours).over(Window.partitionBy("job")))
+        .where("make IS DISTINCT FROM ''")
         .selectExpr("job", "make", f"{hours} AS hours")
     )
 

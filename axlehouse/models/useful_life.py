@@ -41,6 +41,9 @@ QUANTILES = {"earliest_days": 0.1, "remaining_days": 0.5, "latest_days": 0.9}
 MIN_WARNED_REPAIRS = 3
 MIN_LIFT = 2
 
+# A warning stays open until the component is repaired, or for this long.
+WARNING_LIFE_DAYS = 14
+
 
 def observations(
     telemetry: DataFrame,
@@ -52,7 +55,8 @@ def observations(
 ) -> DataFrame:
     """Each component on ``as_of`` and on the same weekday of the ``weeks`` before.
 
-    Readings and orders dated after ``as_of`` are left out, so the past can be replayed.
+    Readings and orders dated after ``as_of`` are left out, so the past can be replayed. The lists
+    gathered here hold at most one date per calendar day, however much a vehicle reports.
     """
     end = F.lit(as_of)
     telemetry = telemetry.where(F.to_date("event_ts") <= end)
@@ -61,33 +65,18 @@ def observations(
         F.lit(ROUTINE),
     )
     work = maintenance.where(F.col("service_date") <= end).withColumn("work_type", component)
-    weeks_back = F.floor(F.datediff(end, "day") / 7).cast("int").alias("weeks_back")
-
-    # At most one date per day of the log is gathered for a component.
-    repairs = work.groupBy("vehicle_id", F.col("work_type").alias("component")).agg(
-        F.collect_set("service_date").alias("repairs")
-    )
-    warnings = (
-        _warnings(telemetry, work)
-        .groupBy("vehicle_id", "component", weeks_back)
-        .agg(F.collect_set("day").alias("warned_on"))
-    )
-    earlier_weeks = (
-        Window.partitionBy("vehicle_id").orderBy("weeks_back").rangeBetween(1, 4)
-    )
-    heat = (
-        daily_signals(telemetry)
-        .groupBy("vehicle_id", weeks_back)
-        .agg(F.try_divide(F.sum("excess_heat"), F.sum("moving_readings")).alias("heat"))
-        .withColumn("heat_trend", F.col("heat") - F.avg("heat").over(earlier_weeks))
+    histories = (
+        work.selectExpr("vehicle_id", "work_type AS component", "service_date")
+        .unionByName(_warnings(telemetry, work), allowMissingColumns=True)
+        .groupBy("vehicle_id", "component")
+        .agg(F.collect_set("service_date").alias("repairs"), F.collect_set("day").alias("warnings"))
     )
     grid = (
         current_attributes(vehicles, "year")
         .withColumn("component", F.explode(F.lit(list(components))))
-        .join(repairs, ["vehicle_id", "component"], "left")
+        .join(histories, ["vehicle_id", "component"], "left")
         .withColumn("weeks_back", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
-        .join(heat, ["vehicle_id", "weeks_back"], "left")
-        .join(warnings, ["vehicle_id", "component", "weeks_back"], "left")
+        .join(_weekly_heat(telemetry, as_of), ["vehicle_id", "weeks_back"], "left")
         .withColumns({"as_of_date": F.date_sub(end, 7 * F.col("weeks_back")), "log_end": end})
     )
     return _described(grid, list(components))
@@ -103,16 +92,34 @@ def _warnings(telemetry: DataFrame, work: DataFrame) -> DataFrame:
     reported = telemetry.select(
         "vehicle_id", event_date().alias("day"), F.explode("dtc_codes").alias("code")
     )
-    return lookup_join(reported, warning_codes, ["code"])
+    return lookup_join(reported, warning_codes, ["code"]).drop("code")
+
+
+def _weekly_heat(telemetry: DataFrame, as_of: date) -> DataFrame:
+    """How hot each engine ran in each week before ``as_of``, and against the month before that."""
+    month_before = Window.partitionBy("vehicle_id").orderBy("weeks_back").rangeBetween(1, 4)
+    return (
+        daily_signals(telemetry)
+        .groupBy("vehicle_id", F.floor(F.datediff(F.lit(as_of), "day") / 7).alias("weeks_back"))
+        .agg(
+            F.try_divide(F.sum("excess_heat"), F.sum("moving_readings")).alias("heat"),
+            F.max("day").alias("last_report"),
+        )
+        .withColumn("heat_trend", F.col("heat") - F.avg("heat").over(month_before))
+    )
 
 
 def _described(grid: DataFrame, components: list[str]) -> DataFrame:
-    """Turn what is known of a component on a day into ``features``, and its future into ``days``."""
+    """Turn what is known of a component on a day into ``features``, and its future to ``days``."""
     is_component = [f"int(component = '{name}')" for name in components]
     features = [
         *is_component[1:],
         "int(warning_days > 0)",
         "log1p(warning_days)",
+        "int(array_max(open_warnings) = last_report)",
+        "int(last_report IS NULL)",
+        "int(last_repair IS NULL)",
+        "exp(-days_since_repair / 7)",
         "log1p(least(days_since_repair, 365))",
         "log1p(array_size(past_repairs))",
         "if(year(as_of_date) - year BETWEEN 0 AND 50, year(as_of_date) - year, NULL)",
@@ -120,13 +127,14 @@ def _described(grid: DataFrame, components: list[str]) -> DataFrame:
         *[f"{flag} * {signal}" for flag in is_component for signal in ("heat", "heat_trend")],
     ]
     vector = F.array(*[F.expr(f"coalesce(double({feature}), 0)") for feature in features])
+    settled_until = f"greatest(last_repair, as_of_date - {WARNING_LIFE_DAYS})"
     return grid.selectExpr(
         "*",
         "filter(repairs, day -> day <= as_of_date) AS past_repairs",
         "array_max(past_repairs) AS last_repair",
         "array_min(filter(repairs, day -> day > as_of_date)) AS next_repair",
         "datediff(as_of_date, last_repair) AS days_since_repair",
-        "filter(warned_on, day -> last_repair IS NULL OR day > last_repair) AS open_warnings",
+        f"filter(warnings, day -> day > {settled_until} AND day <= as_of_date) AS open_warnings",
         "coalesce(array_size(open_warnings), 0) AS warning_days",
     ).select(
         "vehicle_id",

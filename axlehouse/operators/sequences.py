@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from axlehouse.functions.clock import time_slice
 
+# The usual slices: of a timeline, and of a file.
 SLICE = timedelta(hours=1)
+LINE_SLICE = "line_no DIV 100000"
 
 
 def with_previous(
@@ -57,6 +59,17 @@ def _with_neighbour(
     return marked.where(~near_edge).select(*rows.columns, name).unionByName(mended)
 
 
+def with_position(rows: DataFrame, key: str, order: Sequence[str], slice_by: Column) -> DataFrame:
+    """Add ``position``, which counts a key's rows from 0. ``slice_by`` must grow with ``order``."""
+    sliced = rows.withColumn("_slice", slice_by)
+    before = F.sum("count").over(Window.partitionBy(key).orderBy("_slice")) - F.col("count")
+    offsets = sliced.groupBy(key, "_slice").count().select(key, "_slice", before.alias("_before"))
+    in_slice = F.row_number().over(Window.partitionBy(key, "_slice").orderBy(*order))
+    return sliced.join(offsets, [key, "_slice"]).select(
+        *rows.columns, (F.col("_before") + in_slice - 1).alias("position")
+    )
+
+
 def number_spells(spans: DataFrame, key: str, start: str, reach: Column) -> DataFrame:
     """Add ``spell``, a number shared by a key's spans that are chained to one another.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from axlehouse.functions.clock import event_date, seconds
 from axlehouse.functions.documents import json_type, with_document
-from axlehouse.operators.sequences import with_previous
+from axlehouse.operators.sequences import LINE_SLICE, with_previous
 from axlehouse.schemas import LANDING_ORDER, VEHICLE_ATTRIBUTES
 from axlehouse.sources.datasets import read_table, read_tables
 
@@ -26,9 +26,6 @@ CHANGE_ISSUES = {
     ),
 }
 
-# A placeholder id may fill much of a file, so an id's rows are ordered in stretches of this size.
-LINES_PER_SLICE = 100_000
-
 
 def key_profile(documents: DataFrame) -> DataFrame:
     """Count the documents per top-level key and JSON type.
@@ -68,7 +65,8 @@ def audit_vehicles(vehicles: DataFrame) -> DataFrame:
         issue = F.explode(F.array_compact(F.array(*found))).alias("issue")
         return rows.select("source_file", "line_no", "vehicle_id", issue)
 
-    stretch = F.struct("load_ts", "source_file", F.expr(f"line_no DIV {LINES_PER_SLICE}"))
+    # A placeholder id may fill much of a file, so an id's rows are ordered stretch by stretch.
+    stretch = F.struct("load_ts", "source_file", F.expr(LINE_SLICE))
     has_id = F.col("vehicle_id").isNotNull()
     linked = with_previous(
         vehicles.where(has_id), "vehicle_id", LANDING_ORDER, VEHICLE_ATTRIBUTES, stretch

@@ -7,13 +7,16 @@ struct set, which a stored table takes as the order to quarantine it.
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from axlehouse.functions.conversion import converted
 from axlehouse.functions.documents import with_document
 from axlehouse.functions.sql_text import literal, quoted
+from axlehouse.operators.sequences import LINE_SLICE, with_position
 from axlehouse.schemas import READING, STAGE_LINE
 from axlehouse.sources.tables import REJECT_COLUMN
+from axlehouse.storage import checkpointed
 
 # The reason given to headers and blank lines, which are neither loaded nor counted as rejects.
 NOT_A_RECORD = "not_a_record"
@@ -52,6 +55,33 @@ def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return _convert(split, schema, texts, problem, "_record", keep=_LINE_ORIGIN)
 
 
+def join_quoted_lines(lines: DataFrame, max_lines: int = 10_000) -> DataFrame:
+    """Rejoin CSV records whose quoted fields hold line breaks, under their first line's number.
+
+    Within a file, the lines with an odd number of quotes open and close such records by turns. A
+    quote that stays open for ``max_lines`` is a stray one, and its lines are judged one by one.
+    """
+    quotes = "octet_length(line_text) - octet_length(replace(line_text, chr(34)))"
+    turns = checkpointed(lines.where(f"({quotes}) % 2 = 1").select("file_path", "line_no"))
+    if turns.isEmpty():
+        return lines
+    members = (
+        with_position(turns, "file_path", ["line_no"], F.expr(LINE_SLICE))
+        .groupBy("file_path", F.expr("position DIV 2"))
+        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
+        .where(f"last_line - first_line < {max_lines}")
+        .withColumn("line_no", F.explode(F.sequence("first_line", "last_line")))
+    )
+    marked = lines.join(members, ["file_path", "line_no"], "left")
+    parts = F.array_sort(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    return (
+        marked.where("first_line IS NOT NULL")
+        .groupBy("file_path", F.col("first_line").alias("line_no"))
+        .agg(F.array_join(parts, "\n").alias("line_text"), F.max("arrived_at").alias("arrived_at"))
+        .unionByName(marked.where("first_line IS NULL").select(*STAGE_LINE.names))
+    )
+
+
 def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Keep each stage line that is one JSON value, unchanged, in the only column of ``schema``."""
     (name,) = schema.names

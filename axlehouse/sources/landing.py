@@ -11,7 +11,12 @@ from pyspark.sql.types import StructType
 from axlehouse import schemas
 from axlehouse.functions.clock import wall_clock
 from axlehouse.functions.masking import is_admin
-from axlehouse.sources.formats import NOT_A_RECORD, parse_csv_lines, parse_json_lines
+from axlehouse.sources.formats import (
+    NOT_A_RECORD,
+    join_quoted_lines,
+    parse_csv_lines,
+    parse_json_lines,
+)
 from axlehouse.sources.stages import Stage
 from axlehouse.sources.tables import REJECT_COLUMN, AppendTable
 
@@ -20,12 +25,17 @@ PARSERS = {"csv": parse_csv_lines, "json": parse_json_lines}
 
 @dataclass(frozen=True)
 class Feed:
-    """Which files go to a table, and how they are read. Any schema of plain columns will do."""
+    """Which files go to a table, and how they are read. Any schema of plain columns will do.
+
+    With ``multiline``, quoted CSV fields may hold line breaks. The price is another pass over the
+    files, and that a stray quote can spoil more than its own line.
+    """
 
     target: str
     file_format: str
     pattern: str
     schema: StructType
+    multiline: bool = False
 
     def __post_init__(self) -> None:
         if self.file_format not in PARSERS:
@@ -36,8 +46,9 @@ class Feed:
 
     def parse(self, lines: DataFrame, load_ts: datetime | None = None) -> DataFrame:
         """Type and stamp stage lines. The files that arrive on one day make up one load."""
+        records = join_quoted_lines(lines) if self.multiline else lines
         return (
-            PARSERS[self.file_format](lines, self.schema)
+            PARSERS[self.file_format](records, self.schema)
             .withColumnRenamed("file_path", "source_file")
             .withColumn("load_ts", wall_clock(load_ts))
             .withColumn("load_id", F.concat(F.lit(f"{self.target}-"), F.to_date("arrived_at")))

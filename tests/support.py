@@ -1,7 +1,9 @@
 """Building small tables, and comparing results. All values here are made up for the tests."""
 
+import io
 import math
 import uuid
+from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import count
@@ -86,6 +88,12 @@ def run_sql(folder, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def physical_plan(rows) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _sort_key(row: tuple) -> list:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return [exact, [round(value, 6) for value in row if isinstance(value, float)]]
