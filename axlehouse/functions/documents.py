@@ -3,29 +3,34 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Spark stops parsing after the first value and would accept "{} junk". The text is parsed as the
+# array [text, hash of text] instead, where the hash comes second only after one whole value.
+IS_WELL_FORMED = "(try_variant_get(_parsed, '$[1]', 'bigint') <=> _seal)"
 
-def with_document(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the variant ``name``, which is null unless ``text`` is exactly one JSON value.
+
+def with_parsed_json(rows: DataFrame, text: str) -> DataFrame:
+    """Parse the column ``text`` once, for use by ``IS_WELL_FORMED`` and :func:`json_value`.
 
     A key that an object repeats takes its last value. Spark offers that only as a session
     setting, so the setting is switched on here.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark stops reading after the first value and would accept "{} junk". The text is parsed as
-    # the array [text, seal] instead, where the seal comes second only after one whole value.
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    is_whole = F.try_variant_get(name, "$[1]", "bigint") == seal
-    parsed = rows.withColumn(name, F.try_parse_json(sealed))
-    return parsed.withColumn(name, F.when(is_whole, F.try_variant_get(name, "$[0]", "variant")))
+    return rows.withColumn("_seal", F.xxhash64(text)).selectExpr(
+        "*", f"try_parse_json(concat('[', {text}, ',', _seal, ']')) AS _parsed"
+    )
+
+
+def json_value(path: str = "", kind: str = "variant") -> str:
+    """SQL for the value at ``path``, such as ``.gps.lat``; null if missing or not of ``kind``."""
+    return f"try_variant_get(_parsed, '$[0]{path}', '{kind}')"
 
 
 def json_type(value: str) -> Column:
     """The JSON type of the variant column ``value``; null if the column is."""
     return F.expr(f"""
-        CASE WHEN {value} IS NOT NULL THEN
-            decode(left(schema_of_variant({value}), 4),
-                   'OBJE', 'object', 'ARRA', 'array', 'STRI', 'string',
-                   'BOOL', 'boolean', 'VOID', 'null', 'number')
+        CASE WHEN {value} IS NOT NULL THEN coalesce(try_element_at(
+            map('OBJE', 'object', 'ARRA', 'array', 'STRI', 'string', 'BOOL', 'boolean',
+                'VOID', 'null'),
+            left(schema_of_variant({value}), 4)), 'number')
         END
     """)

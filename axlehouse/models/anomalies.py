@@ -8,6 +8,7 @@ racing engine at walking pace. Ordinary readings score below 4.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from axlehouse.functions.sensors import in_range
 from axlehouse.models.moments import Moments
 from axlehouse.operators.joins import lookup_join
 from axlehouse.plans.vehicles import vehicle_kinds
@@ -16,10 +17,6 @@ from axlehouse.storage import checkpointed
 
 # Each sensor is judged given those before it. The spread is the least that it is assumed to have.
 MIN_SPREAD = {"speed_kmph": 1.0, "rpm": 25.0, "engine_temp_c": 1.0, "fuel_pct": 2.0}
-PLAUSIBLE = """
-    speed_kmph BETWEEN 0 AND 200 AND rpm BETWEEN 0 AND 10000
-    AND engine_temp_c BETWEEN 0 AND 150 AND fuel_pct BETWEEN 0 AND 100
-"""
 MOTION = """
     CASE WHEN speed_kmph > 0 THEN 'moving' WHEN rpm = 0 THEN 'parked'
          WHEN speed_kmph <= 0 THEN 'idling' ELSE 'any' END
@@ -36,7 +33,7 @@ def fit_baselines(telemetry: DataFrame, kinds: DataFrame, min_readings: int = 20
     ``baseline`` holds the means and the Cholesky factor of the covariance matrix.
     """
     moments = (
-        telemetry.where(PLAUSIBLE)
+        telemetry.where(in_range(*_SENSORS))
         .groupBy("vehicle_id", F.expr(MOTION).alias("motion"))
         .agg(*_MOMENTS.of_rows())
         .join(kinds, "vehicle_id", "left")

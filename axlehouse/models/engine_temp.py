@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from axlehouse.functions.sensors import in_range
 from axlehouse.models.moments import Moments
 from axlehouse.operators.joins import lookup_join
 from axlehouse.plans.vehicles import vehicle_kinds
 from axlehouse.sources.datasets import read_tables
 from axlehouse.storage import checkpointed
 
-RUNNING_NORMALLY = """
-    speed_kmph BETWEEN 0 AND 200 AND rpm BETWEEN 1 AND 10000 AND engine_temp_c BETWEEN 0 AND 150
-"""
+RUNNING_NORMALLY = f"rpm > 0 AND {in_range('speed_kmph', 'rpm', 'engine_temp_c')}"
 
 # A variance this small against the mean square is floating-point noise.
 _NOISE = 1e-11

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from axlehouse.functions.sensors import in_range
 from axlehouse.sources.datasets import read_table
 from axlehouse.storage import checkpointed
 
@@ -23,7 +24,7 @@ def usage_profiles(telemetry: DataFrame, min_readings: int = 20) -> DataFrame:
     """The usage measures of each vehicle that has enough readings with a plausible speed."""
     measures = [F.expr(measure).alias(name) for name, measure in USAGE.items()]
     return (
-        telemetry.where("vehicle_id IS NOT NULL AND speed_kmph BETWEEN 0 AND 200")
+        telemetry.where(f"vehicle_id IS NOT NULL AND {in_range('speed_kmph')}")
         .groupBy("vehicle_id")
         .agg(*measures, F.count("*").alias("readings"))
         .where(F.col("readings") >= min_readings)

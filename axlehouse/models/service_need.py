@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from axlehouse.functions.alert_rules import DEFAULT_RULES
 from axlehouse.functions.clock import event_date, week_start
+from axlehouse.functions.sensors import in_range
 from axlehouse.models.store import ModelStore
-from axlehouse.plans.diagnostics import HOTTEST_PLAUSIBLE_C
 from axlehouse.plans.driving import placed_readings
 from axlehouse.plans.workshop import service_days
 from axlehouse.sources.datasets import read_tables
@@ -42,7 +42,7 @@ FEATURES = {
 
 def daily_signals(telemetry: DataFrame) -> DataFrame:
     """Per vehicle and ``day``, counts of the readings that hint at wear."""
-    moving_temp = f"if(speed_kmph > 0 AND engine_temp_c BETWEEN 0 AND {HOTTEST_PLAUSIBLE_C}, engine_temp_c, NULL)"
+    moving_temp = f"if(speed_kmph > 0 AND {in_range('engine_temp_c')}, engine_temp_c, NULL)"
     return (
         placed_readings(telemetry)
         .groupBy("vehicle_id", event_date().alias("day"))

@@ -81,7 +81,7 @@ def as_of_join(
     carried forward within slices of time, and from slice to slice through one row per slice.
     """
     values = [name for name in changes.columns if name not in (key, change_time)]
-    timeline = (
+    timeline = checkpointed(
         events.select(key, F.col(event_time).alias("_time"), F.struct("*").alias("_event"))
         .unionByName(
             changes.select(key, F.col(change_time).alias("_time"), F.struct(*values).alias("_new")),

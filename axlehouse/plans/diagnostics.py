@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlehouse.functions.alert_rules import DEFAULT_RULES, AlertRules
+from axlehouse.functions.sensors import FULL_TANK_PCT, HOTTEST_PLAUSIBLE_C
 from axlehouse.plans.reporting import daily_fact
 from axlehouse.plans.vehicles import current_attributes
 from axlehouse.schemas import READING
 from axlehouse.sources.datasets import read_table
 
-# Values above these come from a faulty sensor, not from the vehicle.
-FULL_TANK_PCT = 100
-HOTTEST_PLAUSIBLE_C = 150
-
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each warehouse table."""

@@ -6,17 +6,24 @@ Copies are folded by an aggregate first, and the ordered work is then done slice
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlehouse.functions.clock import event_date, seconds, time_slice
 from axlehouse.functions.geo import has_fix, haversine_km
+from axlehouse.functions.sensors import in_range
+from axlehouse.operators.joins import lookup_join
 from axlehouse.operators.sequences import SLICE, number_spells, with_next, with_previous
-from axlehouse.sources.datasets import read_table
+from axlehouse.plans.vehicles import vehicle_kinds
+from axlehouse.sources.datasets import read_table, read_tables
+from axlehouse.storage import checkpointed
 
 # After a longer silence than this, a tracker is taken to have been off.
 MAX_GAP = timedelta(minutes=30)
 
+# Driving does not move the fuel level by this much between two readings.
+FUEL_JUMP_PCT = 20
+
 
 def placed_readings(telemetry: DataFrame) -> DataFrame:
     """The readings that have both a vehicle and a time."""
@@ -29,6 +36,15 @@ def _with_previous_moment(moments: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def _follows_within(max_gap: timedelta) -> Column:
+    return F.col("event_ts") - F.col("previous.event_ts") <= F.lit(max_gap)
+
+
+def _hop_km() -> Column:
+    start, end = F.col("previous.fix"), F.col("fix")
+    return haversine_km(start["gps_lat"], start["gps_lon"], end["gps_lat"], end["gps_lon"])
+
+
 def trips(telemetry: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
     """Cut each vehicle's readings wherever more than ``max_gap`` passes between two of them.
 
@@ -73,17 +89,12 @@ def distances(telemetry: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
     fixes = (
         placed_readings(telemetry)
         .where(has_fix())
-        .groupBy("vehicle_id", "event_ts")
+        .groupBy("event_ts", "vehicle_id")
         .agg(F.min(F.struct("gps_lat", "gps_lon")).alias("fix"))
     )
-    start, end = F.col("previous.fix"), F.col("fix")
-    hop_km = F.when(
-        F.col("event_ts") - F.col("previous.event_ts") <= F.lit(max_gap),
-        haversine_km(start["gps_lat"], start["gps_lon"], end["gps_lat"], end["gps_lon"]),
-    )
     return (
         _with_previous_moment(fixes, "fix")
-        .withColumn("hop_km", hop_km)
+        .withColumn("hop_km", F.when(_follows_within(max_gap), _hop_km()))
         .groupBy("vehicle_id", event_date())
         .agg(
             F.count("*").alias("fixes"),
@@ -125,20 +136,19 @@ def daily_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fuel_jumps(
-    telemetry: DataFrame, min_change_pct: float = 20, max_gap: timedelta = MAX_GAP
+    telemetry: DataFrame, min_change_pct: float = FUEL_JUMP_PCT, max_gap: timedelta = MAX_GAP
 ) -> DataFrame:
     """Steep rises of the fuel level, and steep falls that came too fast for driving to explain."""
     levels = (
         placed_readings(telemetry)
-        .where("fuel_pct BETWEEN 0 AND 100")
+        .where(in_range("fuel_pct"))
         .groupBy("vehicle_id", "event_ts")
         .agg(F.min("fuel_pct").alias("fuel_pct"))
     )
     change = F.col("fuel_pct") - F.col("previous.fuel_pct")
-    is_sudden = F.col("event_ts") - F.col("previous.event_ts") <= F.lit(max_gap)
     return (
         _with_previous_moment(levels, "fuel_pct")
-        .where((change > 0) | is_sudden)
+        .where((change > 0) | _follows_within(max_gap))
         .select(
             "vehicle_id",
             "event_ts",
@@ -156,3 +166,42 @@ def fuel_jumps(
 def fuel_level_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect refuelling, and sudden losses that suggest a leak or theft."""
     return fuel_jumps(read_table(spark, data_dir, "telemetry"))
+
+
+def consumption(
+    telemetry: DataFrame, vehicles: DataFrame, max_gap: timedelta = MAX_GAP
+) -> DataFrame:
+    """Percent of a tank per 100 km, for each vehicle and for its current make and model.
+
+    Only hops count that have a fix and a fuel level at both ends, and no fuel jump in between.
+    """
+    fixes = (
+        placed_readings(telemetry)
+        .where(has_fix() & F.expr(in_range("fuel_pct")))
+        .groupBy("event_ts", "vehicle_id")
+        .agg(F.min(F.struct("gps_lat", "gps_lon", "fuel_pct")).alias("fix"))
+    )
+    used = F.col("previous.fix.fuel_pct") - F.col("fix.fuel_pct")
+    per_vehicle = checkpointed(
+        _with_previous_moment(fixes, "fix")
+        .where(_follows_within(max_gap) & (F.abs(F.round(used, 6)) < FUEL_JUMP_PCT))
+        .groupBy("vehicle_id")
+        .agg(F.sum(_hop_km()).alias("distance_km"), F.sum(used).alias("fuel_used_pct"))
+        .join(vehicle_kinds(vehicles), "vehicle_id")
+    )
+    per_model = per_vehicle.groupBy("kind").agg(
+        F.expr("try_divide(100 * sum(fuel_used_pct), sum(distance_km)) AS model_pct_per_100km")
+    )
+    return lookup_join(per_vehicle, per_model, ["kind"]).selectExpr(
+        "vehicle_id",
+        "kind.*",
+        "distance_km",
+        "fuel_used_pct",
+        "try_divide(100 * fuel_used_pct, distance_km) AS pct_per_100km",
+        "model_pct_per_100km",
+    )
+
+
+def fuel_economy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the vehicles that use more fuel per kilometre than others of their model."""
+    return consumption(*read_tables(spark, data_dir, "telemetry", "vehicles"))

@@ -1,5 +1,6 @@
-"""Engine temperature: overheating, slow drift, and the effect of a service."""
+"""Engine temperature: overheating, slow drift, the effect of a service, and the alert limit."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -7,11 +8,11 @@ from pyspark.sql import functions as F
 
 from axlehouse.functions.alert_rules import DEFAULT_RULES, AlertRules
 from axlehouse.functions.clock import event_date
+from axlehouse.functions.sensors import HOTTEST_PLAUSIBLE_C
 from axlehouse.operators.joins import join_nearby_days
 from axlehouse.operators.sequences import flagged_runs
-from axlehouse.plans.diagnostics import HOTTEST_PLAUSIBLE_C
 from axlehouse.plans.driving import MAX_GAP, placed_readings
-from axlehouse.plans.workshop import visits
+from axlehouse.plans.workshop import service_days, visits
 from axlehouse.sources.datasets import read_table, read_tables
 
 
@@ -107,3 +108,50 @@ def service_effects(
 def service_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether a service helped: the week before it against the week after."""
     return service_effects(*read_tables(spark, data_dir, "maintenance", "telemetry"))
+
+
+def limit_backtest(
+    telemetry: DataFrame,
+    maintenance: DataFrame,
+    limits_c: Sequence[int] = range(90, 121),
+    days: int = 7,
+) -> DataFrame:
+    """How well each temperature limit would have foretold a service in the following ``days``.
+
+    ``precision`` is the share of alerting vehicle-days that a service followed, and ``recall`` the
+    share of such vehicle-days that alerted. Days too close to the end of the log are left out.
+    """
+    last_complete_day = maintenance.agg(F.date_sub(F.max("service_date"), days)).scalar()
+    peaks = (
+        _temperatures(telemetry)
+        .groupBy("vehicle_id", event_date())
+        .agg(F.ceil(F.max("engine_temp_c")).alias("peak"))
+    )
+    services = service_days(maintenance).withColumn("event_date", F.col("service_date"))
+    ahead = (
+        Window.partitionBy("vehicle_id").orderBy(F.unix_date("event_date")).rangeBetween(1, days)
+    )
+    outcomes = (
+        peaks.unionByName(services, allowMissingColumns=True)
+        .withColumn("is_serviced", F.count("service_date").over(ahead) > 0)
+        .where(F.isnotnull("peak") & (F.col("event_date") <= last_complete_day))
+        .groupBy("peak")
+        .agg(F.count("*").alias("days"), F.count_if("is_serviced").alias("serviced"))
+    )
+    alerts = F.expr("sum(if(peak > limit_c, days, 0))")
+    hits = F.expr("sum(if(peak > limit_c, serviced, 0))")
+    return (
+        outcomes.withColumn("limit_c", F.explode(F.lit(list(limits_c))))
+        .groupBy("limit_c")
+        .agg(
+            alerts.alias("alert_days"),
+            hits.alias("followed_by_service"),
+            F.try_divide(hits, alerts).alias("precision"),
+            F.try_divide(hits, F.sum("serviced")).alias("recall"),
+        )
+    )
+
+
+def temp_limit_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh false alarms against missed repairs for other limits of the temperature alert."""
+    return limit_backtest(*read_tables(spark, data_dir, "telemetry", "maintenance"))

@@ -2,14 +2,18 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from axlehouse.functions.clock import event_date, seconds
-from axlehouse.functions.documents import json_type, with_document
+from axlehouse.functions.documents import IS_WELL_FORMED, json_type, json_value, with_parsed_json
+from axlehouse.functions.geo import has_fix
+from axlehouse.functions.sensors import FULL_TANK_PCT, SENSORS, in_range
 from axlehouse.operators.sequences import LINE_SLICE, with_previous
-from axlehouse.schemas import LANDING_ORDER, VEHICLE_ATTRIBUTES
+from axlehouse.schemas import LANDING_ORDER, SNAPSHOT_READING, VEHICLE_ATTRIBUTES
 from axlehouse.sources.datasets import read_table, read_tables
+from axlehouse.sources.formats import type_documents
+from axlehouse.sources.tables import REJECT_COLUMN
 
 # Issues that a vehicle row has by itself, and issues against the same vehicle's previous row.
 ROW_ISSUES = {
@@ -26,20 +30,31 @@ CHANGE_ISSUES = {
     ),
 }
 
+# The ways in which a reading shows that its tracker is at fault.
+TRACKER_FAULTS = {
+    "undated": "event_ts IS NULL",
+    "wrong_clock": "event_ts NOT BETWEEN load_ts - INTERVAL 365 DAYS AND load_ts",
+    "no_fix": "has_fix IS NOT TRUE",
+    "missing_sensor": " OR ".join(f"{sensor} IS NULL" for sensor in SENSORS),
+    "out_of_range": f"NOT ({in_range(*SENSORS)})",
+    "rpm_and_fuel_swapped": f"fuel_pct > {FULL_TANK_PCT} AND rpm BETWEEN 1 AND {FULL_TANK_PCT}",
+}
+
 
 def key_profile(documents: DataFrame) -> DataFrame:
     """Count the documents per top-level key and JSON type.
 
     A document that is no object counts under a null key, with its own type or ``invalid``.
     """
-    parsed = with_document(documents, "data", "document").withColumn(
-        "members", F.try_variant_get("document", "$", "map<string, variant>")
-    )
-    entries = F.expr("""
-        inline(coalesce(map_entries(members), array(named_struct('key', NULL, 'value', document))))
-    """)
+    entries = f"""
+        inline(coalesce(
+            if({IS_WELL_FORMED}, map_entries({json_value(kind="map<string, variant>")}), NULL),
+            array(named_struct('key', NULL, 'value', if({IS_WELL_FORMED}, {json_value()}, NULL)))
+        ))
+    """
     return (
-        parsed.select("load_ts", entries)
+        with_parsed_json(documents, "data")
+        .selectExpr("load_ts", entries)
         .groupBy(
             F.col("key").alias("json_key"),
             F.coalesce(json_type("value"), F.lit("invalid")).alias("json_type"),
@@ -57,6 +72,45 @@ def telemetry_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_profile(read_table(spark, data_dir, "telemetry_raw"))
 
 
+def conversion_failures(documents: DataFrame) -> DataFrame:
+    """Per load day, reason and column at fault: the documents that cannot be fully typed."""
+    all_of_the_day = F.sum("documents").over(Window.partitionBy("load_date"))
+    return (
+        type_documents(documents, SNAPSHOT_READING, keep=["load_ts"])
+        .select(F.to_date("load_ts").alias("load_date"), f"{REJECT_COLUMN}.*")
+        .groupBy("load_date", "reason", "column_name")
+        .agg(F.count("*").alias("documents"))
+        .withColumn("share_of_day", F.col("documents") / all_of_the_day)
+        .where("reason IS NOT NULL")
+    )
+
+
+def document_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show day by day why documents are quarantined, so that a bad firmware update stands out."""
+    return conversion_failures(read_table(spark, data_dir, "telemetry_raw"))
+
+
+def tracker_faults(telemetry: DataFrame) -> DataFrame:
+    """Per vehicle, the readings with each of ``TRACKER_FAULTS`` and the share with any of them."""
+    counts = [F.expr(f"count_if({fault}) AS {name}") for name, fault in TRACKER_FAULTS.items()]
+    any_fault = F.expr(" OR ".join(f"({fault})" for fault in TRACKER_FAULTS.values()))
+    return (
+        telemetry.where("vehicle_id IS NOT NULL")
+        .withColumn("has_fix", has_fix())
+        .groupBy("vehicle_id")
+        .agg(
+            F.count("*").alias("readings"),
+            *counts,
+            (F.count_if(any_fault) / F.count("*")).alias("faulty_share"),
+        )
+    )
+
+
+def tracker_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the trackers that need replacing, and whose alerts deserve less trust."""
+    return tracker_faults(read_table(spark, data_dir, "telemetry"))
+
+
 def audit_vehicles(vehicles: DataFrame) -> DataFrame:
     """One row for each landed vehicle row and each issue that it has."""
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlehouse.functions.clock import event_date, week_start
+from axlehouse.functions.sensors import SENSORS
 from axlehouse.operators.joins import lookup_join
 from axlehouse.plans.driving import placed_readings
 from axlehouse.plans.vehicles import current_attributes
-from axlehouse.schemas import SENSORS
 from axlehouse.sources.datasets import read_table, read_tables
 from axlehouse.sources.tables import SnapshotTable
 from axlehouse.storage import new_work_folder

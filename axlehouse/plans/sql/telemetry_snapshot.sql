@@ -1,2 +1,2 @@
-WITH documents AS (SELECT data FROM telemetry_raw)
-SELECT * EXCLUDE (is_reading, is_wide) FROM {{typed_documents}} WHERE is_wide
+WITH documents AS (FROM telemetry_raw)
+SELECT * EXCLUDE (is_reading, bad_column, load_ts) FROM {{typed_documents}} WHERE bad_column IS NULL

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from axlehouse.functions.clock import seconds
+from axlehouse.operators.joins import lookup_join
 from axlehouse.operators.medians import with_median_candidate
 from axlehouse.operators.sequences import number_spells
 from axlehouse.operators.versions import latest_per_key
@@ -173,6 +174,32 @@ def vehicle_downtime_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return downtime_spells(read_table(spark, data_dir, "maintenance"))
 
 
+def availability(maintenance: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Per current depot and day with downtime, the share of its vehicles' hours on the road."""
+    # Inside a struct, a null depot matches itself in the last join.
+    fleet = current_attributes(vehicles, "depot").selectExpr("vehicle_id", "struct(depot) AS base")
+    midnight = F.col("day").cast("timestamp_ntz")
+    next_midnight = F.date_add("day", 1).cast("timestamp_ntz")
+    overlap = seconds(F.least("spell_end", next_midnight) - F.greatest("spell_start", midnight))
+    return (
+        downtime_spells(maintenance)
+        .join(fleet, "vehicle_id")
+        .withColumn("day", F.explode(F.sequence(F.to_date("spell_start"), F.to_date("spell_end"))))
+        .withColumn("hours", overlap / 3600)
+        .where("hours > 0")
+        .groupBy("base", "day")
+        .agg(F.count("*").alias("vehicles_off_road"), F.sum("hours").alias("off_road_hours"))
+        .join(fleet.groupBy("base").agg(F.count("*").alias("vehicles")), "base")
+        .select("base.depot", "day", "vehicles", "vehicles_off_road", "off_road_hours")
+        .withColumn("availability", F.expr("1 - off_road_hours / (24 * vehicles)"))
+    )
+
+
+def depot_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each depot's fleet was off the road on each day."""
+    return availability(*read_tables(spark, data_dir, "maintenance", "vehicles"))
+
+
 def interval_survival(maintenance: DataFrame, vehicles: DataFrame) -> DataFrame:
     """The Kaplan-Meier curve of the days between services, per make.
 
@@ -204,3 +231,34 @@ def interval_survival(maintenance: DataFrame, vehicles: DataFrame) -> DataFrame:
 def service_interval_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each make, the chance that a vehicle lasts a given number of days between services."""
     return interval_survival(*read_tables(spark, data_dir, "maintenance", "vehicles"))
+
+
+def due_dates(maintenance: DataFrame, min_intervals: int = 5) -> DataFrame:
+    """Each vehicle's last visit for a kind of work, plus the fleet's median interval for that work.
+
+    ``days_overdue`` counts from the due date to the end of the log, and is negative before then.
+    Intervals are whole days, so the calendar bounds the values that a median has to hold.
+    """
+    same_job = Window.partitionBy("vehicle_id", "work_type").orderBy("service_date")
+    spaced = visits(maintenance).withColumn(
+        "interval_days", F.datediff(F.lead("service_date").over(same_job), "service_date")
+    )
+    usual = (
+        spaced.groupBy("work_type")
+        .agg(F.median("interval_days").alias("usual_days"), F.count("interval_days").alias("seen"))
+        .where(F.col("seen") >= min_intervals)
+    )
+    due_date = F.date_add("service_date", F.ceil("usual_days").cast("int"))
+    return lookup_join(spaced.where("interval_days IS NULL"), usual, ["work_type"]).select(
+        "vehicle_id",
+        "work_type",
+        F.col("service_date").alias("last_service_date"),
+        "usual_days",
+        due_date.alias("due_date"),
+        F.datediff(maintenance.agg(F.max("service_date")).scalar(), due_date).alias("days_overdue"),
+    )
+
+
+def service_due_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each vehicle is next due for each kind of recurring work."""
+    return due_dates(read_table(spark, data_dir, "maintenance"))

@@ -55,7 +55,6 @@ READING = schema_of(
     fuel_pct=_REAL,
     harsh_braking=_FLAG,
 )
-SENSORS = ("speed_kmph", "engine_temp_c", "rpm", "fuel_pct")
 
 
 def _wide_reading(fault_codes: T.DataType) -> T.StructType:

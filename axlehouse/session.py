@@ -14,6 +14,8 @@ Result = TypeVar("Result")
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM never compiles a longer method, and the parser of a wide table would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A load writes accepted and rejected rows at once; two open writers spare it a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.streaming.stateStore.providerClass": (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from axlehouse.functions.conversion import converted
-from axlehouse.functions.documents import with_document
+from axlehouse.functions.documents import IS_WELL_FORMED, json_value, with_parsed_json
 from axlehouse.functions.sql_text import literal, quoted
 from axlehouse.operators.sequences import LINE_SLICE, with_position
 from axlehouse.schemas import READING, STAGE_LINE
@@ -43,16 +43,27 @@ def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     ``bad_shape``, and a field that does not convert is ``bad_value``. Spark's CSV reader is not
     used because it silently repairs broken quoting and cannot name the column at fault.
     """
-    split = lines.selectExpr("*", f"{_RECORD} AS _record").selectExpr(
-        "*", f"regexp_extract_all(',' || _record, {_COMMA_AND_FIELD}) AS _fields"
-    )
+    split = f"""
+        if(contains(_record, '"'), regexp_extract_all(',' || _record, {_COMMA_AND_FIELD}),
+           split(_record, ','))
+    """
+    unquoted = """
+        transform(_fields, field -> CASE
+            WHEN startswith(field, '"') THEN replace(substr(field, 2, length(field) - 2), '""', '"')
+            WHEN field <> '' THEN field END)
+    """
     problem = f"""
         CASE WHEN line_no = 1 OR {_IS_BLANK} THEN '{NOT_A_RECORD}'
              WHEN size(_fields) <> {len(schema)} OR array_join(_fields, ',') <> _record
              THEN 'bad_shape' END
     """
-    texts = {name: _unquoted(f"get(_fields, {index})") for index, name in enumerate(schema.names)}
-    return _convert(split, schema, texts, problem, "_record", keep=_LINE_ORIGIN)
+    records = (
+        lines.withColumn("_record", F.expr(_RECORD))
+        .withColumn("_fields", F.expr(split))
+        .withColumn("_texts", F.expr(unquoted))
+    )
+    texts = {name: f"get(_texts, {index})" for index, name in enumerate(schema.names)}
+    return _convert(records, schema, texts, problem, "_record", keep=_LINE_ORIGIN)
 
 
 def join_quoted_lines(lines: DataFrame, max_lines: int = 10_000) -> DataFrame:
@@ -86,44 +97,38 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Keep each stage line that is one JSON value, unchanged, in the only column of ``schema``."""
     (name,) = schema.names
     problem = f"""
-        CASE WHEN {_IS_BLANK} THEN '{NOT_A_RECORD}' WHEN _document IS NULL THEN 'bad_json' END
+        CASE WHEN {_IS_BLANK} THEN '{NOT_A_RECORD}' WHEN NOT {IS_WELL_FORMED} THEN 'bad_json' END
     """
-    parsed = with_document(lines, "line_text", "_document")
+    parsed = with_parsed_json(lines, "line_text")
     return _convert(parsed, schema, {name: "line_text"}, problem, _RECORD, keep=_LINE_ORIGIN)
 
 
-def type_documents(documents: DataFrame, schema: StructType = READING) -> DataFrame:
+def type_documents(
+    documents: DataFrame, schema: StructType = READING, keep: Sequence[str] = ()
+) -> DataFrame:
     """Extract the columns of ``schema`` from the telemetry documents in the column ``data``.
 
     Keys are case-sensitive. A missing key or a JSON null gives null, as does every key of a
     document that is no object. Numbers and flags may be sent as text. A document that is not JSON
     is ``bad_json``, and one in which a wanted value does not convert is ``bad_value``.
     """
-    parsed = with_document(documents, "data", "_document")
+    parsed = with_parsed_json(documents, "data")
     texts = {name: _document_text(name) for name in schema.names}
-    problem = "if(_document IS NULL, 'bad_json', NULL)"
-    return _convert(parsed, schema, texts, problem, "data", round_to_whole=True)
-
-
-def _unquoted(field: str) -> str:
-    inner = f"substring({field}, 2, length({field}) - 2)"
-    return f"""
-        CASE WHEN startswith({field}, '"') THEN replace({inner}, '""', '"')
-             WHEN {field} <> '' THEN {field} END
-    """
+    problem = f"if({IS_WELL_FORMED}, NULL, 'bad_json')"
+    return _convert(parsed, schema, texts, problem, "data", keep, round_to_whole=True)
 
 
 def _document_text(column: str) -> str:
     if column == "dtc_codes":
         # A variant sorts the keys of objects, so the rare value that has any is cut from the text.
-        value = f"try_variant_get(_document, '$.{column}')"
+        value = json_value(f".{column}")
         return f"""
             CASE WHEN contains(schema_of_variant({value}), 'OBJECT')
                  THEN get_json_object(data, '$.{column}')
                  WHEN NOT is_variant_null({value}) THEN to_json({value}) END
         """
     paths = DOCUMENT_PATHS.get(column, (column,))
-    values = [f"try_variant_get(_document, '$.{path}', 'string')" for path in paths]
+    values = [json_value(f".{path}", "string") for path in paths]
     return f"coalesce({', '.join(values)})"
 
 

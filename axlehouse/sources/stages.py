@@ -12,8 +12,12 @@ from axlehouse.operators.joins import lookup_join
 from axlehouse.sources.datasets import FILE_STREAM_OPTIONS, read_table, stream_table
 from axlehouse.storage import Folders
 
+_MIN_BLOCKS_SETTING = "spark.sql.files.minPartitionNum"
+
 
 class Stage(Protocol):
+    """A source of files, for bulk loads and for pipes."""
+
     def files(self) -> DataFrame:
         """``file_path``, ``size_bytes`` and ``last_modified`` of every file."""
 
@@ -73,6 +77,10 @@ class FolderStage:
         )
 
     def read(self, pattern: str, loaded: DataFrame | None = None) -> DataFrame:
+        # Numbering lines takes two passes, which must cut the files into the same blocks. Unless
+        # this setting is fixed, the cut follows the number of executors, and that may change.
+        if self._spark.conf.get(_MIN_BLOCKS_SETTING, None) is None:
+            self._spark.conf.set(_MIN_BLOCKS_SETTING, self._spark.sparkContext.defaultParallelism)
         text = self._spark.read.text(self._root, lineSep="\n", recursiveFileLookup=True)
         content = self._content(text, pattern)
         if loaded is not None:
@@ -111,8 +119,10 @@ class FolderStage:
         ).where(path_matches(pattern))
 
     def _relative_path(self) -> Column:
-        # Spark reports a URI. A plus sign is plain text there, though url_decode takes it for a space.
-        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        # Spark reports a URI, in which a plus sign is plain text; url_decode would make it a space.
+        uri = F.col("_metadata.file_path")
+        decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+        path = F.when(uri.contains("%"), decoded).otherwise(uri)
         return F.substr(path, F.lit(len(self._root) + 2)).alias("file_path")
 
 

@@ -5,9 +5,12 @@ state store would never let go of a day. The running totals are kept in tables f
 instead. A batch reads and rewrites only the dates that it touches.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType
+from pyspark.sql.types import DataType, DateType, DoubleType, LongType, StringType
 
 from axlehouse.functions.alert_rules import DEFAULT_RULES, AlertRules
 from axlehouse.functions.clock import event_date
@@ -18,7 +21,7 @@ from axlehouse.schemas import READING, schema_of
 from axlehouse.sources.datasets import read_table, stream_table
 from axlehouse.sources.formats import type_documents
 from axlehouse.sources.tables import AppendTable, DatedTable
-from axlehouse.storage import new_work_folder
+from axlehouse.storage import cached, new_work_folder
 from axlehouse.streaming.tasks import RunLog, Task
 
 VEHICLE_DAY = schema_of(vehicle_id=StringType(), event_date=DateType())
@@ -29,6 +32,30 @@ NOTIFICATION = schema_of(
 HISTORY_LABEL = "history"
 
 
+class Total(NamedTuple):
+    """A stored column: the aggregate that computes it, and the one that adds two of it up."""
+
+    name: str
+    kind: DataType
+    of_readings: Column
+    combine: Callable[[str], Column]
+
+
+def _daily_totals(rules: AlertRules) -> list[Total]:
+    totals = [
+        Total("harsh_braking_events", LongType(), F.count_if("harsh_braking"), F.sum),
+        Total("high_temp_events", LongType(), F.count_if(F.expr(rules.is_hot)), F.sum),
+    ]
+    for sensor, extreme in SENSOR_EXTREMES.items():
+        extreme_of = {"max": F.max, "min": F.min}[extreme]
+        totals += [
+            Total(f"count_{sensor}", LongType(), F.count(sensor), F.sum),
+            Total(f"sum_{sensor}", DoubleType(), F.sum(sensor), F.sum),
+            Total(f"{extreme}_{sensor}", DoubleType(), extreme_of(sensor), extreme_of),
+        ]
+    return totals
+
+
 class DailyFact(DatedTable):
     """The daily fact as sums, counts and extremes, which new readings can simply be added to.
 
@@ -36,38 +63,36 @@ class DailyFact(DatedTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: AlertRules = DEFAULT_RULES):
-        # Each stored total: how readings make it, how two of it combine, and its type.
-        self._totals = {
-            "harsh_braking_events": ("count_if(harsh_braking)", "sum", LongType()),
-            "high_temp_events": (f"count_if({rules.is_hot})", "sum", LongType()),
-        }
-        for sensor, extreme in SENSOR_EXTREMES.items():
-            self._totals[f"count_{sensor}"] = (f"count({sensor})", "sum", LongType())
-            self._totals[f"sum_{sensor}"] = (f"sum({sensor})", "sum", DoubleType())
-            self._totals[f"{extreme}_{sensor}"] = (f"{extreme}({sensor})", extreme, DoubleType())
-        types = {name: kind for name, (_, _, kind) in self._totals.items()}
-        schema = schema_of(VEHICLE_DAY, **types, last_write=StringType())
+        self._totals = _daily_totals(rules)
+        columns = {total.name: total.kind for total in self._totals}
+        schema = schema_of(VEHICLE_DAY, **columns, last_write=StringType())
         super().__init__(spark, path, schema, day="event_date")
 
-    def add(self, readings: DataFrame, label: str) -> None:
-        """Add ``readings`` to their days, unless ``label`` has been added before."""
-        if not self.batches(label):
-            self.write(self.before_and_after(readings, label)[1], label)
-
-    def before_and_after(self, readings: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
-        """The rows of the dates that ``readings`` touch: as they are, and with those added."""
-        before = self.same_days_as(readings.select(event_date()))
-        added = readings.groupBy("vehicle_id", event_date()).agg(
-            *[F.expr(total).alias(name) for name, (total, _, _) in self._totals.items()]
+    def add(
+        self,
+        readings: DataFrame,
+        label: str,
+        on_change: Callable[[DataFrame, DataFrame], None] | None = None,
+    ) -> None:
+        """Add ``readings`` to their days, unless ``label`` has been added before.
+
+        Ahead of the write, ``on_change`` gets the old and the new rows of the touched dates.
+        """
+        if self.batches(label):
+            return
+        summary = readings.groupBy("vehicle_id", event_date()).agg(
+            *[total.of_readings.alias(total.name) for total in self._totals],
+            F.lit(label).alias("last_write"),
         )
-        combined = [F.expr(f"{how}({name}) AS {name}") for name, (_, how, _) in self._totals.items()]
-        last_write = F.when(F.bool_or(F.isnull("last_write")), label).otherwise(F.max("last_write"))
-        after = (
-            before.unionByName(added, allowMissingColumns=True)
-            .groupBy(*VEHICLE_DAY.names)
-            .agg(*combined, last_write.alias("last_write"))
-        )
-        return before, after
+        with cached(summary) as added:
+            before = self.same_days_as(added)
+            after = before.unionByName(added).groupBy(*VEHICLE_DAY.names).agg(
+                *[total.combine(total.name).alias(total.name) for total in self._totals],
+                F.max_by("last_write", F.col("last_write") == label).alias("last_write"),
+            )
+            if on_change:
+                on_change(before, after)
+            self.write(after, label)
 
     def report(self, *extras: Column) -> DataFrame:
         """The rows in the shape of the ``fct_telemetry_daily`` view."""
@@ -131,15 +156,16 @@ class AlertNotifier:
     def task(self, readings: DataFrame, vehicles: DataFrame, log: RunLog | None = None) -> Task:
         """Watch the stream ``readings``; ``vehicles`` gives each id's depot, make and model."""
 
-        def notify(batch: DataFrame, label: str) -> None:
-            before, after = self._evidence.before_and_after(batch, label)
-            new_alerts = self._alerts(after).subtract(self._alerts(before))
-            self.notifications.write(new_alerts.join(vehicles, "vehicle_id"), label)
-            self._evidence.write(after, label)
+        def add_evidence(batch: DataFrame, label: str) -> None:
+            def notify(before: DataFrame, after: DataFrame) -> None:
+                new_alerts = self._alerts(after).subtract(self._alerts(before))
+                self.notifications.write(new_alerts.join(vehicles, "vehicle_id"), label)
+
+            self._evidence.add(batch, label, on_change=notify)
 
         can_alert = f"{self._rules.is_hot} OR {self._rules.is_low_on_fuel} OR harsh_braking"
         evidence = placed_readings(readings).where(can_alert).select(*READING.names)
-        return Task("notification_task", evidence, self._evidence, notify, log)
+        return Task("notification_task", evidence, self._evidence, add_evidence, log)
 
     def _alerts(self, days: DataFrame) -> DataFrame:
         alert_type = f"explode({self._rules.alert_types}) AS alert_type"

@@ -4,20 +4,18 @@ Like the daily results, they accept data however late it is, and so remember the
 filed by date rather than in a state store that could never be trimmed.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from axlehouse.functions.alert_rules import DEFAULT_RULES, AlertRules
 from axlehouse.functions.clock import event_date
-from axlehouse.operators.joins import lookup_join
+from axlehouse.operators.joins import join_nearby_days, lookup_join
 from axlehouse.plans.driving import placed_readings
 from axlehouse.schemas import schema_of
 from axlehouse.sources.datasets import stream_table
 from axlehouse.sources.tables import AppendTable, DatedLog
-from axlehouse.storage import new_work_folder
+from axlehouse.storage import cached, new_work_folder
 from axlehouse.streaming.tasks import RunLog, Task
 
 _VEHICLE = schema_of(vehicle_id=T.StringType())
@@ -52,7 +50,7 @@ class BurstMonitor:
         steps = schema_of(_VEHICLE, _BRAKING, step_start=T.TimestampNTZType())
         self.feed = AppendTable(spark, f"{folder}/braking_bursts", BURST)
         self._steps = DatedLog(spark, f"{folder}/braking_steps", steps, day="to_date(step_start)")
-        self._window_minutes = window_minutes
+        self._window = f"{window_minutes} minutes"
         self._step = f"{step_minutes} minutes"
         self._rules = rules
 
@@ -68,19 +66,24 @@ class BurstMonitor:
         )
 
     def _add(self, brakings: DataFrame, label: str) -> None:
-        new_steps = brakings.groupBy(
-            "vehicle_id", F.window("event_ts", self._step)["start"].alias("step_start")
-        ).agg(F.count("*").alias("harsh_braking_events"), F.max("speed_kmph").alias("max_speed_kmph"))
-
-        reach = F.lit(timedelta(minutes=self._window_minutes))
-        days = F.sequence(F.to_date(F.col("event_ts") - reach), F.to_date(F.col("event_ts") + reach))
-        old_steps = self._steps.same_days_as(brakings.select(F.explode(days).alias("step_start")))
-
-        window = F.window("step_start", f"{self._window_minutes} minutes", self._step)
-        bursts = (
+        step_start = F.window("event_ts", self._step)["start"].alias("step_start")
+        counted = brakings.groupBy("vehicle_id", step_start).agg(
+            F.count("*").alias("harsh_braking_events"), F.max("speed_kmph").alias("max_speed_kmph")
+        )
+        with cached(counted) as new_steps:
+            self.feed.write(self._changed_bursts(new_steps), label)
+            self._steps.write(new_steps, label)
+
+    def _changed_bursts(self, new_steps: DataFrame) -> DataFrame:
+        days_in_reach = f"""
+            explode(sequence(to_date(step_start - INTERVAL {self._window}),
+                             to_date(step_start + INTERVAL {self._window}))) AS step_start
+        """
+        old_steps = self._steps.same_days_as(new_steps.selectExpr(days_in_reach))
+        return (
             new_steps.withColumn("is_new", F.lit(True))
             .unionByName(old_steps, allowMissingColumns=True)
-            .groupBy("vehicle_id", window)
+            .groupBy("vehicle_id", F.window("step_start", self._window, self._step))
             .agg(
                 F.sum("harsh_braking_events").alias("harsh_braking_events"),
                 F.max("max_speed_kmph").alias("max_speed_kmph"),
@@ -89,8 +92,6 @@ class BurstMonitor:
             .where(f"has_changed AND harsh_braking_events >= {self._rules.harsh_brakings}")
             .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
         )
-        self.feed.write(bursts, label)
-        self._steps.write(new_steps, label)
 
 
 def stream_braking_bursts(
@@ -105,8 +106,7 @@ def stream_braking_bursts(
 class RelapseMonitor:
     """Pairs each work order with its vehicle's hot readings of the following days.
 
-    Either may arrive first. A pair is appended by the batch that brings its second half: new
-    readings meet all orders, and new orders meet the readings of earlier batches.
+    Either may arrive first. A pair is appended by the batch that brings its second half.
     """
 
     def __init__(
@@ -133,24 +133,31 @@ class RelapseMonitor:
         )
         return Task("relapse_task", arrivals, self._seen, self._add, log)
 
-    def _add(self, new: DataFrame, label: str) -> None:
-        nearby = F.sequence(F.date_sub("day", self._days), F.date_add("day", self._days))
+    def _add(self, batch: DataFrame, label: str) -> None:
+        with cached(batch) as new:
+            self.pairs.write(self._new_pairs(new), label)
+            self._seen.write(new, label)
+
+    def _new_pairs(self, new: DataFrame) -> DataFrame:
+        in_reach = F.sequence(F.date_sub("day", self._days), F.date_add("day", self._days))
         old = self._seen.same_days_as(
-            new.select("day").distinct().select(F.explode(nearby).alias("day"))
+            new.select("day").distinct().select(F.explode(in_reach).alias("day"))
+        )
+        seen = new.withColumn("is_new", F.lit(True)).unionByName(old, allowMissingColumns=True)
+        heat = seen.where("event_ts IS NOT NULL").drop(*_ORDER.names)
+        orders = seen.where("service_date IS NOT NULL").selectExpr(
+            "vehicle_id", *_ORDER.names, "is_new AS is_new_order"
         )
-        pairs = self._paired(new, new.unionByName(old)).unionByName(self._paired(old, new))
-        self.pairs.write(pairs, label)
-        self._seen.write(new, label)
-
-    def _paired(self, with_heat: DataFrame, with_orders: DataFrame) -> DataFrame:
-        heat = with_heat.where("event_ts IS NOT NULL").select("vehicle_id", "day", *_HEAT.names)
-        watched_days = (
-            with_orders.where("service_date IS NOT NULL")
-            .select("vehicle_id", *_ORDER.names)
-            .withColumn("days_after", F.explode(F.sequence(F.lit(1), F.lit(self._days))))
-            .withColumn("day", F.date_add("service_date", "days_after"))
+        # Orders are matched with hot days first. Few have one, so the join with readings is small.
+        hot_days = heat.groupBy("vehicle_id", "day").agg(F.bool_or("is_new").alias("has_new"))
+        matches = join_nearby_days(
+            orders, hot_days, "vehicle_id", "service_date", "day", range(1, self._days + 1)
+        ).where("is_new_order OR has_new")
+        return (
+            lookup_join(heat, matches, ["vehicle_id", "day"])
+            .where("is_new_order OR is_new")
+            .withColumnRenamed("offset_days", "days_after")
         )
-        return lookup_join(heat, watched_days, ["vehicle_id", "day"])
 
 
 def stream_overheats_after_service(

@@ -1,2 +1,2 @@
-WITH documents AS (SELECT data FROM telemetry_raw)
+WITH documents AS (FROM telemetry_raw)
 FROM {{typed_readings}}

@@ -5,6 +5,7 @@ import pytest
 
 from axlehouse.operators.joins import BROADCAST_LIMIT_SETTING
 from axlehouse.session import build_session
+from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -37,8 +38,5 @@ def data_root() -> Path:
 def without_broadcasts(spark):
     """Make every join take the route that it would take on large tables."""
     settings = (BROADCAST_LIMIT_SETTING, "spark.sql.autoBroadcastJoinThreshold")
-    for setting in settings:
-        spark.conf.set(setting, "-1")
-    yield
-    for setting in settings:
-        spark.conf.unset(setting)
+    with session_settings(spark, dict.fromkeys(settings, "-1")):
+        yield

@@ -3,7 +3,7 @@
 import io
 import math
 import uuid
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import count
@@ -88,6 +88,17 @@ def run_sql(folder, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+@contextmanager
+def session_settings(spark, settings: dict[str, str]):
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def physical_plan(rows) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")

@@ -12,7 +12,7 @@ from axlehouse.schemas import schema_of
 from axlehouse.sources.landing import Feed, LandingTable
 from axlehouse.sources.stages import FolderStage
 from axlehouse.streaming.pipes import pipe
-from tests.support import assert_rows, at, deliver, staged
+from tests.support import assert_rows, at, deliver, session_settings, staged
 
 SALES = Feed("sales", "csv", ".*pos.*[.]csv", schema_of(id=LongType(), reason=StringType()))
 
@@ -71,13 +71,18 @@ def test_bad_lines_are_set_aside_and_counted(stage, stage_folder, sales):
 def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, stage, stage_folder):
     for name in ("pos1.csv", "pos2.csv"):
         (stage_folder / name).write_text("".join(f"{n}\n" for n in range(1, 3001)))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    try:
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         lines = stage.read(SALES.pattern)
         assert lines.rdd.getNumPartitions() > 20
         assert lines.where("line_no = int(line_text)").count() == 6000
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_line_numbers_hold_when_the_cluster_changes_size(spark, stage, stage_folder):
+    (stage_folder / "pos.csv").write_text("".join(f"{n}\n" for n in range(1, 3001)))
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        lines = stage.read(SALES.pattern)
+        with session_settings(spark, {"spark.sql.leafNodeDefaultParallelism": "37"}):
+            assert lines.where("line_no = int(line_text)").count() == 3000
 
 
 def test_compressed_files_are_read(stage, stage_folder):

@@ -18,7 +18,7 @@ from axlehouse.operators.joins import as_of_join, join_nearby_days, lookup_join,
 from axlehouse.operators.medians import with_median_candidate
 from axlehouse.operators.sequences import flagged_runs, with_next, with_previous
 from axlehouse.operators.versions import row_changes, upsert
-from tests.support import assert_rows, at, day, physical_plan, tuples
+from tests.support import assert_rows, at, day, physical_plan, session_settings, tuples
 
 
 def hot_keys(draw: random.Random, size: int) -> list[str]:
@@ -136,12 +136,9 @@ def test_a_salted_join_equals_a_plain_one(spark, without_broadcasts, how):
 
 def test_a_salted_join_spreads_identical_rows(spark, without_broadcasts):
     facts = spark.range(0, 6400, numPartitions=64).selectExpr("id * 0 AS key")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = salted_join(facts, spark.range(5).toDF("key"), ["key"])
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(sizes) == 6400
     assert max(sizes) < 6400 / 2
 

@@ -5,8 +5,8 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from axlehouse import specifications
+from axlehouse.functions.sensors import SENSORS
 from axlehouse.plans import sketches
-from axlehouse.schemas import SENSORS
 from tests.odd_fleet import odd_fleet
 from tests.support import deliver, run_sql, tuples
 
