@@ -15,7 +15,7 @@ from axlehouse.plans.vehicles import vehicle_kinds
 from axlehouse.sources.datasets import read_tables
 from axlehouse.storage import checkpointed
 
-# Each sensor is judged given those before it. The spread is the least that it is assumed to have.
+# Each sensor is scored given those before it. The spread is the least that it is assumed to have.
 MIN_SPREAD = {"speed_kmph": 1.0, "rpm": 25.0, "engine_temp_c": 1.0, "fuel_pct": 2.0}
 MOTION = """
     CASE WHEN speed_kmph > 0 THEN 'moving' WHEN rpm = 0 THEN 'parked'

@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType, StringType
 
 from axlehouse.operators.joins import lookup_join
 from axlehouse.plans.vehicles import current_attributes
-from axlehouse.plans.workshop import latest_orders
+from axlehouse.plans.workshop import HOURS_PER_YEAR, latest_orders
 from axlehouse.schemas import schema_of
 from axlehouse.sources.datasets import read_tables
 from axlehouse.sources.tables import SnapshotTable
@@ -32,10 +32,8 @@ MAKE_PRIOR_ORDERS = 100
 
 def bookings(maintenance: DataFrame, vehicles: DataFrame) -> DataFrame:
     """The last version of each order, with its vehicle's ``make`` and its work type as ``job``."""
-    orders = latest_orders(
-        maintenance.where("work_order_id IS NOT NULL"),
-        *("vehicle_id", "service_date", "work_type", "downtime_hours"),
-    )
+    numbered = maintenance.where("work_order_id IS NOT NULL")
+    orders = latest_orders(numbered, "vehicle_id", "service_date", "work_type", "downtime_hours")
     tidy = {
         name: F.expr(f"coalesce(lower(trim({source})), '')")
         for name, source in (("job", "work_type"), ("make", "make"))
@@ -46,10 +44,11 @@ def bookings(maintenance: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 def train(orders: DataFrame) -> DataFrame:
     """The model, as a table of expected ``hours`` per job and known make."""
+    median = F.percentile_approx("downtime_hours", 0.5)
     medians = checkpointed(
-        orders.where("downtime_hours BETWEEN 0 AND 1e6")
+        orders.where(F.col("downtime_hours").between(0, HOURS_PER_YEAR))
         .rollup("job", "make")
-        .agg(F.count("*").alias("orders"), F.percentile_approx("downtime_hours", 0.5).alias("median"))
+        .agg(F.count("*").alias("orders"), median.alias("median"))
     )
     fleet = medians.where("job IS NULL").agg(F.max("median")).scalar()
 
@@ -70,7 +69,8 @@ def predict(model: DataFrame, orders: DataFrame) -> DataFrame:
     """Add ``predicted_hours`` from the finest level of ``model`` that knows each order."""
     by_job = model.where("make IS NULL").selectExpr("job", "hours AS job_hours")
     fleet = model.where("job IS NULL").agg(F.max("hours")).scalar()
-    matched = lookup_join(lookup_join(orders, model, ["job", "make"], "left"), by_job, ["job"], "left")
+    matched = lookup_join(orders, model, ["job", "make"], "left")
+    matched = lookup_join(matched, by_job, ["job"], "left")
     hours = F.coalesce("hours", "job_hours", fleet, F.lit(0.0))
     return matched.select(*orders.columns, hours.alias("predicted_hours"))
 

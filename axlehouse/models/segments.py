@@ -15,7 +15,7 @@ USAGE = {
     "braking_share": "count_if(harsh_braking) / count(*)",
 }
 
-# A clustering that leaves more of the variance than this unexplained is tried again, from new seeds.
+# A clustering that leaves more of the variance than this unexplained is tried with new seeds.
 GOOD_ENOUGH_SPREAD = 0.5
 MAX_STARTS = 5
 
@@ -52,9 +52,10 @@ def segment(profiles: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
 
 def _best_clustering(points: DataFrame, k: int, seed: int, total_spread: float) -> KMeansModel:
     """K-means can settle in a poor optimum or leave a cluster empty; restart it if it does."""
+    k_means = KMeans(k=k, maxIter=100, tol=5e-3, predictionCol="segment")
     attempts = []
     for start in range(MAX_STARTS):
-        model = KMeans(k=k, seed=seed + start, maxIter=100, tol=5e-3, predictionCol="segment").fit(points)
+        model = k_means.setSeed(seed + start).fit(points)
         empty_clusters = k - sum(size > 0 for size in model.summary.clusterSizes)
         spread_left = model.summary.trainingCost / total_spread
         attempts.append((empty_clusters, spread_left, start, model))

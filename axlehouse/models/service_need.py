@@ -90,7 +90,7 @@ def train(examples: DataFrame) -> LogisticRegressionModel | None:
     """Fit a logistic regression; None if there is nothing to learn from."""
     if examples.isEmpty():
         return None
-    labelled = examples.select("features", F.col("serviced_next_week").cast("double").alias("label"))
+    labelled = examples.selectExpr("features", "double(serviced_next_week) AS label")
     return LogisticRegression(family="binomial", regParam=0.01, tol=1e-4).fit(labelled)
 
 
@@ -99,6 +99,8 @@ def score(model: LogisticRegressionModel | None, examples: DataFrame) -> DataFra
     kept = [name for name in examples.columns if name != "features"]
     if model is None:
         return examples.select(*kept, F.lit(0.5).alias("risk"))
+    # model.transform would send the training summary to every task, and with it the session, which
+    # cannot be serialised once any query in it has used an Observation.
     weights = F.lit(model.coefficients.toArray().tolist())
     terms = F.zip_with(vector_to_array("features"), weights, lambda value, weight: value * weight)
     log_odds = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
@@ -113,7 +115,8 @@ def predict_service_need(
     weeks: int = 2,
 ) -> DataFrame:
     """Train and save a model on the weeks before ``split``, and score the ``weeks`` from then."""
-    examples = checkpointed(weekly_examples(*read_tables(spark, data_dir, "telemetry", "maintenance")))
+    telemetry, maintenance = read_tables(spark, data_dir, "telemetry", "maintenance")
+    examples = checkpointed(weekly_examples(telemetry, maintenance))
     days_after_split = F.datediff("week_start", F.lit(split))
     model = train(examples.where(days_after_split < 0))
     if model is not None:

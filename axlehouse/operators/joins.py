@@ -31,14 +31,16 @@ def lookup_join(
 
 
 def join_strategy(lookup: DataFrame) -> Join:
-    """A broadcast if ``lookup`` fits ``spark.axlehouse.broadcastLimitBytes``, else a salted join."""
+    """Measure ``lookup``: broadcast it if it is within the limit, and else salt the hot keys."""
     limit = lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
     size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
     return _broadcast_join if size <= int(limit) else salted_join
 
 
-def _broadcast_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _broadcast_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame:
     return facts.join(F.broadcast(lookup), list(keys), how)
 
 

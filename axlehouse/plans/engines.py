@@ -91,8 +91,9 @@ def service_effects(
     def mean_temp(side: str) -> Column:
         return F.try_divide(total("temp_sum", side), total("readings", side))
 
+    offsets = range(-days, days + 1)
     nearby = join_nearby_days(
-        visits(maintenance), daily, "vehicle_id", "service_date", "event_date", range(-days, days + 1)
+        visits(maintenance), daily, "vehicle_id", "service_date", "event_date", offsets
     )
     return (
         nearby.where("offset_days <> 0")

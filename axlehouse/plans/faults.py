@@ -49,10 +49,10 @@ def code_lift(maintenance: DataFrame, telemetry: DataFrame, days: int = 7) -> Da
     """
     # Every reporting day also gets the code null, which thus counts all visits.
     any_code = F.col("code").isNull()
+    codes = F.expr("array_union(coalesce(dtc_codes, array()), array(NULL))")
     reported = (
         placed_readings(telemetry)
-        .withColumn("code", F.expr("explode(array_union(coalesce(dtc_codes, array()), array(NULL)))"))
-        .select("vehicle_id", event_date(), "code")
+        .select("vehicle_id", event_date(), F.explode(codes).alias("code"))
         .distinct()
     )
     shown = join_nearby_days(
@@ -61,9 +61,9 @@ def code_lift(maintenance: DataFrame, telemetry: DataFrame, days: int = 7) -> Da
     counts = shown.groupBy("work_type", "code").agg(
         F.count_distinct("vehicle_id", "service_date").alias("visits_with_code")
     )
-    same_work = Window.partitionBy("work_type")
+    same_work, same_code = Window.partitionBy("work_type"), Window.partitionBy("code")
     return (
-        counts.withColumn("all_with_code", F.sum("visits_with_code").over(Window.partitionBy("code")))
+        counts.withColumn("all_with_code", F.sum("visits_with_code").over(same_code))
         .withColumns(
             {
                 "visits": F.max(F.when(any_code, F.col("visits_with_code"))).over(same_work),

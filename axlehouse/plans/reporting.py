@@ -32,8 +32,13 @@ DIM_VEHICLE_COLUMNS = (
     "last_updated",
 )
 
+# The sensors of the daily fact, each with the extreme that is reported beside its mean.
+SENSOR_EXTREMES = {"speed_kmph": "max", "engine_temp_c": "max", "fuel_pct": "min"}
 
-def view_statements(role: str | None = ANALYST, rules: AlertRules = DEFAULT_RULES) -> dict[str, str]:
+
+def view_statements(
+    role: str | None = ANALYST, rules: AlertRules = DEFAULT_RULES
+) -> dict[str, str]:
     """The six views as ``role`` sees them. A name in braces is a table or an earlier view."""
     return {
         "dim_vehicle": f"""
@@ -83,10 +88,6 @@ def view_statements(role: str | None = ANALYST, rules: AlertRules = DEFAULT_RULE
     }
 
 
-# The sensors of the daily fact, each with the extreme that is reported beside its mean.
-SENSOR_EXTREMES = {"speed_kmph": "max", "engine_temp_c": "max", "fuel_pct": "min"}
-
-
 def _sensor_summaries() -> str:
     return ", ".join(
         f"{summary}({sensor}) AS {summary}_{sensor}"

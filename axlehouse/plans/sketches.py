@@ -77,7 +77,7 @@ def sensor_quantiles(telemetry: DataFrame, vehicles: DataFrame, accuracy: int =
 
 
 def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate sensor percentiles, to judge whether the fixed alert limits suit each model."""
+    """Estimate sensor percentiles, to see whether the fixed alert limits suit each model."""
     return sensor_quantiles(*read_tables(spark, data_dir, "telemetry", "vehicles"))
 
 
@@ -89,11 +89,12 @@ def heavy_senders(telemetry: DataFrame, share: float = 0.02) -> DataFrame:
     """
     cut = 0.75 * share
     busiest = F.expr(f"approx_top_k(vehicle_id, {int(2 / share)}, {int(40 / share)})")
+    senders = F.inline("busiest").alias("vehicle_id", "approx_readings")
     return (
         telemetry.where("vehicle_id IS NOT NULL")
         .groupBy(week_start(F.to_date("load_ts")))
         .agg(busiest.alias("busiest"), F.count("*").alias("week_readings"))
-        .selectExpr("week_start", "inline(busiest) AS (vehicle_id, approx_readings)", "week_readings")
+        .select("week_start", senders, "week_readings")
         .where(F.col("approx_readings") >= cut * F.col("week_readings"))
     )
 

@@ -10,7 +10,7 @@ from axlehouse.storage import new_work_folder
 
 
 def replace_snapshot(table: AppendTable, documents: DataFrame) -> None:
-    """Retype all ``documents``. The old rows stay current unless every document is accounted for."""
+    """Retype all ``documents``. The old rows stay current unless each one is accounted for."""
     with table.rebuild() as fresh:
         fresh.write(type_documents(documents, table.schema))
         fresh.expect_rows(documents.count())

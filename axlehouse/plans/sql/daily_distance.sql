@@ -9,7 +9,8 @@ WITH fixes AS (
            CASE WHEN event_ts - lag(event_ts) OVER track <= INTERVAL 30 MINUTE THEN
                2 * 6371 * asin(least(1, sqrt(
                    sin((lat - lag(lat) OVER track) / 2) ** 2
-                   + cos(lat) * cos(lag(lat) OVER track) * sin((lon - lag(lon) OVER track) / 2) ** 2)))
+                   + cos(lat) * cos(lag(lat) OVER track)
+                   * sin((lon - lag(lon) OVER track) / 2) ** 2)))
            END AS km
     FROM fixes
     WINDOW track AS (PARTITION BY vehicle_id ORDER BY event_ts)

@@ -7,7 +7,8 @@ WITH fixes AS (
 ), totals AS (
     SELECT b.vehicle_id,
            sum(2 * 6371 * asin(least(1, sqrt(
-               sin((b.lat - a.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((b.lon - a.lon) / 2) ** 2
+               sin((b.lat - a.lat) / 2) ** 2
+               + cos(a.lat) * cos(b.lat) * sin((b.lon - a.lon) / 2) ** 2
            )))) AS km,
            sum(a.fuel_pct - b.fuel_pct) AS used
     FROM fixes b ASOF JOIN fixes a ON b.vehicle_id = a.vehicle_id AND b.event_ts > a.event_ts

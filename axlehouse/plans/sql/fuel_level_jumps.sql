@@ -9,7 +9,8 @@ WITH levels AS (
 )
 SELECT vehicle_id, event_ts,
        CASE WHEN change_pct >= 20 THEN 'refuel'
-            WHEN change_pct <= -20 AND event_ts - previous_ts <= INTERVAL 30 MINUTE THEN 'sudden_drop'
+            WHEN change_pct <= -20 AND event_ts - previous_ts <= INTERVAL 30 MINUTE
+            THEN 'sudden_drop'
        END AS jump_type,
        previous_ts, previous_pct, level AS fuel_pct, change_pct
 FROM levels

@@ -12,5 +12,6 @@ WITH intervals AS (
     WHERE ended IS NOT NULL
     GROUP BY make, days
 )
-SELECT *, product(1 - serviced / at_risk) OVER (PARTITION BY make ORDER BY interval_days) AS survival
+SELECT *,
+       product(1 - serviced / at_risk) OVER (PARTITION BY make ORDER BY interval_days) AS survival
 FROM steps

@@ -6,7 +6,8 @@ WITH documents AS (
     WHERE json_type(doc) = 'OBJECT'
     GROUP BY number, load_ts, member.key
     UNION ALL
-    SELECT load_ts, NULL, json_type(doc) FROM documents WHERE json_type(doc) IS DISTINCT FROM 'OBJECT'
+    SELECT load_ts, NULL, json_type(doc) FROM documents
+    WHERE json_type(doc) IS DISTINCT FROM 'OBJECT'
 )
 SELECT key AS json_key,
        CASE WHEN kind IS NULL THEN 'invalid' WHEN kind = 'VARCHAR' THEN 'string'

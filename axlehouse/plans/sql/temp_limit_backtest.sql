@@ -1,7 +1,8 @@
 WITH peaks AS (
     SELECT vehicle_id, event_date, max(engine_temp_c) AS peak
     FROM {{placed_readings}}
-    WHERE engine_temp_c IS NOT NULL AND event_date + 7 <= (SELECT max(service_date) FROM maintenance)
+    WHERE engine_temp_c IS NOT NULL
+      AND event_date + 7 <= (SELECT max(service_date) FROM maintenance)
     GROUP BY ALL
 ), trials AS (
     SELECT peak, unnest(range(90, 121))::INTEGER AS limit_c,

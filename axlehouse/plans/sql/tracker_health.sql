@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT vehicle_id, [
         event_ts IS NULL,
         event_ts > load_ts OR epoch_us(load_ts) - epoch_us(event_ts) > 365 * 86400e6,
@@ -16,5 +16,5 @@ SELECT vehicle_id, count(*) AS readings, count(*) FILTER (faults[1]) AS undated,
        count(*) FILTER (faults[4]) AS missing_sensor, count(*) FILTER (faults[5]) AS out_of_range,
        count(*) FILTER (faults[6]) AS rpm_and_fuel_swapped,
        count(*) FILTER (list_bool_or(faults)) / readings AS faulty_share
-FROM judged
+FROM checked
 GROUP BY vehicle_id

@@ -1,3 +1,3 @@
 -- The dated days of identified vehicles, with their alerts.
 WITH readings AS {{placed_readings}}
-FROM {{judged_days}}
+FROM {{days_with_alerts}}

@@ -1,11 +1,12 @@
 WITH contact AS (
-    SELECT vehicle_id, count(*) AS readings, max(event_ts) AS last_event_ts FROM telemetry GROUP BY ALL
+    SELECT vehicle_id, count(*) AS readings, max(event_ts) AS last_event_ts
+    FROM telemetry GROUP BY ALL
 ), alerts AS (
     SELECT vehicle_id, count(*) AS days, max(event_date) AS last_alert_date
     FROM {{vehicle_days}} WHERE alert_type IS NOT NULL GROUP BY ALL
 ), work AS (
-    SELECT vehicle_id, count(*) AS orders, sum(parts_cost_inr) AS cost, sum(downtime_hours) AS hours,
-           max(service_date) AS last_service_date
+    SELECT vehicle_id, count(*) AS orders, sum(parts_cost_inr) AS cost,
+           sum(downtime_hours) AS hours, max(service_date) AS last_service_date
     FROM {{latest_work_orders}} GROUP BY ALL
 )
 SELECT vehicle_id, depot, make, model, status, coalesce(readings, 0) AS readings, last_event_ts,

@@ -1,7 +1,9 @@
 WITH RECURSIVE claims AS (
     SELECT DISTINCT vehicle_id, kind,
-           translate(trim(text, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS tidy
-    FROM (SELECT vehicle_id, unnest([1, 2]) AS kind, unnest([vin, registration_no]) AS text FROM vehicles)
+           translate(trim(text, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+               AS tidy
+    FROM (SELECT vehicle_id, unnest([1, 2]) AS kind, unnest([vin, registration_no]) AS text
+          FROM vehicles)
     WHERE vehicle_id IS NOT NULL
 ), links AS (
     SELECT DISTINCT a.vehicle_id AS one, b.vehicle_id AS other

@@ -1,7 +1,8 @@
 WITH described AS (
     SELECT *, json_array(vin, registration_no, make, model, year, depot, status, odometer_km,
                          fuel_type)::VARCHAR AS content,
-           row_number() OVER (PARTITION BY vehicle_id ORDER BY load_ts, source_file, line_no) AS position
+           row_number() OVER (PARTITION BY vehicle_id ORDER BY load_ts, source_file, line_no)
+               AS position
     FROM vehicles
 ), issues AS (
     SELECT v.source_file, v.line_no, v.vehicle_id, unnest([

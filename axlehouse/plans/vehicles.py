@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
+from itertools import takewhile
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -43,7 +44,7 @@ def current_vehicles(vehicles: DataFrame) -> DataFrame:
 
 
 class VehicleTable(SnapshotTable):
-    """The stored current vehicles, unmasked, each with its origin and its fate in the last merge."""
+    """The stored current vehicles, unmasked, with their origin and their last merge action."""
 
     def __init__(self, spark: SparkSession, path: str):
         origin = schema_of(LANDING_STAMP, arrived_at=TimestampNTZType())
@@ -67,7 +68,10 @@ def merge_vehicle_files(spark: SparkSession, data_dir: str, output: str | None =
     output = output or new_work_folder(spark, "merge")
     table = VehicleTable(spark, f"{output}/vehicles_processed")
     table.merge(read_table(spark, data_dir, "vehicles"), label="history")
-    table.merge(load_feed(spark, data_dir, VEHICLE_FEED, output).read())
+    landing = load_feed(spark, data_dir, VEHICLE_FEED, output)
+    # This run's load comes first, then those of any runs that were stopped before their merge.
+    pending = list(takewhile(lambda load: not table.has_written(load), reversed(landing.labels())))
+    table.merge(landing.read_batches(*pending), label=pending[0])
     return table.read().select(*VEHICLE.names, "merge_action")
 
 

@@ -14,8 +14,7 @@ from axlehouse.functions.conversion import converted
 from axlehouse.functions.documents import IS_WELL_FORMED, json_value, with_parsed_json
 from axlehouse.functions.sql_text import literal, quoted
 from axlehouse.operators.sequences import LINE_SLICE, with_position
-from axlehouse.schemas import READING, STAGE_LINE
-from axlehouse.sources.tables import REJECT_COLUMN
+from axlehouse.schemas import READING, REJECT_COLUMN, STAGE_LINE
 from axlehouse.storage import checkpointed
 
 # The reason given to headers and blank lines, which are neither loaded nor counted as rejects.
@@ -70,7 +69,7 @@ def join_quoted_lines(lines: DataFrame, max_lines: int = 10_000) -> DataFrame:
     """Rejoin CSV records whose quoted fields hold line breaks, under their first line's number.
 
     Within a file, the lines with an odd number of quotes open and close such records by turns. A
-    quote that stays open for ``max_lines`` is a stray one, and its lines are judged one by one.
+    quote that stays open for ``max_lines`` is a stray one, and its lines are checked one by one.
     """
     quotes = "octet_length(line_text) - octet_length(replace(line_text, chr(34)))"
     turns = checkpointed(lines.where(f"({quotes}) % 2 = 1").select("file_path", "line_no"))
@@ -141,7 +140,7 @@ def _convert(
     keep: Sequence[str] = (),
     round_to_whole: bool = False,
 ) -> DataFrame:
-    """Convert ``texts`` to ``schema``, and reject rows with a ``problem`` or a failed conversion."""
+    """Convert ``texts`` to ``schema``; reject rows with a ``problem`` or a failed conversion."""
     slots = {name: f"_text_{index}" for index, name in enumerate(schema.names)}
     values = [
         f"{converted(slots[field.name], field.dataType, round_to_whole)} AS {quoted(field.name)}"

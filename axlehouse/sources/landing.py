@@ -18,7 +18,7 @@ from axlehouse.sources.formats import (
     parse_json_lines,
 )
 from axlehouse.sources.stages import Stage
-from axlehouse.sources.tables import REJECT_COLUMN, AppendTable
+from axlehouse.sources.tables import AppendTable
 
 PARSERS = {"csv": parse_csv_lines, "json": parse_json_lines}
 
@@ -71,17 +71,16 @@ class LandingTable(AppendTable):
 
     def load(self, stage: Stage, load_ts: datetime | None = None) -> None:
         """Bulk-load the feed's files that are not in the history yet, skipping their bad lines."""
-        lines = stage.read(self.feed.pattern, self.history() if self.batches() else None)
+        lines = stage.read(self.feed.pattern, self.history() if self.has_written("*") else None)
         self.write(self.feed.parse(lines, load_ts), f"bulk-{uuid.uuid4().hex}")
 
     def history(self, label: str = "*") -> DataFrame:
         """The :func:`file_report` of every write whose label matches."""
-        reports = [f"{batch}/_history/files" for batch in self.batches(label)]
-        return self._scan(reports, schemas.LOADED_FILE)
+        return self._scan(self._batches(label, "/_history/files"), schemas.LOADED_FILE)
 
     def bulk_history(self) -> DataFrame | None:
         """The files that :meth:`load` has taken, or None if it never ran."""
-        return self.history("bulk-*") if self.batches("bulk-*") else None
+        return self.history("bulk-*") if self.has_written("bulk-*") else None
 
     def rejects(self) -> DataFrame:
         return super().rejects().where(F.col("reason") != NOT_A_RECORD)
@@ -98,14 +97,14 @@ class LandingTable(AppendTable):
         # Counting three narrow columns of what was written spares parsing the lines again.
         written = self._scan(
             self._folders.glob(f"{folder}/{{rows,_quarantine/_rejected=true}}"),
-            schemas.schema_of(schemas.LOAD_STAMP, **{REJECT_COLUMN: schemas.REJECT}),
+            schemas.schema_of(schemas.LOAD_STAMP, **{schemas.REJECT_COLUMN: schemas.REJECT}),
         )
         file_report(written).write.parquet(f"{folder}/_history/files")
 
 
 def file_report(parsed: DataFrame) -> DataFrame:
     """How many records each file had, and how many of them were loaded and rejected."""
-    reason = F.col(f"{REJECT_COLUMN}.reason")
+    reason = F.col(f"{schemas.REJECT_COLUMN}.reason")
     status = (
         F.when(F.col("rows_rejected") == 0, "LOADED")
         .when(F.col("rows_loaded") == 0, "LOAD_FAILED")

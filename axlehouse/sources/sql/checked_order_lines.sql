@@ -1,6 +1,7 @@
 -- Each record of the maintenance logs with its typed values, and a reason if it must be rejected.
 WITH records AS (
-    SELECT *, [if(regexp_full_match(x, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'), x, NULL) FOR x IN f] AS n
+    SELECT *, [if(regexp_full_match(x, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'), x, NULL)
+               FOR x IN f] AS n
     FROM {{csv_records}}
     WHERE regexp_full_match(file_path, '.*maintenance_log.*[.]csv')
 )

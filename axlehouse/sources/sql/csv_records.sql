@@ -6,7 +6,8 @@ WITH records AS (
 )
 SELECT *,
        CASE WHEN regexp_full_match(record || ',', '(("([^"]|"")*"|[^",]*),)+') THEN
-           [CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE nullif(field, '') END
+           [CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"')
+                 ELSE nullif(field, '') END
             FOR field IN regexp_extract_all(record || ',', '("(?:[^"]|"")*"|[^",]*),', 1)]
        END AS f
 FROM records

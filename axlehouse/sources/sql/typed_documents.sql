@@ -21,7 +21,8 @@ WITH texts AS (
 )
 SELECT id AS vehicle_id, moment AS event_ts, numbers[5] AS gps_lat, numbers[6] AS gps_lon,
        numbers[1] AS speed_kmph, numbers[2] AS engine_temp_c, round(numbers[3])::BIGINT AS rpm,
-       numbers[4] AS fuel_pct, flags[2] AS coolant_ok, codes AS dtc_codes, flags[1] AS harsh_braking,
+       numbers[4] AS fuel_pct, flags[2] AS coolant_ok, codes AS dtc_codes,
+       flags[1] AS harsh_braking,
        (clock IS NULL) = (moment IS NULL) AND (flag_texts[1] IS NULL) = (flags[1] IS NULL)
            AND list_count(number_texts[:4]) = list_count(numbers[:4]) AS is_reading,
        CASE WHEN clock IS NOT NULL AND moment IS NULL THEN 'event_ts'

@@ -1,19 +1,21 @@
 """Parquet tables that a job can write safely, whenever it is stopped or run again.
 
-Every write goes to a hidden draft folder and is published by one rename, so readers see all of it
-or none. A write may carry a label, and a second write under the same label does nothing::
+Spark's ``overwrite`` deletes the old rows before the new ones exist, and its ``append`` repeats
+rows on a retry. Here each write goes to a hidden folder and is published by one rename, so readers
+see all of it or none. A second write under the same label does nothing::
 
     <table>/generation-000000/batch-0000000007-<label>/rows/*.parquet
                                                       /_quarantine/...
                              /_checkpoints/<task>/
 
-Nothing is overwritten. Rebuilding a table starts a new generation and leaves the old one in place.
-A table has one writer at a time.
+Rebuilding a table starts a new generation and leaves the old one in place. A table has one writer
+at a time.
 """
 
 import copy
 import re
 import uuid
+from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -24,13 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from axlehouse.functions.sql_text import literal, quoted
-from axlehouse.schemas import LOAD_STAMP, REJECT, schema_of
+from axlehouse.schemas import LOAD_STAMP, REJECT, REJECT_COLUMN, schema_of
 from axlehouse.sources.datasets import FILE_STREAM_OPTIONS
 from axlehouse.storage import Folders
 
-# Rows on their way into a table may carry this struct. Where it is set, the row is quarantined.
-REJECT_COLUMN = "_reject"
-
 # Replaced rows stay for this many further writes, for queries that are still reading them.
 GRACE_WRITES = 3
 
@@ -39,54 +38,108 @@ class RowCountError(RuntimeError):
     """Rows were lost or repeated on their way into a table."""
 
 
-class StoredTable:
+class StoredTable(ABC):
     """What all tables share. Subclasses decide which of the written folders are still current."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.schema = schema
         self._folders = Folders(spark, path)
-        self._catalog_name: str | None = None
         self._draft: str | None = None
-        if not self._generations():
+        if not self._last_generation():
             self._folders.make(self._generation(0))
 
-    @property
-    def home(self) -> str:
-        """The folder of the current generation."""
-        return self._draft or self._generations()[-1]
-
-    def checkpoint(self, task: str) -> str:
-        """Where ``task`` keeps its progress: with the rows, so that the two are reset together."""
-        return f"{self.home}/_checkpoints/{task}"
-
-    def batches(self, label: str = "*") -> list[str]:
-        """The folders of the published writes whose label matches, oldest first."""
-        return self._folders.glob(f"{self.home}/batch-{'?' * 10}-{label}")
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The current rows."""
 
     def write(self, rows: DataFrame, label: str | None = None) -> None:
         """Store ``rows``, matching columns by name, unless ``label`` has been written already."""
         label = label or uuid.uuid4().hex
         if not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"{label!r} cannot be part of a folder name")
-        if self.batches(label):
+        if self.has_written(label):
             return
         previous = self._last_batch()
         number = _number_of(previous) + 1 if previous else 0
         with self._folders.publish(f"{self.home}/batch-{number:010d}-{label}") as draft:
             self._write_files(rows, draft)
-        self._update_catalog()
-        for folder in self._expired_folders():
-            self._folders.discard(folder)
+        self._after_change()
+
+    def has_written(self, label: str) -> bool:
+        """Whether there is a write under ``label``, which may hold wildcards."""
+        return self._last_batch(label) is not None
+
+    def labels(self) -> list[str]:
+        """The labels of all writes, oldest first."""
+        return [batch.rsplit("/", 1)[1].split("-", 2)[2] for batch in self._batches()]
+
+    @property
+    def home(self) -> str:
+        """The folder of the current generation."""
+        return self._draft or self._last_generation()
+
+    def checkpoint(self, task: str) -> str:
+        """Where ``task`` keeps its progress: with the rows, so that the two are reset together."""
+        return f"{self.home}/_checkpoints/{task}"
+
+    @contextmanager
+    def rebuild(self) -> Iterator[Self]:
+        """Yield an empty twin of the table, which takes its place if the block succeeds."""
+        with self._folders.publish(self._generation(_number_of(self.home) + 1)) as draft:
+            twin = copy.copy(self)
+            twin._draft = draft
+            yield twin
+        self._after_change()
+
+    def reset(self) -> None:
+        """Start again without rows or checkpoints."""
+        self._folders.make(self._generation(_number_of(self.home) + 1))
+        self._after_change()
+
+    @abstractmethod
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        """Write one batch into its draft ``folder``."""
+
+    def _after_change(self) -> None:
+        """Called whenever other rows have become current."""
+
+    def _conformed(self, rows: DataFrame, *extras: str) -> DataFrame:
+        return rows.selectExpr(*_typed(self.schema), *extras)
+
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return self.spark.sql(f"SELECT {', '.join(_typed(schema, 'NULL'))} WHERE false")
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _batches(self, label: str = "*", subfolder: str = "") -> list[str]:
+        return self._folders.glob(self._batch_pattern(label) + subfolder)
+
+    def _last_batch(self, label: str = "*") -> str | None:
+        return self._folders.last(self._batch_pattern(label))
+
+    def _batch_pattern(self, label: str) -> str:
+        return f"{self.home}/batch-{'?' * 10}-{label}"
+
+    def _last_generation(self) -> str | None:
+        return self._folders.last(f"{self._folders.root}/generation-*")
+
+    def _generation(self, number: int) -> str:
+        return f"{self._folders.root}/generation-{number:06d}"
+
+
+class CatalogTable(StoredTable):
+    """A table with a quarantine, whose current rows lie under one folder that SQL can name."""
+
+    _catalog_name: str | None = None
 
     def read(self) -> DataFrame:
-        """The current rows."""
         return self._scan([self._location()], self.schema)
 
     def rejects(self) -> DataFrame:
         """The quarantined records, each with its reason and with its load stamp if it has one."""
         stamp = StructType([field for field in self.schema if field.name in LOAD_STAMP.names])
-        folders = self._folders.glob(f"{self.home}/batch-*/_quarantine/_rejected=true")
+        folders = self._batches(subfolder="/_quarantine/_rejected=true")
         stored = self._scan(folders, schema_of(stamp, **{REJECT_COLUMN: REJECT}))
         return stored.select(*stamp.names, f"{REJECT_COLUMN}.*")
 
@@ -96,89 +149,61 @@ class StoredTable:
         if found != expected:
             raise RowCountError(f"{self._folders.root} accounts for {found} rows of {expected}")
 
-    @contextmanager
-    def rebuild(self) -> Iterator[Self]:
-        """Yield an empty twin of the table, which takes its place if the block succeeds."""
-        with self._folders.publish(self._generation(_number_of(self.home) + 1)) as draft:
-            twin = copy.copy(self)
-            twin._draft, twin._catalog_name = draft, None
-            yield twin
-        self._update_catalog()
-
-    def reset(self) -> None:
-        """Start again without rows or checkpoints."""
-        with self.rebuild():
-            pass
-
     def register(self, name: str) -> None:
-        """Make this the external catalog table ``name``, which then follows this object's writes."""
+        """Make this the external catalog table ``name``, which follows this object's writes."""
         self.spark.sql(f"""
             CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}) USING parquet
             OPTIONS (recursiveFileLookup 'true') LOCATION {literal(self._location())}
         """)
         self._catalog_name = name
-        self._update_catalog()
-
-    def _last_batch(self) -> str | None:
-        return self._folders.last(f"{self.home}/batch-*")
+        self._after_change()
 
+    @abstractmethod
     def _location(self) -> str:
-        return self.home
+        """The folder that holds the current rows."""
 
-    def _expired_folders(self) -> list[str]:
-        return []
+    def _after_change(self) -> None:
+        if self._catalog_name and not self._draft:
+            location = literal(self._location())
+            self.spark.sql(f"ALTER TABLE {self._catalog_name} SET LOCATION {location}")
 
     def _write_files(self, rows: DataFrame, folder: str) -> None:
         if REJECT_COLUMN not in rows.columns:
             self._conformed(rows).write.parquet(f"{folder}/rows")
             return
         # One pass writes both kinds of row; the accepted ones then move out of the quarantine.
-        sorted_out = self._conformed(rows, REJECT_COLUMN, f"{REJECT_COLUMN} IS NOT NULL AS _rejected")
-        sorted_out.write.partitionBy("_rejected").parquet(f"{folder}/_quarantine")
+        marked = self._conformed(rows, REJECT_COLUMN, f"{REJECT_COLUMN} IS NOT NULL AS _rejected")
+        marked.write.partitionBy("_rejected").parquet(f"{folder}/_quarantine")
         for accepted in self._folders.glob(f"{folder}/_quarantine/_rejected=false"):
             self._folders.rename(accepted, f"{folder}/rows")
 
-    def _conformed(self, rows: DataFrame, *extras: str) -> DataFrame:
-        return rows.selectExpr(*_typed(self.schema), *extras)
-
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return self.spark.sql(f"SELECT {', '.join(_typed(schema, 'NULL'))} WHERE false")
-        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
-
-    def _update_catalog(self) -> None:
-        if self._catalog_name:
-            location = literal(self._location())
-            self.spark.sql(f"ALTER TABLE {self._catalog_name} SET LOCATION {location}")
 
-    def _generations(self) -> list[str]:
-        return self._folders.glob(f"{self._folders.root}/generation-*")
-
-    def _generation(self, number: int) -> str:
-        return f"{self._folders.root}/generation-{number:06d}"
-
-
-class AppendTable(StoredTable):
+class AppendTable(CatalogTable):
     """A table to which each write adds rows."""
 
-    def read_batch(self, label: str) -> DataFrame:
-        """The rows that were written under ``label``."""
-        return self._scan(self.batches(label), self.schema)
+    def read_batches(self, *labels: str) -> DataFrame:
+        """The rows that were written under ``labels``."""
+        return self._scan([path for label in labels for path in self._batches(label)], self.schema)
 
     def stream(self) -> DataFrame:
         """The table from its first row on, as a stream of its appends."""
         reader = self.spark.readStream.schema(self.schema).options(**FILE_STREAM_OPTIONS)
         return reader.parquet(self.home, recursiveFileLookup=True)
 
+    def _location(self) -> str:
+        return self.home
+
 
-class SnapshotTable(StoredTable):
+class SnapshotTable(CatalogTable):
     """A table that each write replaces as a whole. The new rows may be computed from the old."""
 
     def _location(self) -> str:
         return self._last_batch() or self.home
 
-    def _expired_folders(self) -> list[str]:
-        return self._folders.glob(f"{self.home}/batch-*/rows")[: -1 - GRACE_WRITES]
+    def _after_change(self) -> None:
+        super()._after_change()
+        for replaced in self._batches(subfolder="/rows")[: -1 - GRACE_WRITES]:
+            self._folders.discard(replaced)
 
 
 class DatedLog(StoredTable):
@@ -205,7 +230,7 @@ class DatedLog(StoredTable):
 
     def _folders_by_day(self) -> dict[str, list[str]]:
         days = defaultdict(list)
-        for folder in self._folders.glob(f"{self.home}/batch-*/_day=*"):
+        for folder in self._batches(subfolder="/_day=*"):
             days[folder.rsplit("=", 1)[1]].append(folder)
         return days
 
@@ -221,12 +246,10 @@ class DatedTable(DatedLog):
     def _read_days(self, days: dict[str, list[str]]) -> DataFrame:
         return self._scan([folders[-1] for folders in days.values()], self.schema)
 
-    def _expired_folders(self) -> list[str]:
-        days = self._folders_by_day().values()
-        return [folder for folders in days for folder in folders[: -1 - GRACE_WRITES]]
-
-    def _location(self) -> str:
-        raise TypeError("the current days of a dated table have no folder in common")
+    def _after_change(self) -> None:
+        for versions in self._folders_by_day().values():
+            for replaced in versions[: -1 - GRACE_WRITES]:
+                self._folders.discard(replaced)
 
 
 def _number_of(folder: str) -> int:

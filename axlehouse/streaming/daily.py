@@ -78,21 +78,25 @@ class DailyFact(DatedTable):
 
         Ahead of the write, ``on_change`` gets the old and the new rows of the touched dates.
         """
-        if self.batches(label):
+        if self.has_written(label):
             return
-        summary = readings.groupBy("vehicle_id", event_date()).agg(
+        added = readings.groupBy("vehicle_id", event_date()).agg(
             *[total.of_readings.alias(total.name) for total in self._totals],
-            F.lit(label).alias("last_write"),
+            F.lit(True).alias("is_new"),
         )
-        with cached(summary) as added:
-            before = self.same_days_as(added)
-            after = before.unionByName(added).groupBy(*VEHICLE_DAY.names).agg(
+        before = self.same_days_as(added)
+        last_write = F.when(F.bool_or("is_new"), label).otherwise(F.max("last_write"))
+        after = (
+            before.unionByName(added, allowMissingColumns=True)
+            .groupBy(*VEHICLE_DAY.names)
+            .agg(
                 *[total.combine(total.name).alias(total.name) for total in self._totals],
-                F.max_by("last_write", F.col("last_write") == label).alias("last_write"),
+                last_write.alias("last_write"),
             )
-            if on_change:
-                on_change(before, after)
-            self.write(after, label)
+        )
+        if on_change:
+            on_change(before, after)
+        self.write(after, label)
 
     def report(self, *extras: Column) -> DataFrame:
         """The rows in the shape of the ``fct_telemetry_daily`` view."""
@@ -125,7 +129,7 @@ def refresh_task(
 
     def refresh(batch: DataFrame, label: str) -> None:
         readings.write(type_documents(batch), label)
-        fact.add(readings.read_batch(label), label)
+        fact.add(readings.read_batches(label), label)
 
     return Task("refresh_task", documents.select("data"), fact, refresh, log)
 
@@ -161,7 +165,8 @@ class AlertNotifier:
                 new_alerts = self._alerts(after).subtract(self._alerts(before))
                 self.notifications.write(new_alerts.join(vehicles, "vehicle_id"), label)
 
-            self._evidence.add(batch, label, on_change=notify)
+            with cached(batch):
+                self._evidence.add(batch, label, on_change=notify)
 
         can_alert = f"{self._rules.is_hot} OR {self._rules.is_low_on_fuel} OR harsh_braking"
         evidence = placed_readings(readings).where(can_alert).select(*READING.names)

@@ -67,10 +67,10 @@ class BurstMonitor:
 
     def _add(self, brakings: DataFrame, label: str) -> None:
         step_start = F.window("event_ts", self._step)["start"].alias("step_start")
-        counted = brakings.groupBy("vehicle_id", step_start).agg(
+        new_steps = brakings.groupBy("vehicle_id", step_start).agg(
             F.count("*").alias("harsh_braking_events"), F.max("speed_kmph").alias("max_speed_kmph")
         )
-        with cached(counted) as new_steps:
+        with cached(brakings):
             self.feed.write(self._changed_bursts(new_steps), label)
             self._steps.write(new_steps, label)
 
@@ -165,6 +165,6 @@ def stream_overheats_after_service(
 ) -> DataFrame:
     """Flag the engines that overheat within a week of a service; return all pairs so far."""
     monitor = RelapseMonitor(spark, output or new_work_folder(spark, "relapses"))
-    readings, orders = (stream_table(spark, data_dir, name) for name in ("telemetry", "maintenance"))
-    monitor.task(readings, orders).run()
+    readings = stream_table(spark, data_dir, "telemetry")
+    monitor.task(readings, stream_table(spark, data_dir, "maintenance")).run()
     return monitor.pairs.read()

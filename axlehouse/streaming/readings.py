@@ -51,8 +51,8 @@ def last_known_state(readings: DataFrame) -> DataFrame:
 
     A reading dated after its own arrival is ignored, or a fast clock would outrank the truth.
     """
-    position = F.when(has_fix(), F.struct(F.col("event_ts").alias("position_ts"), "gps_lat", "gps_lon"))
-    fuel = F.when(F.isnotnull("fuel_pct"), F.struct(F.col("event_ts").alias("fuel_ts"), "fuel_pct"))
+    position = F.when(has_fix(), F.expr("struct(event_ts AS position_ts, gps_lat, gps_lon)"))
+    fuel = F.when(F.isnotnull("fuel_pct"), F.expr("struct(event_ts AS fuel_ts, fuel_pct)"))
     return (
         readings.where("vehicle_id IS NOT NULL AND event_ts <= load_ts")
         .groupBy("vehicle_id")
@@ -69,7 +69,7 @@ def state_task(readings: DataFrame, states: SnapshotTable, log: RunLog | None =
     """Keep ``states`` current. Spark's state store holds one small row per vehicle."""
 
     def replace_changed(changed: DataFrame, label: str) -> None:
-        if states.batches(label):
+        if states.has_written(label):
             # Spark commits its state as the batch is read, so even a repeated batch must be read.
             changed.count()
             return

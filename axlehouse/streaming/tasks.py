@@ -84,7 +84,7 @@ class Task:
             self.step(batch, label)
             return
         started = datetime.now(UTC)
-        if self.target.batches(label):
+        if self.target.has_written(label):
             self.log.record(self.name, batch_id, started, "SKIPPED")
             return
         try:

@@ -12,7 +12,7 @@ from axlehouse.schemas import READING, TABLES, WORK_ORDER
 from axlehouse.session import side_by_side
 from axlehouse.sources.datasets import read_table, stream_table, table_path
 from axlehouse.sources.landing import FEEDS, LandingTable
-from axlehouse.sources.tables import AppendTable, StoredTable
+from axlehouse.sources.tables import AppendTable, CatalogTable
 from axlehouse.streaming.processing import backfill, maintenance_task, telemetry_task, vehicles_task
 from axlehouse.streaming.tasks import RunLog, Task
 
@@ -24,8 +24,9 @@ class Warehouse:
     the working ``namespace``, which is for jobs and admins. :meth:`publish` gives each role a
     reporting namespace of its own.
 
-    ``history`` is a data folder to start from. Its landing tables are consumed like the
-    warehouse's own, and its typed readings are reported where they lie, without being copied.
+    ``history`` is a data folder to start from, and must then be given at every opening. Its landing
+    tables are consumed like the warehouse's own, and its typed readings are reported where they
+    lie, without being copied.
     """
 
     def __init__(
@@ -48,7 +49,7 @@ class Warehouse:
             table.register(f"{quoted(namespace)}.{name}")
 
     @property
-    def tables(self) -> dict[str, StoredTable]:
+    def tables(self) -> dict[str, CatalogTable]:
         """All tables by name, the processed ones first."""
         return {
             "vehicles_processed": self.vehicles,
@@ -121,10 +122,12 @@ class Warehouse:
         rows = self.landing[name].read()
         if not self.history:
             return rows
-        return rows.unionByName(read_table(self.spark, self.history, name), allowMissingColumns=True)
+        earlier = read_table(self.spark, self.history, name)
+        return rows.unionByName(earlier, allowMissingColumns=True)
 
     def _landing_stream(self, name: str) -> DataFrame:
         rows = self.landing[name].stream()
         if not self.history:
             return rows
-        return rows.unionByName(stream_table(self.spark, self.history, name), allowMissingColumns=True)
+        earlier = stream_table(self.spark, self.history, name)
+        return rows.unionByName(earlier, allowMissingColumns=True)

@@ -32,13 +32,13 @@ def odd_fleet(seed: int = 7) -> dict[str, list[dict]]:
         "csv_stage": _csv_stage(draw),
         "json_stage": [
             line
-            for name in ("telemetry_batch_1.json", "x/telemetry_batch/2.json", "telemetry_batch.tmp")
+            for name in ("telemetry_batch.json", "x/telemetry_batch/2.json", "telemetry_batch.tmp")
             for line in staged(name, [_document(draw) for _ in range(200)], _load_time(draw))
         ],
         "task_runs": [
-            {"task_name": task, "batch_id": run, "scheduled_time": _load_time(draw), "run_state": "X"}
+            {"task_name": task, "batch_id": n, "scheduled_time": _load_time(draw), "run_state": "X"}
             for task in ("b", "a", "B")
-            for run in range(15)
+            for n in range(15)
         ],
     }
 
@@ -149,12 +149,13 @@ def _csv_line(draw: random.Random, record: dict) -> str:
 
 
 def _csv_stage(draw: random.Random) -> list[dict]:
+    sizes = {"_1.csv": 60, "_2.csv": 60, "/x.csv": 20, ".CSV": 5, ".csv": 0}
     lines = []
     for subject, schema, record in (
         ("vehicles_master", VEHICLE, _vehicle),
         ("maintenance_log", WORK_ORDER, _order),
     ):
-        for suffix, size in (("_1.csv", 60), ("_2.csv", 60), ("/x.csv", 20), (".CSV", 5), (".csv", 0)):
+        for suffix, size in sizes.items():
             records = [_csv_line(draw, record(draw)) for _ in range(size)]
             lines += staged(subject + suffix, [",".join(schema.names), *records], _load_time(draw))
     return lines

@@ -145,7 +145,8 @@ def assert_meets_specification(name: str, result, folder) -> None:
 
 def _without_rounding_ties(summary: pa.Table, folder) -> pa.Table:
     """A mean that lies on a half may round either way, so it is compared by its distance."""
-    means = dict(tuples(run_sql(folder, "SELECT vehicle_id, avg(engine_temp_c) FROM telemetry GROUP BY 1")))
+    exact = "SELECT vehicle_id, avg(engine_temp_c) FROM telemetry GROUP BY ALL"
+    means = dict(tuples(run_sql(folder, exact)))
     rows = summary.to_pylist()
     for row in rows:
         mean = means[row["vehicle_id"]]

@@ -71,7 +71,11 @@ def test_a_long_field_is_read_whole(spark):
 @pytest.mark.parametrize(
     ("kind", "good", "bad"),
     [
-        ("bigint", {"-1": -1, '"+7"': 7, str(2**63 - 1): 2**63 - 1}, ["1.0", str(2**63), '"1,2"', '""']),
+        (
+            "bigint",
+            {"-1": -1, '"+7"': 7, str(2**63 - 1): 2**63 - 1},
+            ["1.0", str(2**63), '"1,2"', '""'],
+        ),
         ("double", {"1.5": 1.5, ".5": 0.5, "1.0E7": 1e7}, ["1d", "0x1p3", "NaN", "Infinity", " 1"]),
         ("decimal(38,0)", {"2.5": Decimal(3), "-2.5": Decimal(-3), "2.49": Decimal(2)}, ["9" * 39]),
         (

@@ -90,7 +90,9 @@ def test_compressed_files_are_read(stage, stage_folder):
     assert_rows(stage.read(".*[.]gz"), [(1, "a"), (2, "b")], "line_no", "line_text")
 
 
-@pytest.mark.parametrize("ways", ["bulk bulk bulk", "pipe pipe pipe", "bulk pipe bulk", "pipe bulk pipe"])
+@pytest.mark.parametrize(
+    "ways", ["bulk bulk bulk", "pipe pipe pipe", "bulk pipe bulk", "pipe bulk pipe"]
+)
 def test_each_file_loads_once_whoever_gets_to_it(stage, stage_folder, sales, ways):
     for number, way in enumerate(ways.split()):
         file = stage_folder / f"pos{number}.csv"
@@ -108,7 +110,8 @@ def test_a_second_load_of_a_line_table_takes_only_new_files(spark, tmp_path):
     for name in ("vehicles_master_1.csv", "vehicles_master_1_resend.csv"):
         folder = deliver(tmp_path, csv_stage=staged(name, ["header", vehicle_line("A")]))
         load_vehicle_files(spark, folder, output)
-    assert_rows(load_vehicle_files(spark, folder, output), [("A", -1)] * 2, "vehicle_id", "odometer_km")
+    landed = load_vehicle_files(spark, folder, output)
+    assert_rows(landed, [("A", -1)] * 2, "vehicle_id", "odometer_km")
 
 
 def test_a_clean_last_load_has_no_rejects(spark, tmp_path):

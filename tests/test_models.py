@@ -1,6 +1,7 @@
 """Models are held to their accuracy on data that they did not see, or to a direct calculation."""
 
-from datetime import date, timedelta
+import re
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -118,7 +119,8 @@ def test_downtime_of_unknown_work_is_that_of_the_fleet(spark, tmp_path):
         order(str(work), "stranger", service_date=day(0), work_type=work, downtime_hours=999.0)
         for work in (" rebuild", "New", None)
     ]
-    predicted = downtime.predict_downtime(spark, deliver(tmp_path, maintenance=orders), split=day(0))
+    folder = deliver(tmp_path, maintenance=orders)
+    predicted = downtime.predict_downtime(spark, folder, split=day(0))
     expected = [(" rebuild", 26.0), ("New", 2.0), (None, 2.0)]
     assert_rows(predicted, expected, "work_type", "predicted_hours")
 
@@ -241,16 +243,15 @@ def test_a_short_remaining_life_foretells_a_repair(spark, data_root):
     assert not lives.duplicated(["vehicle_id", "component"]).any()
     assert lives.eval("0 < earliest_days < remaining_days < latest_days").all()
 
+    fortnight = f"""
+        SELECT vehicle_id, lower(work_type) FROM maintenance
+        WHERE work_type IS NOT NULL AND service_date - DATE '{as_of}' BETWEEN 1 AND 14
+    """
     repaired = {
         (vehicle_id, component)
+        for vehicle_id, work_type in tuples(run_sql(folder, fortnight))
         for component, words in useful_life.COMPONENTS.items()
-        for (vehicle_id,) in tuples(
-            run_sql(
-                folder,
-                f"""SELECT vehicle_id FROM maintenance WHERE regexp_matches(work_type, '(?i){words}')
-                    AND service_date > '{as_of}' AND service_date <= '{as_of + timedelta(14)}'""",
-            )
-        )
+        if re.search(words, work_type)
     }
     failed = pd.Series([pair in repaired for pair in zip(lives.vehicle_id, lives.component)])
     assert area_under_roc(failed, -lives.remaining_days) >= 0.8

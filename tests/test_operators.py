@@ -25,8 +25,11 @@ def hot_keys(draw: random.Random, size: int) -> list[str]:
     return draw.choices(["hot", "b", "c", "d"], [6, 1, 1, 1], k=size)
 
 
+CHANGE = st.tuples(st.sampled_from(["a", "b", None]), st.none() | st.integers(0, 3))
+
+
 @settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.none() | st.integers(0, 3))), st.randoms())
+@given(st.lists(CHANGE), st.randoms())
 def test_an_upsert_does_not_depend_on_batches_or_their_order(spark, changes, draw):
     rows = [(key, value, rank) for rank, (key, value) in enumerate(changes)]
     expected = list({key or rank: (key, value, rank) for key, value, rank in rows}.values())
@@ -129,7 +132,8 @@ def test_nearby_days_are_paired_once(spark, offsets):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, without_broadcasts, how):
-    facts = spark.range(3000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    hot_unique_or_null = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
+    facts = spark.range(3000).selectExpr("id", hot_unique_or_null)
     lookup = spark.range(0, 3000, 2).selectExpr("id AS key", "explode(array(1, 2)) AS value")
     assert_rows(salted_join(facts, lookup, ["key"], how), tuples(facts.join(lookup, "key", how)))
 
@@ -189,12 +193,13 @@ def test_components_of_chains_stars_and_tangles(spark):
 
 def test_itemsets_match_counting_every_subset(spark):
     draw = random.Random(4)
-    baskets = [draw.choices("abcdefghij", range(10, 0, -1), k=draw.randint(1, 8)) for _ in range(200)]
+    weights = range(10, 0, -1)
+    baskets = [draw.choices("abcdefghij", weights, k=draw.randint(1, 8)) for _ in range(200)]
     counts = Counter(
         items for b in baskets for size in (1, 2, 3) for items in combinations(sorted(set(b)), size)
     )
     rows = spark.createDataFrame(
-        [(number, item) for number, b in enumerate(baskets) for item in b], "basket int, item string"
+        [(n, item) for n, b in enumerate(baskets) for item in b], "basket int, item string"
     )
     found = frequent_itemsets(rows, ["basket"], "item", 3, 5, Fraction(7, 100))
     assert_rows(found, [(list(items), n, n / 200) for items, n in counts.items() if n >= 14])

@@ -82,14 +82,15 @@ def test_views_show_later_rows_without_being_published_again(spark, tmp_path):
     reporting.publish_reporting_views(spark, folder, namespace="later")
     assert spark.table("later.vw_active_alerts").count() == 0
     deliver(tmp_path, vehicles=[vehicle(depot="New")], telemetry=[reading(fuel_pct=2.0)])
-    assert_rows(spark.sql("SELECT depot, alert_type FROM later.vw_active_alerts"), [("New", "Low Fuel")])
+    alerts = spark.sql("SELECT depot, alert_type FROM later.vw_active_alerts")
+    assert_rows(alerts, [("New", "Low Fuel")])
 
 
 def test_no_published_relation_gives_an_analyst_an_identifier(spark, tmp_path):
     folder = deliver(tmp_path, vehicles=[vehicle(vin="SECRET", registration_no="SECRET")])
     for role, visible in (("analyst", 0), ("AccountAdmin", 1)):
         reporting.publish_reporting_views(spark, folder, namespace="guarded", role=role)
-        views = [spark.table(f"guarded.{table.name}") for table in spark.catalog.listTables("guarded")]
+        views = [spark.table(f"guarded.{t.name}") for t in spark.catalog.listTables("guarded")]
         matches = [
             view.where("vin = 'SECRET' OR registration_no = 'SECRET'").count()
             for view in views

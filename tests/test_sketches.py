@@ -13,7 +13,9 @@ from tests.support import deliver, run_sql, tuples
 
 @pytest.fixture(params=["sample", "odd"])
 def folder(request, data_root, tmp_path) -> str:
-    return str(data_root / "sf0.1") if request.param == "sample" else deliver(tmp_path, **odd_fleet())
+    if request.param == "sample":
+        return str(data_root / "sf0.1")
+    return deliver(tmp_path, **odd_fleet())
 
 
 def test_vehicle_counts_are_within_five_percent(spark, folder):
@@ -60,7 +62,8 @@ def test_chatty_trackers_match_exact_counts(spark, folder):
     for week, vehicle_id, readings, total in tuples(run_sql(folder, exact)):
         if (week, vehicle_id) in found:
             assert readings >= 0.01 * total
-            assert found.pop((week, vehicle_id)) == (pytest.approx(readings, abs=total / 200), total)
+            estimate = pytest.approx(readings, abs=0.005 * total)
+            assert found.pop((week, vehicle_id)) == (estimate, total)
         else:
             assert readings < 0.02 * total
     assert not found

@@ -122,8 +122,8 @@ def test_a_failed_run_is_logged(spark, tmp_path):
 
 def test_the_task_carries_on_where_a_backfill_ends(spark, tmp_path):
     output = str(tmp_path / "output")
-    steps = [stream_process_telemetry, telemetry_backfill, telemetry_backfill, stream_process_telemetry]
-    for number, step in enumerate(steps):
+    task, backfill = stream_process_telemetry, telemetry_backfill
+    for number, step in enumerate([task, backfill, backfill, task]):
         folder = deliver(tmp_path, telemetry_raw=[document(f'{{"fuel_pct": 50, "rpm": {number}}}')])
         expected = [(rpm, 50.0) for rpm in range(number + 1)]
         assert_rows(step(spark, folder, output), expected, "rpm", "fuel_pct")

@@ -80,7 +80,9 @@ def test_a_run_removes_only_its_own_old_versions(spark, tmp_path):
     assert kept[0].endswith("earlier-run")
 
 
-@pytest.mark.parametrize(("kind", "expected"), [(DatedLog, [1, 2, 3, 4, 5]), (DatedTable, [1, 4, 5])])
+@pytest.mark.parametrize(
+    ("kind", "expected"), [(DatedLog, [1, 2, 3, 4, 5]), (DatedTable, [1, 4, 5])]
+)
 def test_dated_tables_add_to_or_replace_days(spark, tmp_path, kind, expected):
     table = kind(spark, str(tmp_path), SCHEMA, day="day")
     table.write(rows(spark, (1, day(0)), (2, day(1)), (3, None)))

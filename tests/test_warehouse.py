@@ -53,7 +53,10 @@ def test_a_second_full_refresh_gives_the_same_tables(warehouse, dropbox):
     dropbox.drop("A")
     for _ in range(2):
         full_refresh(warehouse, dropbox.stages)
-        counts = {name: (t.read().count(), t.rejects().count()) for name, t in warehouse.tables.items()}
+        counts = {
+            name: (table.read().count(), table.rejects().count())
+            for name, table in warehouse.tables.items()
+        }
         assert counts == {
             "vehicles": (1, 1),
             "maintenance": (1, 0),
