@@ -3,6 +3,8 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
+from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -21,6 +23,14 @@ from axlehouse.warehouse.refresh import full_refresh
 
 Arguments = argparse.Namespace
 
+OPTION_TYPES = {
+    str: str,
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+}
+
 
 def jobs(args: Arguments) -> None:
     """List the jobs that run on a data folder."""
@@ -33,9 +43,18 @@ def run(args: Arguments) -> DataFrame:
     job = all_jobs().get(args.job)
     if job is None:
         raise SystemExit(f"there is no job {args.job!r}; see the command 'jobs'")
-    if args.output and "output" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{args.job} keeps no tables of its own; use --save for its result")
-    return job(build_session(), args.data_dir, **({"output": args.output} if args.output else {}))
+    texts = dict(args.set) | ({"output": args.output} if args.output else {})
+    options = {name: _option(job, name, text) for name, text in texts.items()}
+    return job(build_session(), args.data_dir, **options)
+
+
+def _option(job: Callable, name: str, text: str) -> object:
+    """Convert ``text`` to the type that the job declares for its parameter ``name``."""
+    declared = get_type_hints(job).get(name)
+    for kind in get_args(declared) or [declared]:
+        if kind in OPTION_TYPES:
+            return OPTION_TYPES[kind](text)
+    raise SystemExit(f"{job.__name__} has no option {name!r} that can be given as text")
 
 
 def files(args: Arguments) -> DataFrame:
@@ -51,7 +70,7 @@ def validate(args: Arguments) -> DataFrame:
 def load(args: Arguments) -> DataFrame:
     """Load new CSV files into a table of any schema, and show its load history."""
     spark = build_session()
-    feed = Feed(args.table, "csv", args.pattern, StructType.fromDDL(args.schema))
+    feed = Feed(args.table, "csv", args.pattern, StructType.fromDDL(args.schema), args.multiline)
     table = LandingTable(spark, f"{args.root}/{args.table}", feed)
     table.load(FolderStage(spark, args.stage))
     return table.history()
@@ -83,6 +102,13 @@ def backfill(args: Arguments) -> None:
     _warehouse(args).backfill()
 
 
+def snapshot(args: Arguments) -> DataFrame:
+    """Rebuild and show a warehouse's wide table, which also has positions and fault codes."""
+    warehouse = _warehouse(args)
+    warehouse.refresh_snapshot()
+    return warehouse.snapshot.read()
+
+
 def sql(args: Arguments) -> DataFrame:
     """Query a warehouse's reporting views as a role."""
     warehouse = _warehouse(args)
@@ -140,6 +166,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("job")
     options.add_argument("data_dir")
     options.add_argument("--output", help="where the job keeps its tables from run to run")
+    options.add_argument(
+        "--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="an option"
+    )
     add(files, stages, result)
     add(validate, stages, result)
     options = add(load, result)
@@ -148,11 +177,13 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--stage", required=True, help="the folder of the files")
     options.add_argument("--schema", required=True, help="such as 'id bigint, sold_on date'")
     options.add_argument("--pattern", default=".*[.]csv", help="a regular expression for the path")
+    options.add_argument("--multiline", action="store_true", help="allow quoted line breaks")
     add(refresh, warehouse, stages, result)
     options = add(live, warehouse, stages)
     options.add_argument("--every", default=DEFAULT_INTERVAL)
     options.add_argument("--once", action="store_true", help="catch up, then stop")
     add(backfill, warehouse)
+    add(snapshot, warehouse, result)
     add(sql, warehouse, role, result).add_argument("statement")
     add(rejects, warehouse, role, result).add_argument("table", choices=[f.target for f in FEEDS])
     add(runs, warehouse, result)

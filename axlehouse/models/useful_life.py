@@ -112,6 +112,8 @@ def _weekly_heat(telemetry: DataFrame, as_of: date) -> DataFrame:
 def _described(grid: DataFrame, components: list[str]) -> DataFrame:
     """Turn what is known of a component on a day into ``features``, and its future to ``days``."""
     is_component = [f"int(component = '{name}')" for name in components]
+    # The heat of a week in which the component was repaired has been seen to.
+    open_heat = [f"if(days_since_repair < 7, 0, {signal})" for signal in ("heat", "heat_trend")]
     features = [
         *is_component[1:],
         "int(warning_days > 0)",
@@ -124,7 +126,7 @@ def _described(grid: DataFrame, components: list[str]) -> DataFrame:
         "log1p(array_size(past_repairs))",
         "if(year(as_of_date) - year BETWEEN 0 AND 50, year(as_of_date) - year, NULL)",
         # Heat bears on some components and not on others, so each has its own coefficients.
-        *[f"{flag} * {signal}" for flag in is_component for signal in ("heat", "heat_trend")],
+        *[f"{flag} * {signal}" for flag in is_component for signal in open_heat],
     ]
     vector = F.array(*[F.expr(f"coalesce(double({feature}), 0)") for feature in features])
     settled_until = f"greatest(last_repair, as_of_date - {WARNING_LIFE_DAYS})"

@@ -84,12 +84,12 @@ def warm_days_preview(
 
 def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings with an impossible fuel level or temperature, highest fuel first."""
-    # A stuck gauge repeats one value; the further sort keys let its rows spread over many tasks.
+    # A stuck gauge repeats one value; the second sort key lets its rows spread over many tasks.
     return (
         read_table(spark, data_dir, "telemetry")
         .where((F.col("fuel_pct") > FULL_TANK_PCT) | (F.col("engine_temp_c") > HOTTEST_PLAUSIBLE_C))
         .select(*READING.names)
-        .orderBy(F.desc_nulls_first("fuel_pct"), "vehicle_id", "event_ts")
+        .orderBy(F.desc_nulls_first("fuel_pct"), F.spark_partition_id())
     )
 
 

@@ -4,20 +4,14 @@ Each is defined once, as a SQL statement over named inputs. The same statement s
 of DataFrames and as a catalog view, which shows its tables as they are whenever it is queried.
 """
 
-from collections.abc import Mapping
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from axlehouse.functions.alert_rules import DEFAULT_RULES, AlertRules
-from axlehouse.functions.masking import ANALYST, masked_columns
-from axlehouse.functions.sql_text import literal, quoted
+from axlehouse.functions.masking import ANALYST, as_role
 from axlehouse.plans.vehicles import current_attributes, current_vehicles
-from axlehouse.schemas import LANDING_ORDER, VEHICLE
-from axlehouse.sources.datasets import read_table, read_tables, table_path
-from axlehouse.storage import new_work_folder
+from axlehouse.sources.datasets import read_table, read_tables
 
+# The columns of the vehicle dimension, in the order in which reports expect them.
 DIM_VEHICLE_COLUMNS = (
     "vehicle_id",
     "vin",
@@ -36,13 +30,11 @@ DIM_VEHICLE_COLUMNS = (
 SENSOR_EXTREMES = {"speed_kmph": "max", "engine_temp_c": "max", "fuel_pct": "min"}
 
 
-def view_statements(
-    role: str | None = ANALYST, rules: AlertRules = DEFAULT_RULES
-) -> dict[str, str]:
-    """The six views as ``role`` sees them. A name in braces is a table or an earlier view."""
+def view_statements(rules: AlertRules = DEFAULT_RULES) -> dict[str, str]:
+    """The six views by name. A name in braces stands for a table or for an earlier view."""
     return {
         "dim_vehicle": f"""
-            SELECT {", ".join(masked_columns(DIM_VEHICLE_COLUMNS, role))}
+            SELECT {", ".join(DIM_VEHICLE_COLUMNS)}
             FROM {{vehicles_processed}}
         """,
         "fct_telemetry": f"""
@@ -96,105 +88,28 @@ def _sensor_summaries() -> str:
     )
 
 
-def evaluate_view(
-    name: str, role: str | None = ANALYST, rules: AlertRules = DEFAULT_RULES, **inputs: DataFrame
-) -> DataFrame:
+def evaluate_view(name: str, rules: AlertRules = DEFAULT_RULES, **inputs: DataFrame) -> DataFrame:
     """The view ``name`` over DataFrames, which are passed under the names of its inputs."""
     spark = next(iter(inputs.values())).sparkSession
-    return spark.sql(view_statements(role, rules)[name], **inputs)
+    return spark.sql(view_statements(rules)[name], **inputs)
 
 
 def daily_fact(telemetry: DataFrame, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
     """Speed, temperature, fuel and event counts per vehicle and day. Null keys form groups."""
-    return evaluate_view("fct_telemetry_daily", rules=rules, telemetry_processed=telemetry)
+    return evaluate_view("fct_telemetry_daily", rules, telemetry_processed=telemetry)
 
 
 def alert_list(
     daily: DataFrame, vehicles: DataFrame, rules: AlertRules = DEFAULT_RULES
 ) -> DataFrame:
     """The latest alerting day of each of the current ``vehicles``. Healthy days clear no alert."""
-    return evaluate_view(
-        "vw_active_alerts", rules=rules, fct_telemetry_daily=daily, dim_vehicle=vehicles
-    )
-
-
-def create_namespace(spark: SparkSession, namespace: str, location: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)} LOCATION {literal(location)}")
-
-
-def publish_views(
-    spark: SparkSession,
-    namespace: str,
-    tables: Mapping[str, str],
-    role: str | None = ANALYST,
-    rules: AlertRules = DEFAULT_RULES,
-) -> None:
-    """Create or replace, in ``namespace``, everything that ``role`` may query.
-
-    ``tables`` gives the SQL relations of the three processed tables and of the landing table
-    ``vehicles``. Besides the six views, the namespace gets both vehicle tables behind the role's
-    masks. Grant a role its own namespace only, and no query of that role can reach a clear value.
-    """
-    columns = {"vehicles": VEHICLE.names + LANDING_ORDER, "vehicles_processed": VEHICLE.names}
-    masked_tables = {
-        name: f"SELECT {', '.join(masked_columns(names, role))} FROM {{{name}}}"
-        for name, names in columns.items()
-    }
-    relations = dict(tables)
-    for name, statement in {**masked_tables, **view_statements(role, rules)}.items():
-        view = f"{quoted(namespace)}.{name}"
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {statement.format(**relations)}")
-        relations[name] = view
-
-
-def folder_tables(data_dir: str) -> dict[str, str]:
-    """The relations that :func:`publish_views` needs, read in place from a data folder."""
-    vehicles, telemetry, maintenance = (
-        f"parquet.{quoted(table_path(data_dir, name))}"
-        for name in ("vehicles", "telemetry", "maintenance")
-    )
-    rank = f"struct({', '.join(LANDING_ORDER)})"
-    current = f"""(
-        SELECT latest.* FROM (
-            SELECT max_by(struct({", ".join(VEHICLE.names)}), {rank}) AS latest FROM {vehicles}
-            GROUP BY vehicle_id, if(vehicle_id IS NULL, {rank}, NULL)
-        )
-    )"""
-    return {
-        "vehicles": vehicles,
-        "vehicles_processed": current,
-        "telemetry_processed": telemetry,
-        "maintenance_processed": maintenance,
-    }
-
-
-def describe_views(spark: SparkSession, namespace: str) -> DataFrame:
-    """Read each published view by name, and report its columns and its number of rows."""
-    views = {name: spark.table(f"{quoted(namespace)}.{name}") for name in view_statements()}
-    summaries = [
-        view.agg(
-            F.lit(name).alias("view_name"),
-            F.lit(",".join(view.columns)).alias("column_names"),
-            F.count("*").alias("row_count"),
-        )
-        for name, view in views.items()
-    ]
-    return reduce(DataFrame.unionByName, summaries)
-
-
-def publish_reporting_views(
-    spark: SparkSession, data_dir: str, namespace: str = "reporting", role: str | None = ANALYST
-) -> DataFrame:
-    """Publish the reporting views over a data folder, and check that each of them answers."""
-    create_namespace(spark, namespace, new_work_folder(spark, "namespace"))
-    publish_views(spark, namespace, folder_tables(data_dir), role)
-    return describe_views(spark, namespace)
+    return evaluate_view("vw_active_alerts", rules, fct_telemetry_daily=daily, dim_vehicle=vehicles)
 
 
 def dim_vehicle(spark: SparkSession, data_dir: str, role: str | None = ANALYST) -> DataFrame:
     """Every vehicle's current attributes, with identifiers masked unless ``role`` is the admin."""
     vehicles = current_vehicles(read_table(spark, data_dir, "vehicles"))
-    return evaluate_view("dim_vehicle", role, vehicles_processed=vehicles)
+    return evaluate_view("dim_vehicle", vehicles_processed=as_role(vehicles, role))
 
 
 def fct_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The wide telemetry table, rebuilt from all landed documents."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from axlehouse.schemas import SNAPSHOT_READING
 from axlehouse.sources.datasets import read_table
@@ -16,6 +17,11 @@ def replace_snapshot(table: AppendTable, documents: DataFrame) -> None:
         fresh.expect_rows(documents.count())
 
 
+def with_code_lists(snapshot: DataFrame) -> DataFrame:
+    """The snapshot as the fault reports need it: codes as an array, or null for other shapes."""
+    return snapshot.withColumn("dtc_codes", F.from_json("dtc_codes", "array<string>"))
+
+
 def telemetry_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace and return the table that has all sensors, including position and fault codes."""
     output = output or new_work_folder(spark, "snapshot")

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
 from itertools import takewhile
 from string import ascii_lowercase, ascii_uppercase
 
@@ -10,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampNTZType
 
-from axlehouse.functions.masking import ADMIN, ANALYST, IDENTIFIER_MASKS, as_role
 from axlehouse.operators.components import connected_components
 from axlehouse.operators.joins import lookup_join
 from axlehouse.operators.versions import latest_per_key, row_changes, upsert
@@ -75,22 +73,6 @@ def merge_vehicle_files(spark: SparkSession, data_dir: str, output: str | None =
     return table.read().select(*VEHICLE.names, "merge_action")
 
 
-def masked_vehicles_by_role(
-    spark: SparkSession,
-    data_dir: str,
-    roles: Sequence[str | None] = (ADMIN, ADMIN.upper(), ANALYST, None),
-) -> DataFrame:
-    """Show the identifiers of the current vehicles as each of ``roles`` sees them."""
-    vehicles = current_vehicles(read_table(spark, data_dir, "vehicles"))
-    seen = [
-        as_role(vehicles, role).select(
-            F.lit(role).cast("string").alias("role_name"), "vehicle_id", *IDENTIFIER_MASKS
-        )
-        for role in roles
-    ]
-    return reduce(DataFrame.unionByName, seen)
-
-
 def as_of(landing: DataFrame, moment: Column) -> DataFrame:
     """A landing table as it stood at ``moment``. Such a table only ever gains rows."""
     return landing.where(F.col("load_ts") <= moment)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from axlehouse.functions.sql_text import quoted
 from axlehouse.schemas import TABLES
 
 FILE_STREAM_OPTIONS = {
@@ -16,6 +17,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def table_relation(data_dir: str, name: str) -> str:
+    """The table as SQL names it. Its files are listed anew for every query."""
+    return f"parquet.{quoted(table_path(data_dir, name))}"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name``, with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))

@@ -40,6 +40,8 @@ class Feed:
     def __post_init__(self) -> None:
         if self.file_format not in PARSERS:
             raise ValueError(f"unknown file format {self.file_format!r}")
+        if self.multiline and self.file_format != "csv":
+            raise ValueError("only CSV records can span lines; see FolderStage for whole files")
         reserved = {*schemas.LOAD_STAMP.names, "file_path"}
         if clashes := [name for name in self.schema.names if name.lower() in reserved]:
             raise ValueError(f"the load itself fills the columns {clashes}")

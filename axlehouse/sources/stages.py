@@ -61,12 +61,14 @@ class TableStage:
 class FolderStage:
     """UTF-8 text files under a folder, at any depth. Paths are relative to that folder.
 
-    A large file is read in blocks by many tasks, like any other text input.
+    A large file is read in blocks by many tasks, like any other text input. With ``whole_files``,
+    each file counts as a single line, which suits one pretty-printed JSON document per file.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, whole_files: bool = False):
         self._spark = spark
         self._root = Folders(spark, path).root
+        self._options = {"wholetext": whole_files, "lineSep": "\n", "recursiveFileLookup": True}
 
     def files(self) -> DataFrame:
         reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
@@ -81,7 +83,7 @@ class FolderStage:
         # this setting is fixed, the cut follows the number of executors, and that may change.
         if self._spark.conf.get(_MIN_BLOCKS_SETTING, None) is None:
             self._spark.conf.set(_MIN_BLOCKS_SETTING, self._spark.sparkContext.defaultParallelism)
-        text = self._spark.read.text(self._root, lineSep="\n", recursiveFileLookup=True)
+        text = self._spark.read.text(self._root, **self._options)
         content = self._content(text, pattern)
         if loaded is not None:
             # Files older than the oldest new one are ruled out by their metadata, and not opened.
@@ -92,8 +94,7 @@ class FolderStage:
 
     def stream(self, pattern: str) -> DataFrame:
         reader = self._spark.readStream.options(**FILE_STREAM_OPTIONS)
-        text = reader.text(self._root, lineSep="\n", recursiveFileLookup=True)
-        return self._content(text, pattern)
+        return self._content(reader.text(self._root, **self._options), pattern)
 
     def lines_of(self, batch: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
         # A task knows only a line's position in its own input. A first pass counts the lines of
@@ -123,7 +124,7 @@ class FolderStage:
         uri = F.col("_metadata.file_path")
         decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
         path = F.when(uri.contains("%"), decoded).otherwise(uri)
-        return F.substr(path, F.lit(len(self._root) + 2)).alias("file_path")
+        return F.substr(path, F.lit(len(self._root.rstrip("/")) + 2)).alias("file_path")
 
 
 def table_stages(spark: SparkSession, data_dir: str) -> dict[str, Stage]:

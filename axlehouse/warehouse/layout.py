@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from axlehouse.functions.alert_rules import DEFAULT_RULES, AlertRules
 from axlehouse.functions.masking import ANALYST
 from axlehouse.functions.sql_text import quoted
-from axlehouse.plans.reporting import create_namespace, publish_views
+from axlehouse.plans.publishing import create_namespace, publish_views, role_namespace
+from axlehouse.plans.snapshot import replace_snapshot
 from axlehouse.plans.vehicles import VehicleTable
-from axlehouse.schemas import READING, TABLES, WORK_ORDER
+from axlehouse.schemas import READING, SNAPSHOT_READING, TABLES, WORK_ORDER
 from axlehouse.session import side_by_side
-from axlehouse.sources.datasets import read_table, stream_table, table_path
+from axlehouse.sources.datasets import read_table, stream_table, table_relation
 from axlehouse.sources.landing import FEEDS, LandingTable
 from axlehouse.sources.tables import AppendTable, CatalogTable
 from axlehouse.streaming.processing import backfill, maintenance_task, telemetry_task, vehicles_task
@@ -18,7 +19,7 @@ from axlehouse.streaming.tasks import RunLog, Task
 
 
 class Warehouse:
-    """Three landing tables and three processed tables under ``root``.
+    """Three landing tables, three processed tables and a wide snapshot, under ``root``.
 
     Opening a warehouse creates what is missing. The tables hold clear values and are registered in
     the working ``namespace``, which is for jobs and admins. :meth:`publish` gives each role a
@@ -41,6 +42,7 @@ class Warehouse:
         self.vehicles = VehicleTable(spark, f"{root}/vehicles_processed")
         self.readings = AppendTable(spark, f"{root}/telemetry_processed", READING)
         self.orders = AppendTable(spark, f"{root}/maintenance_processed", WORK_ORDER)
+        self.snapshot = AppendTable(spark, f"{root}/telemetry", SNAPSHOT_READING)
         self.log = RunLog(spark, f"{root}/task_runs")
         self._root = root
 
@@ -50,11 +52,12 @@ class Warehouse:
 
     @property
     def tables(self) -> dict[str, CatalogTable]:
-        """All tables by name, the processed ones first."""
+        """All tables by name, the landing tables last."""
         return {
             "vehicles_processed": self.vehicles,
             "telemetry_processed": self.readings,
             "maintenance_processed": self.orders,
+            "telemetry": self.snapshot,
             **self.landing,
         }
 
@@ -75,25 +78,28 @@ class Warehouse:
         """Rebuild the processed readings from all landed documents. Suspend the tasks first."""
         backfill(self._landing_stream("telemetry_raw"), self.readings)
 
+    def refresh_snapshot(self) -> None:
+        """Rebuild the wide table, which has every sensor, from all landed documents."""
+        replace_snapshot(self.snapshot, self.landed("telemetry_raw"))
+
     def publish(self, role: str = ANALYST, rules: AlertRules = DEFAULT_RULES) -> str:
         """Publish the reporting views, masked for ``role``, and return their namespace."""
         relations = {name: f"{quoted(self.namespace)}.{name}" for name in self.tables}
         if self.history:
             for name, earlier, schema in (
-                ("vehicles", "vehicles", TABLES["vehicles"]),
-                ("telemetry_processed", "telemetry", READING),
+                ("vehicles", table_relation(self.history, "vehicles"), TABLES["vehicles"]),
+                ("telemetry_processed", table_relation(self.history, "telemetry"), READING),
             ):
                 select = f"SELECT {', '.join(schema.names)} FROM"
-                path = quoted(table_path(self.history, earlier))
-                relations[name] = f"({select} {relations[name]} UNION ALL {select} parquet.{path})"
-        namespace = self._reporting_namespace(role)
+                relations[name] = f"({select} {relations[name]} UNION ALL {select} {earlier})"
+        namespace = role_namespace(self.namespace, role)
         create_namespace(self.spark, namespace, f"{self._root}/namespaces/{namespace}")
         publish_views(self.spark, namespace, relations, role, rules)
         return namespace
 
     def view(self, name: str, role: str = ANALYST) -> DataFrame:
         """A view that has been published for ``role``."""
-        return self.spark.table(f"{quoted(self._reporting_namespace(role))}.{quoted(name)}")
+        return self.spark.table(f"{quoted(role_namespace(self.namespace, role))}.{quoted(name)}")
 
     def check_row_counts(self) -> None:
         """Fail unless each record of each loaded file is either processed or quarantined.
@@ -104,9 +110,9 @@ class Warehouse:
         vehicles = F.count_distinct("vehicle_id") + F.count_if(F.isnull("vehicle_id"))
         expectations = [
             *[(table, table.history(), F.sum("rows_parsed")) for table in self.landing.values()],
-            (self.vehicles, self._landed("vehicles"), vehicles),
-            (self.readings, self._landed("telemetry_raw"), rows),
-            (self.orders, self._landed("maintenance"), rows),
+            (self.vehicles, self.landed("vehicles"), vehicles),
+            (self.readings, self.landed("telemetry_raw"), rows),
+            (self.orders, self.landed("maintenance"), rows),
         ]
 
         def check(expectation: tuple) -> None:
@@ -115,10 +121,8 @@ class Warehouse:
 
         side_by_side(self.spark, check, expectations)
 
-    def _reporting_namespace(self, role: str) -> str:
-        return f"{self.namespace}_{role.lower()}"
-
-    def _landed(self, name: str) -> DataFrame:
+    def landed(self, name: str) -> DataFrame:
+        """All rows of a landing table, those of the history included."""
         rows = self.landing[name].read()
         if not self.history:
             return rows

@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StringType
 
 from axlehouse.plans.loads import last_load_rejects, list_files, load_vehicle_files
 from axlehouse.schemas import schema_of
-from axlehouse.sources.landing import Feed, LandingTable
+from axlehouse.sources.landing import TELEMETRY_FEED, Feed, LandingTable
 from axlehouse.sources.stages import FolderStage
 from axlehouse.streaming.pipes import pipe
 from tests.support import assert_rows, at, deliver, session_settings, staged
@@ -90,6 +90,14 @@ def test_compressed_files_are_read(stage, stage_folder):
     assert_rows(stage.read(".*[.]gz"), [(1, "a"), (2, "b")], "line_no", "line_text")
 
 
+def test_a_pretty_printed_document_lands_as_one_row(spark, tmp_path, stage_folder):
+    text = '{\n  "rpm": 1\n}\n'
+    (stage_folder / "telemetry_batch.json").write_text(text)
+    landing = LandingTable(spark, str(tmp_path / "raw"), TELEMETRY_FEED)
+    landing.load(FolderStage(spark, str(stage_folder), whole_files=True))
+    assert_rows(landing.read(), [(text, 1)], "data", "line_no")
+
+
 @pytest.mark.parametrize(
     "ways", ["bulk bulk bulk", "pipe pipe pipe", "bulk pipe bulk", "pipe bulk pipe"]
 )

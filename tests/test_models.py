@@ -166,7 +166,15 @@ def test_degenerate_temperature_fits(spark, tmp_path):
 
 
 def test_segments_are_a_good_k_means_solution(spark, sample):
-    vehicles = as_pandas(segments.vehicle_usage_segments(spark, sample))
+    measures = """
+        SELECT vehicle_id, avg(speed_kmph), avg((speed_kmph = 0)::INT),
+               avg((harsh_braking IS TRUE)::INT)
+        FROM telemetry WHERE vehicle_id IS NOT NULL AND speed_kmph BETWEEN 0 AND 200
+        GROUP BY ALL HAVING count(*) >= 20
+    """
+    result = segments.vehicle_usage_segments(spark, sample)
+    assert_rows(result.drop("segment"), tuples(run_sql(sample, measures)))
+    vehicles = as_pandas(result)
     usage = vehicles[list(segments.USAGE)]
     points = (usage - usage.mean()) / usage.std(ddof=0)
     centres = points.groupby(vehicles.segment).mean()
@@ -189,7 +197,15 @@ def test_the_forecast_keeps_up_with_an_eight_week_mean(spark, sample):
         WHERE service_date < '2024-12-02' AND work_type IS NOT NULL GROUP BY ALL
     """
     baseline = dict(tuples(run_sql(sample, recent)))
-    weeks = as_pandas(demand.forecast_workshop_demand(spark, sample))
+    actual = f"""
+        SELECT work_type, date_trunc('week', service_date)::DATE, count(*)
+        FROM {ORDERS} SEMI JOIN ({recent}) USING (work_type)
+        WHERE service_date BETWEEN '2024-12-02' AND '2024-12-29' GROUP BY ALL
+    """
+    result = demand.forecast_workshop_demand(spark, sample)
+    busy_weeks = result.where("actual_orders > 0").drop("forecast_orders")
+    assert_rows(busy_weeks, tuples(run_sql(sample, actual)))
+    weeks = as_pandas(result)
     assert weeks.work_type.value_counts().to_dict() == dict.fromkeys(baseline, 4)
     assert (weeks.forecast_orders >= 0).all()
     error = (weeks.forecast_orders - weeks.actual_orders).abs().mean()

@@ -6,7 +6,7 @@ import pytest
 
 from axlehouse.functions.alert_rules import AlertRules
 from axlehouse.functions.masking import as_role
-from axlehouse.plans import diagnostics, reporting
+from axlehouse.plans import diagnostics, publishing, reporting
 from tests.support import assert_rows, at, day, deliver, frame, order, reading, vehicle
 
 
@@ -79,7 +79,7 @@ def test_reports_are_sorted_downwards_with_nulls_first(spark, data_root, report,
 
 def test_views_show_later_rows_without_being_published_again(spark, tmp_path):
     folder = deliver(tmp_path, vehicles=[vehicle(depot="Old")])
-    reporting.publish_reporting_views(spark, folder, namespace="later")
+    publishing.publish_reporting_views(spark, folder, namespace="later")
     assert spark.table("later.vw_active_alerts").count() == 0
     deliver(tmp_path, vehicles=[vehicle(depot="New")], telemetry=[reading(fuel_pct=2.0)])
     alerts = spark.sql("SELECT depot, alert_type FROM later.vw_active_alerts")
@@ -89,7 +89,7 @@ def test_views_show_later_rows_without_being_published_again(spark, tmp_path):
 def test_no_published_relation_gives_an_analyst_an_identifier(spark, tmp_path):
     folder = deliver(tmp_path, vehicles=[vehicle(vin="SECRET", registration_no="SECRET")])
     for role, visible in (("analyst", 0), ("AccountAdmin", 1)):
-        reporting.publish_reporting_views(spark, folder, namespace="guarded", role=role)
+        publishing.publish_reporting_views(spark, folder, namespace="guarded", role=role)
         views = [spark.table(f"guarded.{t.name}") for t in spark.catalog.listTables("guarded")]
         matches = [
             view.where("vin = 'SECRET' OR registration_no = 'SECRET'").count()

@@ -6,6 +6,8 @@ import time
 import pytest
 
 from axlehouse.cli import main
+from axlehouse.plans.faults import codes_by_model
+from axlehouse.plans.snapshot import with_code_lists
 from axlehouse.sources.stages import FolderStage
 from axlehouse.sources.tables import RowCountError
 from axlehouse.warehouse.layout import Warehouse
@@ -25,6 +27,7 @@ class Dropbox:
 
     def drop(self, vehicle_id: str) -> None:
         document = {"vehicle_id": vehicle_id, "timestamp": "2025-01-06 10:00:00", "fuel_pct": 3}
+        document["dtc_codes"] = ["K1"]
         self._put(f"vehicles_master_{vehicle_id}.csv", f"header\n{vehicle_id},VIN1,,,,,N,,,,\nbad")
         self._put(f"maintenance_log_{vehicle_id}.csv", f"header\nW1,{vehicle_id},06-01-2025,,,,,,")
         self._put(f"telemetry_batch_{vehicle_id}.json", json.dumps(document) + '\n{"rpm": "x"}\n{')
@@ -64,6 +67,7 @@ def test_a_second_full_refresh_gives_the_same_tables(warehouse, dropbox):
             "vehicles_processed": (1, 0),
             "maintenance_processed": (1, 0),
             "telemetry_processed": (1, 1),
+            "telemetry": (0, 0),
         }
         assert alerting(warehouse) == ["A"]
 
@@ -76,6 +80,14 @@ def test_a_second_full_refresh_gives_the_same_tables(warehouse, dropbox):
         warehouse.check_row_counts()
 
 
+def test_reports_run_on_the_tables_of_a_warehouse(warehouse, dropbox):
+    dropbox.drop("A")
+    full_refresh(warehouse, dropbox.stages)
+    warehouse.refresh_snapshot()
+    report = codes_by_model(with_code_lists(warehouse.snapshot.read()), warehouse.vehicles.read())
+    assert_rows(report, [("K1", 1.0)], "code", "vehicle_share")
+
+
 def test_live_operation_takes_over_from_a_refresh_and_survives_suspension(warehouse, dropbox):
     def wait_for(ids: list[str]) -> None:
         deadline = time.monotonic() + 120
@@ -117,6 +129,7 @@ def test_the_command_line_runs_a_warehouse(spark, tmp_path, dropbox, capsys):
     dropbox.drop("B")
     output_of("live", root, *stages, "--once")
     output_of("backfill", root)
+    assert '["K1"]' in output_of("snapshot", root)
     assert "vehicles_pipe" in output_of("runs", root)
     assert "bad_shape" in output_of("rejects", root, "vehicles", "--role", "accountadmin")
     try:
@@ -131,7 +144,10 @@ def test_the_command_line_runs_jobs_and_loads(spark, tmp_path, data_root, capsys
     (tmp_path / "stage").mkdir()
     (tmp_path / "stage" / "pos.csv").write_text("id\n1\n")
     main(["jobs"])
-    main(["run", "table_row_counts", str(data_root / "sf0.001")])
+    sample = str(data_root / "sf0.001")
+    main(["run", "load_vehicle_files", sample, "--set", "load_ts", "2031-02-03T04:05"])
     main(["load", str(tmp_path), "sales", "--stage", str(tmp_path / "stage"), "--schema", "id int"])
     printed = capsys.readouterr().out
-    assert all(text in printed for text in ("active_alerts", "|row_count|", "|LOADED|"))
+    assert all(text in printed for text in ("active_alerts", "|2031-02-03 04:05:00|", "|LOADED|"))
+    with pytest.raises(SystemExit, match="no option 'output'"):
+        main(["run", "table_row_counts", sample, "--output", str(tmp_path)])
