@@ -191,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and show or save its result."""
     args = _parser().parse_args(argv)
     result = args.command(args)
     if result is None:

@@ -23,10 +23,12 @@ class AlertRules:
 
     @property
     def is_hot(self) -> str:
+        """The condition that flags one reading for its temperature."""
         return f"engine_temp_c > {self.max_temp_c}"
 
     @property
     def is_low_on_fuel(self) -> str:
+        """The condition that flags one reading for its fuel level."""
         return f"fuel_pct < {self.min_fuel_pct}"
 
     @property

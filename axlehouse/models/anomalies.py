@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlehouse.functions.sensors import in_range
-from axlehouse.models.moments import Moments
+from axlehouse.models import moments
 from axlehouse.operators.joins import lookup_join
 from axlehouse.plans.vehicles import vehicle_kinds
 from axlehouse.sources.datasets import read_tables
@@ -23,7 +23,6 @@ MOTION = """
 """
 
 _SENSORS = list(MIN_SPREAD)
-_MOMENTS = Moments(_SENSORS)
 
 
 def fit_baselines(telemetry: DataFrame, kinds: DataFrame, min_readings: int = 200) -> DataFrame:
@@ -32,62 +31,73 @@ def fit_baselines(telemetry: DataFrame, kinds: DataFrame, min_readings: int = 20
     Only plausible readings are used, so broken sensors do not widen what counts as normal. A
     ``baseline`` holds the means and the Cholesky factor of the covariance matrix.
     """
-    moments = (
+    groups = (
         telemetry.where(in_range(*_SENSORS))
         .groupBy("vehicle_id", F.expr(MOTION).alias("motion"))
-        .agg(*_MOMENTS.of_rows())
+        .agg(*moments.of_rows(_SENSORS))
         .join(kinds, "vehicle_id", "left")
         .cube("kind", "motion")
-        .agg(F.grouping("kind").alias("is_fleet"), *_MOMENTS.pooled())
+        .agg(F.grouping("kind").alias("is_fleet"), *moments.pooled(_SENSORS))
         .where(f"is_fleet = 1 OR (kind IS NOT NULL AND readings >= {min_readings})")
     )
-    fields = [f"{_MOMENTS.mean(sensor)} AS mean_{i}" for i, sensor in enumerate(_SENSORS)]
+    fields = [moments.mean(sensor).alias(f"mean_{i}") for i, sensor in enumerate(_SENSORS)]
     for i, sensor in enumerate(_SENSORS):
         for j in range(i + 1):
-            explained = [f"factor_{i}_{k} * factor_{j}_{k}" for k in range(j)]
-            rest = " - ".join([_MOMENTS.covariance(sensor, _SENSORS[j]), *explained])
-            on_diagonal = f"sqrt(greatest({rest}, {MIN_SPREAD[sensor] ** 2}))"
-            factor = on_diagonal if i == j else f"({rest}) / factor_{j}_{j}"
-            moments = moments.withColumn(f"factor_{i}_{j}", F.expr(factor))
-            fields.append(f"factor_{i}_{j}")
-    return moments.selectExpr(
-        "kind", "coalesce(motion, 'any') AS motion", f"struct({', '.join(fields)}) AS baseline"
-    )
+            explained = sum(F.col(f"factor_{i}_{k}") * F.col(f"factor_{j}_{k}") for k in range(j))
+            rest = moments.covariance(sensor, _SENSORS[j]) - explained
+            if i == j:
+                factor = F.sqrt(F.greatest(rest, F.lit(MIN_SPREAD[sensor] ** 2)))
+            else:
+                factor = rest / F.col(f"factor_{j}_{j}")
+            groups = groups.withColumn(f"factor_{i}_{j}", factor)
+            fields.append(F.col(f"factor_{i}_{j}"))
+    motion = F.coalesce("motion", F.lit("any"))
+    return groups.select("kind", motion.alias("motion"), F.struct(*fields).alias("baseline"))
 
 
 def score_readings(telemetry: DataFrame, kinds: DataFrame, baselines: DataFrame) -> DataFrame:
     """Every reading with its ``anomaly_score`` and the sensor that adds most to it.
 
-    Unknown vehicles and rare models are held against the fleet. A missing sensor adds nothing.
+    A sensor's surprise is its distance, in standard deviations, from the value that the sensors
+    before it lead one to expect. A missing sensor is no surprise.
     """
-    fleet_baselines = (
-        baselines.where("kind IS NULL")
-        .agg(F.map_from_entries(F.collect_list(F.struct("motion", "baseline"))))
-        .scalar()
-    )
-    readings = telemetry.select("vehicle_id", "event_ts", *_SENSORS, F.expr(MOTION).alias("motion"))
-    readings = lookup_join(readings, kinds, ["vehicle_id"], "left")
-    readings = lookup_join(readings, baselines, ["kind", "motion"], "left").withColumn(
-        "baseline", F.coalesce("baseline", F.try_element_at(fleet_baselines, F.col("motion")))
-    )
+    readings = _with_baselines(telemetry, kinds, baselines)
+    surprises = [F.col(f"surprise_{i}") for i in range(len(_SENSORS))]
     for i, sensor in enumerate(_SENSORS):
-        explained = [f"baseline.factor_{i}_{j} * surprise_{j}" for j in range(i)]
-        rest = " - ".join([sensor, f"baseline.mean_{i}", *explained])
-        surprise = f"coalesce(({rest}) / baseline.factor_{i}_{i}, 0)"
-        readings = readings.withColumn(f"surprise_{i}", F.expr(surprise))
-
-    squares = " + ".join(f"surprise_{i} * surprise_{i}" for i in range(len(_SENSORS)))
-    ranked = ", ".join(f"(abs(surprise_{i}), '{sensor}')" for i, sensor in enumerate(_SENSORS))
-    return readings.selectExpr(
+        shift = sum(F.col(f"baseline.factor_{i}_{j}") * surprises[j] for j in range(i))
+        expected = F.col(f"baseline.mean_{i}") + shift
+        surprise = (F.col(sensor) - expected) / F.col(f"baseline.factor_{i}_{i}")
+        readings = readings.withColumn(f"surprise_{i}", F.coalesce(surprise, F.lit(0.0)))
+
+    score = F.sqrt(sum(surprise * surprise for surprise in surprises))
+    ranked = [
+        F.struct(F.abs(surprise).alias("size"), F.lit(sensor).alias("sensor"))
+        for surprise, sensor in zip(surprises, _SENSORS, strict=True)
+    ]
+    return readings.select(
         "vehicle_id",
         "event_ts",
         "kind.*",
         *_SENSORS,
-        f"sqrt({squares}) AS anomaly_score",
-        f"if({squares} > 0, greatest({ranked}).col2, NULL) AS most_unusual_sensor",
+        score.alias("anomaly_score"),
+        F.when(score > 0, F.greatest(*ranked)["sensor"]).alias("most_unusual_sensor"),
     )
 
 
+def _with_baselines(telemetry: DataFrame, kinds: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Give each reading its model's baseline, or the fleet's for an unknown or rare model."""
+    fleet_by_motion = (
+        baselines.where("kind IS NULL")
+        .agg(F.map_from_entries(F.collect_list(F.struct("motion", "baseline"))))
+        .scalar()
+    )
+    fallbacks = [F.try_element_at(fleet_by_motion, key) for key in (F.col("motion"), F.lit("any"))]
+    readings = telemetry.select("vehicle_id", "event_ts", *_SENSORS, F.expr(MOTION).alias("motion"))
+    readings = lookup_join(readings, kinds, ["vehicle_id"], "left")
+    readings = lookup_join(readings, baselines, ["kind", "motion"], "left")
+    return readings.withColumn("baseline", F.coalesce("baseline", *fallbacks))
+
+
 def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every reading, to catch the faults that three fixed limits miss."""
     telemetry, vehicles = read_tables(spark, data_dir, "telemetry", "vehicles")

@@ -1,10 +1,11 @@
 """Normal engine temperature as a linear function of speed and rpm, per make and model."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlehouse.functions.sensors import in_range
-from axlehouse.models.moments import Moments
+from axlehouse.models import moments
+from axlehouse.models.moments import covariance, mean, mean_product
 from axlehouse.operators.joins import lookup_join
 from axlehouse.plans.vehicles import vehicle_kinds
 from axlehouse.sources.datasets import read_tables
@@ -14,7 +15,7 @@ RUNNING_NORMALLY = f"rpm > 0 AND {in_range('speed_kmph', 'rpm', 'engine_temp_c')
 
 # A variance this small against the mean square is floating-point noise.
 _NOISE = 1e-11
-_MOMENTS = Moments(["speed", "rpm", "temp"])
+_VARIABLES = ("speed", "rpm", "temp")
 
 
 def expected_temperatures(telemetry: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -27,50 +28,49 @@ def expected_temperatures(telemetry: DataFrame, vehicles: DataFrame) -> DataFram
         telemetry.where(RUNNING_NORMALLY)
         .selectExpr("vehicle_id", "speed_kmph AS speed", "rpm", "engine_temp_c AS temp")
         .groupBy("vehicle_id")
-        .agg(*_MOMENTS.of_rows())
+        .agg(*moments.of_rows(_VARIABLES))
         .join(vehicle_kinds(vehicles), "vehicle_id")
     )
-    fits = _least_squares(per_vehicle.groupBy("kind").agg(*_MOMENTS.pooled()))
-    mean = _MOMENTS.mean
-    return lookup_join(per_vehicle, fits, ["kind"]).selectExpr(
+    fits = _least_squares(per_vehicle.groupBy("kind").agg(*moments.pooled(_VARIABLES)))
+    return lookup_join(per_vehicle, fits, ["kind"]).select(
         "vehicle_id",
         "kind.*",
         "readings",
-        f"{mean('temp')} AS avg_temp",
-        f"intercept + per_kmph * {mean('speed')} + per_rpm * {mean('rpm')} AS expected_temp",
+        mean("temp").alias("avg_temp"),
+        (F.col("intercept") + _heat_of_work()).alias("expected_temp"),
     )
 
 
-def _least_squares(moments: DataFrame) -> DataFrame:
-    """Fit speed first, and then the part of rpm that speed does not explain.
-
-    A predictor that has no variance left gets the slope 0, which is one of the best fits.
-    """
-    mean, square, cov = _MOMENTS.mean, _MOMENTS.mean_product, _MOMENTS.covariance
-
-    def slope(covariance: str, variance: str, scale: str) -> str:
-        return f"if({variance} > {_NOISE} * ({scale}), ({covariance}) / ({variance}), 0)"
-
+def _least_squares(sums: DataFrame) -> DataFrame:
+    """Fit speed first, and then the part of rpm that speed does not explain."""
+    speed_variance, speed_scale = covariance("speed", "speed"), mean_product("speed", "speed")
     on_speed = {
-        f"{name}_on_speed": F.expr(
-            slope(cov("speed", name), cov("speed", "speed"), square("speed", "speed"))
-        )
+        f"{name}_on_speed": _slope(covariance("speed", name), speed_variance, speed_scale)
         for name in ("rpm", "temp")
     }
-    per_rpm = slope(
-        f"{cov('rpm', 'temp')} - rpm_on_speed * {cov('speed', 'temp')}",
-        f"{cov('rpm', 'rpm')} - rpm_on_speed * {cov('speed', 'rpm')}",
-        f"{square('rpm', 'rpm')} + pow(rpm_on_speed, 2) * {square('speed', 'speed')}",
+    rpm_on_speed = F.col("rpm_on_speed")
+    per_rpm = _slope(
+        covariance("rpm", "temp") - rpm_on_speed * covariance("speed", "temp"),
+        covariance("rpm", "rpm") - rpm_on_speed * covariance("speed", "rpm"),
+        mean_product("rpm", "rpm") + rpm_on_speed**2 * speed_scale,
     )
-    intercept = f"{mean('temp')} - per_kmph * {mean('speed')} - per_rpm * {mean('rpm')}"
     return (
-        moments.withColumns(on_speed)
-        .withColumn("per_rpm", F.expr(per_rpm))
-        .withColumn("per_kmph", F.expr("temp_on_speed - per_rpm * rpm_on_speed"))
-        .selectExpr("kind", "per_kmph", "per_rpm", f"{intercept} AS intercept")
+        sums.withColumns(on_speed)
+        .withColumn("per_rpm", per_rpm)
+        .withColumn("per_kmph", F.col("temp_on_speed") - F.col("per_rpm") * rpm_on_speed)
+        .select("kind", "per_kmph", "per_rpm", (mean("temp") - _heat_of_work()).alias("intercept"))
     )
 
 
+def _slope(shared_variance: Column, variance: Column, scale: Column) -> Column:
+    """A predictor that has no variance left gets the slope 0, which is one of the best fits."""
+    return F.when(variance > _NOISE * scale, shared_variance / variance).otherwise(0.0)
+
+
+def _heat_of_work() -> Column:
+    return F.col("per_kmph") * mean("speed") + F.col("per_rpm") * mean("rpm")
+
+
 def engine_temp_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the vehicles that run hotter than their work explains."""
     return expected_temperatures(*read_tables(spark, data_dir, "telemetry", "vehicles"))

@@ -7,30 +7,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-class Moments:
-    """The count, sums and sums of products of ``columns``, none of which may be null."""
+def of_rows(columns: Sequence[str]) -> list[Column]:
+    """Aggregates for the count, sums and sums of products of ``columns``, which hold no nulls."""
+    return [F.expr(f"sum({term}) AS {name}") for name, term in _terms(columns).items()]
 
-    def __init__(self, columns: Sequence[str]):
-        self._terms = {"readings": "1"} | {f"sum_{name}": name for name in columns}
-        for a, b in combinations_with_replacement(sorted(columns), 2):
-            self._terms[f"sum_{a}_{b}"] = f"double({a}) * {b}"
 
-    def of_rows(self) -> list[Column]:
-        """Aggregates that compute the moments from readings."""
-        return [F.expr(f"sum({term}) AS {name}") for name, term in self._terms.items()]
+def pooled(columns: Sequence[str]) -> list[Column]:
+    """Aggregates that combine the moments of several groups."""
+    return [F.sum(name).alias(name) for name in _terms(columns)]
 
-    def pooled(self) -> list[Column]:
-        """Aggregates that combine the moments of several groups."""
-        return [F.expr(f"sum({name}) AS {name}") for name in self._terms]
 
-    @staticmethod
-    def mean(name: str) -> str:
-        return f"(sum_{name} / readings)"
+def mean(name: str) -> Column:
+    """A column's mean, on a row of moments."""
+    return F.expr(f"sum_{name} / readings")
 
-    @staticmethod
-    def mean_product(a: str, b: str) -> str:
-        return f"(sum_{min(a, b)}_{max(a, b)} / readings)"
 
-    @classmethod
-    def covariance(cls, a: str, b: str) -> str:
-        return f"({cls.mean_product(a, b)} - {cls.mean(a)} * {cls.mean(b)})"
+def mean_product(a: str, b: str) -> Column:
+    """The mean of ``a`` times ``b``."""
+    return F.expr(f"sum_{min(a, b)}_{max(a, b)} / readings")
+
+
+def covariance(a: str, b: str) -> Column:
+    """The population covariance of ``a`` and ``b``."""
+    return mean_product(a, b) - mean(a) * mean(b)
+
+
+def _terms(columns: Sequence[str]) -> dict[str, str]:
+    terms = {"readings": "1"} | {f"sum_{name}": name for name in columns}
+    for a, b in combinations_with_replacement(sorted(columns), 2):
+        terms[f"sum_{a}_{b}"] = f"double({a}) * {b}"
+    return terms

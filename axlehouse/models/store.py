@@ -13,6 +13,7 @@ class ModelStore:
         self._folders = Folders(spark, path)
 
     def save(self, model: MLWritable) -> None:
+        """Store ``model`` as the next version."""
         version = f"{self._folders.root}/version-{len(self._versions()):06d}"
         with self._folders.publish(version) as draft:
             model.save(f"{draft}/model")

@@ -150,6 +150,7 @@ def limit_backtest(
             F.try_divide(hits, alerts).alias("precision"),
             F.try_divide(hits, F.sum("serviced")).alias("recall"),
         )
+        .orderBy("limit_c")
     )
 
 

@@ -68,6 +68,7 @@ def _create_view(spark: SparkSession, namespace: str, name: str, statement: str)
 def folder_tables(data_dir: str) -> dict[str, str]:
     """The relations that :func:`publish_views` needs, read in place from a data folder."""
     vehicles = table_relation(data_dir, "vehicles")
+    telemetry = table_relation(data_dir, "telemetry")
     rank = f"struct({', '.join(LANDING_ORDER)})"
     current_vehicles = f"""(
         SELECT latest.* FROM (
@@ -78,7 +79,7 @@ def folder_tables(data_dir: str) -> dict[str, str]:
     return {
         "vehicles": vehicles,
         "vehicles_processed": current_vehicles,
-        "telemetry_processed": table_relation(data_dir, "telemetry"),
+        "telemetry_processed": f"(SELECT *, to_date(event_ts) AS event_date FROM {telemetry})",
         "maintenance_processed": table_relation(data_dir, "maintenance"),
     }
 

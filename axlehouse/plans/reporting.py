@@ -7,6 +7,7 @@ of DataFrames and as a catalog view, which shows its tables as they are whenever
 from pyspark.sql import DataFrame, SparkSession
 
 from axlehouse.functions.alert_rules import DEFAULT_RULES, AlertRules
+from axlehouse.functions.clock import event_date
 from axlehouse.functions.masking import ANALYST, as_role
 from axlehouse.plans.vehicles import current_attributes, current_vehicles
 from axlehouse.sources.datasets import read_table, read_tables
@@ -38,14 +39,14 @@ def view_statements(rules: AlertRules = DEFAULT_RULES) -> dict[str, str]:
             FROM {{vehicles_processed}}
         """,
         "fct_telemetry": f"""
-            SELECT vehicle_id, event_ts, to_date(event_ts) AS event_date,
+            SELECT vehicle_id, event_ts, event_date,
                    speed_kmph, engine_temp_c, fuel_pct, rpm, harsh_braking,
                    if({rules.is_hot}, 1, 0) AS high_temp_flag,
                    if({rules.is_low_on_fuel}, 1, 0) AS low_fuel_flag
             FROM {{telemetry_processed}}
         """,
         "fct_telemetry_daily": f"""
-            SELECT vehicle_id, to_date(event_ts) AS event_date, {_sensor_summaries()},
+            SELECT vehicle_id, event_date, {_sensor_summaries()},
                    count_if(harsh_braking) AS harsh_braking_events,
                    count_if({rules.is_hot}) AS high_temp_events
             FROM {{telemetry_processed}}
@@ -60,7 +61,7 @@ def view_statements(rules: AlertRules = DEFAULT_RULES) -> dict[str, str]:
             SELECT day AS date_key, year(day) AS year, month(day) AS month,
                    date_format(day, 'MMM') AS month_name, quarter(day) AS quarter,
                    date_format(day, 'EEE') AS day_name, trunc(day, 'week') AS week_start
-            FROM (SELECT to_date(event_ts) AS day FROM {telemetry_processed}
+            FROM (SELECT event_date AS day FROM {telemetry_processed}
                   UNION DISTINCT SELECT service_date FROM {maintenance_processed})
             WHERE day IS NOT NULL
         """,
@@ -94,9 +95,15 @@ def evaluate_view(name: str, rules: AlertRules = DEFAULT_RULES, **inputs: DataFr
     return spark.sql(view_statements(rules)[name], **inputs)
 
 
+def with_event_date(telemetry: DataFrame) -> DataFrame:
+    """Readings with their ``event_date``, which is the stored one if they have it."""
+    return telemetry if "event_date" in telemetry.columns else telemetry.select("*", event_date())
+
+
 def daily_fact(telemetry: DataFrame, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
     """Speed, temperature, fuel and event counts per vehicle and day. Null keys form groups."""
-    return evaluate_view("fct_telemetry_daily", rules, telemetry_processed=telemetry)
+    readings = with_event_date(telemetry)
+    return evaluate_view("fct_telemetry_daily", rules, telemetry_processed=readings)
 
 
 def alert_list(
@@ -115,7 +122,7 @@ def dim_vehicle(spark: SparkSession, data_dir: str, role: str | None = ANALYST)
 def fct_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with its date and its high-temperature and low-fuel flags."""
     telemetry = read_table(spark, data_dir, "telemetry")
-    return evaluate_view("fct_telemetry", telemetry_processed=telemetry)
+    return evaluate_view("fct_telemetry", telemetry_processed=with_event_date(telemetry))
 
 
 def fct_telemetry_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +140,9 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar attributes of every date with a reading or a service. Gaps are not filled."""
     telemetry, maintenance = read_tables(spark, data_dir, "telemetry", "maintenance")
     return evaluate_view(
-        "dim_date", telemetry_processed=telemetry, maintenance_processed=maintenance
+        "dim_date",
+        telemetry_processed=with_event_date(telemetry),
+        maintenance_processed=maintenance,
     )
 
 

@@ -233,11 +233,12 @@ def service_interval_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return interval_survival(*read_tables(spark, data_dir, "maintenance", "vehicles"))
 
 
-def due_dates(maintenance: DataFrame, min_intervals: int = 5) -> DataFrame:
+def due_dates(maintenance: DataFrame, min_intervals: int = 5, max_spread: float = 0.5) -> DataFrame:
     """Each vehicle's last visit for a kind of work, plus the fleet's median interval for that work.
 
-    ``days_overdue`` counts from the due date to the end of the log, and is negative before then.
-    Intervals are whole days, so the calendar bounds the values that a median has to hold.
+    Repairs are never due. Work counts as scheduled if the middle half of its intervals spans at
+    most ``max_spread`` of their median. ``days_overdue`` runs from the due date to the end of the
+    log. Intervals are whole days, so the calendar bounds the values that a percentile has to hold.
     """
     same_job = Window.partitionBy("vehicle_id", "work_type").orderBy("service_date")
     spaced = visits(maintenance).withColumn(
@@ -245,8 +246,13 @@ def due_dates(maintenance: DataFrame, min_intervals: int = 5) -> DataFrame:
     )
     usual = (
         spaced.groupBy("work_type")
-        .agg(F.median("interval_days").alias("usual_days"), F.count("interval_days").alias("seen"))
-        .where(F.col("seen") >= min_intervals)
+        .agg(
+            F.percentile("interval_days", [0.25, 0.5, 0.75]).alias("quartiles"),
+            F.count("interval_days").alias("intervals"),
+        )
+        .where(F.col("intervals") >= min_intervals)
+        .where(f"quartiles[2] - quartiles[0] <= {max_spread} * quartiles[1]")
+        .selectExpr("work_type", "quartiles[1] AS usual_days")
     )
     due_date = F.date_add("service_date", F.ceil("usual_days").cast("int"))
     return lookup_join(spaced.where("interval_days IS NULL"), usual, ["work_type"]).select(
@@ -260,5 +266,5 @@ def due_dates(maintenance: DataFrame, min_intervals: int = 5) -> DataFrame:
 
 
 def service_due_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each vehicle is next due for each kind of recurring work."""
+    """When each vehicle is next due for each kind of scheduled work."""
     return due_dates(read_table(spark, data_dir, "maintenance"))

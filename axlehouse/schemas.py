@@ -56,6 +56,10 @@ READING = schema_of(
     harsh_braking=_FLAG,
 )
 
+# Readings are stored with their date, because Spark skips Parquet blocks by a date column but not
+# by a wall-clock time.
+DATED_READING = schema_of(READING, event_date=_DATE)
+
 
 def _wide_reading(fault_codes: T.DataType) -> T.StructType:
     return schema_of(

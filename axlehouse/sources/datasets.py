@@ -14,6 +14,7 @@ FILE_STREAM_OPTIONS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies: in one Parquet file, or in a folder of them."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
@@ -28,6 +29,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables, in the order of their ``names``."""
     return [read_table(spark, data_dir, name) for name in names]
 
 

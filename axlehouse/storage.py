@@ -65,9 +65,11 @@ class Folders:
         return matches[-1].getPath().toString() if matches else None
 
     def make(self, path: str) -> None:
+        """Create a folder and its parents, unless it exists."""
         self._fs.mkdirs(self._path(path))
 
     def rename(self, source: str, target: str) -> None:
+        """Rename a folder. Hadoop would move it into an existing ``target``; this refuses."""
         if self._fs.exists(self._path(target)):
             raise FileExistsError(target)
         if not self._fs.rename(self._path(source), self._path(target)):

@@ -55,6 +55,7 @@ class BurstMonitor:
         self._rules = rules
 
     def task(self, readings: DataFrame, log: RunLog | None = None) -> Task:
+        """Watch the stream ``readings``."""
         brakings = placed_readings(readings).where("harsh_braking")
         source = brakings.select("vehicle_id", "event_ts", "speed_kmph")
         return Task("burst_task", source, self._steps, self._add, log)

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from axlehouse.plans.reporting import with_event_date
 from axlehouse.plans.vehicles import VehicleTable
-from axlehouse.schemas import READING, VEHICLE, WORK_ORDER
+from axlehouse.schemas import DATED_READING, READING, VEHICLE, WORK_ORDER
 from axlehouse.sources.datasets import stream_table
 from axlehouse.sources.formats import type_documents
 from axlehouse.sources.tables import AppendTable
@@ -15,7 +16,7 @@ def telemetry_task(documents: DataFrame, readings: AppendTable, log: RunLog | No
     """Type new documents and append them. One that does not convert is quarantined."""
 
     def append(batch: DataFrame, label: str) -> None:
-        readings.write(type_documents(batch, readings.schema), label)
+        readings.write(with_event_date(type_documents(batch)), label)
 
     return Task("telemetry_task", documents.select("data"), readings, append, log)
 
@@ -44,9 +45,9 @@ def backfill(documents: DataFrame, readings: AppendTable) -> None:
 def telemetry_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the processed readings from all landed documents, and return them."""
     output = output or new_work_folder(spark, "backfill")
-    readings = AppendTable(spark, f"{output}/telemetry_processed", READING)
+    readings = AppendTable(spark, f"{output}/telemetry_processed", DATED_READING)
     backfill(stream_table(spark, data_dir, "telemetry_raw"), readings)
-    return readings.read()
+    return readings.read().select(*READING.names)
 
 
 def stream_process_telemetry(
@@ -54,10 +55,10 @@ def stream_process_telemetry(
 ) -> DataFrame:
     """Process the documents that landed since the last run; return all processed readings."""
     output = output or new_work_folder(spark, "processing")
-    readings = AppendTable(spark, f"{output}/telemetry_processed", READING)
+    readings = AppendTable(spark, f"{output}/telemetry_processed", DATED_READING)
     log = RunLog(spark, f"{output}/task_runs")
     telemetry_task(stream_table(spark, data_dir, "telemetry_raw"), readings, log).run()
-    return readings.read()
+    return readings.read().select(*READING.names)
 
 
 def stream_process_maintenance(

@@ -26,6 +26,7 @@ class RunLog:
     def record(
         self, task: str, batch_id: int, started: datetime, state: str, rows: int | None = None
     ) -> None:
+        """Log a run that has just ended."""
         values = [task, batch_id, started, datetime.now(UTC), state, rows]
         entry = [
             F.lit(value).cast(field.dataType).alias(field.name)
@@ -36,6 +37,7 @@ class RunLog:
         row.write.mode("append").parquet(f"{self._path}/{task}")
 
     def read(self) -> DataFrame:
+        """The runs of all tasks. A batch that was repeated after a crash is ``SKIPPED``."""
         return self._spark.read.schema(TASK_RUN).parquet(self._path, recursiveFileLookup=True)
 
 

@@ -6,17 +6,25 @@ from pyspark.sql import functions as F
 from axlehouse.functions.alert_rules import DEFAULT_RULES, AlertRules
 from axlehouse.functions.masking import ANALYST
 from axlehouse.functions.sql_text import quoted
-from axlehouse.plans.publishing import create_namespace, publish_views, role_namespace
+from axlehouse.plans.publishing import (
+    create_namespace,
+    folder_tables,
+    publish_views,
+    role_namespace,
+)
 from axlehouse.plans.snapshot import replace_snapshot
 from axlehouse.plans.vehicles import VehicleTable
-from axlehouse.schemas import READING, SNAPSHOT_READING, TABLES, WORK_ORDER
+from axlehouse.schemas import DATED_READING, SNAPSHOT_READING, TABLES, WORK_ORDER
 from axlehouse.session import side_by_side
-from axlehouse.sources.datasets import read_table, stream_table, table_relation
+from axlehouse.sources.datasets import read_table, stream_table
 from axlehouse.sources.landing import FEEDS, LandingTable
 from axlehouse.sources.tables import AppendTable, CatalogTable
 from axlehouse.streaming.processing import backfill, maintenance_task, telemetry_task, vehicles_task
 from axlehouse.streaming.tasks import RunLog, Task
 
+# The tables whose history the views read where it lies, with the columns that both parts have.
+REPORTED_IN_PLACE = {"vehicles": TABLES["vehicles"], "telemetry_processed": DATED_READING}
+
 
 class Warehouse:
     """Three landing tables, three processed tables and a wide snapshot, under ``root``.
@@ -40,7 +48,7 @@ class Warehouse:
             feed.target: LandingTable(spark, f"{root}/{feed.target}", feed) for feed in FEEDS
         }
         self.vehicles = VehicleTable(spark, f"{root}/vehicles_processed")
-        self.readings = AppendTable(spark, f"{root}/telemetry_processed", READING)
+        self.readings = AppendTable(spark, f"{root}/telemetry_processed", DATED_READING)
         self.orders = AppendTable(spark, f"{root}/maintenance_processed", WORK_ORDER)
         self.snapshot = AppendTable(spark, f"{root}/telemetry", SNAPSHOT_READING)
         self.log = RunLog(spark, f"{root}/task_runs")
@@ -86,12 +94,10 @@ class Warehouse:
         """Publish the reporting views, masked for ``role``, and return their namespace."""
         relations = {name: f"{quoted(self.namespace)}.{name}" for name in self.tables}
         if self.history:
-            for name, earlier, schema in (
-                ("vehicles", table_relation(self.history, "vehicles"), TABLES["vehicles"]),
-                ("telemetry_processed", table_relation(self.history, "telemetry"), READING),
-            ):
+            earlier = folder_tables(self.history)
+            for name, schema in REPORTED_IN_PLACE.items():
                 select = f"SELECT {', '.join(schema.names)} FROM"
-                relations[name] = f"({select} {relations[name]} UNION ALL {select} {earlier})"
+                relations[name] = f"({select} {relations[name]} UNION ALL {select} {earlier[name]})"
         namespace = role_namespace(self.namespace, role)
         create_namespace(self.spark, namespace, f"{self._root}/namespaces/{namespace}")
         publish_views(self.spark, namespace, relations, role, rules)
@@ -106,20 +112,18 @@ class Warehouse:
 
         This holds whenever the tasks have caught up with the landing tables.
         """
-        rows = F.count("*")
         vehicles = F.count_distinct("vehicle_id") + F.count_if(F.isnull("vehicle_id"))
-        expectations = [
-            *[(table, table.history(), F.sum("rows_parsed")) for table in self.landing.values()],
-            (self.vehicles, self.landed("vehicles"), vehicles),
-            (self.readings, self.landed("telemetry_raw"), rows),
-            (self.orders, self.landed("maintenance"), rows),
-        ]
+        expected = {
+            **{table: table.history().agg(F.sum("rows_parsed")) for table in self.landing.values()},
+            self.vehicles: self.landed("vehicles").agg(vehicles),
+            self.readings: self.landed("telemetry_raw").agg(F.count("*")),
+            self.orders: self.landed("maintenance").agg(F.count("*")),
+        }
 
-        def check(expectation: tuple) -> None:
-            table, source, expected = expectation
-            table.expect_rows(source.agg(expected).first()[0] or 0)
+        def check(table: CatalogTable) -> None:
+            table.expect_rows(expected[table].first()[0] or 0)
 
-        side_by_side(self.spark, check, expectations)
+        side_by_side(self.spark, check, expected)
 
     def landed(self, name: str) -> DataFrame:
         """All rows of a landing table, those of the history included."""

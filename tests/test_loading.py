@@ -47,6 +47,13 @@ def test_files_are_chosen_by_their_whole_path(stage, stage_folder, sales):
     assert_rows(sales.read(), expected, "source_file", "load_ts")
 
 
+def test_an_empty_stage_loads_nothing(stage, sales):
+    for _ in range(2):
+        sales.load(stage)
+        pipe(stage, sales).run()
+    sales.expect_rows(0)
+
+
 def test_bad_lines_are_set_aside_and_counted(stage, stage_folder, sales):
     (stage_folder / "pos1.csv").write_bytes(b"id,reason\n1,a\nx,b\r\n\n2\n1,a")
     (stage_folder / "pos2.csv").write_text("id,reason\n")
@@ -68,12 +75,15 @@ def test_bad_lines_are_set_aside_and_counted(stage, stage_folder, sales):
     )
 
 
-def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, stage, stage_folder):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_lines_are_numbered_across_a_large_file(spark, stage, stage_folder, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("without_broadcasts")
     for name in ("pos1.csv", "pos2.csv"):
         (stage_folder / name).write_text("".join(f"{n}\n" for n in range(1, 3001)))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         lines = stage.read(SALES.pattern)
-        assert lines.rdd.getNumPartitions() > 20
+        assert spark.read.text(str(stage_folder)).rdd.getNumPartitions() > 20
         assert lines.where("line_no = int(line_text)").count() == 6000
 
 

@@ -253,6 +253,14 @@ def test_an_odd_combination_of_ordinary_values_scores_highest(spark, tmp_path):
     assert scores.anomaly_score["A"].to_numpy() == pytest.approx(distances)
 
 
+def test_a_state_of_motion_without_a_baseline_is_held_against_all_readings(spark, tmp_path):
+    normal = {"speed_kmph": 50.0, "rpm": 1500, "engine_temp_c": 90.0, "fuel_pct": 50.0}
+    telemetry = [reading(**normal), reading("parked", speed_kmph=0.0, rpm=0, engine_temp_c=215.0)]
+    scores = anomalies.reading_anomaly_scores(spark, deliver(tmp_path, telemetry=telemetry))
+    expected = [("A", None), ("parked", "engine_temp_c")]
+    assert_rows(scores, expected, "vehicle_id", "most_unusual_sensor")
+
+
 def test_a_short_remaining_life_foretells_a_repair(spark, data_root):
     folder, as_of = str(data_root / "sf0.1"), date(2024, 12, 28)
     lives = as_pandas(useful_life.remaining_useful_life(spark, folder, as_of=as_of))

@@ -13,7 +13,7 @@ from axlehouse.sources.tables import RowCountError
 from axlehouse.warehouse.layout import Warehouse
 from axlehouse.warehouse.live import LiveWarehouse
 from axlehouse.warehouse.refresh import full_refresh
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, physical_plan, tuples
 
 
 class Dropbox:
@@ -80,6 +80,12 @@ def test_a_second_full_refresh_gives_the_same_tables(warehouse, dropbox):
         warehouse.check_row_counts()
 
 
+def test_a_filter_on_the_date_of_a_view_reaches_the_files(warehouse):
+    warehouse.publish()
+    one_day = warehouse.view("fct_telemetry_daily").where("event_date = DATE '2025-01-06'")
+    assert "EqualTo(event_date,2025-01-06)" in physical_plan(one_day)
+
+
 def test_reports_run_on_the_tables_of_a_warehouse(warehouse, dropbox):
     dropbox.drop("A")
     full_refresh(warehouse, dropbox.stages)

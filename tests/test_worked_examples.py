@@ -117,3 +117,29 @@ def test_open_intervals_are_at_risk_but_never_serviced(spark):
         frame(spark, "maintenance", orders), frame(spark, "vehicles", list(map(vehicle, services)))
     )
     assert_rows(curve, [(None, 10, 4, 2, 0.5), (None, 20, 2, 1, 0.25)])
+
+
+def test_only_work_with_regular_intervals_falls_due(spark):
+    days = {"Check": (0, 10, 20, 31, 40, 50), "Repair": (0, 1, 3, 20, 60, 65)}
+    orders = [order(service_date=day(n), work_type=work) for work in days for n in days[work]]
+    due = workshop.due_dates(frame(spark, "maintenance", orders))
+    assert_rows(due, [("A", "Check", day(50), 10.0, day(60), 5)])
+
+
+def test_downtime_is_spread_over_the_days_that_it_covers(spark):
+    orders = [order(service_date=day(0), downtime_hours=hours) for hours in (36.0, 5.0)]
+    fleet = frame(spark, "vehicles", [vehicle("A"), vehicle("B")])
+    assert_rows(
+        workshop.availability(frame(spark, "maintenance", orders), fleet),
+        [(None, day(0), 2, 1, 24.0, 0.5), (None, day(1), 2, 1, 12.0, 0.75)],
+    )
+
+
+def test_a_lower_temperature_limit_trades_precision_for_recall(spark):
+    peaks = {"A": 110.0, "B": 100.5, "C": 100.5}
+    rows = [reading(each, engine_temp_c=peak) for each, peak in peaks.items()]
+    orders = [order(None, each, service_date=day(7)) for each in "AB"]
+    trials = engines.limit_backtest(
+        frame(spark, "telemetry", rows), frame(spark, "maintenance", orders), limits_c=[100, 101]
+    )
+    assert_rows(trials, [(100, 3, 2, 2 / 3, 1.0), (101, 1, 1, 1.0, 0.5)])
