@@ -45,13 +45,12 @@ def vehicles_per_depot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's mean engine temperature and top speed, hottest first."""
+    # Ten decimals first, or the order of summation would decide a mean that lies on a half.
+    mean_temp = F.round(F.round(F.avg("engine_temp_c"), 10), 2)
     return (
         read_table(spark, data_dir, "telemetry")
         .groupBy("vehicle_id")
-        .agg(
-            F.round(F.avg("engine_temp_c"), 2).alias("avg_temp"),
-            F.max("speed_kmph").alias("max_speed"),
-        )
+        .agg(mean_temp.alias("avg_temp"), F.max("speed_kmph").alias("max_speed"))
         .orderBy(F.desc_nulls_first("avg_temp"), "vehicle_id")
     )
 

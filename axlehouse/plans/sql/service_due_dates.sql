@@ -7,7 +7,7 @@ WITH usual AS (
     )
     GROUP BY ALL
     HAVING count(gap) >= 5
-       AND quantile_cont(gap, 0.75) - quantile_cont(gap, 0.25) <= median(gap) / 2
+       AND quantile_cont(gap, 0.75) - quantile_cont(gap, 0.25) <= median(gap)
 )
 SELECT vehicle_id, work_type, max(service_date) AS last_service_date, usual_days,
        last_service_date + ceil(usual_days)::INTEGER AS due_date,

@@ -1,4 +1,4 @@
-SELECT vehicle_id, mean(engine_temp_c)::DECIMAL(30, 12)::DECIMAL(30, 2)::DOUBLE AS avg_temp,
+SELECT vehicle_id, mean(engine_temp_c)::DECIMAL(30, 10)::DECIMAL(30, 2)::DOUBLE AS avg_temp,
        max(speed_kmph) AS max_speed
 FROM telemetry
 GROUP BY ALL

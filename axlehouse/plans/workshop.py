@@ -233,12 +233,13 @@ def service_interval_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return interval_survival(*read_tables(spark, data_dir, "maintenance", "vehicles"))
 
 
-def due_dates(maintenance: DataFrame, min_intervals: int = 5, max_spread: float = 0.5) -> DataFrame:
+def due_dates(maintenance: DataFrame, min_intervals: int = 5, max_spread: float = 1.0) -> DataFrame:
     """Each vehicle's last visit for a kind of work, plus the fleet's median interval for that work.
 
     Repairs are never due. Work counts as scheduled if the middle half of its intervals spans at
-    most ``max_spread`` of their median. ``days_overdue`` runs from the due date to the end of the
-    log. Intervals are whole days, so the calendar bounds the values that a percentile has to hold.
+    most ``max_spread`` times their median; failures that come at random give about 1.6.
+    ``days_overdue`` runs from the due date to the end of the log. Intervals are whole days, so the
+    calendar bounds the values that a percentile has to hold.
     """
     same_job = Window.partitionBy("vehicle_id", "work_type").orderBy("service_date")
     spaced = visits(maintenance).withColumn(

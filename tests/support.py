@@ -133,23 +133,10 @@ def assert_rows(actual, expected: list[tuple], *columns: str, tolerance: float =
                 assert a == b, (left, right)
 
 
-def assert_meets_specification(name: str, result, folder) -> None:
-    """The result has the columns, the types and the rows that the job's SQL statement gives."""
+def assert_meets_specification(name: str, result, folder) -> int:
+    """Compare columns, types and rows with the job's SQL statement; return the number of rows."""
     actual, expected = result.toArrow(), run_sql(folder, specifications.statement(name))
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
-    if name == "vehicle_summary":
-        actual, expected = (_without_rounding_ties(rows, folder) for rows in (actual, expected))
     assert_rows(actual, tuples(expected))
-
-
-def _without_rounding_ties(summary: pa.Table, folder) -> pa.Table:
-    """A mean that lies on a half may round either way, so it is compared by its distance."""
-    exact = "SELECT vehicle_id, avg(engine_temp_c) FROM telemetry GROUP BY ALL"
-    means = dict(tuples(run_sql(folder, exact)))
-    rows = summary.to_pylist()
-    for row in rows:
-        mean = means[row["vehicle_id"]]
-        if mean is not None and abs(mean * 100 % 1 - 0.5) < 1e-7:
-            row["avg_temp"] = abs(row["avg_temp"] - mean)
-    return pa.Table.from_pylist(rows, summary.schema)
+    return actual.num_rows
