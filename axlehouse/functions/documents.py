@@ -1,4 +1,6 @@
-"""Reading JSON text as a variant."""
+"""Reading JSON text: quickly if it has a known layout, and as a variant whatever it holds."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +22,31 @@ def with_parsed_json(rows: DataFrame, text: str) -> DataFrame:
     )
 
 
+def with_plain_object(rows: DataFrame, text: str, fields: Mapping[str, str]) -> DataFrame:
+    """Add the struct ``_plain``: null unless ``text`` is one object with ``fields`` of these types.
+
+    Fields may be missing, and other keys are skipped. This takes half the time of a variant.
+    """
+    members = ", ".join(f"{name} {kind}" for name, kind in fields.items())
+    parsed = F.from_json(
+        F.concat(F.lit('{"_sealed":['), text, F.lit(',{"_seal":'), F.xxhash64(text), F.lit("}]}")),
+        f"_sealed array<struct<{members}, _seal bigint>>, _error string",
+        {
+            "columnNameOfCorruptRecord": "_error",
+            "allowSingleQuotes": "false",
+            "allowNonNumericNumbers": "false",
+        },
+    )
+    fits = f"_plain._error IS NULL AND get(_plain._sealed, 1)._seal = xxhash64({text})"
+    return rows.withColumn("_plain", parsed).withColumn(
+        "_plain", F.expr(f"if({fits}, get(_plain._sealed, 0), NULL)")
+    )
+
+
 def json_value(path: str = "", kind: str = "variant") -> str:
-    """SQL for the value at ``path``, such as ``.gps.lat``; null if missing or not of ``kind``."""
-    return f"try_variant_get(_parsed, '$[0]{path}', '{kind}')"
+    """SQL for the value at ``path``, such as ``gps.lat``; null if missing or not of ``kind``."""
+    in_array = f"$[0].{path}" if path else "$[0]"
+    return f"try_variant_get(_parsed, '{in_array}', '{kind}')"
 
 
 def json_type(value: str) -> Column:

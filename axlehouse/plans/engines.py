@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from axlehouse.functions.alert_rules import DEFAULT_RULES, AlertRules
-from axlehouse.functions.clock import event_date
+from axlehouse.functions.clock import event_date, time_slice
 from axlehouse.functions.sensors import HOTTEST_PLAUSIBLE_C
-from axlehouse.operators.joins import join_nearby_days
+from axlehouse.operators.joins import join_nearby_days, lookup_join
 from axlehouse.operators.sequences import flagged_runs
 from axlehouse.plans.driving import MAX_GAP, placed_readings
 from axlehouse.plans.workshop import service_days, visits
@@ -23,9 +23,20 @@ def _temperatures(telemetry: DataFrame) -> DataFrame:
 def overheats(
     telemetry: DataFrame, rules: AlertRules = DEFAULT_RULES, max_gap: timedelta = MAX_GAP
 ) -> DataFrame:
-    """Runs of hot moments, which end at a cooler moment or after a silence of over ``max_gap``."""
-    moments = (
+    """Runs of hot moments, which end at a cooler moment or after a silence of over ``max_gap``.
+
+    Whatever lies between two hot moments of one run shares a ``max_gap``-long slice with one of
+    them. Slices without a hot reading, which are nearly all, are therefore never put in order.
+    """
+    keys = ["vehicle_id", "slice"]
+    readings = (
         _temperatures(telemetry)
+        .select("vehicle_id", "event_ts", "engine_temp_c", "coolant_ok")
+        .withColumn("slice", time_slice("event_ts", max_gap))
+    )
+    hot_slices = readings.where(rules.is_hot).select(*keys).distinct()
+    moments = (
+        lookup_join(readings, hot_slices, keys, "left_semi")
         .groupBy("vehicle_id", "event_ts")
         .agg(
             F.bool_or(F.expr(rules.is_hot)).alias("is_hot"),

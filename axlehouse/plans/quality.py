@@ -12,7 +12,7 @@ from axlehouse.functions.sensors import FULL_TANK_PCT, SENSORS, in_range
 from axlehouse.operators.sequences import LINE_SLICE, with_previous
 from axlehouse.schemas import LANDING_ORDER, REJECT_COLUMN, SNAPSHOT_READING, VEHICLE_ATTRIBUTES
 from axlehouse.sources.datasets import read_table, read_tables
-from axlehouse.sources.formats import type_documents
+from axlehouse.sources.telemetry import type_documents
 
 # Issues that a vehicle row has by itself, and issues against the same vehicle's previous row.
 ROW_ISSUES = {

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from axlehouse.schemas import SNAPSHOT_READING
 from axlehouse.sources.datasets import read_table
-from axlehouse.sources.formats import type_documents
 from axlehouse.sources.tables import AppendTable
+from axlehouse.sources.telemetry import type_documents
 from axlehouse.storage import new_work_folder
 
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from axlehouse.functions.conversion import converted
-from axlehouse.functions.documents import IS_WELL_FORMED, json_value, with_parsed_json
+from axlehouse.functions.documents import IS_WELL_FORMED, with_parsed_json
 from axlehouse.functions.sql_text import literal, quoted
 from axlehouse.operators.sequences import LINE_SLICE, with_position
-from axlehouse.schemas import READING, REJECT_COLUMN, STAGE_LINE
+from axlehouse.schemas import REJECT_COLUMN, STAGE_LINE
 from axlehouse.storage import checkpointed
 
 # The reason given to headers and blank lines, which are neither loaded nor counted as rejects.
@@ -25,14 +25,6 @@ _RECORD = "if(endswith(line_text, chr(13)), left(line_text, length(line_text) -
 _COMMA_AND_FIELD = literal(r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)')
 _LINE_ORIGIN = [name for name in STAGE_LINE.names if name != "line_text"]
 
-# Where a telemetry document holds a column that is not simply under the column's own name. The
-# first path with a value counts: old firmware calls the time "timestamp".
-DOCUMENT_PATHS = {
-    "event_ts": ("event_ts", "timestamp"),
-    "gps_lat": ("gps.lat",),
-    "gps_lon": ("gps.lon",),
-}
-
 
 def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Bind the comma-separated fields of stage lines to ``schema`` by position.
@@ -62,7 +54,7 @@ def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         .withColumn("_texts", F.expr(unquoted))
     )
     texts = {name: f"get(_texts, {index})" for index, name in enumerate(schema.names)}
-    return _convert(records, schema, texts, problem, "_record", keep=_LINE_ORIGIN)
+    return convert_fields(records, schema, texts, problem, "_record", keep=_LINE_ORIGIN)
 
 
 def join_quoted_lines(lines: DataFrame, max_lines: int = 10_000) -> DataFrame:
@@ -99,39 +91,10 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         CASE WHEN {_IS_BLANK} THEN '{NOT_A_RECORD}' WHEN NOT {IS_WELL_FORMED} THEN 'bad_json' END
     """
     parsed = with_parsed_json(lines, "line_text")
-    return _convert(parsed, schema, {name: "line_text"}, problem, _RECORD, keep=_LINE_ORIGIN)
-
+    return convert_fields(parsed, schema, {name: "line_text"}, problem, _RECORD, keep=_LINE_ORIGIN)
 
-def type_documents(
-    documents: DataFrame, schema: StructType = READING, keep: Sequence[str] = ()
-) -> DataFrame:
-    """Extract the columns of ``schema`` from the telemetry documents in the column ``data``.
 
-    Keys are case-sensitive. A missing key or a JSON null gives null, as does every key of a
-    document that is no object. Numbers and flags may be sent as text. A document that is not JSON
-    is ``bad_json``, and one in which a wanted value does not convert is ``bad_value``.
-    """
-    parsed = with_parsed_json(documents, "data")
-    texts = {name: _document_text(name) for name in schema.names}
-    problem = f"if({IS_WELL_FORMED}, NULL, 'bad_json')"
-    return _convert(parsed, schema, texts, problem, "data", keep, round_to_whole=True)
-
-
-def _document_text(column: str) -> str:
-    if column == "dtc_codes":
-        # A variant sorts the keys of objects, so the rare value that has any is cut from the text.
-        value = json_value(f".{column}")
-        return f"""
-            CASE WHEN contains(schema_of_variant({value}), 'OBJECT')
-                 THEN get_json_object(data, '$.{column}')
-                 WHEN NOT is_variant_null({value}) THEN to_json({value}) END
-        """
-    paths = DOCUMENT_PATHS.get(column, (column,))
-    values = [json_value(f".{path}", "string") for path in paths]
-    return f"coalesce({', '.join(values)})"
-
-
-def _convert(
+def convert_fields(
     rows: DataFrame,
     schema: StructType,
     texts: Mapping[str, str],
@@ -140,7 +103,12 @@ def _convert(
     keep: Sequence[str] = (),
     round_to_whole: bool = False,
 ) -> DataFrame:
-    """Convert ``texts`` to ``schema``; reject rows with a ``problem`` or a failed conversion."""
+    """The columns of ``schema``, those in ``keep``, and the reject struct.
+
+    The other arguments are SQL over ``rows``: each column's text, the reason if the row is unusable
+    as a whole, and the record to quarantine. Failing that reason, the first text that does not
+    convert rejects the row.
+    """
     slots = {name: f"_text_{index}" for index, name in enumerate(schema.names)}
     values = [
         f"{converted(slots[field.name], field.dataType, round_to_whole)} AS {quoted(field.name)}"

@@ -19,8 +19,8 @@ from axlehouse.plans.reporting import SENSOR_EXTREMES
 from axlehouse.plans.vehicles import current_attributes
 from axlehouse.schemas import READING, schema_of
 from axlehouse.sources.datasets import read_table, stream_table
-from axlehouse.sources.formats import type_documents
 from axlehouse.sources.tables import AppendTable, DatedTable
+from axlehouse.sources.telemetry import type_documents
 from axlehouse.storage import cached, new_work_folder
 from axlehouse.streaming.tasks import RunLog, Task
 

@@ -6,8 +6,8 @@ from axlehouse.plans.reporting import with_event_date
 from axlehouse.plans.vehicles import VehicleTable
 from axlehouse.schemas import DATED_READING, READING, VEHICLE, WORK_ORDER
 from axlehouse.sources.datasets import stream_table
-from axlehouse.sources.formats import type_documents
 from axlehouse.sources.tables import AppendTable
+from axlehouse.sources.telemetry import type_documents
 from axlehouse.storage import new_work_folder
 from axlehouse.streaming.tasks import RunLog, Task
 

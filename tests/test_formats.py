@@ -10,12 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
 from axlehouse.schemas import DOCUMENT, SNAPSHOT_READING
-from axlehouse.sources.formats import (
-    join_quoted_lines,
-    parse_csv_lines,
-    parse_json_lines,
-    type_documents,
-)
+from axlehouse.sources.formats import join_quoted_lines, parse_csv_lines, parse_json_lines
+from axlehouse.sources.telemetry import type_documents
 from tests.support import assert_rows, frame, staged
 
 
@@ -103,7 +99,7 @@ def test_a_type_without_a_text_form_is_refused(spark):
 FIELD = st.none() | st.text(st.sampled_from('ab ,"\\é\t'), max_size=6)
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(FIELD, FIELD, FIELD), min_size=20, max_size=40))
 def test_any_text_survives_csv(spark, records):
     def line(record):
@@ -122,14 +118,50 @@ def test_quoted_line_breaks_are_rejoined_within_their_own_file(spark):
     assert_rows(join_quoted_lines(lines, max_lines=4).drop("arrived_at"), expected)
 
 
+NOT_JSON = ["{} {}", "{},{}", '{"a": 1} x', "{}]", "1,2]", "{'a': 1}", "{a: 1}", "[1,]"]
+NOT_JSON += ["NaN", "01", "{}]}", '{"a": NaN}', '{"a": "\t"}', '{"a": [1,]}', '{"a": "\\x"}']
+
+
 def test_a_json_line_is_exactly_one_value(spark):
     good = ['{"a": 1}\r', "[1, 2]", "null", ' "text" ', "7", '{"a": 1, "a": {"b": 1, "b": 2}}']
-    bad = ["{} {}", "{},{}", '{"a": 1} x', "{}]", "1,2]", "{'a': 1}", "{a: 1}", "[1,]", "NaN", "01"]
-    lines = frame(spark, "json_stage", staged("f.json", good + bad))
-    expected = [(line,) for line in good] + ["bad_json"] * len(bad)
+    lines = frame(spark, "json_stage", staged("f.json", good + NOT_JSON))
+    expected = [(line,) for line in good] + ["bad_json"] * len(NOT_JSON)
     assert outcomes(parse_json_lines(lines, DOCUMENT), ["data"]) == expected
 
 
+def test_a_document_is_exactly_one_value(spark):
+    documents = frame(spark, "telemetry_raw", [{"data": text} for text in [*NOT_JSON, ""]])
+    assert set(outcomes(type_documents(documents), ["rpm"])) == {"bad_json"}
+
+
+NUMBER = st.none() | st.integers(-(2**62), 2**62) | st.floats(-1e15, 1e15)
+DOCUMENTS = st.fixed_dictionaries(
+    {},
+    optional={
+        "vehicle_id": st.none() | st.text(max_size=5) | st.integers(0, 10**9) | st.booleans(),
+        "event_ts": st.sampled_from([None, "2025-01-01T10:00:00Z", "", 17]),
+        "timestamp": st.sampled_from([None, "2025-01-02 10:00:00.5", "noon"]),
+        "gps": st.sampled_from([None, "", [], {}, 3]) | st.fixed_dictionaries({"lat": NUMBER}),
+        "speed_kmph": NUMBER | st.sampled_from(["", "NaN", "Infinity", True, []]),
+        "rpm": NUMBER,
+        "coolant_ok": st.sampled_from([None, True, False, 0, ""]),
+        "dtc_codes": st.none() | st.lists(st.none() | st.text(max_size=3) | st.integers(0, 9)),
+    },
+)
+
+
+@settings(max_examples=10, deadline=None, derandomize=True)
+@given(st.lists(DOCUMENTS, min_size=30, max_size=50))
+def test_both_parsers_read_a_document_alike(spark, documents):
+    def typed(flag) -> list:
+        rows = [{"data": json.dumps({**each, "harsh_braking": flag})} for each in documents]
+        readings = type_documents(frame(spark, "telemetry_raw", rows), SNAPSHOT_READING)
+        return outcomes(readings, SNAPSHOT_READING.names)
+
+    # A flag sent as text takes a document off the quick route, and changes nothing else.
+    assert typed(True) == typed("true")
+
+
 def test_rpm_is_rounded_half_away_from_zero(spark):
     assert type_values(spark, "rpm", 1200.5, -0.5, "7.49", None) == [1201, -1, 7, None]
     assert set(type_values(spark, "rpm", "", "1,200", True, [1], 1e30)) == {"bad_value:rpm"}

@@ -28,7 +28,7 @@ def hot_keys(draw: random.Random, size: int) -> list[str]:
 CHANGE = st.tuples(st.sampled_from(["a", "b", None]), st.none() | st.integers(0, 3))
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(st.lists(CHANGE), st.randoms())
 def test_an_upsert_does_not_depend_on_batches_or_their_order(spark, changes, draw):
     rows = [(key, value, rank) for rank, (key, value) in enumerate(changes)]

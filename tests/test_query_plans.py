@@ -7,8 +7,8 @@ import pytest
 
 from axlehouse.jobs import all_jobs
 from axlehouse.sources.datasets import read_table
-from axlehouse.sources.formats import type_documents
 from axlehouse.sources.landing import VEHICLE_FEED
+from axlehouse.sources.telemetry import type_documents
 from tests.support import physical_plan
 
 JOBS = all_jobs()
@@ -47,6 +47,7 @@ def test_ordered_reports_read_the_readings_once(spark, folder, name):
 
 def test_each_line_is_parsed_once(spark, folder):
     documents = type_documents(read_table(spark, folder, "telemetry_raw"))
+    assert physical_plan(documents).count("from_json") == 1
     assert physical_plan(documents).count("parseJson") == 1
     lines = VEHICLE_FEED.parse(read_table(spark, folder, "csv_stage"))
     assert physical_plan(lines).count("regexp_extract_all") == 1
