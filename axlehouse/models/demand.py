@@ -2,7 +2,8 @@
 
 The forecast blends moving averages of several lengths. Each weighs in by the inverse of its squared
 error on that kind's own past weeks (Bates and Granger, 1969), so steady work follows the long
-averages and changing work the short ones.
+averages and changing work the short ones. The blend never strays from the recent average by more
+than that average's standard error, so a one-off surge months ago cannot inflate it.
 """
 
 from datetime import date
@@ -17,7 +18,8 @@ from axlehouse.storage import checkpointed
 # The Monday on which the forecast starts.
 DEFAULT_START = date(2024, 12, 2)
 
-AVERAGE_WEEKS = (4, 8, 13, 26)
+RECENT_WEEKS = 8
+AVERAGE_WEEKS = (4, RECENT_WEEKS, 13, 26)
 HISTORY_WEEKS = 52
 
 
@@ -47,6 +49,7 @@ def weekly_levels(history: DataFrame) -> DataFrame:
     ]
     is_past = F.col("week") < 0
     past_error = F.avg(F.when(is_past, F.pow(F.col("average") - F.col("orders"), 2)))
+    within_margin = "least(greatest(blend, recent - margin), recent + margin)"
     return (
         calendar.join(history, ["work_type", "week"], "left")
         .fillna(0, ["orders"])
@@ -58,7 +61,12 @@ def weekly_levels(history: DataFrame) -> DataFrame:
             F.max(F.when(~is_past, F.col("average"))).alias("level"),
         )
         .groupBy("work_type")
-        .agg(F.expr("sum(weight * level) / sum(weight)").alias("forecast_orders"))
+        .agg(
+            F.expr("sum(weight * level) / sum(weight) AS blend"),
+            F.expr(f"max(level) FILTER (WHERE length = '{RECENT_WEEKS}') AS recent"),
+        )
+        .withColumn("margin", F.sqrt(F.col("recent") / RECENT_WEEKS))
+        .selectExpr("work_type", f"{within_margin} AS forecast_orders")
     )
 
 

@@ -91,7 +91,9 @@ def _document(draw: random.Random) -> str:
         )
         document[key] = draw.choice(values)
     text = json.dumps(document)
-    return draw.choice([text] * 40 + [text[:40], f"[{text}]", f"{text} x", "{}", "42", "", " "])
+    repeated_key = '{"x": 1, "x": [], "rpm": "7"}'
+    odd = [text[:40], f"[{text}]", f"{text} x", repeated_key, "{}", "42", "", " "]
+    return draw.choice([text] * 40 + odd)
 
 
 def _vehicle(draw: random.Random) -> dict:

@@ -223,6 +223,13 @@ def test_the_forecast_ignores_the_weeks_that_it_forecasts(spark):
     assert 0 <= weeks.where("work_type = 'Rare'").first().forecast_orders <= 0.1
 
 
+def test_a_past_recall_campaign_does_not_inflate_the_forecast(spark):
+    weeks = [n for n in range(1, 31) for _ in range(8)] + [11] * 1000
+    orders = [order(service_date=day(-7 * n), work_type="Check") for n in weeks]
+    (week,) = demand.forecast(frame(spark, "maintenance", orders), day(0), weeks=1).collect()
+    assert week.forecast_orders == pytest.approx(8, abs=1)
+
+
 def test_an_odd_combination_of_ordinary_values_scores_highest(spark, tmp_path):
     draw = np.random.default_rng(0)
 
