@@ -22,7 +22,6 @@ from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from axlehouse.functions.sql_text import literal, quoted
@@ -218,19 +217,17 @@ class DatedLog(StoredTable):
 
     def same_days_as(self, rows: DataFrame) -> DataFrame:
         """The current rows of the days on which ``rows`` fall. Other days' files stay unopened."""
-        stored = self._folders_by_day()
-        if stored:
-            # At most one row per stored day is collected.
-            days = rows.selectExpr(self._day).distinct().where(F.col("_day").isin(list(stored)))
-            stored = {day: stored[day] for (day,) in days.collect()}
-        return self._read_days(stored)
+        # One row per date: the calendar bounds what is collected.
+        days = rows.selectExpr(self._day).distinct().collect() if self.has_written("*") else []
+        any_of_them = "{" + ",".join(day for (day,) in days) + "}"
+        return self._read_days(self._folders_by_day(any_of_them) if days else {})
 
     def _read_days(self, days: dict[str, list[str]]) -> DataFrame:
         return self._scan([folder for folders in days.values() for folder in folders], self.schema)
 
-    def _folders_by_day(self) -> dict[str, list[str]]:
+    def _folders_by_day(self, pattern: str = "*") -> dict[str, list[str]]:
         days = defaultdict(list)
-        for folder in self._batches(subfolder="/_day=*"):
+        for folder in self._batches(subfolder=f"/_day={pattern}"):
             days[folder.rsplit("=", 1)[1]].append(folder)
         return days
 
