@@ -1,6 +1,8 @@
 """Running the warehouse continuously: three pipes and three tasks, started and stopped as one."""
 
+import time
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -27,9 +29,15 @@ class LiveWarehouse:
             if not self.status().get(task.name):
                 self.queries[task.name] = task.start(every)
 
-    def suspend(self) -> None:
-        """Stop everything. A batch that is cut short leaves no trace and runs again later."""
+    def suspend(self, patience: timedelta = timedelta(minutes=1)) -> None:
+        """Stop everything, after letting running batches finish for at most ``patience``.
+
+        A batch that is cut short changes no table, and runs again on resuming.
+        """
+        deadline = time.monotonic() + patience.total_seconds()
         for query in self.queries.values():
+            while query.status["isTriggerActive"] and time.monotonic() < deadline:
+                time.sleep(0.1)
             query.stop()
 
     def status(self) -> dict[str, bool]:
@@ -38,7 +46,15 @@ class LiveWarehouse:
 
     def catch_up(self) -> None:
         """While suspended, take all files that have arrived through to the processed tables."""
+        self.load_new_files()
+        self.process_new_rows()
+
+    def load_new_files(self) -> None:
+        """Run the three pipes once: files go to the landing tables, bad lines to quarantine."""
         side_by_side(self.warehouse.spark, Task.run, self._pipes())
+
+    def process_new_rows(self) -> None:
+        """Run the three tasks once: append readings and work orders, and upsert vehicles."""
         side_by_side(self.warehouse.spark, Task.run, self.warehouse.tasks())
 
     def _pipes(self) -> list[Task]:

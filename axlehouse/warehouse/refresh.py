@@ -4,27 +4,22 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from axlehouse.session import side_by_side
-from axlehouse.sources.landing import LandingTable
 from axlehouse.sources.stages import Stage, table_stages
 from axlehouse.storage import new_work_folder
-from axlehouse.streaming.tasks import Task
 from axlehouse.warehouse.layout import Warehouse
+from axlehouse.warehouse.live import LiveWarehouse
 
 
 def full_refresh(warehouse: Warehouse, stages: Mapping[str, Stage]) -> None:
-    """Reset the tables, bulk-load the stages, process the rows, check them and publish the views.
+    """Reset the tables, load the stages, process the rows, check them and publish masked views.
 
-    Processing is done by the scheduled tasks themselves, so live operation can take over from here
-    without loading or processing anything twice.
+    The pipes and tasks of live operation do the work, in batches of a bounded size. They can then
+    carry on from their checkpoints without opening any file again.
     """
-
-    def load(landing: LandingTable) -> None:
-        landing.load(stages[landing.feed.file_format])
-
+    jobs = LiveWarehouse(warehouse, stages)
     warehouse.reset()
-    side_by_side(warehouse.spark, load, warehouse.landing.values())
-    side_by_side(warehouse.spark, Task.run, warehouse.tasks())
+    jobs.load_new_files()
+    jobs.process_new_rows()
     warehouse.check_row_counts()
     warehouse.publish()
 

@@ -2,6 +2,7 @@
 
 import json
 import time
+from datetime import timedelta
 
 import pytest
 
@@ -121,6 +122,17 @@ def test_live_operation_takes_over_from_a_refresh_and_survives_suspension(wareho
     assert warehouse.view("fct_telemetry").count() == 3
 
 
+def test_batches_that_a_suspension_cuts_short_run_again(warehouse, dropbox):
+    dropbox.drop("A")
+    live = LiveWarehouse(warehouse, dropbox.stages)
+    live.resume("1 second")
+    live.suspend(patience=timedelta(0))
+    live.catch_up()
+    warehouse.check_row_counts()
+    warehouse.publish()
+    assert alerting(warehouse) == ["A"]
+
+
 def test_the_command_line_runs_a_warehouse(spark, tmp_path, dropbox, capsys):
     def output_of(*arguments) -> str:
         main([str(argument) for argument in arguments])
