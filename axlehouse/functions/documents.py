@@ -25,7 +25,8 @@ def with_parsed_json(rows: DataFrame, text: str) -> DataFrame:
 def with_plain_object(rows: DataFrame, text: str, fields: Mapping[str, str]) -> DataFrame:
     """Add the struct ``_plain``: null unless ``text`` is one object with ``fields`` of these types.
 
-    Fields may be missing, and other keys are skipped. This takes half the time of a variant.
+    Fields may be missing, and other keys are skipped. This takes half the time of a variant. The
+    text is sealed with its hash in the same way, against anything that follows the object.
     """
     members = ", ".join(f"{name} {kind}" for name, kind in fields.items())
     parsed = F.from_json(

@@ -3,7 +3,8 @@
 The fleet is looked at on a series of past days, a week apart. What was known on such a day (fault
 codes, engine heat, age and earlier repairs) is set against the time until the next repair, in a
 Weibull accelerated failure time model. A component that has not failed by the end of the log is a
-censored observation: it tells that the life was at least that long.
+censored observation: it tells that the life was at least that long. Estimates far beyond the weeks
+looked at are extrapolations, good for ranking rather than for fixing a date.
 """
 
 from collections.abc import Mapping
