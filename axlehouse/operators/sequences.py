@@ -45,9 +45,11 @@ def _with_neighbour(
     step: int,
 ) -> DataFrame:
     neighbour = F.lag(F.struct(*columns), step)
-    in_slice = Window.partitionBy(key, "_slice").orderBy(*order)
+    # The slice comes first because keys tend to share a long prefix, which makes them slow to sort.
+    in_slice = Window.partitionBy("_slice", key).orderBy(*order)
+    far_edge = F.lead("_slice", step).over(in_slice).isNull()
     marked = rows.withColumn("_slice", slice_by).withColumns(
-        {name: neighbour.over(in_slice), "_far_edge": F.lead(key, step).over(in_slice).isNull()}
+        {name: neighbour.over(in_slice), "_far_edge": far_edge}
     )
     near_edge = F.col(name).isNull()
     mended = (
