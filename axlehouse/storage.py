@@ -36,6 +36,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`checkpointed`, but as Parquet: compressed, and read by column."""
+    spark = rows.sparkSession
+    folder = new_work_folder(spark, purpose)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during the block. Lost parts are computed again."""
@@ -68,6 +76,18 @@ class Folders:
         """Create a folder and its parents, unless it exists."""
         self._fs.mkdirs(self._path(path))
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        return self._fs.exists(self._path(path))
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file, which must not exist yet."""
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def rename(self, source: str, target: str) -> None:
         """Rename a folder. Hadoop would move it into an existing ``target``; this refuses."""
         if self._fs.exists(self._path(target)):
