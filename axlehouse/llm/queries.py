@@ -4,14 +4,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlehouse.llm.corpus import read_corpus_table
+from axlehouse.llm.decontamination import find_leaks, flag_contaminated
+from axlehouse.llm.html_extraction import extract_main_text
 from axlehouse.llm.quality import judge_quality
+from axlehouse.llm.retrieval_packing import pack_by_retrieval
 from axlehouse.llm.secret_scan import BASE_KINDS, Ownership, scan_secrets
 from axlehouse.llm.simhash import near_duplicate_groups
 from axlehouse.llm.substrings import remove_repeated_passages
+from axlehouse.llm.token_ids import DocumentTokenizer, tokenizer_path
+from axlehouse.llm.token_matrices import read_pieces, write_token_matrices
+from axlehouse.llm.toxicity import fit_toxicity, score_toxicity
+from axlehouse.llm.web_archives import read_index, read_records, resolve_revisits, write_packages
+from axlehouse.storage import new_work_folder
 
 # ``documents`` names no repositories: a source is an owner, and each document stands on its own.
 DOCUMENT_OWNERSHIP = Ownership(owner="source", repository="doc_id")
 
+# A quarter of the labels is never learned from, so that accuracy can be measured on it.
+HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 4 <=> 2"
+
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in each document as ``kind:start:end``, counted by kind and by verdict."""
@@ -37,6 +48,39 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without what its site puts around it."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive the web pages in ZIP packages, and list the records as they are read back."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    packages = write_packages(pages, output or new_work_folder(spark, "web-archives"))
+    return resolve_revisits(read_records(read_index(packages))).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def packed_token_matrices(
+    spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the documents as packed matrices, and list the pieces with checksums of what is there."""
+    path = tokenizer_path("byte_bpe_50k.json", tokenizer_dir)
+    tokenizer = DocumentTokenizer.load(spark, path, end_id=50256)
+    folder = output or new_work_folder(spark, "token-matrices")
+    write_token_matrices(read_corpus_table(spark, data_dir, "documents"), folder, tokenizer)
+    return _piece_checksums(read_pieces(spark, folder))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, and which."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    leaks = find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    return flag_contaminated(docs, leaks).withColumn("item_ids", F.concat_ws(",", "item_ids"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses as repeats of earlier text, and a digest of the rest."""
     return remove_repeated_passages(read_corpus_table(spark, data_dir, "documents")).select(
@@ -49,9 +93,46 @@ def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(read_corpus_table(spark, data_dir, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and its number of toxic passages."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return scored_by_labels(docs, data_dir).select(
+        "doc_id",
+        F.expr(HELD_OUT).alias("held_out"),
+        "score",
+        "predicted",
+        F.size("passages").cast("long").alias("n_passages"),
+    )
+
+
+def scored_by_labels(docs: DataFrame, data_dir: str) -> DataFrame:
+    """The toxicity of ``docs``, learned from the folder's labels that are not ``HELD_OUT``."""
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels").where(~F.expr(HELD_OUT))
+    return score_toxicity(docs, fit_toxicity(docs, labels))
+
+
+def related_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The pieces of the documents in sequences of related text, with checksums of their ids."""
+    return related_sequences_of(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def related_sequences_of(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """:func:`related_sequences` for any ``docs``."""
+    path = tokenizer_path("word_bpe_49k.json", tokenizer_dir)
+    tokenizer = DocumentTokenizer.load(docs.sparkSession, path, end_id=2, literal_specials=False)
+    return _piece_checksums(pack_by_retrieval(docs, tokenizer))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and the least id among its near duplicates."""
     fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id", fingerprint.alias("fingerprint"), "component_id"
     )
+
+
+def _piece_checksums(pieces: DataFrame) -> DataFrame:
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,7 @@ CHUNK_BYTES = 4 * 1024**2
 # An array travels between tasks as rows of this many numbers, so that no task sums all of it.
 SLICE_LENGTH = 16_384
 SLICES = "slice int, numbers binary"
+_SHARES_PER_SUM = 1024
 
 _LIBRARY_ARCHIVE = "axlehouse-library.zip"
 
@@ -93,9 +95,11 @@ def sum_slices(shares: DataFrame, shape: tuple[int, ...], dtype: type) -> np.nda
                 totals[number] = totals.get(number, 0) + np.frombuffer(part.as_buffer(), dtype)
         yield list(totals), [total.tobytes() for total in totals.values()]
 
-    dealt = shares.select("slice", "numbers").repartition("slice")
+    totals = shares.withColumn("team", F.expr(f"spark_partition_id() DIV {_SHARES_PER_SUM}"))
+    for keys in (["slice", "team"], ["slice"]):
+        totals = map_partitions(totals.repartition(*keys), add_as_they_come, SLICES)
     flat = np.zeros(int(np.prod(shape)), dtype)
-    for number, part in map_partitions(dealt, add_as_they_come, SLICES).collect():
+    for number, part in totals.collect():
         flat[number * SLICE_LENGTH :][:SLICE_LENGTH] = np.frombuffer(part, dtype)
     return flat.reshape(shape)
 

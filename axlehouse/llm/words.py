@@ -1,6 +1,7 @@
 """Splitting a chunk of texts into words or search terms, without a Python loop over the words."""
 
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,6 +49,12 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def stacked(parts: Sequence[Ragged]) -> Ragged:
+    """The rows of all ``parts``."""
+    lengths = np.concatenate([part.lengths for part in parts])
+    return Ragged(np.concatenate([part.values for part in parts]), offsets_of(lengths))
+
+
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """``arange(start, start + length)`` for each pair, one after the other."""
     offsets = offsets_of(lengths)
