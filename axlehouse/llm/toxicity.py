@@ -53,25 +53,31 @@ class Lexicon:
     ordinary: float
 
     @classmethod
-    def from_counts(cls, features: np.ndarray, counts: np.ndarray) -> "Lexicon":
+    def from_counts(cls, features: pd.DataFrame, counts: np.ndarray) -> "Lexicon":
         """Keep the features that toxic documents favour beyond what chance would bring.
 
+        ``features`` has each ``feature``, its ``level`` (0 for a whole term) and its ``stem``.
         ``counts`` has occurrences and mentions, for clean and toxic, per feature and then in all.
+        A stem is judged on just the terms that it will score: those without an entry of their own.
         """
         (occurrences, mentions), totals = counts[:, :, :-1], counts[0, :, -1:] + 1
-        prior = 0.5 + PRIOR_TERMS * occurrences.sum(axis=0) / totals.sum()
-        rates = (occurrences + prior) / (totals + PRIOR_TERMS + 1)
-        clean, toxic = np.log(rates / (1 - rates))
-
-        expected = mentions.sum(axis=0) * totals / totals.sum()
-        ratios = np.divide(mentions, expected, out=np.ones_like(expected), where=mentions > 0)
-        beyond_chance = (mentions * np.log(ratios)).sum(axis=0) > math.log(len(features) + 1)
-        chosen = beyond_chance & (toxic - clean >= MIN_LOG_ODDS)
-
-        # A term is counted under each of its features, but takes up only one place in its text.
-        shares = rates[:, chosen].sum(axis=1) / (1 + len(STEM_LENGTHS))
-        clean_rest, toxic_rest = np.log1p(-np.minimum(shares, 0.9))
-        return cls(features[chosen], (toxic - clean)[chosen], min(toxic_rest - clean_rest, -1e-3))
+        mentions_per_occurrence = mentions / np.maximum(occurrences, 1e-9)
+        stems = pd.Index(features["feature"]).get_indexer(features["stem"])
+        taken = np.zeros_like(occurrences)
+        scores = np.zeros(len(features))
+        for level in range(1 + len(STEM_LENGTHS)):
+            here = np.flatnonzero(features["level"] == level)
+            rest = np.maximum(occurrences - taken, 0)[:, here]
+            odds = _log_odds(rest, totals)
+            support = _log_likelihood_ratio(rest * mentions_per_occurrence[:, here], totals)
+            scores[here] = odds * (odds >= MIN_LOG_ODDS) * (support > math.log(len(features) + 1))
+            here = here[stems[here] >= 0]
+            np.add.at(taken.T, stems[here], np.where(scores > 0, occurrences, taken).T[here])
+
+        chosen = scores > 0
+        ordinary = totals - (occurrences - taken)[:, chosen].sum(axis=1, keepdims=True)
+        clean, toxic = np.log(np.maximum(ordinary, 1) / totals).ravel()
+        return cls(features["feature"].to_numpy()[chosen], scores[chosen], min(toxic - clean, -1e-3))
 
     def segments(self, chunk: pa.Array) -> tuple[np.ndarray, list[list[tuple]]]:
         """Each text's number of terms, and its :func:`maximal_segments`."""
@@ -112,10 +118,14 @@ class ExtremeValueLaw:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, the law of its segments in clean text, and the logistic curve over the evidence."""
+    """A lexicon, the law of its segments in clean text, and how evidence becomes a chance.
+
+    A text without evidence is toxic at the ``base_rate``. A logistic curve rises from there.
+    """
 
     lexicon: Lexicon
     law: ExtremeValueLaw
+    base_rate: float
     intercept: float
     slope: float
 
@@ -133,13 +143,13 @@ def fit_toxicity(
     are fitted on examples that were scored without their own fold.
 
     Labels with a null are ignored, and an id with both labels is toxic. Copies and near copies
-    share the weight of one example. With no toxic example, every text scores close to 0.
+    share the weight of one example. With no toxic example, every text scores 0.
     """
     examples = _weighted_examples(texts(docs), labels, max_examples)
     features = _frequent_features(examples.where("toxic = 1"), max_features)
-    counts = _count_features(examples, features)
+    counts = _count_features(examples, features["feature"].to_numpy())
 
-    without_fold = [counts.sum(axis=0) - counts[fold] for fold in range(_FOLDS)]
+    without_fold = [np.delete(counts, fold, axis=0).sum(axis=0) for fold in range(_FOLDS)]
     lexicons = docs.sparkSession.sparkContext.broadcast(
         [Lexicon.from_counts(features, rest) for rest in without_fold]
     )
@@ -152,7 +162,7 @@ def fit_toxicity(
     schema = f"toxic int, weight double, {_SEGMENTS}"
     scanned = checkpointed(map_chunks(examples, scan_by_fold, schema))
     law = _fit_law(scanned.where("toxic = 0"))
-    histogram = scanned.groupBy(F.round(law.evidence(), 2), "toxic").sum("weight").collect()
+    histogram = scanned.groupBy(F.ceil(law.evidence() * 50) / 50, "toxic").sum("weight").collect()
     curve = _fit_curve(*np.array(sorted(histogram), float).reshape(-1, 3).T)
     return ToxicityModel(Lexicon.from_counts(features, counts.sum(axis=0)), law, *curve)
 
@@ -175,7 +185,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     def with_p_value(segment: Column) -> Column:
         return segment.withField("p_value", F.exp(-model.law.surprise(segment.score)))
 
-    score = 1 / (1 + F.exp(-model.intercept - model.slope * model.law.evidence()))
+    curve = 1 / (1 + F.exp(-model.intercept - model.slope * model.law.evidence()))
+    score = model.base_rate + (1 - model.base_rate) * curve * F.sign(F.size("segments"))
     passages = F.filter(F.transform("segments", with_p_value), lambda it: it.p_value < SIGNIFICANCE)
     return (
         map_chunks(texts(docs), scan, f"doc_id long, sort_id long, text_hash long, {_SEGMENTS}")
@@ -211,6 +222,20 @@ def maximal_segments(
     return [(start, end, high - low) for start, end, low, high, _ in stack]
 
 
+def _log_odds(occurrences: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    prior = 0.5 + PRIOR_TERMS * occurrences.sum(axis=0) / totals.sum()
+    rates = (occurrences + prior) / (totals + PRIOR_TERMS + 1)
+    clean, toxic = np.log(rates / (1 - rates))
+    return toxic - clean
+
+
+def _log_likelihood_ratio(mentions: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """How much better two rates explain a feature's mentions than one rate for all text."""
+    expected = mentions.sum(axis=0) * totals / totals.sum()
+    ratios = np.divide(mentions, expected, out=np.ones_like(expected), where=mentions > 0)
+    return (mentions * np.log(ratios)).sum(axis=0)
+
+
 def _features(chunk: pa.Array) -> tuple[Ragged, np.ndarray]:
     """The terms as places in a vocabulary; and its hashes, whole and then by ever shorter stem."""
     terms, vocabulary = split_terms(chunk)
@@ -268,22 +293,31 @@ def _per_text(rows: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndar
     return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
-def _frequent_features(toxic: DataFrame, limit: int) -> np.ndarray:
+def _frequent_features(toxic: DataFrame, limit: int) -> pd.DataFrame:
+    """At most ``limit`` features that several toxic examples hold, the most widespread first."""
+
     def count(chunk: pa.RecordBatch) -> Iterator[Columns]:
         terms, features = _features(chunk["text"])
-        for places, distinct in map(pd.factorize, features):
+        for level, (places, distinct) in enumerate(map(pd.factorize, features)):
+            stems = np.zeros_like(distinct)
+            stems[places] = features[level + 1] if level < len(STEM_LENGTHS) else 0
             rows, held, _ = _per_text(terms.rows, places[terms.values])
-            yield distinct, np.bincount(held, chunk["weight"].to_numpy()[rows], len(distinct))
+            examples = np.bincount(held, chunk["weight"].to_numpy()[rows], len(distinct))
+            yield distinct, np.full(len(distinct), level), stems, examples
 
-    frequent = (
-        map_chunks(toxic, count, "feature long, examples double")
+    return (
+        map_chunks(toxic, count, "feature long, level long, stem long, examples double")
         .groupBy("feature")
-        .agg(F.round(F.sum("examples"), 3).alias("examples"))
+        .agg(
+            *(F.min(name).alias(name) for name in ("level", "stem")),
+            F.round(F.sum("examples"), 3).alias("examples"),
+        )
         .where("examples > 1.5")
         .orderBy(F.desc("examples"), "feature")
         .limit(limit)
+        .toArrow()
+        .to_pandas()
     )
-    return np.array([row.feature for row in frequent.collect()], np.int64)
 
 
 def _count_features(examples: DataFrame, features: np.ndarray) -> np.ndarray:
@@ -318,12 +352,18 @@ def _fit_law(clean: DataFrame) -> ExtremeValueLaw:
     return ExtremeValueLaw(peaks / terms * math.exp(decay * MIN_LOG_ODDS), decay)
 
 
-def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
-    """Logistic regression by Newton's method, with Platt's softened targets."""
+def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> list[float]:
+    """The base rate, and a logistic regression on the examples with evidence, by Newton's method.
+
+    Platt's softened targets and one imagined clean example at no evidence keep the curve finite.
+    """
+    silent = evidence == 0
+    base_rate = weight[silent] @ toxic[silent] / (weight[silent].sum() + 1)
+    evidence, toxic = np.append(evidence[~silent], 0), np.append(toxic[~silent], 0)
+    weight = np.append(weight[~silent], 1)
     positives, negatives = weight @ toxic, weight @ (1 - toxic)
-    if positives == 0:
-        return -20.0, 0.0
     target = np.where(toxic == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
+    target[-1] = 0.01
     inputs = np.column_stack([np.ones_like(evidence), evidence])
     curve = np.zeros(2)
     for _ in range(100):
@@ -331,4 +371,4 @@ def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> t
         curvature = inputs.T * (weight * chance * (1 - chance)) @ inputs + 1e-6 * np.eye(2)
         step = np.linalg.solve(curvature, inputs.T @ (weight * (target - chance)))
         curve += step / max(1.0, np.abs(step).max())
-    return float(curve[0]), max(float(curve[1]), 0.0)
+    return [float(base_rate), float(curve[0]), max(float(curve[1]), 0.0)]
