@@ -89,11 +89,12 @@ class Node:
 
 
 class Page:
-    """The ``title``, the ``blocks`` of text in page order, and the tree under ``root``."""
+    """The ``title``, the ``blocks`` of text in order, which are ``headings``, and the tree."""
 
     def __init__(self, html: str):
         self.title = ""
         self.blocks: list[str] = []
+        self.headings: list[int] = []
         self.root = Node(Label("body"))
         self._open = [self.root]
         self._too_deep: Counter[str] = Counter()
@@ -162,6 +163,8 @@ class Page:
         if text := _plain("".join(self._pieces)):
             label = LINKS if self._link_chars > 0.7 * len(text) else TEXT
             self._open[-1].children.append(Node(label, blocks=[len(self.blocks)]))
+            if self._open[-1].label.tag in HEADINGS:
+                self.headings.append(len(self.blocks))
             self.blocks.append(text)
         self._pieces, self._link_chars = [], 0
 

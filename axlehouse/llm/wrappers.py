@@ -27,6 +27,8 @@ from axlehouse.llm.dom import (
 _LIST_LENGTH = 8
 # Beyond this many children, those of one tag share a slot, which bounds the cost of matching.
 _MAX_CHILDREN = 48
+# A shorter block may be a date or a byline.
+_PARAGRAPH_CHARS = 80
 
 _FLOW_TAGS = PROSE_TAGS | {TEXT.tag, LINKS.tag}
 
@@ -243,13 +245,17 @@ def _is_bare(slot: Slot) -> bool:
 def _distinct_stories(pages: Sequence[Page]) -> set[int]:
     """One page per story, lest the text of a much copied article pass for template.
 
-    Pages tell the same story if their longest blocks agree, leaving aside blocks on every page.
+    A story is known by its title and by the paragraph under the heading that repeats the title.
+    Failing that, the page's longest block stands in, leaving aside blocks that every page has.
     """
     counts = Counter(text for page in pages for text in set(page.blocks))
     stories = {}
     for number, page in enumerate(pages):
+        echoes = [block for block in page.headings if page.blocks[block] in page.title]
+        below = (text for block in echoes[-1:] for text in page.blocks[block + 1 : block + 4])
         own = (text for text in page.blocks if counts[text] < len(pages))
-        stories.setdefault((page.title, max(own, key=len, default="")), number)
+        opening = next((text for text in below if len(text) >= _PARAGRAPH_CHARS), None)
+        stories.setdefault((page.title, opening or max(own, key=len, default="")), number)
     return set(stories.values())
 
 
