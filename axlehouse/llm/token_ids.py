@@ -1,25 +1,31 @@
 """Token ids for whole chunks of text, from a ``tokenizers`` file."""
 
 import os
+import re
+from array import array
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import batched, islice, pairwise
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from axlehouse.llm.words import Ragged, strings_of, utf8_bytes
 
-# A worker remembers the ids of this many short pieces of text, in about 100 MB.
-CACHED_PIECES = 690_000
-CACHED_PIECE_LENGTH = 32
+# A worker remembers the ids of this many short pieces of text, in about 70 MB.
+CACHED_PIECES = 1_500_000
+CACHED_PIECE_BYTES = 48
+_KNOWN = pa.schema({"piece": pa.large_string(), "ids": pa.large_binary()})
+
+_IS_STOP = np.isin(np.arange(256), list(b'.,!?;:#$%&*)"'))
 
 # A tokenizer may work piece by piece only if that gives the same ids for this text.
-_PROBE = "It's a test, isn't it?  Two  spaces\n\nÉté 3.14, x.y  ΟΔΟΣ ́z\t end. "
+_PROBE = "It's a test, isn't it?  Two  spaces camelCase\n\nÉté 3.14, x.y\u00a0 ΟΔΟΣ \u0301z\t end. "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -70,16 +76,23 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = literal_specials
         self.size = self._tokenizer.get_vocab_size()
-        self._known: dict[str, bytes] = {}
-
-        # Many pieces in one call are far cheaper than a call each. A token that no text can be
-        # expected to hold keeps them apart.
-        self._divider = f"￿{os.urandom(6).hex()}"
-        self._tokenizer.add_tokens([AddedToken(self._divider, normalized=False)])
-        self._divider_id = self._tokenizer.token_to_id(self._divider)
+        self._known = _KNOWN.empty_table()
+
+        # A plain word needs no normalising and splitting: its spelling for the model is known.
+        letters = {char: self._spelled(char) for char in map(chr, range(0x530)) if char.isalpha()}
+        leads = {space: self._spelled(f"{space}a") for space in " \n"}
+        self._spelling = {ord(char): spelled for char, spelled in letters.items() if spelled}
+        letter = "".join(map(chr, self._spelling))
+        lead = "|".join(filter(leads.get, leads))
+        self._spelling |= {ord(space): spelled[:-1] for space, spelled in leads.items() if spelled}
+        self._is_plain_word = re.compile(f"(?:{lead})?[a{letter}]+").fullmatch
+        self._split_word = self._tokenizer.model.tokenize
+
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probe = _PROBE + " ".join(token.content for token in added)
         self._by_piece = True
-        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self._by_piece = self.encode(pa.array([_PROBE])).values.tolist() == whole
+        if self.encode(pa.array([probe])).values.tobytes() != self._tokenized(probe):
+            self._by_piece, self._known = False, _KNOWN.empty_table()
 
     def encode(self, texts: pa.Array) -> Ragged:
         data = utf8_bytes(texts)
@@ -89,39 +102,50 @@ class _Encoder:
             is_cut[_safe_cuts(data.values)] = True
         cuts = np.flatnonzero(is_cut)
         pieces = strings_of(Ragged(data.values, cuts)).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = utf8_bytes(pa.array(self._ids_of(distinct), pa.large_binary()).take(pieces.indices))
+        ids = utf8_bytes(self._ids_of(pieces.dictionary).take(pieces.indices))
         return Ragged(ids.values.view("<u4"), ids.offsets[np.searchsorted(cuts, data.offsets)] // 4)
 
-    def _ids_of(self, pieces: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._known) + len(missing) > CACHED_PIECES:
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        # The large table is scanned against the small one, whose hash table stays in the cache.
+        places = pc.index_in(self._known["piece"], value_set=distinct)
+        seen = places.drop_null().to_numpy()
+        unseen = np.delete(np.arange(len(distinct)), seen)
+        pieces = distinct.take(unseen)
+        new = pa.table([pieces, list(map(self._tokenized, pieces.to_pylist()))], schema=_KNOWN)
+        found = pa.concat_tables([self._known.filter(places.is_valid()), new])["ids"]
+
+        if len(self._known) > CACHED_PIECES or self._known["piece"].num_chunks > 256:
             # Frequent pieces are met first, so the oldest entries are the ones to keep.
-            self._known = dict(islice(self._known.items(), CACHED_PIECES * 3 // 4))
-        for places in batched(missing, 256):
-            for place, ids in zip(places, self._tokenized([pieces[place] for place in places])):
-                found[place] = ids
-                if len(pieces[place]) <= CACHED_PIECE_LENGTH:
-                    self._known[pieces[place]] = ids
-        return found
-
-    def _tokenized(self, pieces: list[str]) -> list[bytes]:
-        line = [self._divider.join(pieces)]
-        ids = np.array(self._tokenizer.encode_batch_fast(line, add_special_tokens=False)[0].ids, "<u4")
-        dividers = [-1, *np.flatnonzero(ids == self._divider_id).tolist(), len(ids)]
-        packed = ids.tobytes()
-        return [packed[4 * before + 4 : 4 * after] for before, after in pairwise(dividers)]
+            self._known = self._known[: CACHED_PIECES // 2].combine_chunks()
+        short = new.filter(pc.less_equal(pc.binary_length(pieces), CACHED_PIECE_BYTES))
+        self._known = pa.concat_tables([self._known, short])
+        return found.combine_chunks().take(np.argsort(np.concatenate([seen, unseen])))
+
+    def _tokenized(self, piece: str) -> bytes:
+        if self._by_piece and self._is_plain_word(piece):
+            ids = [token.id for token in self._split_word(piece.translate(self._spelling))]
+        else:
+            ids = self._tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids
+        return array("I", ids).tobytes()
+
+    def _spelled(self, text: str) -> str | None:
+        """What the model gets for ``text``, if that is a single part."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        parts = splitter.pre_tokenize_str(text) if splitter else []
+        return parts[0][0] if len(parts) == 1 else None
 
 
 _worker_encoder = lru_cache(maxsize=1)(_Encoder)
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """Where white space starts, and where a full stop or comma follows an ASCII letter."""
-    gaps = np.flatnonzero((data[3:] == ord(" ")) | (data[3:] == ord("\n"))) + 3
+    """Where white space starts, and where punctuation follows a Latin letter."""
+    places = np.flatnonzero(data[3:] <= ord("?")) + 3
+    byte, last, second_last, third_last = (data[places - back] for back in range(4))
     # White space beyond ASCII starts with the byte C2, or with E1 to E3 if it takes three bytes.
-    after_word = (data[gaps - 1] > ord(" ")) & (data[gaps - 2] != 0xC2) & (data[gaps - 3] - 0xE1 > 2)
-    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
-    after_letter = (data[stops - 1] | 0x20) - ord("a") < 26
-    return np.concatenate([gaps[after_word], stops[after_letter]])
+    after_word = (last > ord(" ")) & (second_last != 0xC2) & (third_last - 0xE1 > 2)
+    # All characters that start with C3 are letters, but for the signs for times and divided by.
+    after_letter = ((last | 0x20) - ord("a") < 26) | (second_last == 0xC3) & (last | 0x20 != 0xB7)
+    is_gap = (byte == ord(" ")) | (byte == ord("\n"))
+    return places[is_gap & after_word | _IS_STOP[byte] & after_letter]
