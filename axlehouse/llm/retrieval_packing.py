@@ -180,7 +180,7 @@ def _with_shards(rows: DataFrame, profiles: DataFrame, shard_bytes: int) -> Data
     """Lay the routes end to end, each as long as its texts, and cut that line into shards.
 
     A document takes a hashed place within its route's stretch, so a crowded route spreads over as
-    many shards as it needs. The running total is taken in 4096 blocks and then across the blocks.
+    many shards as it needs. The running total is taken in 65,536 blocks and then across them.
     """
     before = Window.unboundedPreceding, -1
     in_block = Window.partitionBy("block").orderBy("route").rowsBetween(*before)
@@ -188,7 +188,7 @@ def _with_shards(rows: DataFrame, profiles: DataFrame, shard_bytes: int) -> Data
     routes = (
         profiles.groupBy("route")
         .agg(F.sum("bytes").alias("stretch"))
-        .withColumn("block", F.shiftright("route", 20))
+        .withColumn("block", F.shiftright("route", 16))
     )
     blocks = (
         routes.groupBy("block")
