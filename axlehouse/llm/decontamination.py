@@ -45,6 +45,8 @@ _STRIDE = PASSAGE_TERMS // 2
 _MARGIN = 32
 _ITEM_BYTES = 128
 _TILE = 1024
+# A region's terms are hashed into this many flags, to see quickly which terms it cannot hold.
+_SIEVE = 2048
 
 
 @dataclass(frozen=True)
@@ -229,12 +231,18 @@ def common_subsequence(
 
     A pair that could not reach ``least`` in any order is not aligned, and gets 0.
     """
-    equal = probes[:, :, None] == regions[:, None, :]
-    hopeful = np.flatnonzero((equal.any(axis=2) * shares).sum(axis=1) >= least)
+    cells = np.arange(len(probes), dtype=np.int32)[:, None] * _SIEVE
+    present = np.zeros(len(probes) * _SIEVE, bool)
+    present[cells + (regions.astype(np.int32) & (_SIEVE - 1))] = True
+    may_recur = present[cells + (probes.astype(np.int32) & (_SIEVE - 1))]
+    hopeful = np.flatnonzero((may_recur * shares).sum(axis=1) >= least)
+
     result = np.zeros(len(probes), np.float32)
     if len(hopeful):
+        regions = regions[hopeful]
         best = np.zeros((len(hopeful), regions.shape[1] + 1), np.float32)
-        for gains in (equal[hopeful] * shares[hopeful, :, None]).transpose(1, 0, 2):
-            best[:, 1:] = np.maximum.accumulate(np.maximum(best[:, 1:], best[:, :-1] + gains), axis=1)
+        for term, share in zip(probes[hopeful].T, shares[hopeful].T):
+            extended = best[:, :-1] + (regions == term[:, None]) * share[:, None]
+            best[:, 1:] = np.maximum.accumulate(np.maximum(best[:, 1:], extended), axis=1)
         result[hopeful] = best[:, -1]
     return result
