@@ -54,7 +54,7 @@ class LeakRules:
     """What counts as a leak. Shares are of a probe's terms, half by number and half by rarity."""
 
     # A candidate has this share of the cosine that a verbatim copy can be expected to reach.
-    closeness: float = 0.55
+    closeness: float = 0.45
     min_share: float = 0.55
     min_share_with_answer: float = 0.4
     # A shorter item would turn up by chance.
