@@ -101,7 +101,7 @@ class Page:
         self._pieces: list[str] = []
         self._in_link, self._link_chars = False, 0
 
-        parts = iter(_MARKUP.split(html.removeprefix("﻿")))
+        parts = iter(_MARKUP.split(html.removeprefix("\ufeff")))
         self._pieces.append(next(parts))
         for raw_tag, raw_text, tag, attributes, text in zip(*[parts] * 5):
             if tag and tag[0] == "/":

@@ -37,7 +37,7 @@ ODD_ROWS = [
     (901, ""),
     (902, " \t\r\n\x0b\x0c "),
     (903, "one"),
-    (904, "﻿Ünï cöde  İß \U0001f69a 中文，字 \x00 \x1c \x85 <|endoftext|> ΟΔΟΣ"),
+    (904, "\ufeffÜnï cöde  İß \U0001f69a 中文，字 \x00 \x1c \x85 <|endoftext|> ΟΔΟΣ"),
     (905, prose(905, 120)),
     (905, prose(905, 120)),
     (906, prose(906, 70)),

@@ -106,7 +106,7 @@ def test_a_wrapper_gives_back_the_articles(layout, stories):
         ("plain text <b", "plain text"),
         ("<div>" * 5000 + "deep" + "</div>" * 5000, "deep"),
         ("<p>x" + "<a <a" * 50_000, "x"),
-        ("<p>&#" + "9" * 5000, "�"),
+        ("<p>&#" + "9" * 5000, "\ufffd"),
         ("<div>w</div>" * 20_000, " ".join(["w"] * 20_000)),
     ],
     ids=lambda value: value[:20],

@@ -26,7 +26,7 @@ from axlehouse.llm.token_matrices import (
 from tests.llm.support import ODD_ROWS, VOCABULARY, documents, prose
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
-FRAGMENTS = [*"aZé.,' \n\t\r\x1c\x85\xa0 　́Σ7中\U0001f69a￿", "'s", "word"]
+FRAGMENTS = [*"aZé.,' \n\t\r\x1c\x85\xa0 \u3000\u0301Σ7中\U0001f69a\uffff", "'s", "word"]
 FRAGMENTS += ["<|endoftext|>", " ", " "]
 
 

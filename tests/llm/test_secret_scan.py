@@ -70,8 +70,8 @@ def test_ownership_tells_examples_from_live_values(spark):
 
 def test_redaction_blanks_values_and_leaves_examples(spark):
     cases = {
-        f'﻿\U0001f69a token = "{HEX}.x"﻿ é {ACCESS}': (
-            '﻿\U0001f69a token = "[REDACTED]"﻿ é [REDACTED]'
+        f'\ufeff\U0001f69a token = "{HEX}.x"\ufeff é {ACCESS}': (
+            '\ufeff\U0001f69a token = "[REDACTED]"\ufeff é [REDACTED]'
         ),
         f"{ACCESS}{HEX}": "[REDACTED]",
         f"{HEX}{ACCESS} end": "[REDACTED] end",
