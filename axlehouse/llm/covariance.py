@@ -97,7 +97,9 @@ class _Space:
             for i in self.axes
         )
         # The quartiles of a normal distribution lie 1.349 standard deviations apart.
-        spreads = [f"hypot((q{i}[2] - q{i}[0]) / 1.349, {self.least_spreads[i]})" for i in self.axes]
+        spreads = [
+            f"hypot((q{i}[2] - q{i}[0]) / 1.349, {self.least_spreads[i]})" for i in self.axes
+        ]
         ball = (
             points.groupBy("group")
             .agg(*quartiles)
@@ -114,7 +116,7 @@ class _Space:
         )
 
     def measured(self, rows: DataFrame) -> DataFrame:
-        """Add the ``squared`` distance from the estimate in the same row, by forward substitution."""
+        """Add the ``squared`` distance from the row's own estimate, by forward substitution."""
         solved = (
             f"(vector[{i}] - m{i}{''.join(f' - l{i}_{j} * z{j}' for j in range(i))}) / l{i}_{i}"
             f" AS z{i}"
@@ -176,5 +178,8 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     low, high = 0.0, 200.0 + 4 * degrees
     while high - low > 1e-9:
         middle = (low + high) / 2
-        low, high = (middle, high) if chi_square_cdf(middle, degrees) < probability else (low, middle)
+        if chi_square_cdf(middle, degrees) < probability:
+            low = middle
+        else:
+            high = middle
     return high

@@ -57,7 +57,8 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
             for cohort in _bounded(members, 2 * cohort_pages):
                 distinct = list(dict.fromkeys(row["html"] for row in cohort))
                 texts = dict(zip(distinct, articles([Page(html) for html in distinct])))
-                yield list(zip(*((row["page_id"], row["url"], texts[row["html"]]) for row in cohort)))
+                found = [(row["page_id"], row["url"], texts[row["html"]]) for row in cohort]
+                yield list(zip(*found))
 
     return map_partitions(cohorts, work, "page_id long, url string, text string")
 

@@ -66,7 +66,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
 def packed_token_matrices(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write the documents as packed matrices, and list the pieces with checksums of what is there."""
+    """Write the documents as packed matrices, and list the pieces with checksums as read back."""
     path = tokenizer_path("byte_bpe_50k.json", tokenizer_dir)
     tokenizer = DocumentTokenizer.load(spark, path, end_id=50256)
     folder = output or new_work_folder(spark, "token-matrices")
@@ -135,4 +135,5 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _piece_checksums(pieces: DataFrame) -> DataFrame:
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    columns = ["doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"]
+    return pieces.select(columns)

@@ -5,6 +5,7 @@ A value from a manual or a tutorial turns up under many unrelated owners. All st
 expressions, and only hashes of the values are shuffled or stored.
 """
 
+import codecs
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -77,8 +78,8 @@ def scan_secrets(docs: DataFrame, ownership: Ownership) -> DataFrame:
     whether its id is null or repeated; copies within a repository count once. No rows give no
     rows, and other columns are ignored.
     """
-    holder = [F.col(ownership.owner).alias("owner"), F.col(ownership.repository).alias("repository")]
-    rows = texts(docs, *(column.cast("string") for column in holder))
+    holder = {"owner": ownership.owner, "repository": ownership.repository}
+    rows = texts(docs, *(F.col(holder[name]).cast("string").alias(name) for name in holder))
     matches = F.concat(*(_matches(rank, kind) for rank, kind in enumerate(KINDS)))
     scanned = written(rows.withColumn("matches", matches).drop("text"), "secret-matches")
 
@@ -121,10 +122,12 @@ def redact_secrets(docs: DataFrame, ownership: Ownership) -> DataFrame:
     document = F.col("document").withField("text", _redacted(whole_text("document.text")))
     if "n_chars" in docs.columns:
         n_chars = docs.schema["n_chars"].dataType
-        document = let(document, lambda row: row.withField("n_chars", F.length(row.text).cast(n_chars)))
+        document = let(
+            document, lambda row: row.withField("n_chars", F.length(row.text).cast(n_chars))
+        )
     return (
         with_findings(docs, cuts, "left")
-        .select(F.when(F.col("starts").isNull(), F.col("document")).otherwise(document).alias("row"))
+        .select(F.when(F.isnull("starts"), F.col("document")).otherwise(document).alias("row"))
         .select(F.inline(F.array("row")))
     )
 
@@ -214,7 +217,8 @@ def _redacted(text: Column) -> Column:
         def piece(gap: Column) -> Column:
             start, length = (4 * gap.low + 1).cast("int"), (4 * (gap.high - gap.low)).cast("int")
             # A leading mark is consumed by the decoder, which would else take one from the text.
-            return F.decode(F.concat(F.lit(b"\0\0\xfe\xff"), F.substring(wide, start, length)), "UTF-32")
+            marked = F.concat(F.lit(codecs.BOM_UTF32_BE), F.substring(wide, start, length))
+            return F.decode(marked, "UTF-32")
 
         return F.transform(gaps, piece)
 

@@ -5,13 +5,15 @@ _WORDS = r"""
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 """
+_PLACES = "SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split"
 
 REPEATED_PASSAGES_SQL = f"""
     WITH split AS ({_WORDS}),
-    places AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+    places AS ({_PLACES}),
     windows AS (
         SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS passage FROM places
-        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 19 FOLLOWING)
+        WINDOW ahead AS (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
         QUALIFY count(*) OVER ahead = 20
     ),
     repeats AS (
@@ -33,10 +35,11 @@ REPEATED_PASSAGES_SQL = f"""
 
 TEXT_STATISTICS_SQL = rf"""
     WITH split AS ({_WORDS}),
-    places AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+    places AS ({_PLACES}),
     windows AS (
         SELECT doc_id, place, list(word) OVER ahead AS passage FROM places
-        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 2 FOLLOWING)
+        WINDOW ahead AS (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
     ),
     repeats AS (
         SELECT doc_id, place FROM windows WHERE len(passage) = 3

@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ SLICES = "slice int, numbers binary"
 _SHARES_PER_SUM = 1024
 
 _LIBRARY_ARCHIVE = "axlehouse-library.zip"
+_shipping = Lock()
 
 Columns = Sequence[np.ndarray | pa.Array | Sequence]
 
@@ -105,7 +107,8 @@ def sum_slices(shares: DataFrame, shape: tuple[int, ...], dtype: type) -> np.nda
 
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
-    _ship_library(spark)
+    with _shipping:
+        _ship_library(spark)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 

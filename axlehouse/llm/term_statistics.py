@@ -23,7 +23,8 @@ def bucket_of(hashes: np.ndarray) -> np.ndarray:
 def term_counts(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     """Each text's distinct term buckets in rising order, and how often each occurs there."""
     terms = term_hashes(texts)
-    cells, counts = np.unique(terms.rows << BUCKET_BITS | bucket_of(terms.values), return_counts=True)
+    cells = terms.rows << BUCKET_BITS | bucket_of(terms.values)
+    cells, counts = np.unique(cells, return_counts=True)
     offsets = np.searchsorted(cells, np.arange(len(terms) + 1) << BUCKET_BITS)
     return Ragged(cells & (BUCKETS - 1), offsets), counts
 

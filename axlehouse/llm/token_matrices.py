@@ -61,7 +61,8 @@ def write_token_matrices(
         for doc_ids, tokens in _tokenized_shards(chunks, tokenizer, shard_tokens):
             counts = -(-tokens.lengths // row_tokens)
             doc, start = np.repeat(np.arange(len(tokens)), counts), ranges(0, counts) * row_tokens
-            pieces = Ragged(tokens.values, np.append(tokens.offsets[doc] + start, tokens.offsets[-1]))
+            cuts = np.append(tokens.offsets[doc] + start, tokens.offsets[-1])
+            pieces = Ragged(tokens.values, cuts)
             row, offset = best_fit_decreasing(pieces.lengths.tolist(), row_tokens)
             shard = PackedShard.of(pieces, row, offset, row_tokens, tokenizer.end_id)
             name = attempt_name()

@@ -77,7 +77,8 @@ class Lexicon:
         chosen = scores > 0
         ordinary = totals - (occurrences - taken)[:, chosen].sum(axis=1, keepdims=True)
         clean, toxic = np.log(np.maximum(ordinary, 1) / totals).ravel()
-        return cls(features["feature"].to_numpy()[chosen], scores[chosen], min(toxic - clean, -1e-3))
+        hashes = features["feature"].to_numpy()
+        return cls(hashes[chosen], scores[chosen], min(toxic - clean, -1e-3))
 
     def segments(self, chunk: pa.Array) -> tuple[np.ndarray, list[list[tuple]]]:
         """Each text's number of terms, and its :func:`maximal_segments`."""
@@ -167,7 +168,9 @@ def fit_toxicity(
     return ToxicityModel(Lexicon.from_counts(features, counts.sum(axis=0)), law, *curve)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Give each row ``doc_id``, its key, ``score``, ``predicted`` and its significant ``passages``.
 
     ``score`` is the chance of being toxic, from the text alone, and ``predicted`` is 1 from

@@ -170,7 +170,7 @@ class Wrapper:
         )
 
     def _region(self, core: Slot) -> list[Slot]:
-        """The core, further sections like it, an enclosing article's own prose, and the headline."""
+        """The core, more sections like it, an enclosing article's own prose, and the headline."""
         lineage = core.lineage()
         region = [core]
         if core.parent and (core.label.tag == "section" or core.label.names):
@@ -268,7 +268,8 @@ def _folded(nodes: list[Node]) -> Node:
     counts = Counter(child.label for child in children)
     groups: dict[object, list[Node]] = {}
     for place, child in enumerate(children):
-        shares = len(nodes) > 1 or child.label.tag in _FLOW_TAGS or counts[child.label] > _LIST_LENGTH
+        is_listed = len(nodes) > 1 or counts[child.label] > _LIST_LENGTH
+        shares = is_listed or child.label.tag in _FLOW_TAGS
         groups.setdefault(child.label if shares else place, []).append(child)
     if len(groups) > _MAX_CHILDREN:
         groups = {}

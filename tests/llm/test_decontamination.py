@@ -19,7 +19,7 @@ from axlehouse.llm.queries import contaminated_documents
 from tests.llm.support import ODD_ROWS, bag, documents, edited, prose, with_clashing_columns
 
 ITEMS = [(n, prose(5000 + n, 12 + 3 * n), prose(6000 + n, 4)) for n in range(30)]
-ODD_ITEMS = [(50, None, None), (51, "", ""), (52, "ba", None), ITEMS[0], (None, prose(53, 30), None)]
+ODD_ITEMS = [(50, None, None), (51, "", ""), (52, "ba", None), ITEMS[0], (None, prose(53, 30), "")]
 
 
 def benchmark(spark, rows):
@@ -86,7 +86,8 @@ def test_answers_order_and_odd_rows(spark, without_broadcasts):
     ]
     clean = [(4, prose(4, 50)), (6, planted(3, half)), (7, " ".join(item.split()[::-1])), *ODD_ROWS]
     docs = documents(spark, leaking + clean)
-    leaks = find_leaks(docs, benchmark(spark, ITEMS + ODD_ITEMS), answer="solution", block_bytes=8000)
+    items = benchmark(spark, ITEMS + ODD_ITEMS)
+    leaks = find_leaks(docs, items, answer="solution", block_bytes=8000)
     expected = [(row[0], True) for row in leaking] + [(row[0], False) for row in clean]
     assert bag(flag_contaminated(docs, leaks), "doc_id", "contaminated") == Counter(expected)
 

@@ -24,7 +24,7 @@ LAYOUTS = {
         <section id="comments">{comments}</section></article><aside>{teasers}</aside></main>
     """,
     "named": """
-        <div class="page has-sidebar"><div id="masthead">{blurb}</div><div class="cookieBar">{notice}
+        <div class="page has-sidebar"><div id="masthead">{blurb}</div><div class=cookieBar>{notice}
         </div><div class="post"><h2>{title}</h2><div class="entry">{body}
         <span class="ad-slot">{advert}</span></div></div><div class="comments">{comments}</div>
         <div class="sidebar">{teasers}</div></div>
@@ -100,7 +100,7 @@ def test_a_wrapper_gives_back_the_articles(layout, stories):
         ("<P>a&amp;b &lt;i&gt; &#233;&#xE9;&eacute &amp;amp;&nbsp; c", "a&b <i> ééé &amp; c"),
         ("<p>un<b>bro</b>ken<br>line</p><p>\n next\t</p>", "unbroken line next"),
         ("<p>1 < 2 <i title='a > b'>x</i><!-- <p>no --><script>'</p>no'</script>y", "1 < 2 xy"),
-        ("<p>see <a href=x>this link</a></p><p hidden>no<p style='display: none'>no", "see this link"),
+        ("<p>see <a href=x>the link</a><p hidden>no<p style='display: none'>no", "see the link"),
         ("<p>a</p><ul><li>b<li>c</ul><table><tr><td>d<td>e</table><p>f", "a b c d e f"),
         ("<nav>menu</nav><footer>the end</footer>", ""),
         ("plain text <b", "plain text"),
@@ -126,7 +126,7 @@ def test_hosts_of_any_size_and_odd_rows(spark, without_broadcasts):
     cases += [(n, f"//u@Small.example:8{n}?q", *site_page("table", n)) for n in range(4)]
     cases += [(1, "https://one.example/", *site_page("semantic", 1))] * 120
     long = " ".join(prose(1, 200_000).split())
-    cases += [(None, None, None, ""), (7, "", "", ""), (8, "http://long.example", f"<p>{long}", long)]
+    cases += [(None, None, None, ""), (7, "", "", ""), (8, "//long.example", f"<p>{long}", long)]
     result = extract_main_text(pages(spark, [case[:3] for case in cases]))
     assert bag(result) == Counter((page_id, url, text) for page_id, url, _, text in cases)
 

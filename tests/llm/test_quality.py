@@ -22,10 +22,11 @@ def statistics(text: str | None) -> tuple:
     lines = [line for line in text.split("\n") if re.search(WORD, line)]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    repeated = {at + step for at, each in enumerate(windows) if counts[each] > 1 for step in range(3)}
+    repeated = {at + n for at, each in enumerate(windows) if counts[each] > 1 for n in range(3)}
     symbols = sum(char in "#*$%&|<>" for char in text)
     failed = len(words) < 50 or 2 * len(repeated) > len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    dup_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, dup_lines, len(repeated), failed
 
 
 def test_statistics_and_verdicts(spark, without_broadcasts):
@@ -83,6 +84,6 @@ def test_the_sample_corpus(spark, sample):
     judged = result.where("NOT base_failed").join(
         spark.read.parquet(f"{sample}/labels.parquet"), "doc_id"
     )
-    kept = dict(judged.selectExpr("quality", "int(kept) AS n").groupBy("quality").avg("n").collect())
+    kept = judged.toPandas().groupby("quality").kept.mean()
     assert kept[1] > 0.97
     assert kept[0] < 0.4

@@ -93,7 +93,8 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path, without_broadcasts):
 
 
 def test_packages_suit_other_tools_and_single_records_can_be_fetched(spark, tmp_path):
-    packages = write_packages(pages(spark, ROWS[:7]).coalesce(1), str(tmp_path), min_revisit_bytes=1)
+    given = pages(spark, ROWS[:7]).coalesce(1)
+    packages = write_packages(given, str(tmp_path), min_revisit_bytes=1)
     with zipfile.ZipFile(next(tmp_path.glob("*.wacz"))) as package:
         assert package.testzip() is None
         assert gzip.decompress(package.read("archive/data.warc.gz")).count(b": revisit\r\n") == 2

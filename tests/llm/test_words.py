@@ -32,7 +32,7 @@ def test_terms_have_no_case_or_punctuation():
 def test_rolling_hashes_are_polynomials(values, width):
     base = 0x9E3779B97F4A7C15
     expected = [
-        sum(value * base**power for power, value in enumerate(values[at : at + width][::-1])) % 2**64
+        sum(value * base**n for n, value in enumerate(values[at : at + width][::-1])) % 2**64
         for at in range(len(values) - width + 1)
     ]
     assert rolling_hashes(np.array(values, np.uint64), width, base).tolist() == expected
@@ -41,7 +41,8 @@ def test_rolling_hashes_are_polynomials(values, width):
 def test_chunks_are_bounded_and_keep_every_row(monkeypatch):
     monkeypatch.setattr(tasks, "CHUNK_BYTES", 10)
     texts = ["abcd", None, "efgh", "x" * 35, "", "ijkl", "mnop", "qrst"]
-    chunks = [each["text"].to_pylist() for each in tasks.chunks_of(pa.record_batch({"text": texts}))]
+    batch = pa.record_batch({"text": texts})
+    chunks = [each["text"].to_pylist() for each in tasks.chunks_of(batch)]
     assert sum(chunks, []) == texts
     assert all(sum(len(text or "") for text in chunk[1:]) < 10 for chunk in chunks)
 
