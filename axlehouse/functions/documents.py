@@ -5,20 +5,63 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from axlehouse.functions.sql_text import literal
+
 # Spark stops parsing after the first value and would accept "{} junk". The text is parsed as the
 # array [text, hash of text] instead, where the hash comes second only after one whole value.
 IS_WELL_FORMED = "(try_variant_get(_parsed, '$[1]', 'bigint') <=> _seal)"
 
+# Spark's parsers refuse valid JSON beyond fixed sizes. These are safely within them.
+MAX_STRING_CHARS = 8_000_000
+MAX_KEY_CHARS = 25_000
+MAX_DIGITS = 330
+MAX_DEPTH = 998
+
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_LONG_DIGITS = rf"\d{{{MAX_DIGITS}}}"
+
+
+def within_limits(text: str) -> str:
+    """SQL for ``text`` with overlong keys, strings and runs of digits cut to the sizes above.
+
+    Only valid parts are cut, so the result is JSON exactly if ``text`` is.
+    """
+    key, string = (
+        f'("{_CHARACTER}{{0,{limit}}}+){_CHARACTER}*+(")'
+        for limit in (MAX_KEY_CHARS, MAX_STRING_CHARS)
+    )
+    parts = rf'(?s){key}(?=\s*+:)|{string}|({_LONG_DIGITS})\d++|(".*+)'
+    return f"""
+        CASE WHEN octet_length({text}) <= {3 * MAX_DIGITS} THEN {text}
+             WHEN octet_length({text}) > {2 * MAX_KEY_CHARS} OR {text} RLIKE {literal(_LONG_DIGITS)}
+             THEN regexp_replace({text}, {literal(parts)}, '$1$2$3$4$5$6')
+             ELSE {text} END
+    """
+
+
+def may_be_cut(value: str) -> str:
+    """SQL that tells whether a value from :func:`within_limits` has reached one of the limits."""
+    return f"(length({value}) >= {MAX_STRING_CHARS} OR {value} RLIKE {literal(_LONG_DIGITS)})"
+
+
+def is_too_deep(text: str) -> str:
+    """SQL that tells whether ``text`` nests over ``MAX_DEPTH`` levels, which Spark cannot check."""
+    all_but_brackets = literal(r'(?s)"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++')
+    return f"""(octet_length({text}) > {2 * MAX_DEPTH} AND aggregate(
+        split(regexp_replace({text}, {all_but_brackets}, ''), ''), 0,
+        (depth, bracket) -> depth + if(depth > {MAX_DEPTH}, 0, if(bracket IN ('[', '{{'), 1, -1))
+    ) > {MAX_DEPTH})"""
+
 
 def with_parsed_json(rows: DataFrame, text: str) -> DataFrame:
-    """Parse the column ``text`` once, for use by ``IS_WELL_FORMED`` and :func:`json_value`.
+    """Parse the SQL string ``text`` once, for use by ``IS_WELL_FORMED`` and :func:`json_value`.
 
-    A key that an object repeats takes its last value. Spark offers that only as a session
-    setting, so the setting is switched on here.
+    A key that an object repeats takes its last value. Spark offers that only as a session setting,
+    which it reads when the query runs, so the setting is switched on here and stays on.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return rows.withColumn("_seal", F.xxhash64(text)).selectExpr(
-        "*", f"try_parse_json(concat('[', {text}, ',', _seal, ']')) AS _parsed"
+    return rows.selectExpr("*", f"{text} AS _text", "xxhash64(_text) AS _seal").selectExpr(
+        "*", "try_parse_json(concat('[', _text, ',', _seal, ']')) AS _parsed"
     )
 
 
@@ -27,6 +70,8 @@ def with_plain_object(rows: DataFrame, text: str, fields: Mapping[str, str]) ->
 
     Fields may be missing, and other keys are skipped. This takes half the time of a variant. The
     text is sealed with its hash in the same way, against anything that follows the object.
+
+    ``_partial`` has the fields that fit even if others do not. A string field takes any value.
     """
     members = ", ".join(f"{name} {kind}" for name, kind in fields.items())
     parsed = F.from_json(
@@ -39,8 +84,9 @@ def with_plain_object(rows: DataFrame, text: str, fields: Mapping[str, str]) ->
         },
     )
     fits = f"_plain._error IS NULL AND get(_plain._sealed, 1)._seal = xxhash64({text})"
-    return rows.withColumn("_plain", parsed).withColumn(
-        "_plain", F.expr(f"if({fits}, get(_plain._sealed, 0), NULL)")
+    first = F.expr("get(_plain._sealed, 0)")
+    return rows.withColumn("_plain", parsed).withColumns(
+        {"_plain": F.when(F.expr(fits), first), "_partial": first}
     )
 
 

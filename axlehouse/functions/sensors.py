@@ -3,6 +3,10 @@
 HOTTEST_PLAUSIBLE_C = 150
 FULL_TANK_PCT = 100
 
+# A reading that claims to be older than this on arrival, or to lie ahead, has a wrong clock.
+MAX_DELAY_DAYS = 365
+HAS_SOUND_CLOCK = f"(event_ts BETWEEN load_ts - INTERVAL {MAX_DELAY_DAYS} DAYS AND load_ts)"
+
 # A value outside its sensor's range comes from a fault in the sensor, not from the vehicle.
 SENSOR_RANGES = {
     "speed_kmph": (0, 200),

@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from axlehouse.functions.clock import event_date, seconds
-from axlehouse.functions.documents import IS_WELL_FORMED, json_type, json_value, with_parsed_json
+from axlehouse.functions.documents import (
+    IS_WELL_FORMED,
+    is_too_deep,
+    json_type,
+    json_value,
+    with_parsed_json,
+    within_limits,
+)
 from axlehouse.functions.geo import has_fix
-from axlehouse.functions.sensors import FULL_TANK_PCT, SENSORS, in_range
+from axlehouse.functions.sensors import FULL_TANK_PCT, HAS_SOUND_CLOCK, SENSORS, in_range
 from axlehouse.operators.sequences import LINE_SLICE, with_previous
 from axlehouse.schemas import LANDING_ORDER, REJECT_COLUMN, SNAPSHOT_READING, VEHICLE_ATTRIBUTES
 from axlehouse.sources.datasets import read_table, read_tables
@@ -32,7 +39,7 @@ CHANGE_ISSUES = {
 # The ways in which a reading shows that its tracker is at fault.
 TRACKER_FAULTS = {
     "undated": "event_ts IS NULL",
-    "wrong_clock": "event_ts NOT BETWEEN load_ts - INTERVAL 365 DAYS AND load_ts",
+    "wrong_clock": f"NOT {HAS_SOUND_CLOCK}",
     "no_fix": "has_fix IS NOT TRUE",
     "missing_sensor": " OR ".join(f"{sensor} IS NULL" for sensor in SENSORS),
     "out_of_range": f"NOT ({in_range(*SENSORS)})",
@@ -43,7 +50,8 @@ TRACKER_FAULTS = {
 def key_profile(documents: DataFrame) -> DataFrame:
     """Count the documents per top-level key and JSON type.
 
-    A document that is no object counts under a null key, with its own type or ``invalid``.
+    A document that is no object counts under a null key, with its own type or ``invalid``, or as
+    ``too_deep`` if it nests further than Spark can parse.
     """
     entries = f"""
         inline(coalesce(
@@ -51,12 +59,14 @@ def key_profile(documents: DataFrame) -> DataFrame:
             array(named_struct('key', NULL, 'value', if({IS_WELL_FORMED}, {json_value()}, NULL)))
         ))
     """
+    unreadable = f"if(NOT {IS_WELL_FORMED} AND {is_too_deep('data')}, 'too_deep', 'invalid')"
     return (
-        with_parsed_json(documents, "data")
-        .selectExpr("load_ts", entries)
+        with_parsed_json(documents, within_limits("data"))
+        .selectExpr("load_ts", "_parsed", "_seal", f"{unreadable} AS unreadable")
+        .selectExpr("load_ts", "unreadable", entries)
         .groupBy(
             F.col("key").alias("json_key"),
-            F.coalesce(json_type("value"), F.lit("invalid")).alias("json_type"),
+            F.coalesce(json_type("value"), "unreadable").alias("json_type"),
         )
         .agg(
             F.count("*").alias("documents"),

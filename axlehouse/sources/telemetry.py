@@ -4,13 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from axlehouse.functions.documents import (
     IS_WELL_FORMED,
+    is_too_deep,
     json_value,
+    may_be_cut,
     with_parsed_json,
     with_plain_object,
+    within_limits,
 )
 from axlehouse.schemas import READING
 from axlehouse.sources.formats import convert_fields
@@ -47,18 +50,30 @@ def type_documents(
     Keys are case-sensitive. A missing key or a JSON null gives null, as does every key of a
     document that is no object. Numbers and flags may be sent as text. A document that is not JSON
     is rejected as ``bad_json``, and one in which a wanted value does not convert as ``bad_value``.
+    Size does not matter, except that Spark cannot parse a document that is ``too_deep``, nor return
+    a wanted text that is ``too_long``; see ``functions.documents``.
 
     Nearly all documents have the usual types and are read straight into them. Only the others are
     parsed again, as variants, and have their numbers and flags converted by way of text.
     """
     keys = [path.split(".")[0] for name in schema.names for path in _paths(name)]
-    rows = with_plain_object(documents, "data", {key: USUAL_TYPES[key] for key in keys})
-    rows = rows.withColumn("_unusual", F.when(F.isnull("_plain"), F.col("data")))
+    rows = documents.withColumn("_json", F.expr(within_limits("data")))
+    rows = with_plain_object(rows, "_json", {key: USUAL_TYPES[key] for key in keys})
+    cut_texts = [
+        may_be_cut(f"get_json_object(_json, '$.{field.name}')")
+        for field in schema
+        if field.dataType == StringType()
+    ]
+    problem = f"""
+        CASE WHEN _plain IS NULL AND {is_too_deep("data")} THEN 'too_deep'
+             WHEN _plain IS NULL AND NOT {IS_WELL_FORMED} THEN 'bad_json'
+             WHEN _json <> data AND ({" OR ".join(cut_texts) or "false"}) THEN 'too_long' END
+    """
     rows = convert_fields(
-        with_parsed_json(rows, "_unusual"),
+        with_parsed_json(rows, "if(_plain IS NULL, _json, NULL)"),
         schema,
         texts={name: _text(name) for name in schema.names},
-        problem=f"if(_plain IS NOT NULL OR {IS_WELL_FORMED}, NULL, 'bad_json')",
+        problem=problem,
         record="data",
         keep=[*keep, "_plain"],
         round_to_whole=True,
@@ -79,14 +94,14 @@ def _text(column: str) -> str:
     """SQL for the column's value as text; null for the numbers and flags of a usual document."""
     match USUAL_TYPES.get(column):
         case "string":
-            texts = [f"_plain.{path}, {json_value(path, 'string')}" for path in _paths(column)]
-            return f"coalesce({', '.join(texts)})"
+            # The two parsers would spell a number or an object differently, so only one is asked.
+            return f"coalesce({', '.join(f'_partial.{path}' for path in _paths(column))})"
         case "variant":
             # A variant sorts the keys of objects, so the rare value with any is cut from the text.
             value = f"coalesce(_plain.{column}, {json_value(column)})"
             return f"""
                 CASE WHEN contains(schema_of_variant({value}), 'OBJECT')
-                     THEN get_json_object(data, '$.{column}')
+                     THEN get_json_object(_json, '$.{column}')
                      WHEN NOT is_variant_null({value}) THEN to_json({value}) END
             """
         case _:
