@@ -6,6 +6,7 @@ on its own, and then mend the cuts from the at most two rows at each slice's edg
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -61,6 +62,68 @@ def _with_neighbour(
     return marked.where(~near_edge).select(*rows.columns, name).unionByName(mended)
 
 
+def slice_totals(
+    moments: DataFrame,
+    key: str,
+    time: str,
+    totals: Mapping[str, Column],
+    neighbour: Literal["previous", "next"] = "previous",
+    slice_width: timedelta = SLICE,
+) -> DataFrame:
+    """Per key and slice, the sums of ``totals`` over its moments, and the ``time`` of one of them.
+
+    ``moments`` has one row per key and time. A total may use a moment's columns, and those of its
+    ``neighbour`` in a struct of that name. Each moment is windowed once; the step across a cut is
+    added from one row per slice, which holds the slice's first and last moment.
+    """
+    values = [name for name in moments.columns if name != key]
+    step = 1 if neighbour == "previous" else -1
+    near, far = (F.min_by, F.max_by)[::step]
+    sliced, in_slice = _sliced(moments, key, time, slice_width)
+    inner = {name: F.when(F.isnotnull(neighbour), value) for name, value in totals.items()}
+    slices = (
+        sliced.withColumn(neighbour, F.lag(F.struct(*values), step).over(in_slice))
+        .groupBy("_cell", "_slice", key)
+        .agg(
+            *[F.sum(value).alias(f"_inner_{name}") for name, value in inner.items()],
+            *[far(name, time).alias(f"_far_{name}") for name in values],
+            *[near(name, time).alias(name) for name in values],
+        )
+    )
+    far_moment = F.struct(*[F.col(f"_far_{name}").alias(name) for name in values])
+    across = F.lag(far_moment, step).over(Window.partitionBy(key).orderBy("_slice"))
+    sums = [f"coalesce(_inner_{name} + {name}, _inner_{name}, {name}) AS {name}" for name in totals]
+    cuts = slices.withColumn(neighbour, across).withColumns(dict(totals))
+    return cuts.selectExpr(key, time, *sums)
+
+
+def steps_where(
+    moments: DataFrame, key: str, time: str, condition: Column, slice_width: timedelta = SLICE
+) -> DataFrame:
+    """The ``moments``, one per key and time, that meet a ``condition`` on them and ``previous``.
+
+    Each moment is windowed once. Only those that meet it or lie at a slice's edge go on.
+    """
+    previous = F.lag(F.struct(*[name for name in moments.columns if name != key]))
+    sliced, in_slice = _sliced(moments, key, time, slice_width)
+    neighbours = {"previous": previous.over(in_slice), "_next": F.lead(time).over(in_slice)}
+    at_edge = F.isnull("previous") | F.isnull("_next")
+    in_lane = Window.partitionBy(key, F.when(~at_edge, F.col("_slice"))).orderBy(time)
+    return (
+        sliced.withColumns(neighbours)
+        .where(at_edge | condition)
+        .select(*moments.columns, F.coalesce("previous", previous.over(in_lane)).alias("previous"))
+        .where(condition)
+    )
+
+
+def _sliced(rows: DataFrame, key: str, time: str, width: timedelta) -> tuple[DataFrame, WindowSpec]:
+    # Sorting by a hash first settles nearly every comparison on the sort's 64-bit prefix.
+    sliced = rows.withColumn("_slice", time_slice(time, width))
+    in_slice = Window.partitionBy("_cell", "_slice", key).orderBy(time)
+    return sliced.withColumn("_cell", F.xxhash64("_slice", key)), in_slice
+
+
 def with_position(rows: DataFrame, key: str, order: Sequence[str], slice_by: Column) -> DataFrame:
     """Add ``position``, which counts a key's rows from 0. ``slice_by`` must grow with ``order``."""
     sliced = rows.withColumn("_slice", slice_by)

@@ -13,7 +13,7 @@ from axlehouse.functions.clock import event_date, seconds, time_slice
 from axlehouse.functions.geo import has_fix, haversine_km
 from axlehouse.functions.sensors import in_range
 from axlehouse.operators.joins import lookup_join
-from axlehouse.operators.sequences import SLICE, number_spells, with_next, with_previous
+from axlehouse.operators.sequences import number_spells, slice_totals, steps_where
 from axlehouse.plans.vehicles import vehicle_kinds
 from axlehouse.sources.datasets import read_table, read_tables
 from axlehouse.storage import checkpointed
@@ -30,10 +30,10 @@ def placed_readings(telemetry: DataFrame) -> DataFrame:
     return telemetry.where("vehicle_id IS NOT NULL AND event_ts IS NOT NULL")
 
 
-def _with_previous_moment(moments: DataFrame, *columns: str) -> DataFrame:
-    return with_previous(
-        moments, "vehicle_id", ["event_ts"], ["event_ts", *columns], time_slice("event_ts", SLICE)
-    )
+def _least_per_moment(readings: DataFrame, *columns: str) -> DataFrame:
+    """Of the readings that share vehicle and time, the one with the least ``columns``."""
+    least = readings.groupBy("event_ts", "vehicle_id").agg(F.min(F.struct(*columns)).alias("least"))
+    return least.select("vehicle_id", "event_ts", "least.*")
 
 
 def _follows_within(max_gap: timedelta) -> Column:
@@ -41,8 +41,7 @@ def _follows_within(max_gap: timedelta) -> Column:
 
 
 def _hop_km() -> Column:
-    start, end = F.col("previous.fix"), F.col("fix")
-    return haversine_km(start["gps_lat"], start["gps_lon"], end["gps_lat"], end["gps_lon"])
+    return haversine_km(*map(F.col, ["previous.gps_lat", "previous.gps_lon", "gps_lat", "gps_lon"]))
 
 
 def trips(telemetry: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
@@ -86,21 +85,17 @@ def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distances(telemetry: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
     """Sum the hops between consecutive fixes. A hop belongs to the day on which it ends."""
-    fixes = (
-        placed_readings(telemetry)
-        .where(has_fix())
-        .groupBy("event_ts", "vehicle_id")
-        .agg(F.min(F.struct("gps_lat", "gps_lon")).alias("fix"))
-    )
+    fixes = _least_per_moment(placed_readings(telemetry).where(has_fix()), "gps_lat", "gps_lon")
+    is_hop = _follows_within(max_gap)
+    totals = {
+        "fixes": F.lit(1),
+        "hops": F.when(is_hop, 1).otherwise(0),
+        "distance_km": F.when(is_hop, _hop_km()).otherwise(0.0),
+    }
     return (
-        _with_previous_moment(fixes, "fix")
-        .withColumn("hop_km", F.when(_follows_within(max_gap), _hop_km()))
+        slice_totals(fixes, "vehicle_id", "event_ts", totals)
         .groupBy("vehicle_id", event_date())
-        .agg(
-            F.count("*").alias("fixes"),
-            F.count("hop_km").alias("hops"),
-            F.coalesce(F.sum("hop_km"), F.lit(0.0)).alias("distance_km"),
-        )
+        .agg(*[F.sum(name).alias(name) for name in totals])
     )
 
 
@@ -117,14 +112,12 @@ def idle_time(telemetry: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
         .agg(F.bool_or(F.expr("speed_kmph = 0 AND rpm > 0")).alias("is_idle"))
     )
     gap = F.col("next.event_ts") - F.col("event_ts")
+    length = F.when(gap <= F.lit(max_gap), gap)
+    totals = {"observed": length, "idle": F.when(F.col("is_idle"), length)}
     return (
-        with_next(moments, "vehicle_id", ["event_ts"], ["event_ts"], time_slice("event_ts", SLICE))
-        .withColumn("length", F.when(gap <= F.lit(max_gap), gap))
+        slice_totals(moments, "vehicle_id", "event_ts", totals, neighbour="next")
         .groupBy("vehicle_id", event_date())
-        .agg(
-            seconds(F.sum("length")).alias("observed_seconds"),
-            seconds(F.sum(F.when(F.col("is_idle"), F.col("length")))).alias("idle_seconds"),
-        )
+        .agg(*[seconds(F.sum(name)).alias(f"{name}_seconds") for name in totals])
         .fillna(0.0, ["observed_seconds", "idle_seconds"])
         .withColumn("idle_share", F.try_divide("idle_seconds", "observed_seconds"))
     )
@@ -146,20 +139,18 @@ def fuel_jumps(
         .agg(F.min("fuel_pct").alias("fuel_pct"))
     )
     change = F.col("fuel_pct") - F.col("previous.fuel_pct")
-    return (
-        _with_previous_moment(levels, "fuel_pct")
-        .where((change > 0) | _follows_within(max_gap))
-        .select(
-            "vehicle_id",
-            "event_ts",
-            F.when(change > 0, "refuel").otherwise("sudden_drop").alias("jump_type"),
-            F.col("previous.event_ts").alias("previous_ts"),
-            F.col("previous.fuel_pct").alias("previous_pct"),
-            "fuel_pct",
-            # Six decimals keep binary noise from deciding a change of exactly the limit.
-            F.round(change, 6).alias("change_pct"),
-        )
-        .where(F.abs("change_pct") >= min_change_pct)
+    # Six decimals keep binary noise from deciding a change of exactly the limit. Rounding is slow,
+    # so changes that are nowhere near are ruled out first.
+    is_steep = (F.abs(change) > min_change_pct - 1) & (F.abs(F.round(change, 6)) >= min_change_pct)
+    is_jump = is_steep & ((change > 0) | _follows_within(max_gap))
+    return steps_where(levels, "vehicle_id", "event_ts", is_jump).select(
+        "vehicle_id",
+        "event_ts",
+        F.when(change > 0, "refuel").otherwise("sudden_drop").alias("jump_type"),
+        F.col("previous.event_ts").alias("previous_ts"),
+        F.col("previous.fuel_pct").alias("previous_pct"),
+        "fuel_pct",
+        F.round(change, 6).alias("change_pct"),
     )
 
 
@@ -175,18 +166,17 @@ def consumption(
 
     Only hops count that have a fix and a fuel level at both ends, and no fuel jump in between.
     """
-    fixes = (
-        placed_readings(telemetry)
-        .where(has_fix() & F.expr(in_range("fuel_pct")))
-        .groupBy("event_ts", "vehicle_id")
-        .agg(F.min(F.struct("gps_lat", "gps_lon", "fuel_pct")).alias("fix"))
-    )
-    used = F.col("previous.fix.fuel_pct") - F.col("fix.fuel_pct")
+    readings = placed_readings(telemetry).where(has_fix() & F.expr(in_range("fuel_pct")))
+    fixes = _least_per_moment(readings, "gps_lat", "gps_lon", "fuel_pct")
+    used = F.col("previous.fuel_pct") - F.col("fuel_pct")
+    is_gradual = (F.abs(used) < FUEL_JUMP_PCT - 1) | (F.abs(F.round(used, 6)) < FUEL_JUMP_PCT)
+    counts = _follows_within(max_gap) & is_gradual
+    totals = {"distance_km": F.when(counts, _hop_km()), "fuel_used_pct": F.when(counts, used)}
     per_vehicle = checkpointed(
-        _with_previous_moment(fixes, "fix")
-        .where(_follows_within(max_gap) & (F.abs(F.round(used, 6)) < FUEL_JUMP_PCT))
+        slice_totals(fixes, "vehicle_id", "event_ts", totals)
         .groupBy("vehicle_id")
-        .agg(F.sum(_hop_km()).alias("distance_km"), F.sum(used).alias("fuel_used_pct"))
+        .agg(*[F.sum(name).alias(name) for name in totals])
+        .where("distance_km IS NOT NULL")
         .join(vehicle_kinds(vehicles), "vehicle_id")
     )
     per_model = per_vehicle.groupBy("kind").agg(

@@ -43,6 +43,8 @@ def test_ordered_reports_read_the_readings_once(spark, folder, name):
     result.collect()
     final_plan = physical_plan(result).split("== Initial Plan ==")[0]
     assert final_plan.count("Scan parquet") == 1
+    # One window within the slices, and one over what is left of them.
+    assert len(re.findall(r"Window \(\d+\)", final_plan)) == 2
 
 
 def test_each_line_is_parsed_once(spark, folder):
