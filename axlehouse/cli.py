@@ -126,6 +126,13 @@ def runs(args: Arguments) -> DataFrame:
     return latest_runs(_warehouse(args).log.read(), args.rows)
 
 
+def superseded(args: Arguments) -> None:
+    """List the folders of a warehouse that hold only replaced rows, one on each line."""
+    for table in _warehouse(args).tables.values():
+        for folder in table.superseded():
+            print(folder)
+
+
 def _warehouse(args: Arguments) -> Warehouse:
     return Warehouse(build_session(), args.root, args.namespace, args.history)
 
@@ -187,6 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     add(sql, warehouse, role, result).add_argument("statement")
     add(rejects, warehouse, role, result).add_argument("table", choices=[f.target for f in FEEDS])
     add(runs, warehouse, result)
+    add(superseded, warehouse)
     return parser
 
 

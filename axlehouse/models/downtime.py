@@ -16,7 +16,7 @@ from axlehouse.plans.vehicles import current_attributes
 from axlehouse.plans.workshop import HOURS_PER_YEAR, latest_orders
 from axlehouse.schemas import schema_of
 from axlehouse.sources.datasets import read_tables
-from axlehouse.sources.tables import SnapshotTable
+from axlehouse.sources.versioned import SnapshotTable
 from axlehouse.storage import checkpointed, new_work_folder
 
 # The first service date that is held out of training.

@@ -68,6 +68,30 @@ def salted_join(
     )
 
 
+def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``keys`` occur in ``others``, where null equals null.
+
+    If ``others`` is a small batch, ``rows`` are filtered as they are read, without a shuffle.
+    """
+    return _filtered_by_keys(rows, others, keys, ["left_semi"])[0]
+
+
+def split_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """The :func:`matching` rows, and the rest."""
+    return _filtered_by_keys(rows, others, keys, ["left_semi", "left_anti"])
+
+
+def _filtered_by_keys(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], hows: Sequence[str]
+) -> list[DataFrame]:
+    if rows.isEmpty():
+        return [rows] * len(hows)
+    key = F.struct(*keys).alias("_key")
+    wanted = checkpointed(others.select(key).distinct())
+    join = join_strategy(wanted)
+    return [join(rows.select("*", key), wanted, ["_key"], how).drop("_key") for how in hows]
+
+
 def as_of_join(
     events: DataFrame,
     changes: DataFrame,

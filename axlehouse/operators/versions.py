@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from axlehouse.operators.joins import split_by_keys
+
 
 def latest_per_key(
     rows: DataFrame,
@@ -36,10 +38,12 @@ def upsert(
     """Merge ``source`` into ``target``: the last row of each key by ``order`` wins as a whole.
 
     ``merge_action`` tells whether a row's key was in both inputs (``updated``), in the source
-    only (``inserted``) or in the target only (``kept``). Because rank decides and arrival does
-    not, the rows are the same however the source is cut into batches, reordered or replayed.
+    only (``inserted``) or in the target only (``kept``), and ``merged_rows`` counts its source
+    rows. Because rank decides and arrival does not, the rows are the same however the source is
+    cut into batches, reordered or replayed. Kept rows are passed through without being ranked.
     """
-    sides = target.withColumn("_is_new", F.lit(False)).unionByName(
+    touched, kept = split_by_keys(target, source, [key])
+    sides = touched.withColumn("_is_new", F.lit(False)).unionByName(
         source.select(*target.columns, F.lit(True).alias("_is_new"))
     )
     action = (
@@ -48,8 +52,9 @@ def upsert(
         .otherwise("kept")
     )
     values = [name for name in target.columns if name != key]
-    return latest_per_key(
-        sides, [key], order, values, [action.alias("merge_action")], keep_null_keys=True
+    totals = [action.alias("merge_action"), F.count_if("_is_new").alias("merged_rows")]
+    return latest_per_key(sides, [key], order, values, totals, keep_null_keys=True).unionByName(
+        kept.selectExpr("*", "'kept' AS merge_action", "0L AS merged_rows")
     )
 
 

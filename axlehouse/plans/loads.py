@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from axlehouse.functions.masking import ADMIN
 from axlehouse.session import side_by_side
+from axlehouse.sources.formats import CsvDialect
 from axlehouse.sources.landing import (
     FEEDS,
     MAINTENANCE_FEED,
@@ -24,6 +25,9 @@ from axlehouse.storage import new_work_folder
 # The entry points stamp a fixed time unless given one, so that their results can be reproduced.
 DEFAULT_LOAD_TS = datetime(2025, 1, 27)
 
+# The ways in which workshops' spreadsheets are known to depart from the agreed format.
+SPREADSHEET_DIALECT = CsvDialect(separators=",;", slashed_dates=True, grouped_digits=True)
+
 
 def load_feed(
     spark: SparkSession,
@@ -84,6 +88,19 @@ def last_load_rejects(
     )
 
 
+def recover_rejected_orders(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    load_ts: datetime | None = DEFAULT_LOAD_TS,
+) -> DataFrame:
+    """Load the maintenance logs, then land the rejected lines that a spreadsheet reformatted."""
+    landing = load_feed(spark, data_dir, MAINTENANCE_FEED, output, load_ts)
+    landing.recover(SPREADSHEET_DIALECT, load_ts)
+    landing.expect_rows(landing.history().agg(F.sum("rows_parsed")).first()[0] or 0)
+    return landing.recovery_report().withColumnRenamed("source_file", "file_path")
+
+
 def validate_stages(stages: Mapping[str, Stage]) -> DataFrame:
     """What loading each staged file comes to, worked out without storing anything."""
     reports = {

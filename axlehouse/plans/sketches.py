@@ -9,7 +9,7 @@ from axlehouse.operators.joins import lookup_join
 from axlehouse.plans.driving import placed_readings
 from axlehouse.plans.vehicles import current_attributes
 from axlehouse.sources.datasets import read_table, read_tables
-from axlehouse.sources.tables import SnapshotTable
+from axlehouse.sources.versioned import SnapshotTable
 from axlehouse.storage import new_work_folder
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}

@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
-from itertools import takewhile
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
 from axlehouse.operators.components import connected_components
 from axlehouse.operators.joins import lookup_join
@@ -16,9 +15,15 @@ from axlehouse.plans.loads import load_feed
 from axlehouse.schemas import LANDING_ORDER, LANDING_STAMP, VEHICLE, VEHICLE_ATTRIBUTES, schema_of
 from axlehouse.sources.datasets import read_table
 from axlehouse.sources.landing import VEHICLE_FEED
-from axlehouse.sources.tables import SnapshotTable
+from axlehouse.sources.tables import Tally
+from axlehouse.sources.versioned import SnapshotTable
 from axlehouse.storage import checkpointed, new_work_folder
 
+IS_RETIRED = "(upper(trim(status)) <=> 'RETIRED')"
+
+_MERGE = schema_of(merge_action=StringType(), merged_rows=LongType())
+_TALLY = schema_of(**dict.fromkeys(Tally._fields, LongType()))
+
 
 def current_attributes(vehicles: DataFrame, *columns: str) -> DataFrame:
     """``columns`` from the last landed row of each vehicle that has an id."""
@@ -46,7 +51,7 @@ class VehicleTable(SnapshotTable):
 
     def __init__(self, spark: SparkSession, path: str):
         origin = schema_of(LANDING_STAMP, arrived_at=TimestampNTZType())
-        super().__init__(spark, path, schema_of(VEHICLE, origin, merge_action=StringType()))
+        super().__init__(spark, path, schema_of(VEHICLE, origin, _MERGE))
 
     def merge(self, landed: DataFrame, label: str | None = None) -> None:
         """Upsert landed rows. Readers see the old table until the whole new one is in place.
@@ -58,7 +63,18 @@ class VehicleTable(SnapshotTable):
             landed = landed.withColumn("arrived_at", F.lit(None).cast("timestamp_ntz"))
         landed_earlier = F.when(F.col("arrived_at").isNull(), F.col("load_ts"))
         order = ["arrived_at", landed_earlier, "source_file", "line_no"]
-        self.write(upsert(self.read().drop("merge_action"), landed, "vehicle_id", order), label)
+        self.write(upsert(self.read().drop(*_MERGE.names), landed, "vehicle_id", order), label)
+
+    def tally(self, labels: Sequence[str]) -> Tally:
+        tallies = self._scan(self._in_batches("_history/tally", labels), _TALLY)
+        return Tally(*(total or 0 for total in tallies.groupBy().sum().first()))
+
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        super()._write_files(rows, folder)
+        # The rows will be replaced, so what this merge did is kept apart from them.
+        merged = self._scan(self._folders.glob(f"{folder}/_part=*"), _MERGE)
+        tally = merged.selectExpr("sum(merged_rows)", "count_if(merge_action = 'inserted')")
+        tally.toDF(*_TALLY.names).write.parquet(f"{folder}/_history/tally")
 
 
 def merge_vehicle_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -67,9 +83,11 @@ def merge_vehicle_files(spark: SparkSession, data_dir: str, output: str | None =
     table = VehicleTable(spark, f"{output}/vehicles_processed")
     table.merge(read_table(spark, data_dir, "vehicles"), label="history")
     landing = load_feed(spark, data_dir, VEHICLE_FEED, output)
-    # This run's load comes first, then those of any runs that were stopped before their merge.
-    pending = list(takewhile(lambda load: not table.has_written(load), reversed(landing.labels())))
-    table.merge(landing.read_batches(*pending), label=pending[0])
+    # Besides this run's load, these are the loads of runs that were stopped before their merge.
+    pending = sorted(set(landing.labels()) - set(table.labels()))
+    table.merge(landing.read_batches(*pending), label=pending[-1])
+    for load in pending[:-1]:
+        table.mark_written(load)
     return table.read().select(*VEHICLE.names, "merge_action")
 
 

@@ -56,8 +56,7 @@ READING = schema_of(
     harsh_braking=_FLAG,
 )
 
-# Readings are stored with their date, because Spark skips Parquet blocks by a date column but not
-# by a wall-clock time.
+# Processed readings are partitioned by their date.
 DATED_READING = schema_of(READING, event_date=_DATE)
 
 
@@ -120,4 +119,5 @@ TABLES = {
     "telemetry_raw": schema_of(DOCUMENT, load_ts=_TIME),
     "telemetry": schema_of(WIDE_READING, load_ts=_TIME),
     "task_runs": TASK_RUN,
+    "work_types": schema_of(work_type=_TEXT, component=_TEXT),
 }

@@ -5,15 +5,22 @@ struct set, which a stored table takes as the order to quarantine it.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DateType, NumericType, StructType
 
 from axlehouse.functions.conversion import converted
-from axlehouse.functions.documents import IS_WELL_FORMED, with_parsed_json
+from axlehouse.functions.documents import (
+    IS_WELL_FORMED,
+    is_too_deep,
+    with_parsed_json,
+    within_limits,
+)
 from axlehouse.functions.sql_text import literal, quoted
-from axlehouse.operators.sequences import LINE_SLICE, with_position
+from axlehouse.operators.joins import lookup_join
+from axlehouse.operators.sequences import LINE_SLICE, with_next, with_position
 from axlehouse.schemas import REJECT_COLUMN, STAGE_LINE
 from axlehouse.storage import checkpointed
 
@@ -22,60 +29,116 @@ NOT_A_RECORD = "not_a_record"
 
 _IS_BLANK = "line_text RLIKE " + literal(r"(?U)\A\s*+\z")
 _RECORD = "if(endswith(line_text, chr(13)), left(line_text, length(line_text) - 1), line_text)"
-_COMMA_AND_FIELD = literal(r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)')
+_ODD_QUOTES = "(octet_length(line_text) - octet_length(replace(line_text, chr(34)))) % 2 = 1"
+_LINE = ["file_path", "line_no"]
 _LINE_ORIGIN = [name for name in STAGE_LINE.names if name != "line_text"]
 
 
-def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Bind the comma-separated fields of stage lines to ``schema`` by position.
+@dataclass(frozen=True)
+class CsvDialect:
+    """What a CSV line may look like. The default is the strict format that loads expect."""
+
+    # The first of these characters that gives a line the right shape separates its fields.
+    separators: str = ","
+    # Whether a date may be written yyyy/MM/dd, and a number as in 12,480.
+    slashed_dates: bool = False
+    grouped_digits: bool = False
+
+    def standardised(self, text: str, kind: DataType) -> str:
+        """SQL that rewrites the field ``text`` of a ``kind`` column in the strict format."""
+        if self.slashed_dates and isinstance(kind, DateType):
+            layout, rewritten = r"\A\d{4}/\d\d/\d\d\z", f"replace({text}, '/', '-')"
+        elif self.grouped_digits and isinstance(kind, NumericType):
+            layout, rewritten = r"\A[+-]?\d{1,3}(,\d{3})++(\.\d*)?\z", f"replace({text}, ',')"
+        else:
+            return text
+        return f"if({text} RLIKE {literal(layout)}, {rewritten}, {text})"
+
+
+def parse_csv_lines(
+    lines: DataFrame, schema: StructType, dialect: CsvDialect = CsvDialect()
+) -> DataFrame:
+    """Bind the fields of stage lines to ``schema`` by position.
 
     Line 1 is the header. A field may be double-quoted, with inner quotes doubled; an empty field
     is null and a quoted empty one is empty text. Broken quoting or a wrong number of fields is
     ``bad_shape``, and a field that does not convert is ``bad_value``. Spark's CSV reader is not
     used because it silently repairs broken quoting and cannot name the column at fault.
     """
-    split = f"""
-        if(contains(_record, '"'), regexp_extract_all(',' || _record, {_COMMA_AND_FIELD}),
-           split(_record, ','))
-    """
-    unquoted = """
-        transform(_fields, field -> CASE
+    splits = {f"_split_{number}": each for number, each in enumerate(dialect.separators)}
+    first_fitting = " ".join(
+        f"WHEN size({name}) = {len(schema)} AND array_join({name}, {literal(separator)}) = _record"
+        f" THEN {name}"
+        for name, separator in splits.items()
+    )
+    unquoted = f"""
+        transform(CASE {first_fitting} END, field -> CASE
             WHEN startswith(field, '"') THEN replace(substr(field, 2, length(field) - 2), '""', '"')
             WHEN field <> '' THEN field END)
     """
     problem = f"""
         CASE WHEN line_no = 1 OR {_IS_BLANK} THEN '{NOT_A_RECORD}'
-             WHEN size(_fields) <> {len(schema)} OR array_join(_fields, ',') <> _record
-             THEN 'bad_shape' END
+             WHEN _texts IS NULL THEN 'bad_shape' END
     """
     records = (
         lines.withColumn("_record", F.expr(_RECORD))
-        .withColumn("_fields", F.expr(split))
+        .withColumns({name: F.expr(_split("_record", each)) for name, each in splits.items()})
         .withColumn("_texts", F.expr(unquoted))
     )
-    texts = {name: f"get(_texts, {index})" for index, name in enumerate(schema.names)}
+    texts = {
+        field.name: dialect.standardised(f"get(_texts, {index})", field.dataType)
+        for index, field in enumerate(schema)
+    }
     return convert_fields(records, schema, texts, problem, "_record", keep=_LINE_ORIGIN)
 
 
-def join_quoted_lines(lines: DataFrame, max_lines: int = 10_000) -> DataFrame:
+def _split(record: str, separator: str = ",") -> str:
+    """SQL for the fields of ``record``. They join to it again only if its quoting is sound."""
+    mark = rf"\x{{{ord(separator):x}}}"
+    mark_and_field = literal(f'{mark}("[^"]*+(?:""[^"]*+)*+"|[^{mark}"]*+)')
+    return f"""
+        if(contains({record}, '"'),
+           regexp_extract_all({literal(separator)} || {record}, {mark_and_field}),
+           split({record}, {literal(separator if separator == "," else mark)}))
+    """
+
+
+def join_quoted_lines(lines: DataFrame, fields: int) -> DataFrame:
     """Rejoin CSV records whose quoted fields hold line breaks, under their first line's number.
 
-    Within a file, the lines with an odd number of quotes open and close such records by turns. A
-    quote that stays open for ``max_lines`` is a stray one, and its lines are checked one by one.
+    Such a record runs from a line with an odd number of quotes to the next one, however far away.
+    The lines are joined only if they make a sound record with ``fields`` fields. Otherwise the
+    first stays alone, to be rejected, and the last is free to open a record of its own.
     """
-    quotes = "octet_length(line_text) - octet_length(replace(line_text, chr(34)))"
-    turns = checkpointed(lines.where(f"({quotes}) % 2 = 1").select("file_path", "line_no"))
-    if turns.isEmpty():
+    turns = checkpointed(
+        lines.where(_ODD_QUOTES).selectExpr(
+            *_LINE,
+            f"{_commas('line_text || chr(34)')} AS opening",
+            f"{_commas(f'chr(34) || {_RECORD}')} AS closing",
+        )
+    )
+    if turns.where("opening IS NOT NULL").isEmpty():
         return lines
-    members = (
-        with_position(turns, "file_path", ["line_no"], F.expr(LINE_SLICE))
-        .groupBy("file_path", F.expr("position DIV 2"))
-        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
-        .where(f"last_line - first_line < {max_lines}")
-        .withColumn("line_no", F.explode(F.sequence("first_line", "last_line")))
+    candidates = checkpointed(
+        with_next(turns, "file_path", ["line_no"], ["line_no", "closing"], F.expr(LINE_SLICE))
+        .withColumn("commas", F.expr("opening + next.closing"))
+        .where(F.col("commas") < fields)
+        .selectExpr("file_path", "line_no AS first_line", "next.line_no AS last_line", "commas")
     )
-    marked = lines.join(members, ["file_path", "line_no"], "left")
-    parts = F.array_sort(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    # A line in between may close the quoted field and open another. A broken one spoils the count.
+    inner_commas = f"coalesce({_commas('chr(34) || line_text || chr(34)')}, {fields}) AS commas"
+    inner = lines.where(f"contains(line_text, chr(34)) AND NOT {_ODD_QUOTES}")
+    sound = (
+        _lines_of(candidates.drop("commas"))
+        .join(inner.selectExpr(*_LINE, inner_commas), _LINE)
+        .drop("line_no")
+        .unionByName(candidates)
+        .groupBy("file_path", "first_line", "last_line")
+        .agg(F.sum("commas").alias("commas"))
+        .where(F.col("commas") == fields - 1)
+    )
+    marked = lines.join(checkpointed(_lines_of(_without_overlaps(sound))), _LINE, "left")
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
     return (
         marked.where("first_line IS NOT NULL")
         .groupBy("file_path", F.col("first_line").alias("line_no"))
@@ -84,13 +147,51 @@ def join_quoted_lines(lines: DataFrame, max_lines: int = 10_000) -> DataFrame:
     )
 
 
+def _commas(record: str) -> str:
+    """SQL for the number of commas between the fields of ``record``; null if it is unsound."""
+    return f"if(array_join({_split(record)}, ',') = {record}, size({_split(record)}) - 1, NULL)"
+
+
+def _lines_of(spans: DataFrame, step: int = 10_000) -> DataFrame:
+    """A row for each ``line_no`` of each span, made in two steps so that no array is long."""
+    rest = f"sequence(line_no, least(line_no + {step - 1}, last_line))"
+    return spans.withColumn(
+        "line_no", F.explode(F.sequence("first_line", "last_line", F.lit(step)))
+    ).withColumn("line_no", F.explode(F.expr(rest)))
+
+
+def _without_overlaps(spans: DataFrame) -> DataFrame:
+    """Of spans that each start on the last line of the one before, keep every other one."""
+    spans = checkpointed(spans.selectExpr("file_path", "first_line AS line_no", "last_line"))
+    ends = spans.selectExpr("file_path", "last_line AS line_no")
+    by_line = ("file_path", ["line_no"], F.expr(LINE_SLICE))
+    bounds = with_position(spans.select(_LINE).union(ends).distinct(), *by_line)
+    # Along a chain, a span's place among the spans and among their bounds rise in step.
+    chained = checkpointed(
+        with_position(spans, *by_line)
+        .join(bounds.withColumnRenamed("position", "bound"), _LINE)
+        .withColumn("chain", F.expr("bound - position"))
+    )
+    heads = chained.groupBy("file_path", "chain").agg(F.min("position").alias("head"))
+    return (
+        lookup_join(chained, heads, ["file_path", "chain"])
+        .where("(position - head) % 2 = 0")
+        .selectExpr("file_path", "line_no AS first_line", "last_line")
+    )
+
+
 def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Keep each stage line that is one JSON value, unchanged, in the only column of ``schema``."""
+    """Keep each stage line that is one JSON value, unchanged, in the only column of ``schema``.
+
+    Any other line is ``bad_json``, or ``too_deep`` if it nests further than Spark can check.
+    """
     (name,) = schema.names
     problem = f"""
-        CASE WHEN {_IS_BLANK} THEN '{NOT_A_RECORD}' WHEN NOT {IS_WELL_FORMED} THEN 'bad_json' END
+        CASE WHEN {_IS_BLANK} THEN '{NOT_A_RECORD}'
+             WHEN {IS_WELL_FORMED} THEN NULL
+             WHEN {is_too_deep("line_text")} THEN 'too_deep' ELSE 'bad_json' END
     """
-    parsed = with_parsed_json(lines, "line_text")
+    parsed = with_parsed_json(lines, within_limits("line_text"))
     return convert_fields(parsed, schema, {name: "line_text"}, problem, _RECORD, keep=_LINE_ORIGIN)
 
 

@@ -1,6 +1,5 @@
 """Landing tables, and loading staged files into them."""
 
-import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -10,25 +9,30 @@ from pyspark.sql.types import StructType
 
 from axlehouse import schemas
 from axlehouse.functions.clock import wall_clock
-from axlehouse.functions.masking import is_admin
+from axlehouse.operators.joins import lookup_join
 from axlehouse.sources.formats import (
     NOT_A_RECORD,
+    CsvDialect,
     join_quoted_lines,
     parse_csv_lines,
     parse_json_lines,
 )
 from axlehouse.sources.stages import Stage
-from axlehouse.sources.tables import AppendTable
+from axlehouse.sources.tables import LABEL_COLUMN, AppendTable
+from axlehouse.storage import checkpointed
 
 PARSERS = {"csv": parse_csv_lines, "json": parse_json_lines}
 
+_HISTORY = "_history/files"
+_ORIGIN = ["source_file", "line_no"]
+
 
 @dataclass(frozen=True)
 class Feed:
     """Which files go to a table, and how they are read. Any schema of plain columns will do.
 
-    With ``multiline``, quoted CSV fields may hold line breaks. The price is another pass over the
-    files, and that a stray quote can spoil more than its own line.
+    With ``multiline``, quoted CSV fields may hold line breaks. The price is further passes over
+    the files.
     """
 
     target: str
@@ -42,16 +46,19 @@ class Feed:
             raise ValueError(f"unknown file format {self.file_format!r}")
         if self.multiline and self.file_format != "csv":
             raise ValueError("only CSV records can span lines; see FolderStage for whole files")
-        reserved = {*schemas.LOAD_STAMP.names, "file_path"}
+        reserved = {*schemas.LOAD_STAMP.names, "file_path", LABEL_COLUMN}
         if clashes := [name for name in self.schema.names if name.lower() in reserved]:
             raise ValueError(f"the load itself fills the columns {clashes}")
 
     def parse(self, lines: DataFrame, load_ts: datetime | None = None) -> DataFrame:
         """Type and stamp stage lines. The files that arrive on one day make up one load."""
-        records = join_quoted_lines(lines) if self.multiline else lines
+        records = join_quoted_lines(lines, len(self.schema)) if self.multiline else lines
+        return self.stamped(PARSERS[self.file_format](records, self.schema), load_ts)
+
+    def stamped(self, parsed: DataFrame, load_ts: datetime | None = None) -> DataFrame:
+        """Add the load stamp to typed lines."""
         return (
-            PARSERS[self.file_format](records, self.schema)
-            .withColumnRenamed("file_path", "source_file")
+            parsed.withColumnRenamed("file_path", "source_file")
             .withColumn("load_ts", wall_clock(load_ts))
             .withColumn("load_id", F.concat(F.lit(f"{self.target}-"), F.to_date("arrived_at")))
         )
@@ -73,35 +80,71 @@ class LandingTable(AppendTable):
 
     def load(self, stage: Stage, load_ts: datetime | None = None) -> None:
         """Bulk-load the feed's files that are not in the history yet, skipping their bad lines."""
-        lines = stage.read(self.feed.pattern, self.history() if self.has_written("*") else None)
-        self.write(self.feed.parse(lines, load_ts), f"bulk-{uuid.uuid4().hex}")
+        lines = stage.read(self.feed.pattern, self.history() if self.labels() else None)
+        self.write(self.feed.parse(lines, load_ts), f"bulk-{self.count_written('bulk')}")
+
+    def recover(self, dialect: CsvDialect, load_ts: datetime | None = None) -> None:
+        """Read the quarantined CSV lines again as ``dialect``, and land those that now pass.
+
+        The write that lands a line also takes it out of :meth:`rejects`, so it lands only once.
+        """
+        if self.feed.file_format != "csv":
+            raise ValueError("only CSV lines can be read in another dialect")
+        # The parser drops one carriage return, and the quarantined record has lost its own already.
+        lines = self._rejects().selectExpr(
+            "source_file AS file_path", "line_no", "record || chr(13) AS line_text", "arrived_at"
+        )
+        judged = checkpointed(parse_csv_lines(lines, self.feed.schema, dialect))
+        passing = judged.where(F.isnull(schemas.REJECT_COLUMN)).drop(schemas.REJECT_COLUMN)
+        if not passing.isEmpty():
+            label = f"recovery-{self.count_written('recovery')}"
+            self.write(self.feed.stamped(passing, load_ts), label)
+
+    def recovery_report(self) -> DataFrame:
+        """Each line that a load rejected, whether it was ``recovered``, and if so its values."""
+        still_rejected = self._rejects().selectExpr(*_ORIGIN, "false AS recovered")
+        recovered = self._recovered().select(*_ORIGIN, *self.feed.schema.names)
+        return still_rejected.unionByName(
+            recovered.withColumn("recovered", F.lit(True)), allowMissingColumns=True
+        )
 
-    def history(self, label: str = "*") -> DataFrame:
-        """The :func:`file_report` of every write whose label matches."""
-        return self._scan(self._batches(label, "/_history/files"), schemas.LOADED_FILE)
+    def history(self) -> DataFrame:
+        """The :func:`file_report` of every file, as of its load."""
+        return self._scan(self._in_batches(_HISTORY), schemas.LOADED_FILE)
 
     def bulk_history(self) -> DataFrame | None:
         """The files that :meth:`load` has taken, or None if it never ran."""
-        return self.history("bulk-*") if self.has_written("bulk-*") else None
-
-    def rejects(self) -> DataFrame:
-        return super().rejects().where(F.col("reason") != NOT_A_RECORD)
+        folders = self._in_batches(_HISTORY, self._series("bulk"))
+        return self._scan(folders, schemas.LOADED_FILE) if folders else None
 
     def last_rejects(self, role: str | None) -> DataFrame:
-        """The lines that the latest load rejected. Raw lines cannot be masked: admins only."""
-        if not is_admin(role):
-            raise PermissionError(f"the role {role!r} may not read rejected records")
+        """Those :meth:`rejects` that the latest load left."""
         last_load = self.history().agg(F.max("load_id")).scalar()
-        return self.rejects().where(F.col("load_id") == last_load)
+        return self.rejects(role).where(F.col("load_id") == last_load)
+
+    def _series(self, name: str) -> list[str]:
+        return [f"{name}-{number}" for number in range(self.count_written(name))]
+
+    def _recovered(self) -> DataFrame:
+        return self.read_batches(*self._series("recovery"))
+
+    def _rejects(self) -> DataFrame:
+        rejected = self._quarantined().where(F.col("reason") != NOT_A_RECORD)
+        if not self.count_written("recovery"):
+            return rejected
+        rest = lookup_join(rejected, self._recovered().select(_ORIGIN), _ORIGIN, "left_anti")
+        return rest.select(rejected.columns)
 
     def _write_files(self, rows: DataFrame, folder: str) -> None:
         super()._write_files(rows, folder)
+        if schemas.REJECT_COLUMN not in rows.columns:
+            return
         # Counting three narrow columns of what was written spares parsing the lines again.
         written = self._scan(
-            self._folders.glob(f"{folder}/{{rows,_quarantine/_rejected=true}}"),
+            self._folders.glob(f"{folder}/{{*.parquet,_quarantine/_rejected=true}}"),
             schemas.schema_of(schemas.LOAD_STAMP, **{schemas.REJECT_COLUMN: schemas.REJECT}),
         )
-        file_report(written).write.parquet(f"{folder}/_history/files")
+        file_report(written).write.parquet(f"{folder}/{_HISTORY}")
 
 
 def file_report(parsed: DataFrame) -> DataFrame:

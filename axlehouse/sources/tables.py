@@ -4,10 +4,11 @@ Spark's ``overwrite`` deletes the old rows before the new ones exist, and its ``
 rows on a retry. Here each write goes to a hidden folder and is published by one rename, so readers
 see all of it or none. A second write under the same label does nothing::
 
-    <table>/generation-000000/batch-0000000007-<label>/rows/*.parquet
-                                                      /_quarantine/...
+    <table>/generation-000000/write_label=<label>/[<column>=<value>/]*.parquet
+                                                 /_quarantine/...
                              /_checkpoints/<task>/
 
+To Spark this is a partitioned table. A label is found by its path, so no write lists earlier ones.
 Rebuilding a table starts a new generation and leaves the old one in place. A table has one writer
 at a time.
 """
@@ -16,36 +17,48 @@ import copy
 import re
 import uuid
 from abc import ABC, abstractmethod
-from collections import defaultdict
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
+from axlehouse.functions.masking import is_admin
 from axlehouse.functions.sql_text import literal, quoted
 from axlehouse.schemas import LOAD_STAMP, REJECT, REJECT_COLUMN, schema_of
 from axlehouse.sources.datasets import FILE_STREAM_OPTIONS
 from axlehouse.storage import Folders
 
-# Replaced rows stay for this many further writes, for queries that are still reading them.
-GRACE_WRITES = 3
+LABEL_COLUMN = "write_label"
+
+_QUARANTINED = "_quarantine/_rejected=true"
+# What Spark calls the partition of nulls.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class RowCountError(RuntimeError):
     """Rows were lost or repeated on their way into a table."""
 
 
+class Tally(NamedTuple):
+    """How many rows some writes took in, and by how many the table grew; None where unknown."""
+
+    input_rows: int | None = None
+    added_rows: int | None = None
+
+
 class StoredTable(ABC):
-    """What all tables share. Subclasses decide which of the written folders are still current."""
+    """What all tables share: generations, labelled writes and checkpoints."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.schema = schema
         self._folders = Folders(spark, path)
         self._draft: str | None = None
-        if not self._last_generation():
+        if not self._generations():
             self._folders.make(self._generation(0))
 
     @abstractmethod
@@ -55,28 +68,41 @@ class StoredTable(ABC):
     def write(self, rows: DataFrame, label: str | None = None) -> None:
         """Store ``rows``, matching columns by name, unless ``label`` has been written already."""
         label = label or uuid.uuid4().hex
-        if not re.fullmatch(r"[\w.-]+", label):
-            raise ValueError(f"{label!r} cannot be part of a folder name")
-        if self.has_written(label):
-            return
-        previous = self._last_batch()
-        number = _number_of(previous) + 1 if previous else 0
-        with self._folders.publish(f"{self.home}/batch-{number:010d}-{label}") as draft:
-            self._write_files(rows, draft)
-        self._after_change()
+        if not self.has_written(label):
+            self._publish(rows, label)
 
     def has_written(self, label: str) -> bool:
-        """Whether there is a write under ``label``, which may hold wildcards."""
-        return self._last_batch(label) is not None
+        """Whether there is a write under ``label``."""
+        return self._folders.exists(self._batch(label))
+
+    def count_written(self, series: str) -> int:
+        """How many of the labels ``<series>-0``, ``<series>-1`` and so on have been written."""
+
+        def is_free(number: int) -> bool:
+            return not self.has_written(f"{series}-{number}")
+
+        bound = 0
+        while not is_free(bound):
+            bound = 2 * bound + 1
+        return bisect_left(range(bound), True, key=is_free)
 
     def labels(self) -> list[str]:
-        """The labels of all writes, oldest first."""
-        return [batch.rsplit("/", 1)[1].split("-", 2)[2] for batch in self._batches()]
+        """The labels of all writes. This does list them all."""
+        batches = self._folders.glob(f"{self.home}/{LABEL_COLUMN}=*")
+        return [batch.rsplit("=", 1)[1] for batch in batches]
+
+    def tally(self, labels: Sequence[str]) -> Tally:
+        """What the writes under ``labels`` came to, as far as their files can tell."""
+        return Tally()
+
+    def superseded(self) -> list[str]:
+        """The folders that no longer hold current rows, for the operator's retention rules."""
+        return self._generations()[:-1]
 
     @property
     def home(self) -> str:
         """The folder of the current generation."""
-        return self._draft or self._last_generation()
+        return self._draft or self._generations()[-1]
 
     def checkpoint(self, task: str) -> str:
         """Where ``task`` keeps its progress: with the rows, so that the two are reset together."""
@@ -85,172 +111,182 @@ class StoredTable(ABC):
     @contextmanager
     def rebuild(self) -> Iterator[Self]:
         """Yield an empty twin of the table, which takes its place if the block succeeds."""
-        with self._folders.publish(self._generation(_number_of(self.home) + 1)) as draft:
+        with self._folders.publish(self._next_generation()) as draft:
             twin = copy.copy(self)
             twin._draft = draft
             yield twin
-        self._after_change()
+        self._after_replacing()
 
     def reset(self) -> None:
         """Start again without rows or checkpoints."""
-        self._folders.make(self._generation(_number_of(self.home) + 1))
-        self._after_change()
+        self._folders.make(self._next_generation())
+        self._after_replacing()
 
     @abstractmethod
-    def _write_files(self, rows: DataFrame, folder: str) -> None:
-        """Write one batch into its draft ``folder``."""
+    def _publish(self, rows: DataFrame, label: str) -> None:
+        """Write ``rows``. They must become current by the rename that makes the label's folder."""
 
-    def _after_change(self) -> None:
-        """Called whenever other rows have become current."""
+    def _after_replacing(self) -> None:
+        """Called when the current rows have come to lie in another folder."""
 
     def _conformed(self, rows: DataFrame, *extras: str) -> DataFrame:
         return rows.selectExpr(*_typed(self.schema), *extras)
 
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return self.spark.sql(f"SELECT {', '.join(_typed(schema, 'NULL'))} WHERE false")
         return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
-    def _batches(self, label: str = "*", subfolder: str = "") -> list[str]:
-        return self._folders.glob(self._batch_pattern(label) + subfolder)
-
-    def _last_batch(self, label: str = "*") -> str | None:
-        return self._folders.last(self._batch_pattern(label))
+    def _batch(self, label: str) -> str:
+        if not re.fullmatch(r"[\w.-]+", label):
+            raise ValueError(f"{label!r} cannot be part of a folder name")
+        return f"{self.home}/{LABEL_COLUMN}={label}"
 
-    def _batch_pattern(self, label: str) -> str:
-        return f"{self.home}/batch-{'?' * 10}-{label}"
+    def _in_batches(self, subfolder: str, labels: Sequence[str] | None = None) -> list[str]:
+        """The ``subfolder`` of those writes, by default of all, that have one."""
+        if labels is None:
+            return self._folders.glob(f"{self.home}/{LABEL_COLUMN}=*/{subfolder}")
+        paths = (f"{self._batch(label)}/{subfolder}" for label in labels)
+        return list(filter(self._folders.exists, paths))
 
-    def _last_generation(self) -> str | None:
-        return self._folders.last(f"{self._folders.root}/generation-*")
+    def _generations(self) -> list[str]:
+        return self._folders.glob(f"{self._folders.root}/generation-*")
 
     def _generation(self, number: int) -> str:
         return f"{self._folders.root}/generation-{number:06d}"
 
+    def _next_generation(self) -> str:
+        return self._generation(int(self.home.rsplit("-", 1)[1]) + 1)
+
 
 class CatalogTable(StoredTable):
-    """A table with a quarantine, whose current rows lie under one folder that SQL can name."""
+    """A table that SQL can name, and whose rows can be accounted for."""
 
     _catalog_name: str | None = None
 
-    def read(self) -> DataFrame:
-        return self._scan([self._location()], self.schema)
-
-    def rejects(self) -> DataFrame:
-        """The quarantined records, each with its reason and with its load stamp if it has one."""
-        stamp = StructType([field for field in self.schema if field.name in LOAD_STAMP.names])
-        folders = self._batches(subfolder="/_quarantine/_rejected=true")
-        stored = self._scan(folders, schema_of(stamp, **{REJECT_COLUMN: REJECT}))
-        return stored.select(*stamp.names, f"{REJECT_COLUMN}.*")
+    def rejects(self, role: str | None) -> DataFrame:
+        """The quarantined records with their reasons. Raw text cannot be masked: admins only."""
+        if not is_admin(role):
+            raise PermissionError(f"the role {role!r} may not read rejected records")
+        return self._rejects()
 
     def expect_rows(self, expected: int) -> None:
         """Fail unless the stored and the quarantined rows add up to ``expected``."""
-        found = self.read().select().union(self.rejects().select()).count()
+        found = self.read().select().union(self._rejects().select()).count()
         if found != expected:
             raise RowCountError(f"{self._folders.root} accounts for {found} rows of {expected}")
 
     def register(self, name: str) -> None:
         """Make this the external catalog table ``name``, which follows this object's writes."""
-        self.spark.sql(f"""
-            CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}) USING parquet
-            OPTIONS (recursiveFileLookup 'true') LOCATION {literal(self._location())}
-        """)
         self._catalog_name = name
-        self._after_change()
+        self._after_replacing()
 
     @abstractmethod
-    def _location(self) -> str:
-        """The folder that holds the current rows."""
+    def _define(self, name: str) -> None:
+        """Create the catalog table, or point it at the current rows."""
 
-    def _after_change(self) -> None:
+    def _after_replacing(self) -> None:
         if self._catalog_name and not self._draft:
-            location = literal(self._location())
-            self.spark.sql(f"ALTER TABLE {self._catalog_name} SET LOCATION {location}")
-
-    def _write_files(self, rows: DataFrame, folder: str) -> None:
-        if REJECT_COLUMN not in rows.columns:
-            self._conformed(rows).write.parquet(f"{folder}/rows")
-            return
-        # One pass writes both kinds of row; the accepted ones then move out of the quarantine.
-        marked = self._conformed(rows, REJECT_COLUMN, f"{REJECT_COLUMN} IS NOT NULL AS _rejected")
-        marked.write.partitionBy("_rejected").parquet(f"{folder}/_quarantine")
-        for accepted in self._folders.glob(f"{folder}/_quarantine/_rejected=false"):
-            self._folders.rename(accepted, f"{folder}/rows")
-
+            self._define(self._catalog_name)
 
-class AppendTable(CatalogTable):
-    """A table to which each write adds rows."""
-
-    def read_batches(self, *labels: str) -> DataFrame:
-        """The rows that were written under ``labels``."""
-        return self._scan([path for label in labels for path in self._batches(label)], self.schema)
-
-    def stream(self) -> DataFrame:
-        """The table from its first row on, as a stream of its appends."""
-        reader = self.spark.readStream.schema(self.schema).options(**FILE_STREAM_OPTIONS)
-        return reader.parquet(self.home, recursiveFileLookup=True)
+    def _rejects(self) -> DataFrame:
+        return self._quarantined()
 
-    def _location(self) -> str:
-        return self.home
-
-
-class SnapshotTable(CatalogTable):
-    """A table that each write replaces as a whole. The new rows may be computed from the old."""
-
-    def _location(self) -> str:
-        return self._last_batch() or self.home
+    def _quarantined(self, labels: Sequence[str] | None = None) -> DataFrame:
+        stamp = StructType([field for field in self.schema if field.name in LOAD_STAMP.names])
+        schema = schema_of(stamp, **{REJECT_COLUMN: REJECT})
+        stored = self._scan(self._in_batches(_QUARANTINED, labels), schema)
+        return stored.select(*stamp.names, f"{REJECT_COLUMN}.*")
 
-    def _after_change(self) -> None:
-        super()._after_change()
-        for replaced in self._batches(subfolder="/rows")[: -1 - GRACE_WRITES]:
-            self._folders.discard(replaced)
 
+class AppendTable(CatalogTable):
+    """A table to which each write adds rows. Those with the reject struct set are quarantined.
 
-class DatedLog(StoredTable):
-    """A table to which each write adds rows, filed by the SQL date expression ``day``."""
+    ``date_column`` partitions the rows, so that a query for some dates opens only their files.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, day: str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, date_column: str | None = None
+    ):
         super().__init__(spark, path, schema)
-        self._day = f"coalesce(CAST({day} AS STRING), 'undated') AS _day"
+        self._dates = [date_column] if date_column else []
+        self._stored = schema_of(
+            StructType([field for field in schema if field.name != date_column]),
+            **{LABEL_COLUMN: StringType()},
+            **{name: schema[name].dataType for name in self._dates},
+        )
 
     def read(self) -> DataFrame:
-        return self._read_days(self._folders_by_day())
-
-    def same_days_as(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the days on which ``rows`` fall. Other days' files stay unopened."""
-        # One row per date: the calendar bounds what is collected.
-        days = rows.selectExpr(self._day).distinct().collect() if self.has_written("*") else []
-        any_of_them = "{" + ",".join(day for (day,) in days) + "}"
-        return self._read_days(self._folders_by_day(any_of_them) if days else {})
+        return self._conformed(self.spark.read.schema(self._stored).parquet(self.home))
 
-    def _read_days(self, days: dict[str, list[str]]) -> DataFrame:
-        return self._scan([folder for folders in days.values() for folder in folders], self.schema)
-
-    def _folders_by_day(self, pattern: str = "*") -> dict[str, list[str]]:
-        days = defaultdict(list)
-        for folder in self._batches(subfolder=f"/_day={pattern}"):
-            days[folder.rsplit("=", 1)[1]].append(folder)
-        return days
-
-    def _write_files(self, rows: DataFrame, folder: str) -> None:
-        # Rebalancing gathers a quiet day into one file and splits a busy day over many tasks.
-        by_day = self._conformed(rows, self._day).hint("rebalance", "_day")
-        by_day.write.mode("append").partitionBy("_day").parquet(folder)
-
-
-class DatedTable(DatedLog):
-    """A table filed by day, in which each write replaces the days it has rows for."""
+    def read_batches(self, *labels: str) -> DataFrame:
+        """The rows that were written under ``labels``."""
+        if not (folders := self._in_batches("", labels)):
+            return self._scan([], self.schema)
+        reader = self.spark.read.schema(self._stored).option("basePath", self.home)
+        return self._conformed(reader.parquet(*folders))
 
-    def _read_days(self, days: dict[str, list[str]]) -> DataFrame:
-        return self._scan([folders[-1] for folders in days.values()], self.schema)
+    def stream(self) -> DataFrame:
+        """The table from its first row on, as a stream of its appends."""
+        reader = self.spark.readStream.schema(self._stored).options(**FILE_STREAM_OPTIONS)
+        return self._conformed(reader.parquet(self.home))
 
-    def _after_change(self) -> None:
-        for versions in self._folders_by_day().values():
-            for replaced in versions[: -1 - GRACE_WRITES]:
-                self._folders.discard(replaced)
+    def tally(self, labels: Sequence[str]) -> Tally:
+        # No column is selected, so only the files' footers are read.
+        added = self.read_batches(*labels).selectExpr("true AS is_added")
+        rejected = self._quarantined(labels).selectExpr("false")
+        return Tally(*added.union(rejected).agg(F.count("*"), F.count_if("is_added")).first())
 
+    def _publish(self, rows: DataFrame, label: str) -> None:
+        with self._folders.publish(self._batch(label)) as draft:
+            self._write_files(rows, draft)
+        if self._catalog_name and not self._draft and (partitions := self._partitions(label)):
+            self.spark.sql(f"ALTER TABLE {self._catalog_name} ADD IF NOT EXISTS {partitions}")
 
-def _number_of(folder: str) -> int:
-    return int(folder.rsplit("/", 1)[1].split("-")[1])
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        has_rejects = REJECT_COLUMN in rows.columns
+        marks = [REJECT_COLUMN, f"{REJECT_COLUMN} IS NOT NULL AS _rejected"] * has_rejects
+        rows = self._conformed(rows, *marks)
+        for name in self._dates:
+            if has_rejects:
+                rows = rows.withColumn(name, F.expr(f"if(_rejected, NULL, {name})"))
+            # Rebalancing gathers a quiet day into one file and splits a busy day over many tasks.
+            rows = rows.hint("rebalance", name)
+        if not has_rejects:
+            rows.write.mode("append").partitionBy(self._dates).parquet(folder)
+            return
+        # One pass writes both kinds of row. The accepted ones then change places with the rest.
+        rows.write.mode("append").partitionBy("_rejected", *self._dates).parquet(folder)
+        self._folders.make(f"{folder}/_rejected=false")
+        self._folders.rename(folder, f"{folder}-rest")
+        self._folders.rename(f"{folder}-rest/_rejected=false", folder)
+        self._folders.rename(f"{folder}-rest", f"{folder}/_quarantine")
+
+    def _partitions(self, label: str) -> str:
+        """The SQL clauses that name the partitions of one write."""
+        own = f"{LABEL_COLUMN} = {literal(label)}"
+        if not self._dates:
+            return f"PARTITION ({own})"
+        (name,) = self._dates
+        folders = self._folders.glob(f"{self._batch(label)}/{name}=*")
+        days = (folder.rsplit("=", 1)[1] for folder in folders)
+        values = ("NULL" if day == _NULL_PARTITION else literal(day) for day in days)
+        return " ".join(f"PARTITION ({own}, {name} = {value})" for value in values)
+
+    def _define(self, name: str) -> None:
+        catalog, home = self.spark.catalog, self.home
+        known = catalog.getTable(name) if catalog.tableExists(name) else None
+        if known and known.description != home:
+            if known.tableType != "EXTERNAL":
+                raise ValueError(f"{name} exists, and is not an external table")
+            # A moved entry would keep its partitions. Dropping an external one keeps the files.
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(f"""
+            CREATE TABLE IF NOT EXISTS {name} ({self._stored.toDDL()}) USING parquet
+            PARTITIONED BY ({", ".join([LABEL_COLUMN, *self._dates])})
+            LOCATION {literal(home)} COMMENT {literal(home)}
+        """)
+        self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
 def _typed(schema: StructType, value: str | None = None) -> list[str]:

@@ -67,11 +67,6 @@ class Folders:
         matches = self._fs.globStatus(self._path(pattern)) or []
         return [match.getPath().toString() for match in matches]
 
-    def last(self, pattern: str) -> str | None:
-        """The last path of :meth:`glob`, without fetching the others."""
-        matches = self._fs.globStatus(self._path(pattern))
-        return matches[-1].getPath().toString() if matches else None
-
     def make(self, path: str) -> None:
         """Create a folder and its parents, unless it exists."""
         self._fs.mkdirs(self._path(path))
@@ -90,11 +85,18 @@ class Folders:
 
     def rename(self, source: str, target: str) -> None:
         """Rename a folder. Hadoop would move it into an existing ``target``; this refuses."""
-        if self._fs.exists(self._path(target)):
+        if self.exists(target):
             raise FileExistsError(target)
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def move(self, source: str, target: str) -> None:
+        """Rename into a folder that may not exist yet. What this object published stays its own."""
+        self.make(target.rsplit("/", 1)[0])
+        self.rename(source, target)
+        if self._is_own(source):
+            self._published.add(target)
+
     @contextmanager
     def publish(self, path: str) -> Iterator[str]:
         """Yield a hidden draft folder, which becomes ``path`` in one rename if all goes well."""
@@ -110,5 +112,8 @@ class Folders:
 
     def discard(self, path: str) -> None:
         """Remove ``path`` if this object published it or its parent. Anything else is kept."""
-        if path in self._published or path.rsplit("/", 1)[0] in self._published:
+        if self._is_own(path):
             self._fs.delete(self._path(path), True)
+
+    def _is_own(self, path: str) -> bool:
+        return path in self._published or path.rsplit("/", 1)[0] in self._published

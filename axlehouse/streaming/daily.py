@@ -2,7 +2,8 @@
 
 No reading may be dropped for being late, which rules out a watermark, and without one Spark's
 state store would never let go of a day. The running totals are kept in tables filed by date
-instead. A batch reads and rewrites only the dates that it touches.
+instead. A batch adds up only the vehicle-days that it touches. The other rows of those dates
+are copied as they are, and other dates are left alone.
 """
 
 from collections.abc import Callable
@@ -14,14 +15,16 @@ from pyspark.sql.types import DataType, DateType, DoubleType, LongType, StringTy
 
 from axlehouse.functions.alert_rules import DEFAULT_RULES, AlertRules
 from axlehouse.functions.clock import event_date
+from axlehouse.operators.joins import matching, split_by_keys
 from axlehouse.plans.driving import placed_readings
 from axlehouse.plans.reporting import SENSOR_EXTREMES
 from axlehouse.plans.vehicles import current_attributes
 from axlehouse.schemas import READING, schema_of
 from axlehouse.sources.datasets import read_table, stream_table
-from axlehouse.sources.tables import AppendTable, DatedTable
+from axlehouse.sources.tables import AppendTable
 from axlehouse.sources.telemetry import type_documents
-from axlehouse.storage import cached, new_work_folder
+from axlehouse.sources.versioned import DatedTable
+from axlehouse.storage import cached, checkpointed, new_work_folder
 from axlehouse.streaming.tasks import RunLog, Task
 
 VEHICLE_DAY = schema_of(vehicle_id=StringType(), event_date=DateType())
@@ -76,27 +79,25 @@ class DailyFact(DatedTable):
     ) -> None:
         """Add ``readings`` to their days, unless ``label`` has been added before.
 
-        Ahead of the write, ``on_change`` gets the old and the new rows of the touched dates.
+        Ahead of the write, ``on_change`` gets the old and the new rows of the touched vehicle-days.
         """
         if self.has_written(label):
             return
         added = readings.groupBy("vehicle_id", event_date()).agg(
-            *[total.of_readings.alias(total.name) for total in self._totals],
-            F.lit(True).alias("is_new"),
+            *[total.of_readings.alias(total.name) for total in self._totals]
         )
-        before = self.same_days_as(added)
-        last_write = F.when(F.bool_or("is_new"), label).otherwise(F.max("last_write"))
-        after = (
-            before.unionByName(added, allowMissingColumns=True)
-            .groupBy(*VEHICLE_DAY.names)
-            .agg(
-                *[total.combine(total.name).alias(total.name) for total in self._totals],
-                last_write.alias("last_write"),
+        with cached(added):
+            before, others = split_by_keys(self.same_days_as(added), added, VEHICLE_DAY.names)
+            after = (
+                before.drop("last_write")
+                .unionByName(added)
+                .groupBy(*VEHICLE_DAY.names)
+                .agg(*[total.combine(total.name).alias(total.name) for total in self._totals])
+                .withColumn("last_write", F.lit(label))
             )
-        )
-        if on_change:
-            on_change(before, after)
-        self.write(after, label)
+            if on_change:
+                on_change(before, after)
+            self.write(after.hint("rebalance", "event_date").unionByName(others), label)
 
     def report(self, *extras: Column) -> DataFrame:
         """The rows in the shape of the ``fct_telemetry_daily`` view."""
@@ -158,15 +159,19 @@ class AlertNotifier:
         self._rules = rules
 
     def task(self, readings: DataFrame, vehicles: DataFrame, log: RunLog | None = None) -> Task:
-        """Watch the stream ``readings``; ``vehicles`` gives each id's depot, make and model."""
+        """Watch the stream ``readings``.
+
+        ``vehicles`` gives each id's depot, make and model. It is computed once, by this call.
+        """
+        vehicles = checkpointed(vehicles)
 
         def add_evidence(batch: DataFrame, label: str) -> None:
             def notify(before: DataFrame, after: DataFrame) -> None:
-                new_alerts = self._alerts(after).subtract(self._alerts(before))
-                self.notifications.write(new_alerts.join(vehicles, "vehicle_id"), label)
+                with cached(self._alerts(after).subtract(self._alerts(before))) as new_alerts:
+                    alerting = matching(vehicles, new_alerts, ["vehicle_id"])
+                    self.notifications.write(new_alerts.join(alerting, "vehicle_id"), label)
 
-            with cached(batch):
-                self._evidence.add(batch, label, on_change=notify)
+            self._evidence.add(batch, label, on_change=notify)
 
         can_alert = f"{self._rules.is_hot} OR {self._rules.is_low_on_fuel} OR harsh_braking"
         evidence = placed_readings(readings).where(can_alert).select(*READING.names)

@@ -4,21 +4,25 @@ Like the daily results, they accept data however late it is, and so remember the
 filed by date rather than in a state store that could never be trimmed.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from axlehouse.functions.alert_rules import DEFAULT_RULES, AlertRules
-from axlehouse.functions.clock import event_date
-from axlehouse.operators.joins import join_nearby_days, lookup_join
+from axlehouse.functions.clock import event_date, time_slice
+from axlehouse.operators.joins import join_nearby_days, lookup_join, matching
 from axlehouse.plans.driving import placed_readings
 from axlehouse.schemas import schema_of
 from axlehouse.sources.datasets import stream_table
-from axlehouse.sources.tables import AppendTable, DatedLog
+from axlehouse.sources.tables import AppendTable
+from axlehouse.sources.versioned import DatedLog
 from axlehouse.storage import cached, new_work_folder
 from axlehouse.streaming.tasks import RunLog, Task
 
 _VEHICLE = schema_of(vehicle_id=T.StringType())
+_VEHICLE_DAY = ["vehicle_id", "day"]
 _BRAKING = schema_of(harsh_braking_events=T.LongType(), max_speed_kmph=T.DoubleType())
 _WINDOW = schema_of(window_start=T.TimestampNTZType(), window_end=T.TimestampNTZType())
 _ORDER = schema_of(
@@ -51,6 +55,7 @@ class BurstMonitor:
         self.feed = AppendTable(spark, f"{folder}/braking_bursts", BURST)
         self._steps = DatedLog(spark, f"{folder}/braking_steps", steps, day="to_date(step_start)")
         self._window = f"{window_minutes} minutes"
+        self._band = time_slice("step_start", timedelta(minutes=window_minutes))
         self._step = f"{step_minutes} minutes"
         self._rules = rules
 
@@ -71,7 +76,7 @@ class BurstMonitor:
         new_steps = brakings.groupBy("vehicle_id", step_start).agg(
             F.count("*").alias("harsh_braking_events"), F.max("speed_kmph").alias("max_speed_kmph")
         )
-        with cached(brakings):
+        with cached(new_steps):
             self.feed.write(self._changed_bursts(new_steps), label)
             self._steps.write(new_steps, label)
 
@@ -80,7 +85,14 @@ class BurstMonitor:
             explode(sequence(to_date(step_start - INTERVAL {self._window}),
                              to_date(step_start + INTERVAL {self._window}))) AS step_start
         """
-        old_steps = self._steps.same_days_as(new_steps.selectExpr(days_in_reach))
+        stored = self._steps.same_days_as(new_steps.selectExpr(days_in_reach))
+        # Steps that share a window lie in the same or in neighbouring bands of a window's length.
+        bands = F.explode(F.sequence(self._band - 1, self._band + 1))
+        old_steps = matching(
+            stored.withColumn("band", self._band),
+            new_steps.withColumn("band", bands),
+            ["vehicle_id", "band"],
+        )
         return (
             new_steps.withColumn("is_new", F.lit(True))
             .unionByName(old_steps, allowMissingColumns=True)
@@ -141,21 +153,22 @@ class RelapseMonitor:
 
     def _new_pairs(self, new: DataFrame) -> DataFrame:
         in_reach = F.sequence(F.date_sub("day", self._days), F.date_add("day", self._days))
-        old = self._seen.same_days_as(
-            new.select("day").distinct().select(F.explode(in_reach).alias("day"))
-        )
+        reach = new.select(_VEHICLE_DAY).distinct().withColumn("day", F.explode(in_reach))
+        old = matching(self._seen.same_days_as(reach), reach, _VEHICLE_DAY)
         seen = new.withColumn("is_new", F.lit(True)).unionByName(old, allowMissingColumns=True)
         heat = seen.where("event_ts IS NOT NULL").drop(*_ORDER.names)
         orders = seen.where("service_date IS NOT NULL").selectExpr(
             "vehicle_id", *_ORDER.names, "is_new AS is_new_order"
         )
-        # Orders are matched with hot days first. Few have one, so the join with readings is small.
-        hot_days = heat.groupBy("vehicle_id", "day").agg(F.bool_or("is_new").alias("has_new"))
+        # Service days meet hot days first, so no key is hot and few readings are joined.
+        hot_days = heat.groupBy(_VEHICLE_DAY).agg(F.bool_or("is_new").alias("has_new_heat"))
+        visit = ["vehicle_id", "service_date"]
+        visits = orders.groupBy(visit).agg(F.bool_or("is_new_order").alias("has_new_order"))
         matches = join_nearby_days(
-            orders, hot_days, "vehicle_id", "service_date", "day", range(1, self._days + 1)
-        ).where("is_new_order OR has_new")
+            visits, hot_days, "vehicle_id", "service_date", "day", range(1, self._days + 1)
+        ).where("has_new_order OR has_new_heat")
         return (
-            lookup_join(heat, matches, ["vehicle_id", "day"])
+            lookup_join(heat, lookup_join(orders, matches, visit), _VEHICLE_DAY)
             .where("is_new_order OR is_new")
             .withColumnRenamed("offset_days", "days_after")
         )

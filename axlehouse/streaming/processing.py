@@ -12,23 +12,43 @@ from axlehouse.storage import new_work_folder
 from axlehouse.streaming.tasks import RunLog, Task
 
 
-def telemetry_task(documents: DataFrame, readings: AppendTable, log: RunLog | None = None) -> Task:
+def reading_table(spark: SparkSession, path: str) -> AppendTable:
+    """The processed readings, partitioned by the day on which they were taken."""
+    return AppendTable(spark, path, DATED_READING, date_column="event_date")
+
+
+def telemetry_task(
+    documents: DataFrame,
+    readings: AppendTable,
+    log: RunLog | None = None,
+    name: str = "telemetry_task",
+) -> Task:
     """Type new documents and append them. One that does not convert is quarantined."""
 
     def append(batch: DataFrame, label: str) -> None:
         readings.write(with_event_date(type_documents(batch)), label)
 
-    return Task("telemetry_task", documents.select("data"), readings, append, log)
+    return Task(name, documents.select("data"), readings, append, log)
 
 
-def maintenance_task(landed: DataFrame, orders: AppendTable, log: RunLog | None = None) -> Task:
+def maintenance_task(
+    landed: DataFrame,
+    orders: AppendTable,
+    log: RunLog | None = None,
+    name: str = "maintenance_task",
+) -> Task:
     """Append new work orders as they are, repeats and corrections included."""
-    return Task("maintenance_task", landed.select(*orders.schema.names), orders, orders.write, log)
+    return Task(name, landed.select(*orders.schema.names), orders, orders.write, log)
 
 
-def vehicles_task(landed: DataFrame, vehicles: VehicleTable, log: RunLog | None = None) -> Task:
+def vehicles_task(
+    landed: DataFrame,
+    vehicles: VehicleTable,
+    log: RunLog | None = None,
+    name: str = "vehicles_task",
+) -> Task:
     """Upsert new vehicle rows into the table of current vehicles."""
-    return Task("vehicles_task", landed, vehicles, vehicles.merge, log)
+    return Task(name, landed, vehicles, vehicles.merge, log)
 
 
 def backfill(documents: DataFrame, readings: AppendTable) -> None:
@@ -45,7 +65,7 @@ def backfill(documents: DataFrame, readings: AppendTable) -> None:
 def telemetry_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the processed readings from all landed documents, and return them."""
     output = output or new_work_folder(spark, "backfill")
-    readings = AppendTable(spark, f"{output}/telemetry_processed", DATED_READING)
+    readings = reading_table(spark, f"{output}/telemetry_processed")
     backfill(stream_table(spark, data_dir, "telemetry_raw"), readings)
     return readings.read().select(*READING.names)
 
@@ -55,7 +75,7 @@ def stream_process_telemetry(
 ) -> DataFrame:
     """Process the documents that landed since the last run; return all processed readings."""
     output = output or new_work_folder(spark, "processing")
-    readings = AppendTable(spark, f"{output}/telemetry_processed", DATED_READING)
+    readings = reading_table(spark, f"{output}/telemetry_processed")
     log = RunLog(spark, f"{output}/task_runs")
     telemetry_task(stream_table(spark, data_dir, "telemetry_raw"), readings, log).run()
     return readings.read().select(*READING.names)

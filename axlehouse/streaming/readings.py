@@ -1,15 +1,18 @@
 """Live tables of the readings themselves: without copies, and the latest of each vehicle."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, TimestampNTZType
+from pyspark.sql.types import DoubleType, LongType, StringType, TimestampNTZType
 
+from axlehouse.functions.clock import time_slice
 from axlehouse.functions.geo import has_fix
-from axlehouse.operators.versions import latest_per_key
+from axlehouse.operators.joins import matching, split_by_keys
 from axlehouse.schemas import WIDE_READING, schema_of
 from axlehouse.sources.datasets import stream_table
-from axlehouse.sources.tables import DatedLog, SnapshotTable
-from axlehouse.storage import new_work_folder
+from axlehouse.sources.versioned import DatedLog, SnapshotTable
+from axlehouse.storage import cached, checkpointed, new_work_folder
 from axlehouse.streaming.tasks import RunLog, Task
 
 LAST_KNOWN_STATE = schema_of(
@@ -23,17 +26,40 @@ LAST_KNOWN_STATE = schema_of(
 )
 
 
+def unique_readings(spark: SparkSession, path: str) -> DatedLog:
+    """The table of distinct readings: filed by day, and sorted by ``event_hour`` within a file."""
+    schema = schema_of(WIDE_READING, event_hour=LongType())
+    return DatedLog(spark, path, schema, day="to_date(event_ts)", order=["event_hour"])
+
+
+def unseen(readings: DataFrame, unique: DatedLog) -> DataFrame:
+    """The distinct ``readings`` that are not in ``unique`` yet.
+
+    A copy has the vehicle and time of its original. So only the stored hours in which the readings
+    fall are read, and only the rows with one of their vehicles and times are compared.
+    """
+    stored = unique.same_days_as(readings)
+    if stored.isEmpty():
+        return readings.distinct()
+    # One row per hour: the calendar bounds what is collected.
+    hours = [hour for (hour,) in readings.select("event_hour").dropna().distinct().collect()]
+    stored = stored.where(F.col("event_hour").isin(hours) | F.isnull("event_hour"))
+    return readings.distinct().subtract(matching(stored, readings, ["vehicle_id", "event_ts"]))
+
+
 def dedupe_task(readings: DataFrame, unique: DatedLog, log: RunLog | None = None) -> Task:
-    """Append each reading when it is first seen, however much later its copies come.
+    """Append each reading to :func:`unique_readings` when it is first seen.
 
-    ``dropDuplicates`` would need every reading ever seen in the state store. A copy has the same
-    date as its original, so each batch is checked against the stored rows of its own dates.
+    Copies may come at any time, so ``dropDuplicates`` would need every reading in the state store.
     """
 
     def append_unseen(batch: DataFrame, label: str) -> None:
-        unique.write(batch.distinct().subtract(unique.same_days_as(batch)), label)
+        with cached(batch):
+            unique.write(unseen(batch, unique), label)
 
-    return Task("dedupe_task", readings.select(*unique.schema.names), unique, append_unseen, log)
+    hour = time_slice("event_ts", timedelta(hours=1)).alias("event_hour")
+    source = readings.select(*WIDE_READING.names, hour)
+    return Task("dedupe_task", source, unique, append_unseen, log)
 
 
 def stream_dedupe_readings(
@@ -41,9 +67,9 @@ def stream_dedupe_readings(
 ) -> DataFrame:
     """Drop the readings that were delivered more than once; return all distinct readings."""
     output = output or new_work_folder(spark, "dedupe")
-    unique = DatedLog(spark, f"{output}/unique_readings", WIDE_READING, day="to_date(event_ts)")
+    unique = unique_readings(spark, f"{output}/unique_readings")
     dedupe_task(stream_table(spark, data_dir, "telemetry"), unique).run()
-    return unique.read()
+    return unique.read().select(*WIDE_READING.names)
 
 
 def last_known_state(readings: DataFrame) -> DataFrame:
@@ -69,14 +95,10 @@ def state_task(readings: DataFrame, states: SnapshotTable, log: RunLog | None =
     """Keep ``states`` current. Spark's state store holds one small row per vehicle."""
 
     def replace_changed(changed: DataFrame, label: str) -> None:
-        if states.has_written(label):
-            # Spark commits its state as the batch is read, so even a repeated batch must be read.
-            changed.count()
-            return
-        old = states.read().withColumn("is_new", F.lit(False))
-        both = old.unionByName(changed.withColumn("is_new", F.lit(True)))
-        key, *values = states.schema.names
-        states.write(latest_per_key(both, [key], ["is_new"], values), label)
+        # Spark commits its state as the batch is read, so it is read once, even if it is a repeat.
+        changed = checkpointed(changed)
+        _, unchanged = split_by_keys(states.read(), changed, ["vehicle_id"])
+        states.write(unchanged.unionByName(changed), label)
 
     return Task("state_task", last_known_state(readings), states, replace_changed, log)
 

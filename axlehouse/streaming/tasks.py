@@ -1,44 +1,80 @@
 """Tasks: checkpointed jobs that feed the new rows of a stream into a stored table."""
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.types import LongType, StringType
 
-from axlehouse.schemas import TASK_RUN
-from axlehouse.sources.tables import StoredTable
+from axlehouse.functions.clock import wall_clock
+from axlehouse.schemas import TASK_RUN, schema_of
+from axlehouse.sources.tables import AppendTable, StoredTable, Tally
 from axlehouse.storage import Folders
 
 DEFAULT_INTERVAL = "5 minutes"
 
+# ``batches`` tells how many batches from the task's ``checkpoint`` the log has accounted for.
+_LOGGED_RUN = schema_of(
+    TASK_RUN, added_rows=LongType(), checkpoint=StringType(), batches=LongType()
+)
+
 
 class RunLog:
-    """A Parquet table with one row for each time that a task had rows to work on."""
+    """One row for every run of every task, so that an idle task can be told from a dead one.
+
+    ``batch_id`` counts a task's runs from 1, and a retry is a new run. A run's rows are counted
+    from the files that it wrote. Rows that were written but never logged, as after a crash, count
+    for the next successful run, so every row counts exactly once.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
+        self._locks: dict[str, Lock] = defaultdict(Lock)
         Folders(spark, path).make(path)
 
-    def record(
-        self, task: str, batch_id: int, started: datetime, state: str, rows: int | None = None
-    ) -> None:
-        """Log a run that has just ended."""
-        values = [task, batch_id, started, datetime.now(UTC), state, rows]
-        entry = [
-            F.lit(value).cast(field.dataType).alias(field.name)
-            for value, field in zip(values, TASK_RUN, strict=True)
-        ]
-        # Tasks run at the same time, and appends are only safe from one writer per folder.
-        row = self._spark.range(1, numPartitions=1).select(*entry)
-        row.write.mode("append").parquet(f"{self._path}/{task}")
-
     def read(self) -> DataFrame:
-        """The runs of all tasks. A batch that was repeated after a crash is ``SKIPPED``."""
-        return self._spark.read.schema(TASK_RUN).parquet(self._path, recursiveFileLookup=True)
+        """The runs of all tasks. The row counts are 0 for an idle run and null for a failed one."""
+        runs = self._spark.read.schema(_LOGGED_RUN).parquet(self._path, recursiveFileLookup=True)
+        return runs.select(*TASK_RUN.names, "added_rows")
+
+    @contextmanager
+    def running(self, task: "Task", scheduled: datetime | None = None) -> Iterator[None]:
+        """Log the block as one run of ``task``, whether it succeeds or fails."""
+        scheduled = scheduled or datetime.now(UTC)
+        try:
+            yield
+        except Exception:
+            self.record(task, scheduled, succeeded=False)
+            raise
+        self.record(task, scheduled, succeeded=True)
+
+    def record(self, task: "Task", scheduled: datetime, succeeded: bool) -> None:
+        """Log a run that has just ended."""
+        with self._locks[task.name]:
+            runs = AppendTable(self._spark, f"{self._path}/{task.name}", _LOGGED_RUN)
+            earlier = runs.count_written("run")
+            last = runs.read_batches(f"run-{earlier - 1}").first() if earlier else None
+            checkpoint = task.target.checkpoint(task.name)
+            logged = last.batches if last and last.checkpoint == checkpoint else 0
+
+            state, batches, tally = "FAILED", logged, Tally()
+            if succeeded:
+                state, batches = "SUCCEEDED", task.target.count_written(task.name)
+                labels = [task.label(batch) for batch in range(logged, batches)]
+                tally = task.target.tally(labels) if labels else Tally(0, 0)
+            start = scheduled if scheduled.tzinfo else wall_clock(scheduled)
+            values = [task.name, earlier + 1, start, datetime.now(UTC), state, *tally]
+            row = self._spark.range(1, numPartitions=1).select(
+                *map(F.lit, [*values, checkpoint, batches])
+            )
+            runs.write(row.toDF(*_LOGGED_RUN.names), f"run-{earlier}")
 
 
 @dataclass(frozen=True)
@@ -57,20 +93,37 @@ class Task:
     log: RunLog | None = None
 
     def start(self, every: str = DEFAULT_INTERVAL) -> StreamingQuery:
-        """Run on a schedule until the returned query is stopped."""
-        return self._start(processingTime=every)
-
-    def run(self) -> None:
-        """Consume what has arrived since the last run, and return."""
-        self._start(availableNow=True).awaitTermination()
-
-    def _start(self, **trigger: str | bool) -> StreamingQuery:
+        """Run on a schedule until the returned query is stopped.
+
+        Spark reports idle triggers at most every ten seconds, so faster ones are not all logged.
+        """
+        query = self._start(self._logged, processingTime=every)
+        if self.log:
+            self.source.sparkSession.streams.addListener(_IdleRuns(self, query.runId))
+        return query
+
+    def run(self, scheduled: datetime | None = None) -> None:
+        """Consume what has arrived since the last run, and return. ``scheduled`` is for the log."""
+        with self._logged(scheduled):
+            self._start(nullcontext, availableNow=True).awaitTermination()
+
+    def label(self, batch_id: int) -> str:
+        """The label under which a batch is written."""
+        return f"{self.name}-{batch_id}"
+
+    def _logged(self, scheduled: datetime | None = None) -> AbstractContextManager:
+        return self.log.running(self, scheduled) if self.log else nullcontext()
+
+    def _start(
+        self, around_batch: Callable[[], AbstractContextManager], **trigger: str | bool
+    ) -> StreamingQuery:
         checkpoint = self.target.checkpoint(self.name)
 
         def consume(batch: DataFrame, batch_id: int) -> None:
-            if self.target.checkpoint(self.name) != checkpoint:
-                raise RuntimeError(f"the table of {self.name} was rebuilt; start the task again")
-            self._consume(batch, batch_id)
+            with around_batch():
+                if self.target.checkpoint(self.name) != checkpoint:
+                    raise RuntimeError(f"the table of {self.name} was rebuilt; start the task anew")
+                self.step(batch, self.label(batch_id))
 
         return (
             self.source.writeStream.foreachBatch(consume)
@@ -80,19 +133,24 @@ class Task:
             .start()
         )
 
-    def _consume(self, batch: DataFrame, batch_id: int) -> None:
-        label = f"{self.name}-{batch_id}"
-        if self.log is None:
-            self.step(batch, label)
-            return
-        started = datetime.now(UTC)
-        if self.target.has_written(label):
-            self.log.record(self.name, batch_id, started, "SKIPPED")
-            return
-        try:
-            rows = batch.count()
-            self.step(batch, label)
-        except Exception:
-            self.log.record(self.name, batch_id, started, "FAILED")
-            raise
-        self.log.record(self.name, batch_id, started, "SUCCEEDED", rows)
+
+class _IdleRuns(StreamingQueryListener):
+    """Logs the triggers of one query that found nothing, for which Spark runs no batch."""
+
+    def __init__(self, task: Task, run_id: str):
+        self._task = task
+        self._run_id = run_id
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        if str(event.runId) == self._run_id:
+            self._task.log.record(self._task, datetime.fromisoformat(event.timestamp), True)
+
+    def onQueryTerminated(self, event) -> None:
+        if str(event.runId) == self._run_id:
+            self._task.source.sparkSession.streams.removeListener(self)

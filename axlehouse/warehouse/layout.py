@@ -19,7 +19,13 @@ from axlehouse.session import side_by_side
 from axlehouse.sources.datasets import read_table, stream_table
 from axlehouse.sources.landing import FEEDS, LandingTable
 from axlehouse.sources.tables import AppendTable, CatalogTable
-from axlehouse.streaming.processing import backfill, maintenance_task, telemetry_task, vehicles_task
+from axlehouse.streaming.processing import (
+    backfill,
+    maintenance_task,
+    reading_table,
+    telemetry_task,
+    vehicles_task,
+)
 from axlehouse.streaming.tasks import RunLog, Task
 
 # The tables whose history the views read where it lies, with the columns that both parts have.
@@ -48,7 +54,7 @@ class Warehouse:
             feed.target: LandingTable(spark, f"{root}/{feed.target}", feed) for feed in FEEDS
         }
         self.vehicles = VehicleTable(spark, f"{root}/vehicles_processed")
-        self.readings = AppendTable(spark, f"{root}/telemetry_processed", DATED_READING)
+        self.readings = reading_table(spark, f"{root}/telemetry_processed")
         self.orders = AppendTable(spark, f"{root}/maintenance_processed", WORK_ORDER)
         self.snapshot = AppendTable(spark, f"{root}/telemetry", SNAPSHOT_READING)
         self.log = RunLog(spark, f"{root}/task_runs")

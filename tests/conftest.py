@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
             # A zone with daylight saving shows up any wall-clock time that is converted by mistake.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
+            # Keeps the totals current that tell how much a job has shuffled.
+            "spark.ui.liveUpdate.period": "0",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -31,6 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -35,6 +35,11 @@ def odd_fleet(seed: int = 7) -> dict[str, list[dict]]:
             for name in ("telemetry_batch.json", "x/telemetry_batch/2.json", "telemetry_batch.tmp")
             for line in staged(name, [_document(draw) for _ in range(200)], _load_time(draw))
         ],
+        "work_types": [
+            {"work_type": "Thermostat swap", "component": "cooling"},
+            {"work_type": "Caliper swap", "component": "brakes"},
+            {"work_type": "Periodic check", "component": None},
+        ],
         "task_runs": [
             {"task_name": task, "batch_id": n, "scheduled_time": _load_time(draw), "run_state": "X"}
             for task in ("b", "a", "B")

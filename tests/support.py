@@ -105,6 +105,14 @@ def physical_plan(rows) -> str:
     return printed.getvalue()
 
 
+def bytes_shuffled(spark) -> int:
+    """How many bytes all stages of the session have shuffled so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    executors = context.statusStore().executorList(True)
+    return executors.head().totalShuffleWrite()
+
+
 def _sort_key(row: tuple) -> list:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return [exact, [round(value, 6) for value in row if isinstance(value, float)]]

@@ -1,6 +1,8 @@
 """Lines and documents to typed rows. The broken input here is made up for the tests."""
 
 import json
+import random
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -9,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
+from axlehouse.plans.quality import key_profile
 from axlehouse.schemas import DOCUMENT, SNAPSHOT_READING
 from axlehouse.sources.formats import join_quoted_lines, parse_csv_lines, parse_json_lines
 from axlehouse.sources.telemetry import type_documents
@@ -110,12 +113,27 @@ def test_any_text_survives_csv(spark, records):
 
 def test_quoted_line_breaks_are_rejoined_within_their_own_file(spark):
     texts = ['1,"a\r', "", 'b"",","c', '"', "2,x", '3,"never closed', "4,y"]
-    far_apart = ['1,"stray', "2,x", "3,x", "4,x", '5,"stray']
-    lines = frame(spark, "csv_stage", staged("f", texts) + staged("g", far_apart))
+    strays = ['1,"stray', "2,x", "3,x", "4,x", '5,"stray', 'wrong,number","of', 'fields",,']
+    lines = frame(spark, "csv_stage", staged("f", texts) + staged("g", strays))
     expected = [("f", 1, "\n".join(texts[:4]))]
     expected += [("f", number, texts[number - 1]) for number in (5, 6, 7)]
-    expected += [("g", number, text) for number, text in enumerate(far_apart, start=1)]
-    assert_rows(join_quoted_lines(lines, max_lines=4).drop("arrived_at"), expected)
+    expected += [("g", number, text) for number, text in enumerate(strays, start=1)]
+    assert_rows(join_quoted_lines(lines, fields=3).drop("arrived_at"), expected)
+
+
+def test_lines_are_rejoined_as_a_reader_from_the_top_would(spark):
+    field = r'("([^"]|"")*"|[^,"\n]*)'
+    draw = random.Random(0)
+    texts = draw.choices('" " ," ", a,"b c" "," "" a"b" x x,y'.split(), k=1500)
+    expected, start = [], 0
+    while start < len(texts):
+        odd = [at for at in range(start, len(texts)) if texts[at].count('"') % 2][:2]
+        record = "\n".join(texts[start : odd[1] + 1]) if odd[:-1] == [start] else ""
+        record = record if re.fullmatch(f"{field},{field}", record) else texts[start]
+        expected.append((start + 1, record))
+        start += record.count("\n") + 1
+    joined = join_quoted_lines(frame(spark, "csv_stage", staged("f", texts)), fields=2)
+    assert_rows(joined, expected, "line_no", "line_text")
 
 
 NOT_JSON = ["{} {}", "{},{}", '{"a": 1} x', "{}]", "1,2]", "{'a': 1}", "{a: 1}", "[1,]"]
@@ -134,11 +152,35 @@ def test_a_document_is_exactly_one_value(spark):
     assert set(outcomes(type_documents(documents), ["rpm"])) == {"bad_json"}
 
 
+def test_size_does_not_decide_what_is_json(spark):
+    def document(extra: str) -> str:
+        return f'{{"vehicle_id": 100.0, {extra}, "rpm": "7"}}'
+
+    trace, deep = "x" * 21_000_000, "[" * 1000 + "]" * 1000
+    large = [f'"trace": "{trace}"', f'"n": {"9" * 1001}', f'"{"k" * 50_001}": 1']
+    large += [f'"a": {deep[3:-3]}']
+    broken = [f'"trace": "{trace[:60_000]}\\x"', f'"n": 0{"9" * 1001}', '"a": [' + "{}," * 2000]
+    texts = [*map(document, [*large, *broken, f'"a": {deep}']), f'{{"vehicle_id": "{trace}"}}']
+    refused = ["bad_json"] * 3 + ["too_deep"]
+
+    lines = parse_json_lines(frame(spark, "json_stage", staged("f.json", texts)), DOCUMENT)
+    landed = outcomes(lines.selectExpr("length(data) AS size", "_reject"), ["size"])
+    assert landed == [*[(len(text),) for text in texts[:4]], *refused, (len(texts[-1]),)]
+    documents = frame(spark, "telemetry_raw", [{"data": text} for text in texts])
+    typed = outcomes(type_documents(documents), ["vehicle_id", "rpm"])
+    assert typed == [*[("100.0", 7)] * 4, *refused, "too_long"]
+    profile = key_profile(documents).where("coalesce(json_key, 'rpm') IN ('rpm', 'trace')")
+    expected = [("rpm", "string", 4), ("trace", "string", 1)]
+    expected += [(None, "invalid", 3), (None, "too_deep", 1)]
+    assert_rows(profile, expected, "json_key", "json_type", "documents")
+
+
+ODD_IDS = [True, 100.0, 1e21, 1.50, {"b": 1.0, "a": "é"}, [2.0, None]]
 NUMBER = st.none() | st.integers(-(2**62), 2**62) | st.floats(-1e15, 1e15)
 DOCUMENTS = st.fixed_dictionaries(
     {},
     optional={
-        "vehicle_id": st.none() | st.text(max_size=5) | st.integers(0, 10**9) | st.booleans(),
+        "vehicle_id": st.none() | st.text(max_size=5) | NUMBER | st.sampled_from(ODD_IDS),
         "event_ts": st.sampled_from([None, "2025-01-01T10:00:00Z", "", 17]),
         "timestamp": st.sampled_from([None, "2025-01-02 10:00:00.5", "noon"]),
         "gps": st.sampled_from([None, "", [], {}, 3]) | st.fixed_dictionaries({"lat": NUMBER}),

@@ -2,17 +2,23 @@
 
 import gzip
 import os
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 from pyspark.sql.types import LongType, StringType
 
-from axlehouse.plans.loads import last_load_rejects, list_files, load_vehicle_files
+from axlehouse.plans.loads import (
+    last_load_rejects,
+    list_files,
+    load_vehicle_files,
+    recover_rejected_orders,
+)
 from axlehouse.schemas import schema_of
-from axlehouse.sources.landing import TELEMETRY_FEED, Feed, LandingTable
+from axlehouse.sources.landing import MAINTENANCE_FEED, TELEMETRY_FEED, Feed, LandingTable
 from axlehouse.sources.stages import FolderStage
 from axlehouse.streaming.pipes import pipe
-from tests.support import assert_rows, at, deliver, session_settings, staged
+from tests.support import assert_rows, at, day, deliver, session_settings, staged
 
 SALES = Feed("sales", "csv", ".*pos.*[.]csv", schema_of(id=LongType(), reason=StringType()))
 
@@ -61,7 +67,7 @@ def test_bad_lines_are_set_aside_and_counted(stage, stage_folder, sales):
     sales.load(stage)
     assert_rows(sales.read(), [(1, "a", 2), (1, "a", 6)], "id", "reason", "line_no")
     assert_rows(
-        sales.rejects(),
+        sales.rejects("accountadmin"),
         [(3, "bad_value", "id", "x,b"), (5, "bad_shape", None, "2"), (2, "bad_shape", None, "1;a")],
         *("line_no", "reason", "column_name", "record"),
     )
@@ -142,8 +148,45 @@ def test_a_clean_last_load_has_no_rejects(spark, tmp_path):
 
 @pytest.mark.parametrize("role", ["analyst", None])
 def test_rejected_records_are_for_the_admin_only(sales, role):
-    with pytest.raises(PermissionError):
-        sales.last_rejects(role)
+    for read in (sales.rejects, sales.last_rejects):
+        with pytest.raises(PermissionError):
+            read(role)
+
+
+def test_a_stray_quote_costs_only_its_own_line(spark, tmp_path, stage, stage_folder):
+    reasons = {n: f"part {n}" for n in range(103)} | {50: "two\nlines", 60: "\n" * 10_000}
+    lines = {n: f'{n},"{reason}"' for n, reason in reasons.items()}
+    lines |= {1: '1,12" hose', 101: '101,2"'}
+    (stage_folder / "pos1.csv").write_text("\n".join(["id,reason", *lines.values()]))
+    (stage_folder / "pos2.csv").write_text('id,reason\n200,"cut off\n201,a\n202,"b\nc"\n203,d')
+    table = LandingTable(spark, str(tmp_path / "t"), replace(SALES, multiline=True))
+    table.load(stage)
+    expected = [(n, reason) for n, reason in reasons.items() if n not in (1, 101)]
+    assert_rows(table.read(), [*expected, (201, "a"), (202, "b\nc"), (203, "d")], "id", "reason")
+    assert_rows(table.history(), [(101, 2), (3, 1)], "rows_loaded", "rows_rejected")
+
+
+def test_rejected_orders_are_recovered_once(spark, tmp_path):
+    lines = [
+        "header",
+        "W1,A,2025-01-06,,,1,1,1,",
+        'W2;A;06-01-2025;;;1.5;12,480.5;;"a;b"\r\r',
+        'W3,A,2025/01/07,,,"1,000",,, x',
+        "W4;A;2025/02/30;;;;;;",
+        'W5,A,,,,"1,00",,,',
+        "W6,A,,,,1,12,480,1,",
+        'W7;A;;;;;;;"open',
+    ]
+    folder = deliver(tmp_path, csv_stage=staged("maintenance_log.csv", lines))
+    expected = [(2, True, day(0), 1.5, 12481, "a;b"), (4, True, day(1), 1000.0, None, " x")]
+    expected += [(number, False, None, None, None, None) for number in (3, 5, 6, 7, 8)]
+    deliver(tmp_path, csv_stage=staged("maintenance_log2.csv", ["header", lines[2][:-1]]))
+    columns = ("line_no", "recovered", "service_date", "labour_hours", "parts_cost_inr", "notes")
+    for _ in range(2):
+        assert_rows(recover_rejected_orders(spark, folder, f"{tmp_path}/out"), expected, *columns)
+    landing = LandingTable(spark, f"{tmp_path}/out/maintenance", MAINTENANCE_FEED)
+    assert_rows(landing.read(), [("W1",), ("W2",), ("W3",)], "work_order_id")
+    assert landing.rejects("accountadmin").where("reason IS NOT NULL").count() == 5
 
 
 def test_a_folder_is_listed_without_reading_it(stage, stage_folder):

@@ -16,7 +16,13 @@ from axlehouse.operators.components import connected_components
 from axlehouse.operators.itemsets import frequent_itemsets
 from axlehouse.operators.joins import as_of_join, join_nearby_days, lookup_join, salted_join
 from axlehouse.operators.medians import with_median_candidate
-from axlehouse.operators.sequences import flagged_runs, with_next, with_previous
+from axlehouse.operators.sequences import (
+    flagged_runs,
+    slice_totals,
+    steps_where,
+    with_next,
+    with_previous,
+)
 from axlehouse.operators.versions import row_changes, upsert
 from tests.support import assert_rows, at, day, physical_plan, session_settings, tuples
 
@@ -37,22 +43,22 @@ def test_an_upsert_does_not_depend_on_batches_or_their_order(spark, changes, dra
     table = spark.createDataFrame([], "key string, value int, rank int")
     for batch in (shuffled[:cut], shuffled[cut:], shuffled[:cut]):
         source = spark.createDataFrame(batch, table.schema)
-        table = upsert(table, source, "key", ["rank"]).drop("merge_action")
+        table = upsert(table, source, "key", ["rank"]).drop("merge_action", "merged_rows")
     assert_rows(table, expected)
 
 
 def test_an_upsert_tells_what_it_did(spark):
     schema = "key string, value int, rank int"
     target = spark.createDataFrame([("a", 1, 0), ("b", 1, 1), (None, 1, 2)], schema)
-    source = spark.createDataFrame([("a", None, 3), ("c", 2, 4), (None, 2, 5)], schema)
+    source = spark.createDataFrame([("a", None, 3), ("c", 2, 4), (None, 2, 5)] * 2, schema)
     assert_rows(
         upsert(target, source, "key", ["rank"]).drop("rank"),
         [
-            ("a", None, "updated"),
-            ("b", 1, "kept"),
-            ("c", 2, "inserted"),
-            (None, 1, "kept"),
-            (None, 2, "inserted"),
+            ("a", None, "updated", 2),
+            ("b", 1, "kept", 0),
+            ("c", 2, "inserted", 2),
+            (None, 1, "kept", 0),
+            (None, 2, "inserted", 2),
         ],
     )
 
@@ -82,6 +88,23 @@ def test_neighbours_are_found_across_slices(spark, width):
     )
 
 
+@pytest.mark.parametrize("slice_minutes", [1, 7, 10_000])
+def test_steps_are_summed_and_filtered_across_slices(spark, slice_minutes):
+    draw = random.Random(slice_minutes)
+    pairs = sorted(set(zip(hot_keys(draw, 400), draw.choices(range(600), k=400))))
+    values = [(key, at(minutes=minute), draw.randrange(10)) for key, minute in pairs]
+    steps = [(a, b) for a, b in zip(values, values[1:]) if a[0] == b[0]]
+    moments = spark.createDataFrame(values, "key string, time timestamp_ntz, x int")
+    width = timedelta(minutes=slice_minutes)
+    for side in ("previous", "next"):
+        totals = slice_totals(moments, "key", "time", {"y": F.expr(f"x * {side}.x")}, side, width)
+        expected = [(key, sum(a[2] * b[2] for a, b in steps if a[0] == key)) for key in dict(pairs)]
+        assert_rows(totals.groupBy("key").sum("y"), expected)
+    rises = steps_where(moments, "key", "time", F.expr("x > previous.x + 3"), width)
+    expected = [(*b, a[1]) for a, b in steps if b[2] > a[2] + 3]
+    assert_rows(rises.selectExpr("key", "time", "x", "previous.time AS since"), expected)
+
+
 @pytest.mark.parametrize("slice_minutes", [1, 4, 60])
 def test_runs_do_not_depend_on_the_slice_width(spark, slice_minutes):
     draw = random.Random(3)

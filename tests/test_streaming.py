@@ -1,12 +1,13 @@
 """Streaming jobs give the same result whatever the batches, the arrival order and the crashes."""
 
 import random
+import time
 from pathlib import Path
 
 import pytest
 
 from axlehouse.jobs import all_jobs
-from axlehouse.schemas import READING, WORK_ORDER
+from axlehouse.schemas import WORK_ORDER
 from axlehouse.sources.datasets import stream_table
 from axlehouse.sources.tables import AppendTable, StoredTable
 from axlehouse.streaming.daily import (
@@ -14,7 +15,11 @@ from axlehouse.streaming.daily import (
     stream_alert_notifications,
     stream_daily_rollup,
 )
-from axlehouse.streaming.processing import stream_process_telemetry, telemetry_backfill
+from axlehouse.streaming.processing import (
+    reading_table,
+    stream_process_telemetry,
+    telemetry_backfill,
+)
 from axlehouse.streaming.tasks import RunLog, Task
 from tests.odd_fleet import odd_fleet
 from tests.support import (
@@ -22,10 +27,12 @@ from tests.support import (
     assert_meets_specification,
     assert_rows,
     at,
+    bytes_shuffled,
     day,
     deliver,
     order,
     reading,
+    session_settings,
     vehicle,
 )
 
@@ -46,6 +53,7 @@ STREAMED = {
     "stream_overheats_after_service": ["telemetry", "maintenance"],
     "daily_fact_incremental_refresh": ["telemetry_raw"],
 }
+RUN = ("batch_id", "run_state", "input_rows", "added_rows")
 
 
 def forget_last_commits(output: Path) -> None:
@@ -103,21 +111,77 @@ def test_runs_are_logged_and_bad_documents_set_aside(spark, tmp_path):
     assert_rows(stream_process_telemetry(spark, folder, str(output)), [(1,), (2,)], "rpm")
 
     runs = RunLog(spark, f"{output}/task_runs").read().where("scheduled_time <= completed_time")
-    expected = [("telemetry_task", 0, "SUCCEEDED", 2), ("telemetry_task", 1, "SUCCEEDED", 1)]
-    assert_rows(runs, expected, "task_name", "batch_id", "run_state", "input_rows")
-    rejects = AppendTable(spark, f"{output}/telemetry_processed", READING).rejects()
+    expected = [(1, "SUCCEEDED", 2, 1), (2, "SUCCEEDED", 1, 1), (3, "SUCCEEDED", 0, 0)]
+    assert_rows(runs.where("task_name = 'telemetry_task'"), expected, *RUN)
+    rejects = reading_table(spark, f"{output}/telemetry_processed").rejects("accountadmin")
     assert_rows(rejects, [("bad_value", "rpm", '{"rpm": "fast"}')])
 
 
-def test_a_failed_run_is_logged(spark, tmp_path):
+def test_failures_and_replays_get_run_numbers_and_count_rows_once(spark, tmp_path):
     def fail(batch, label):
         raise OSError("disk full")
 
+    def write_and_fail(batch, label):
+        table.write(batch, label)
+        fail(batch, label)
+
+    source = stream_table(spark, deliver(tmp_path, maintenance=[order(), order()]), "maintenance")
+    table, log = AppendTable(spark, f"{tmp_path}/t", WORK_ORDER), RunLog(spark, f"{tmp_path}/log")
+    for step in (fail, write_and_fail):
+        with pytest.raises(Exception, match="disk full"):
+            Task("orders", source, table, step, log).run()
+    Task("orders", source, table, table.write, log).run()
+    forget_last_commits(tmp_path)
+    deliver(tmp_path, maintenance=[order()])
+    Task("orders", source, table, table.write, log).run()
+    expected = [(1, "FAILED", None, None), (2, "FAILED", None, None)]
+    assert_rows(log.read(), [*expected, (3, "SUCCEEDED", 2, 2), (4, "SUCCEEDED", 1, 1)], *RUN)
+
+
+def test_idle_runs_on_a_schedule_are_logged(spark, tmp_path):
     source = stream_table(spark, deliver(tmp_path, maintenance=[order()]), "maintenance")
-    log = RunLog(spark, f"{tmp_path}/log")
-    with pytest.raises(Exception, match="disk full"):
-        Task("doomed", source, AppendTable(spark, f"{tmp_path}/t", WORK_ORDER), fail, log).run()
-    assert_rows(log.read(), [("FAILED", None)], "run_state", "input_rows")
+    table, log = AppendTable(spark, f"{tmp_path}/t", WORK_ORDER), RunLog(spark, f"{tmp_path}/log")
+    with session_settings(spark, {"spark.sql.streaming.noDataProgressEventInterval": "100"}):
+        query = Task("orders", source, table, table.write, log).start("1 second")
+    try:
+        deadline = time.monotonic() + 120
+        while log.read().count() < 3:
+            assert time.monotonic() < deadline
+    finally:
+        query.stop()
+    expected = [(1, "SUCCEEDED", 1, 1), (2, "SUCCEEDED", 0, 0), (3, "SUCCEEDED", 0, 0)]
+    assert_rows(log.read().where("batch_id <= 3"), expected, *RUN)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_dedupe_readings",
+        "stream_daily_rollup",
+        "stream_alert_notifications",
+        "stream_braking_bursts",
+        "stream_overheats_after_service",
+        "stream_last_known_state",
+        "stream_upsert_vehicles",
+    ],
+)
+def test_a_small_batch_shuffles_no_rows_of_other_vehicles(spark, tmp_path, name):
+    def run(ids: list[str]) -> int:
+        tables = {
+            "telemetry": [reading(each, engine_temp_c=110.0, harsh_braking=True) for each in ids],
+            "maintenance": [order(None, each, service_date=day(-1)) for each in ids],
+            "vehicles": [vehicle(each) for each in ids],
+        }
+        deliver(tmp_path, **{table: tables[table] for table in STREAMED[name]})
+        before = bytes_shuffled(spark)
+        all_jobs()[name](spark, str(tmp_path), str(tmp_path / "output"))
+        return bytes_shuffled(spark) - before
+
+    draw = random.Random(0)
+    fleet = [draw.randbytes(16).hex() for _ in range(20_000)]
+    # The ids alone would take 320 kB.
+    assert run(fleet) > 320_000
+    assert run(fleet[:3]) < 20_000
 
 
 def test_the_task_carries_on_where_a_backfill_ends(spark, tmp_path):

@@ -9,15 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
 from axlehouse.schemas import schema_of
-from axlehouse.sources.tables import (
-    GRACE_WRITES,
-    AppendTable,
-    DatedLog,
-    DatedTable,
-    RowCountError,
-    SnapshotTable,
-)
-from axlehouse.storage import new_work_folder, shared_folder
+from axlehouse.sources.tables import AppendTable, RowCountError
+from axlehouse.sources.versioned import GRACE_WRITES, DatedLog, DatedTable, SnapshotTable
+from axlehouse.storage import Folders, new_work_folder, shared_folder
 from tests.support import assert_rows, day
 
 SCHEMA = schema_of(id=LongType(), day=DateType())
@@ -75,9 +69,93 @@ def test_a_run_removes_only_its_own_old_versions(spark, tmp_path):
     for _ in range(GRACE_WRITES + 3):
         table.write(table.read().withColumn("id", F.col("id") + 1))
     assert ids(table) == [GRACE_WRITES + 3]
-    kept = sorted(path.parent.name for path in tmp_path.glob("*/batch-*/rows"))
-    assert len(kept) == GRACE_WRITES + 2
-    assert kept[0].endswith("earlier-run")
+    kept = sorted(int(path.name[:10]) for path in tmp_path.glob("*/parts/all/*"))
+    assert kept == [0, *range(3, GRACE_WRITES + 4)]
+
+
+def test_the_versions_of_earlier_runs_are_named_for_retention(spark, tmp_path):
+    for run in range(10):
+        table = SnapshotTable(spark, str(tmp_path), SCHEMA)
+        table.write(rows(spark, (run, None)))
+        if run == 3:
+            table.reset()
+    superseded = {Path(folder.removeprefix("file:")) for folder in table.superseded()}
+    files = [each for each in tmp_path.rglob("*.parquet") if superseded.isdisjoint(each.parents)]
+    assert {file.as_uri() for file in files} == set(table.read().inputFiles())
+
+
+@pytest.mark.parametrize("kind", [AppendTable, DatedLog, DatedTable])
+def test_a_write_lists_no_earlier_writes(spark, tmp_path, monkeypatch, kind):
+    table = kind(spark, str(tmp_path), SCHEMA, "day")
+    table.write(rows(spark, (0, day(0))), "task-0")
+    patterns, glob = [], Folders.glob
+    monkeypatch.setattr(Folders, "glob", lambda *call: patterns.append(call[1]) or glob(*call))
+    table.write(rows(spark, (1, day(1))), "task-1")
+    assert table.count_written("task") == 2
+    assert not [each for each in patterns if "write_label=*" in each or "parts/{*}" in each]
+
+
+def stop_at_the_last_rename(monkeypatch) -> None:
+    rename = Folders.rename
+
+    def stopping(folders, source, target):
+        if "write_label=" in target:
+            raise OSError("stopped")
+        rename(folders, source, target)
+
+    monkeypatch.setattr(Folders, "rename", stopping)
+
+
+@pytest.mark.parametrize(("kind", "expected"), [(DatedLog, [1, 2, 3]), (DatedTable, [2, 3])])
+def test_days_moved_into_place_do_not_show_until_the_write_ends(
+    spark, tmp_path, monkeypatch, kind, expected
+):
+    table = kind(spark, str(tmp_path), SCHEMA, day="day")
+    table.write(rows(spark, (1, day(0))))
+    with monkeypatch.context() as patches, pytest.raises(OSError, match="stopped"):
+        stop_at_the_last_rename(patches)
+        table.write(rows(spark, (2, day(0)), (3, day(1))), "second")
+    assert ids(table) == [1]
+    table.write(rows(spark, (2, day(0)), (3, day(1))), "second")
+    assert ids(table) == expected
+
+
+def test_compaction_merges_files_and_changes_no_row(spark, tmp_path, monkeypatch):
+    table = DatedLog(spark, str(tmp_path), SCHEMA, day="day")
+    table.compact()
+    table.write(rows(spark, (0, day(9))))
+    (alone,) = table.read().inputFiles()
+    for _ in range(3):
+        table.write(rows(spark, (1, day(0)), (2, None)))
+    with monkeypatch.context() as patches, pytest.raises(OSError, match="stopped"):
+        stop_at_the_last_rename(patches)
+        table.compact()
+    with monkeypatch.context() as patches, pytest.raises(RowCountError):
+        write = table._write_days
+        patches.setattr(table, "_write_days", lambda days, folder: write(days.distinct(), folder))
+        table.compact()
+    small_files = set(table.read().inputFiles()) - {alone}
+    assert len(small_files) == 6
+
+    for _ in range(2):
+        table.compact()
+        assert ids(table) == [0, 1, 1, 1, 2, 2, 2]
+    expected = [(day(9), 1, 1), (day(0), 1, 3), (None, 1, 3)]
+    assert_rows(table.file_statistics(), expected, "day", "files", "rows")
+    assert alone in table.read().inputFiles()
+    assert not small_files & {file.as_uri() for file in tmp_path.rglob("*.parquet")}
+    table.write(rows(spark, (3, day(0))))
+    assert ids(table) == [0, 1, 1, 1, 2, 2, 2, 3]
+
+
+def test_a_large_day_is_compacted_into_several_files(spark, tmp_path):
+    table = DatedLog(spark, str(tmp_path), SCHEMA, day="day")
+    for _ in range(6):
+        table.write(spark.range(500).withColumn("day", F.lit(day(0))))
+    table.compact(target_bytes=table.file_statistics().first().bytes // 4 + 1)
+    after = table.file_statistics().first()
+    assert 1 < after.files <= 4
+    assert after.rows == 3000
 
 
 @pytest.mark.parametrize(
@@ -103,6 +181,20 @@ def test_the_catalog_follows_writes_and_resets(spark, tmp_path):
     assert spark.table("followed").count() == 0
 
 
+def test_a_query_for_one_day_opens_only_its_files(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), SCHEMA, date_column="day")
+    table.write(rows(spark, (1, day(0)), (2, day(1)), (3, None)))
+    table.register("by_day")
+    table.write(rows(spark, (4, day(0)), (5, day(1)), (6, None)))
+    assert_rows(spark.sql("SELECT id FROM by_day WHERE day IS NULL"), [(3,), (6,)])
+    # The other days' files are spoiled on purpose, so opening one would fail.
+    for file in tmp_path.rglob("*.parquet"):
+        if str(day(0)) not in str(file):
+            file.write_bytes(b"spoiled")
+    for relation in (spark.table("by_day"), table.read()):
+        assert_rows(relation.where(F.col("day") == day(0)), [(1,), (4,)], "id")
+
+
 def test_work_folders_lie_in_the_shared_folder(spark):
     assert Path(new_work_folder(spark, "x")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 

@@ -1,6 +1,7 @@
 """The warehouse as a whole, fed from real files. Their content is made up for the tests."""
 
 import json
+import re
 import time
 from datetime import timedelta
 
@@ -58,7 +59,7 @@ def test_a_second_full_refresh_gives_the_same_tables(warehouse, dropbox):
     for _ in range(2):
         full_refresh(warehouse, dropbox.stages)
         counts = {
-            name: (table.read().count(), table.rejects().count())
+            name: (table.read().count(), table.rejects("accountadmin").count())
             for name, table in warehouse.tables.items()
         }
         assert counts == {
@@ -84,7 +85,7 @@ def test_a_second_full_refresh_gives_the_same_tables(warehouse, dropbox):
 def test_a_filter_on_the_date_of_a_view_reaches_the_files(warehouse):
     warehouse.publish()
     one_day = warehouse.view("fct_telemetry_daily").where("event_date = DATE '2025-01-06'")
-    assert "EqualTo(event_date,2025-01-06)" in physical_plan(one_day)
+    assert re.search(r"PartitionFilters: .*event_date#\d+ = 2025-01-06", physical_plan(one_day))
 
 
 def test_reports_run_on_the_tables_of_a_warehouse(warehouse, dropbox):
@@ -148,6 +149,7 @@ def test_the_command_line_runs_a_warehouse(spark, tmp_path, dropbox, capsys):
     output_of("live", root, *stages, "--once")
     output_of("backfill", root)
     assert '["K1"]' in output_of("snapshot", root)
+    assert "telemetry_processed/generation-000001" in output_of("superseded", root)
     assert "vehicles_pipe" in output_of("runs", root)
     assert "bad_shape" in output_of("rejects", root, "vehicles", "--role", "accountadmin")
     try:
