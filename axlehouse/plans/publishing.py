@@ -99,9 +99,10 @@ def describe_views(spark: SparkSession, namespace: str) -> DataFrame:
 
 
 def publish_reporting_views(
-    spark: SparkSession, data_dir: str, namespace: str = "reporting", role: str | None = ANALYST
+    spark: SparkSession, data_dir: str, prefix: str = "reporting", role: str | None = ANALYST
 ) -> DataFrame:
-    """Publish the reporting views over a data folder, and check that each of them answers."""
+    """Publish the reporting views in the role's namespace, and check that each of them answers."""
+    namespace = role_namespace(prefix, role)
     create_namespace(spark, namespace, new_work_folder(spark, "namespace"))
     publish_views(spark, namespace, folder_tables(data_dir), role)
     return describe_views(spark, namespace)

@@ -6,7 +6,7 @@ import pytest
 
 from axlehouse.functions.alert_rules import AlertRules
 from axlehouse.functions.masking import as_role
-from axlehouse.plans import diagnostics, publishing, reporting
+from axlehouse.plans import diagnostics, publishing, reporting, sharing
 from tests.support import assert_rows, at, day, deliver, frame, order, reading, vehicle
 
 
@@ -79,18 +79,19 @@ def test_reports_are_sorted_downwards_with_nulls_first(spark, data_root, report,
 
 def test_views_show_later_rows_without_being_published_again(spark, tmp_path):
     folder = deliver(tmp_path, vehicles=[vehicle(depot="Old")])
-    publishing.publish_reporting_views(spark, folder, namespace="later")
-    assert spark.table("later.vw_active_alerts").count() == 0
+    publishing.publish_reporting_views(spark, folder, prefix="later")
+    assert spark.table("later_analyst.vw_active_alerts").count() == 0
     deliver(tmp_path, vehicles=[vehicle(depot="New")], telemetry=[reading(fuel_pct=2.0)])
-    alerts = spark.sql("SELECT depot, alert_type FROM later.vw_active_alerts")
+    alerts = spark.sql("SELECT depot, alert_type FROM later_analyst.vw_active_alerts")
     assert_rows(alerts, [("New", "Low Fuel")])
 
 
 def test_no_published_relation_gives_an_analyst_an_identifier(spark, tmp_path):
     folder = deliver(tmp_path, vehicles=[vehicle(vin="SECRET", registration_no="SECRET")])
-    for role, visible in (("analyst", 0), ("AccountAdmin", 1)):
-        publishing.publish_reporting_views(spark, folder, namespace="guarded", role=role)
-        views = [spark.table(f"guarded.{t.name}") for t in spark.catalog.listTables("guarded")]
+    for role in ("analyst", "AccountAdmin"):
+        publishing.publish_reporting_views(spark, folder, prefix="guarded", role=role)
+    for namespace, visible in (("guarded_analyst", 0), ("guarded_accountadmin", 1)):
+        views = [spark.table(f"{namespace}.{t.name}") for t in spark.catalog.listTables(namespace)]
         matches = [
             view.where("vin = 'SECRET' OR registration_no = 'SECRET'").count()
             for view in views
@@ -99,6 +100,23 @@ def test_no_published_relation_gives_an_analyst_an_identifier(spark, tmp_path):
         assert matches == [visible] * 3
 
 
+def test_shared_views_follow_the_reader_even_when_cached(spark, tmp_path):
+    tables = publishing.folder_tables(deliver(tmp_path, vehicles=[vehicle(vin="SECRET")]))
+    roles = ("AccountAdmin", "analyst", None)
+    admin, *others = (sharing.open_session(spark, role) for role in roles)
+    sharing.share_views(admin, tables, {"raw_lines": tables["vehicles"]})
+    cached = admin.table("global_temp.dim_vehicle").cache()
+    assert_rows(cached, [("SECRET",)], "vin")
+    for reader in others:
+        assert_rows(reader.table("global_temp.dim_vehicle"), [("*" * 12,)], "vin")
+        assert reader.table("global_temp.vehicles").where("vin = 'SECRET'").count() == 0
+        with pytest.raises(Exception, match="only the admin"):
+            reader.table("global_temp.raw_lines").collect()
+    cached.unpersist()
+    with pytest.raises(Exception, match="reader_role"):
+        spark.table("global_temp.dim_vehicle").collect()
+
+
 @pytest.mark.parametrize("role", ["analyst", "accountadmin ", "", None])
 def test_masks_hide_even_a_null(spark, role):
     seen = as_role(frame(spark, "vehicles", [vehicle(vin=None, registration_no="")]), role)
