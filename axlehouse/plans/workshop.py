@@ -8,12 +8,18 @@ from axlehouse.operators.joins import lookup_join
 from axlehouse.operators.medians import with_median_candidate
 from axlehouse.operators.sequences import number_spells
 from axlehouse.operators.versions import latest_per_key
-from axlehouse.plans.vehicles import current_attributes
+from axlehouse.plans.vehicles import IS_RETIRED, attribute_changes, current_attributes
 from axlehouse.schemas import LANDING_ORDER, WORK_ORDER
 from axlehouse.sources.datasets import read_table, read_tables
+from axlehouse.storage import checkpointed
 
 HOURS_PER_YEAR = 8760
 
+# The middle half of the intervals between random failures spans about this many times their median.
+RANDOM_SPREAD = 1.6
+# A kind of work is presumed to come at random, with the weight of this many intervals.
+PRIOR_INTERVALS = 5
+
 
 def latest_orders(maintenance: DataFrame, *columns: str) -> DataFrame:
     """``columns`` from the last landed row of each order, and how many ``versions`` it has.
@@ -175,23 +181,68 @@ def vehicle_downtime_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def availability(maintenance: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Per current depot and day with downtime, the share of its vehicles' hours on the road."""
-    # Inside a struct, a null depot matches itself in the last join.
-    fleet = current_attributes(vehicles, "depot").selectExpr("vehicle_id", "struct(depot) AS base")
+    """For every depot and every day of the log, the share of its vehicles' hours on the road.
+
+    A depot's vehicles are those that it had on that day and that were not retired; see
+    :func:`_postings`. The log runs from its first service date to its last service or load date.
+    A depot without vehicles has no share.
+    """
+    postings = checkpointed(_postings(vehicles))
+    active = postings.where("NOT is_retired")
     midnight = F.col("day").cast("timestamp_ntz")
     next_midnight = F.date_add("day", 1).cast("timestamp_ntz")
     overlap = seconds(F.least("spell_end", next_midnight) - F.greatest("spell_start", midnight))
-    return (
+    off_road = (
         downtime_spells(maintenance)
-        .join(fleet, "vehicle_id")
         .withColumn("day", F.explode(F.sequence(F.to_date("spell_start"), F.to_date("spell_end"))))
-        .withColumn("hours", overlap / 3600)
+        .join(active, "vehicle_id")
+        .where("day >= since AND (day < until OR until IS NULL)")
+        .select("depot", "day", (overlap / 3600).alias("hours"))
         .where("hours > 0")
-        .groupBy("base", "day")
-        .agg(F.count("*").alias("vehicles_off_road"), F.sum("hours").alias("off_road_hours"))
-        .join(fleet.groupBy("base").agg(F.count("*").alias("vehicles")), "base")
-        .select("base.depot", "day", "vehicles", "vehicles_off_road", "off_road_hours")
-        .withColumn("availability", F.expr("1 - off_road_hours / (24 * vehicles)"))
+    )
+    moves = active.selectExpr("depot", "stack(2, since, 1, until, -1) AS (day, joined)")
+    log_days = maintenance.where("service_date IS NOT NULL").selectExpr(
+        "sequence(min(service_date), max(greatest(service_date, to_date(load_ts))))"
+    )
+    calendar = (
+        postings.select("depot")
+        .distinct()
+        .withColumn("days", log_days.scalar())
+        .selectExpr("depot", "explode(days) AS day", "true AS is_logged")
+    )
+    # One row per depot and day: the calendar bounds the window.
+    fleet_size = F.sum("joined").over(Window.partitionBy("depot").orderBy("day"))
+    return (
+        calendar.unionByName(moves.where("day IS NOT NULL"), allowMissingColumns=True)
+        .unionByName(off_road, allowMissingColumns=True)
+        .groupBy("depot", "day")
+        .agg(
+            F.bool_or("is_logged").alias("is_logged"),
+            F.zeroifnull(F.sum("joined")).alias("joined"),
+            F.count("hours").alias("vehicles_off_road"),
+            F.zeroifnull(F.sum("hours")).alias("off_road_hours"),
+        )
+        .withColumn("vehicles", fleet_size)
+        .where("is_logged")
+        .select("depot", "day", "vehicles", "vehicles_off_road", "off_road_hours")
+        .withColumn("availability", F.expr("1 - try_divide(off_road_hours, 24 * vehicles)"))
+    )
+
+
+def _postings(vehicles: DataFrame) -> DataFrame:
+    """Each vehicle's depot and whether it is retired, from the day ``since`` to before ``until``.
+
+    A load takes effect on its own day. Nothing is known from before the first snapshot, so that
+    one is taken to hold for all earlier days; a vehicle that appears later counts only from then.
+    """
+    first_day = vehicles.agg(F.to_date(F.min("load_ts"))).scalar()
+    in_order = Window.partitionBy("vehicle_id").orderBy("valid_from")
+    loaded, earliest = F.to_date("valid_from"), F.expr("DATE '0001-01-01'")
+    marked = vehicles.withColumn("is_retired", F.expr(IS_RETIRED))
+    return (
+        attribute_changes(marked, ["depot", "is_retired"])
+        .withColumn("since", F.when(loaded > first_day, loaded).otherwise(earliest))
+        .withColumn("until", F.lead("since").over(in_order))
     )
 
 
@@ -233,39 +284,50 @@ def service_interval_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return interval_survival(*read_tables(spark, data_dir, "maintenance", "vehicles"))
 
 
-def due_dates(maintenance: DataFrame, min_intervals: int = 5, max_spread: float = 1.0) -> DataFrame:
+def due_dates(maintenance: DataFrame, vehicles: DataFrame, max_spread: float = 1.0) -> DataFrame:
     """Each vehicle's last visit for a kind of work, plus the fleet's median interval for that work.
 
-    Repairs are never due. Work counts as scheduled if the middle half of its intervals spans at
-    most ``max_spread`` times their median; failures that come at random give about 1.6.
-    ``days_overdue`` runs from the due date to the end of the log. Intervals are whole days, so the
-    calendar bounds the values that a percentile has to hold.
+    Only registered vehicles that are not retired are listed. Corrected orders count in their last
+    version, and work types in lower case without padding.
+
+    Repairs are never due: work has a due date only if the middle half of its ``intervals`` spans at
+    most ``max_spread`` times their median. That spread is blended with ``RANDOM_SPREAD`` by count,
+    so a few regular intervals prove little. ``days_overdue`` runs to the end of the log. Intervals
+    are whole days, so the calendar bounds the values that a percentile has to hold.
     """
+    orders = latest_orders(maintenance, "vehicle_id", "service_date", "work_type")
     same_job = Window.partitionBy("vehicle_id", "work_type").orderBy("service_date")
-    spaced = visits(maintenance).withColumn(
-        "interval_days", F.datediff(F.lead("service_date").over(same_job), "service_date")
+    spaced = checkpointed(
+        visits(orders.withColumn("work_type", F.lower(F.trim("work_type")))).withColumn(
+            "interval_days", F.datediff(F.lead("service_date").over(same_job), "service_date")
+        )
     )
+    is_scheduled = f"""
+        intervals * (quartiles[2] - quartiles[0]) + {PRIOR_INTERVALS * RANDOM_SPREAD} * quartiles[1]
+        <= (intervals + {PRIOR_INTERVALS}) * {max_spread} * quartiles[1]
+    """
     usual = (
         spaced.groupBy("work_type")
         .agg(
             F.percentile("interval_days", [0.25, 0.5, 0.75]).alias("quartiles"),
             F.count("interval_days").alias("intervals"),
         )
-        .where(F.col("intervals") >= min_intervals)
-        .where(f"quartiles[2] - quartiles[0] <= {max_spread} * quartiles[1]")
-        .selectExpr("work_type", "quartiles[1] AS usual_days")
+        .selectExpr("work_type", "intervals", f"if({is_scheduled}, quartiles[1], NULL) usual_days")
     )
+    in_use = current_attributes(vehicles, "status").where(f"NOT {IS_RETIRED}")
+    last_visits = spaced.where("interval_days IS NULL").join(in_use, "vehicle_id", "left_semi")
     due_date = F.date_add("service_date", F.ceil("usual_days").cast("int"))
-    return lookup_join(spaced.where("interval_days IS NULL"), usual, ["work_type"]).select(
+    return lookup_join(last_visits, usual, ["work_type"]).select(
         "vehicle_id",
         "work_type",
         F.col("service_date").alias("last_service_date"),
+        "intervals",
         "usual_days",
         due_date.alias("due_date"),
-        F.datediff(maintenance.agg(F.max("service_date")).scalar(), due_date).alias("days_overdue"),
+        F.datediff(spaced.agg(F.max("service_date")).scalar(), due_date).alias("days_overdue"),
     )
 
 
 def service_due_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each vehicle is next due for each kind of scheduled work."""
-    return due_dates(read_table(spark, data_dir, "maintenance"))
+    """When each vehicle in use is next due for each kind of scheduled work."""
+    return due_dates(*read_tables(spark, data_dir, "maintenance", "vehicles"))

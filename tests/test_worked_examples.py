@@ -120,18 +120,44 @@ def test_open_intervals_are_at_risk_but_never_serviced(spark):
 
 
 def test_only_work_with_regular_intervals_falls_due(spark):
-    days = {"Check": (0, 10, 20, 31, 40, 50), "Repair": (0, 1, 3, 20, 60, 65)}
+    days = {"Check": (0, 10, 20, 31, 40), "Repair": (0, 1, 3, 20, 60, 65), "Rare": (0, 30)}
     orders = [order(service_date=day(n), work_type=work) for work in days for n in days[work]]
-    due = workshop.due_dates(frame(spark, "maintenance", orders))
-    assert_rows(due, [("A", "Check", day(50), 10.0, day(60), 5)])
+    orders += [order("W", service_date=day(n), work_type=" check") for n in (45, 50)]
+    orders += [order(None, each, service_date=day(0), work_type="Check") for each in ("old", "?")]
+    fleet = [vehicle("A"), vehicle("old"), vehicle("old", status=" retired")]
+    due = workshop.due_dates(frame(spark, "maintenance", orders), frame(spark, "vehicles", fleet))
+    assert_rows(
+        due,
+        [
+            ("A", "check", day(50), 5, 10.0, day(60), 5),
+            ("A", "repair", day(65), 5, None, None, None),
+            ("A", "rare", day(30), 1, None, None, None),
+        ],
+    )
 
 
-def test_downtime_is_spread_over_the_days_that_it_covers(spark):
-    orders = [order(service_date=day(0), downtime_hours=hours) for hours in (36.0, 5.0)]
-    fleet = frame(spark, "vehicles", [vehicle("A"), vehicle("B")])
+def test_availability_follows_each_days_fleet(spark):
+    spells = [("A", -1, 60.0), ("A", -1, 5.0), ("late", 0, 6.0), ("B", 2, 6.0)]
+    orders = [
+        order(None, each, service_date=day(start), downtime_hours=hours, load_ts=at(days=3))
+        for each, start, hours in spells
+    ]
+    fleet = [
+        *(vehicle(each, depot="North") for each in "AB"),
+        vehicle("A", depot=None, load_ts=at(days=1, hours=9)),
+        vehicle("B", depot="North", status="RETIRED", load_ts=at(days=2)),
+        vehicle("late", depot="North", load_ts=at(days=3)),
+    ]
     assert_rows(
-        workshop.availability(frame(spark, "maintenance", orders), fleet),
-        [(None, day(0), 2, 1, 24.0, 0.5), (None, day(1), 2, 1, 12.0, 0.75)],
+        workshop.availability(frame(spark, "maintenance", orders), frame(spark, "vehicles", fleet)),
+        [
+            *(("North", day(n), 2, 1, 24.0, 0.5) for n in (-1, 0)),
+            *(("North", day(n), 1, 0, 0.0, 1.0) for n in (1, 3)),
+            ("North", day(2), 0, 0, 0.0, None),
+            *((None, day(n), 0, 0, 0.0, None) for n in (-1, 0)),
+            (None, day(1), 1, 1, 12.0, 0.5),
+            *((None, day(n), 1, 0, 0.0, 1.0) for n in (2, 3)),
+        ],
     )
 
 
