@@ -22,23 +22,32 @@ MOTION = """
          WHEN speed_kmph <= 0 THEN 'idling' ELSE 'any' END
 """
 
+# A model's baseline is drawn towards the fleet's with the weight of this many readings.
+FLEET_PRIOR_READINGS = 200
+
 _SENSORS = list(MIN_SPREAD)
 
 
-def fit_baselines(telemetry: DataFrame, kinds: DataFrame, min_readings: int = 200) -> DataFrame:
+def fit_baselines(telemetry: DataFrame, kinds: DataFrame) -> DataFrame:
     """The normal readings of each ``kind`` and ``motion``; a null kind stands for the whole fleet.
 
     Only plausible readings are used, so broken sensors do not widen what counts as normal. A
     ``baseline`` holds the means and the Cholesky factor of the covariance matrix.
     """
-    groups = (
+    groups = checkpointed(
         telemetry.where(in_range(*_SENSORS))
         .groupBy("vehicle_id", F.expr(MOTION).alias("motion"))
         .agg(*moments.of_rows(_SENSORS))
         .join(kinds, "vehicle_id", "left")
         .cube("kind", "motion")
         .agg(F.grouping("kind").alias("is_fleet"), *moments.pooled(_SENSORS))
-        .where(f"is_fleet = 1 OR (kind IS NOT NULL AND readings >= {min_readings})")
+        .where("is_fleet = 1 OR kind IS NOT NULL")
+        .fillna("any", ["motion"])
+    )
+    # One row per state of motion.
+    fleet = groups.where("is_fleet = 1").select("motion", F.struct("*").alias("fleet"))
+    groups = groups.join(F.broadcast(fleet), "motion").select(
+        "kind", "motion", *moments.blended(_SENSORS, "fleet", FLEET_PRIOR_READINGS)
     )
     fields = [moments.mean(sensor).alias(f"mean_{i}") for i, sensor in enumerate(_SENSORS)]
     for i, sensor in enumerate(_SENSORS):
@@ -51,8 +60,7 @@ def fit_baselines(telemetry: DataFrame, kinds: DataFrame, min_readings: int = 20
                 factor = rest / F.col(f"factor_{j}_{j}")
             groups = groups.withColumn(f"factor_{i}_{j}", factor)
             fields.append(F.col(f"factor_{i}_{j}"))
-    motion = F.coalesce("motion", F.lit("any"))
-    return groups.select("kind", motion.alias("motion"), F.struct(*fields).alias("baseline"))
+    return groups.select("kind", "motion", F.struct(*fields).alias("baseline"))
 
 
 def score_readings(telemetry: DataFrame, kinds: DataFrame, baselines: DataFrame) -> DataFrame:
@@ -85,7 +93,7 @@ def score_readings(telemetry: DataFrame, kinds: DataFrame, baselines: DataFrame)
 
 
 def _with_baselines(telemetry: DataFrame, kinds: DataFrame, baselines: DataFrame) -> DataFrame:
-    """Give each reading its model's baseline, or the fleet's for an unknown or rare model."""
+    """Give each reading its model's baseline, or the fleet's for a model without any readings."""
     fleet_by_motion = (
         baselines.where("kind IS NULL")
         .agg(F.map_from_entries(F.collect_list(F.struct("motion", "baseline"))))

@@ -20,7 +20,8 @@ DEFAULT_START = date(2024, 12, 2)
 
 RECENT_WEEKS = 8
 AVERAGE_WEEKS = (4, RECENT_WEEKS, 13, 26)
-HISTORY_WEEKS = 52
+# Every past week counts towards an average's error, half as much for each such span of age.
+HALF_LIFE_WEEKS = 26
 
 
 def weekly_orders(maintenance: DataFrame, start: date) -> DataFrame:
@@ -35,7 +36,7 @@ def weekly_orders(maintenance: DataFrame, start: date) -> DataFrame:
 
 def weekly_levels(history: DataFrame) -> DataFrame:
     """``forecast_orders`` per work type, from ``history``, which has only weeks before week 0."""
-    first_week = history.agg(F.greatest(F.min("week"), F.lit(-HISTORY_WEEKS))).scalar()
+    first_week = history.agg(F.min("week")).scalar()
     calendar = (
         history.select("work_type")
         .distinct()
@@ -48,7 +49,9 @@ def weekly_levels(history: DataFrame) -> DataFrame:
         for weeks in AVERAGE_WEEKS
     ]
     is_past = F.col("week") < 0
-    past_error = F.avg(F.when(is_past, F.pow(F.col("average") - F.col("orders"), 2)))
+    recency = F.when(is_past & F.isnotnull("average"), F.pow(2, F.col("week") / HALF_LIFE_WEEKS))
+    squared_error = F.pow(F.col("average") - F.col("orders"), 2)
+    past_error = F.try_divide(F.sum(recency * squared_error), F.sum(recency))
     within_margin = "least(greatest(blend, recent - margin), recent + margin)"
     return (
         calendar.join(history, ["work_type", "week"], "left")

@@ -17,6 +17,14 @@ def pooled(columns: Sequence[str]) -> list[Column]:
     return [F.sum(name).alias(name) for name in _terms(columns)]
 
 
+def blended(columns: Sequence[str], other: str, readings: int) -> list[Column]:
+    """A row's moments, plus those in the struct ``other`` scaled to that many ``readings``."""
+    return [
+        F.expr(f"{name} + {readings} * {other}.{name} / {other}.readings").alias(name)
+        for name in _terms(columns)
+    ]
+
+
 def mean(name: str) -> Column:
     """A column's mean, on a row of moments."""
     return F.expr(f"sum_{name} / readings")

@@ -7,15 +7,17 @@ censored observation: it tells that the life was at least that long. Estimates f
 looked at are extrapolations, good for ranking rather than for fixing a date.
 """
 
-from collections.abc import Mapping
 from datetime import date
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import AFTSurvivalRegression, AFTSurvivalRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from axlehouse.functions.clock import event_date
+from axlehouse.functions.sensors import HAS_SOUND_CLOCK
+from axlehouse.functions.sql_text import literal
 from axlehouse.models.service_need import daily_signals
 from axlehouse.models.store import ModelStore
 from axlehouse.operators.joins import lookup_join
@@ -24,15 +26,7 @@ from axlehouse.plans.vehicles import current_attributes
 from axlehouse.sources.datasets import read_tables
 from axlehouse.storage import checkpointed, new_work_folder
 
-# Each component, with a pattern for the work types that repair it. Other work is routine.
-COMPONENTS = {
-    "cooling": "thermostat|radiator|coolant|water pump",
-    "fuel": "fuel|tank|injector",
-    "brakes": "brake|caliper|air line",
-    "electrical": "starter|harness|alternator|battery",
-    "drivetrain": "axle|gearbox|clutch|transmission",
-    "exhaust": "exhaust|manifold",
-}
+# Stands for the component of work that repairs none.
 ROUTINE = "routine"
 
 # The chance that the repair comes within the days given in each output column.
@@ -50,22 +44,30 @@ def observations(
     telemetry: DataFrame,
     maintenance: DataFrame,
     vehicles: DataFrame,
+    work_types: DataFrame,
     as_of: date,
-    weeks: int = 7,
-    components: Mapping[str, str] = COMPONENTS,
 ) -> DataFrame:
-    """Each component on ``as_of`` and on the same weekday of the ``weeks`` before.
+    """Each component on ``as_of``, and on that weekday of all earlier weeks that have readings.
 
-    Readings and orders dated after ``as_of`` are left out, so the past can be replayed. The lists
-    gathered here hold at most one date per calendar day, however much a vehicle reports.
+    ``work_types`` tells which component a job repairs. Readings and orders dated after ``as_of``
+    are left out, so the past can be replayed. The lists gathered here hold at most one date per
+    calendar day, however much a vehicle reports.
     """
     end = F.lit(as_of)
     telemetry = telemetry.where(F.to_date("event_ts") <= end)
-    component = F.coalesce(
-        *[F.when(F.col("work_type").rlike(f"(?i){words}"), n) for n, words in components.items()],
-        F.lit(ROUTINE),
+    first_day = telemetry.where(HAS_SOUND_CLOCK).agg(F.to_date(F.min("event_ts"))).first()[0]
+    weeks = (as_of - (first_day or as_of)).days // 7
+
+    job = F.lower(F.trim("work_type")).alias("job")
+    repairs = work_types.select(job, "component").dropna().distinct()
+    # Each component is a few columns of the model, so there cannot be many.
+    components = sorted(name for (name,) in repairs.select("component").distinct().collect())
+    orders = maintenance.select("vehicle_id", "service_date", job).where(
+        F.col("service_date") <= end
+    )
+    work = lookup_join(orders, repairs, ["job"], "left").select(
+        "vehicle_id", "service_date", F.coalesce("component", F.lit(ROUTINE)).alias("work_type")
     )
-    work = maintenance.where(F.col("service_date") <= end).withColumn("work_type", component)
     histories = (
         work.selectExpr("vehicle_id", "work_type AS component", "service_date")
         .unionByName(_warnings(telemetry, work), allowMissingColumns=True)
@@ -74,13 +76,13 @@ def observations(
     )
     grid = (
         current_attributes(vehicles, "year")
-        .withColumn("component", F.explode(F.lit(list(components))))
+        .withColumn("component", F.explode(F.lit(components).cast("array<string>")))
         .join(histories, ["vehicle_id", "component"], "left")
         .withColumn("weeks_back", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
         .join(_weekly_heat(telemetry, as_of), ["vehicle_id", "weeks_back"], "left")
         .withColumns({"as_of_date": F.date_sub(end, 7 * F.col("weeks_back")), "log_end": end})
     )
-    return _described(grid, list(components))
+    return _described(grid, components)
 
 
 def _warnings(telemetry: DataFrame, work: DataFrame) -> DataFrame:
@@ -112,7 +114,7 @@ def _weekly_heat(telemetry: DataFrame, as_of: date) -> DataFrame:
 
 def _described(grid: DataFrame, components: list[str]) -> DataFrame:
     """Turn what is known of a component on a day into ``features``, and its future to ``days``."""
-    is_component = [f"int(component = '{name}')" for name in components]
+    is_component = [f"int(component = {literal(name)})" for name in components]
     # The heat of a week in which the component was repaired has been seen to.
     open_heat = [f"if(days_since_repair < 7, 0, {signal})" for signal in ("heat", "heat_trend")]
     features = [
@@ -162,7 +164,29 @@ def train(observed: DataFrame) -> AFTSurvivalRegressionModel | None:
         quantilesCol="quantiles",
         tol=1e-4,
     )
-    return regression.fit(observed.where("days > 0"))
+    past = observed.where("days > 0")
+    model = regression.fit(past)
+    return model.setQuantileProbabilities(_calibrated_chances(model, past))
+
+
+def _calibrated_chances(model: AFTSurvivalRegressionModel, past: DataFrame) -> list[float]:
+    """The chances to ask the model for, so that the shares in ``QUANTILES`` really fail by then.
+
+    Some warnings are false alarms, which gives lives a longer tail than a Weibull curve has. This
+    reads the Kaplan-Meier curve of the chance that the model gave each observed life, backwards.
+    """
+    chance = -F.expm1(-F.pow(F.try_divide("days", "prediction"), 1 / model.scale))
+    # One row per thousandth bounds what is collected.
+    steps = (
+        model.transform(past)
+        .groupBy(F.least(F.floor(chance * 1000), F.lit(998)))
+        .agg(F.count("*"), F.sum("failed"))
+    )
+    step, ended, failed = np.array(sorted(steps.collect())).T
+    at_risk = np.cumsum(ended[::-1])[::-1]
+    share = 1 - np.cumprod(1 - failed / at_risk)
+    given = (step + 1) / 1000
+    return np.interp(list(QUANTILES.values()), [0, *share, 1], [0, *given, 0.9999]).tolist()
 
 
 def estimate(model: AFTSurvivalRegressionModel | None, observed: DataFrame) -> DataFrame:
@@ -183,13 +207,13 @@ def remaining_useful_life(
 
     ``as_of`` defaults to the last service date in the log that is not in its load's future.
     """
-    telemetry, maintenance, vehicles = read_tables(
-        spark, data_dir, "telemetry", "maintenance", "vehicles"
+    telemetry, maintenance, vehicles, work_types = read_tables(
+        spark, data_dir, "telemetry", "maintenance", "vehicles", "work_types"
     )
     if as_of is None:
         logged = maintenance.where("service_date <= to_date(load_ts)")
         as_of = logged.agg(F.max("service_date")).first()[0] or date.today()
-    observed = checkpointed(observations(telemetry, maintenance, vehicles, as_of))
+    observed = checkpointed(observations(telemetry, maintenance, vehicles, work_types, as_of))
     model = train(observed)
     if model is not None:
         ModelStore(spark, f"{output or new_work_folder(spark, 'models')}/useful_life").save(model)

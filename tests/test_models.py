@@ -1,6 +1,5 @@
 """Models are held to their accuracy on data that they did not see, or to a direct calculation."""
 
-import re
 from datetime import date
 
 import numpy as np
@@ -254,9 +253,12 @@ def test_an_odd_combination_of_ordinary_values_scores_highest(spark, tmp_path):
     assert scores.most_unusual_sensor["slipping"] == "rpm"
     assert scores.anomaly_score["partial"] < 4
 
-    own = scores.loc["A", list(anomalies.MIN_SPREAD)].to_numpy(float)
-    centred = own - own.mean(axis=0)
-    distances = np.sqrt((centred @ np.linalg.inv(np.cov(own.T, ddof=0)) * centred).sum(axis=1))
+    # The model's 500 readings, and the fleet's 501 plausible ones with the weight of the prior.
+    fleet = scores.loc[["A", "slipping"], list(anomalies.MIN_SPREAD)].to_numpy(float)
+    weights = np.append(np.ones(500), 0) + anomalies.FLEET_PRIOR_READINGS / 501
+    centred = fleet[:500] - np.average(fleet, axis=0, weights=weights)
+    precision = np.linalg.inv(np.cov(fleet.T, ddof=0, aweights=weights))
+    distances = np.sqrt((centred @ precision * centred).sum(axis=1))
     assert scores.anomaly_score["A"].to_numpy() == pytest.approx(distances)
 
 
@@ -268,24 +270,42 @@ def test_a_state_of_motion_without_a_baseline_is_held_against_all_readings(spark
     assert_rows(scores, expected, "vehicle_id", "most_unusual_sensor")
 
 
-def test_a_short_remaining_life_foretells_a_repair(spark, data_root):
-    folder, as_of = str(data_root / "sf0.1"), date(2024, 12, 28)
+# The features were chosen on the first date. The second shows how they do on another.
+@pytest.mark.parametrize("as_of", [date(2024, 12, 28), date(2024, 12, 18)])
+def test_a_short_remaining_life_foretells_a_repair(spark, data_root, as_of):
+    folder = str(data_root / "sf0.1")
     lives = as_pandas(useful_life.remaining_useful_life(spark, folder, as_of=as_of))
     assert not lives.duplicated(["vehicle_id", "component"]).any()
     assert lives.eval("0 < earliest_days < remaining_days < latest_days").all()
 
-    fortnight = f"""
-        SELECT vehicle_id, lower(work_type) FROM maintenance
-        WHERE work_type IS NOT NULL AND service_date - DATE '{as_of}' BETWEEN 1 AND 14
+    next_repairs = f"""
+        SELECT vehicle_id, component, min(service_date - DATE '{as_of}') AS days
+        FROM maintenance JOIN work_types
+            ON lower(trim(maintenance.work_type)) = lower(work_types.work_type)
+        WHERE service_date > DATE '{as_of}' GROUP BY ALL
     """
-    repaired = {
-        (vehicle_id, component)
-        for vehicle_id, work_type in tuples(run_sql(folder, fortnight))
-        for component, words in useful_life.COMPONENTS.items()
-        if re.search(words, work_type)
-    }
-    failed = pd.Series([pair in repaired for pair in zip(lives.vehicle_id, lives.component)])
-    assert area_under_roc(failed, -lives.remaining_days) >= 0.8
+    lives = lives.merge(run_sql(folder, next_repairs).to_pandas(), how="left")
+    area = area_under_roc(lives.days <= 14, -lives.remaining_days)
+    assert area >= 0.8
+    for column in ("earliest_days", "remaining_days"):
+        soon = lives[lives[column] <= 14]
+        chance = useful_life.QUANTILES[column]
+        assert (soon.days <= soon[column]).mean() == pytest.approx(chance, abs=0.05), column
+    # The upper ends mostly lie beyond the log, so all that can be known is how many were outlived.
+    ((last_day,),) = tuples(run_sql(folder, "SELECT max(service_date) FROM maintenance"))
+    assert (soon.days.fillna((last_day - as_of).days) > soon.latest_days).mean() <= 0.1
+
+
+def test_useful_life_looks_back_over_all_weeks_with_readings(spark):
+    times = [at(days=-200), at(days=0), at(days=-9000)]
+    observed = useful_life.observations(
+        frame(spark, "telemetry", [reading("A", time) for time in times]),
+        frame(spark, "maintenance", []),
+        frame(spark, "vehicles", [vehicle("A")]),
+        frame(spark, "work_types", [{"work_type": "Flush", "component": "driver's cab"}]),
+        as_of=day(0),
+    )
+    assert_rows(observed.select("as_of_date"), [(day(-7 * week),) for week in range(29)])
 
 
 def test_models_cope_with_odd_rows(spark, tmp_path):
