@@ -19,5 +19,9 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """The complete DuckDB statement ``name``, over views named like the tables."""
-    text = _files()[name].read_text(encoding="utf-8")
+    return expanded(_files()[name].read_text(encoding="utf-8"))
+
+
+def expanded(text: str) -> str:
+    """``text`` with the statements that it includes written out."""
     return re.sub(r"\{\{(\w+)\}\}", lambda part: f"(\n{statement(part[1])})", text)
