@@ -27,6 +27,8 @@ from axlehouse.llm.dom import (
 _LIST_LENGTH = 8
 # Beyond this many children, those of one tag share a slot, which bounds the cost of matching.
 _MAX_CHILDREN = 48
+# Layouts are told apart by their boxes, each with this many ancestors.
+_PATH_LENGTH = 3
 # A shorter block may be a date or a byline.
 _PARAGRAPH_CHARS = 80
 
@@ -55,9 +57,12 @@ class Slot:
 
 
 def articles(pages: Sequence[Page]) -> list[str]:
-    """The main text of each of a site's ``pages``."""
-    wrapper = Wrapper(pages)
-    return [wrapper.article(number) for number in range(len(pages))]
+    """The main text of each of a site's ``pages``, through one wrapper for each of its layouts."""
+    found = {}
+    for members in _layouts(pages):
+        wrapper = Wrapper([pages[number] for number in members])
+        found |= {number: wrapper.article(place) for place, number in enumerate(members)}
+    return [found[number] for number in range(len(pages))]
 
 
 class Wrapper:
@@ -73,7 +78,7 @@ class Wrapper:
             if slot.label in (TEXT, LINKS):
                 slot.template = self._template_of(slot)
         self._headlines = [slot for slot in self.root.walk() if self._is_headline(slot)]
-        scores = {slot: self._score(slot) for slot in self.root.walk()}
+        self._scores = scores = {slot: self._score(slot) for slot in self.root.walk()}
         self._cores = sorted(filter(scores.get, scores), key=scores.get, reverse=True)
         self._content: dict[Slot, set[Slot]] = {}
         self._copied: dict[Slot, bool] = {}
@@ -162,11 +167,9 @@ class Wrapper:
         return score * (1 if not distances else 2 if min(distances) == 0 else 1.5)
 
     def _wraps_page(self, slot: Slot) -> bool:
-        """Whether a form, or a box named like furniture, in fact encloses the whole layout."""
-        inside = [each for each in slot.walk() if each is not slot]
-        return slot.label.tag in ("form", "div") and any(
-            each.label.tag == "main" or (each in self._headlines and each.parent is not slot)
-            for each in inside
+        """Whether a form, or a box named like furniture, in fact encloses the article."""
+        return slot.label.tag in ("form", "div", "main", "article") and any(
+            each.label.tag == "main" or each in self._headlines for each in slot.walk()
         )
 
     def _region(self, core: Slot) -> list[Slot]:
@@ -193,8 +196,20 @@ class Wrapper:
             own_header = apart[-1].parent is not self.root
             if own_header or all(each.label.role is not Role.FURNITURE for each in apart):
                 region.append(headline)
+        if core.parent and core.parent is not self.root:
+            is_headed_outside = any(
+                core.parent in each.lineage() and core not in each.lineage() for each in earlier
+            )
+            if is_headed_outside or core.parent.label.tag == "article":
+                region += [each for each in core.parent.children if self._continues(each, core)]
         return [each for each in region if each is core or each.label.role is not Role.FURNITURE]
 
+    def _continues(self, box: Slot, core: Slot) -> bool:
+        """Whether a box under the core's headline holds more of the article's paragraphs."""
+        has_paragraphs = any(child.label.tag == "p" for child in box.children)
+        is_sizeable = self._scores[box] >= self._scores[core] / 3
+        return has_paragraphs and is_sizeable and not self._is_widget(box)
+
     def _content_leaves(self, slot: Slot) -> Iterator[Slot]:
         if slot.label == TEXT or (slot.label == LINKS and not self._is_link_list(slot.parent)):
             yield slot
@@ -242,6 +257,29 @@ def _is_bare(slot: Slot) -> bool:
     return all(child.label in (TEXT, LINKS) for child in slot.children)
 
 
+def _layouts(pages: Sequence[Page]) -> list[list[int]]:
+    """Group the pages whose boxes lie on mostly the same paths. Names that never recur are noise."""
+
+    def paths(node: Node, above: tuple[Label, ...]) -> Iterator[tuple[Label, ...]]:
+        for child in node.children:
+            if child.label.tag not in _FLOW_TAGS:
+                yield (path := (*above, child.label))
+                yield from paths(child, path[-_PATH_LENGTH:])
+
+    all_paths = [set(paths(page.root, ())) for page in pages]
+    uses = Counter(names for each in all_paths for names in {path[-1].names for path in each})
+    layouts: dict[frozenset, list[int]] = {}
+    for number, each in enumerate(all_paths):
+        own = frozenset(
+            tuple((label.tag, label.names * (uses[label.names] > 1)) for label in path)
+            for path in each
+        )
+        likeness = {first: len(own & first) / max(len(own | first), 1) for first in layouts}
+        nearest = max(likeness, key=likeness.get, default=own)
+        layouts.setdefault(nearest if likeness.get(nearest, 0) >= 0.5 else own, []).append(number)
+    return list(layouts.values())
+
+
 def _distinct_stories(pages: Sequence[Page]) -> set[int]:
     """One page per story, lest the text of a much copied article pass for template.
 

@@ -49,6 +49,18 @@ LAYOUTS = {
     "boxes": """
         <div>{menu}</div><div class="k"><h1>{title}</h1>{boxes}</div><div class="l">{comments}</div>
     """,
+    "misnamed": """
+        <div>{menu}</div><div class="content sidebar-left"><h1>{title}</h1>{body}</div>
+        <div class="sidebar">{teasers}</div>
+    """,
+    "split": """
+        <nav>{menu}</nav><div class="m"><h1>{title}</h1><div class="n">{first}</div>
+        <div class="o">{advert}</div><div class="p">{rest}</div></div><div>{comments}</div>
+    """,
+    "flat": """
+        <div>{menu}</div><h1>{title}</h1>{body}<div class="q">{advert}</div>
+        <div class="r">{comments}</div><p>Thank you for reading.</p>
+    """,
 }
 
 
@@ -94,6 +106,11 @@ def test_a_wrapper_gives_back_the_articles(layout, stories):
     assert found == list(expected)
 
 
+def test_a_site_with_several_layouts_gets_a_wrapper_for_each():
+    markup, expected = zip(*(site_page(layout, n) for n, layout in enumerate([*LAYOUTS] * 5)))
+    assert articles([Page(each) for each in markup]) == list(expected)
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
