@@ -24,6 +24,7 @@ from axlehouse.llm.latent_space import (
     LatentSpace,
     cut_into_blocks,
     fit_latent_space,
+    once_each,
     unit_rows,
 )
 from axlehouse.llm.tasks import Columns, map_chunks
@@ -173,7 +174,7 @@ class Probes:
             hashed.lengths[item] - start + given.lengths[item],
             terms,
             shares.astype(np.float32),
-            unit_rows(space.project(buckets)),
+            unit_rows(space.project(once_each(buckets))),
             (rules.closeness * expected).astype(np.float32),
         )
 
