@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from axlehouse.llm.corpus import whole_text
 from axlehouse.llm.dom import Page
-from axlehouse.llm.tasks import CHUNK_BYTES, Columns, map_partitions
+from axlehouse.llm.tasks import Columns, map_partitions
 from axlehouse.llm.wrappers import articles
 from axlehouse.operators.joins import lookup_join
 
 COHORT_PAGES = 48
+COHORT_BYTES = 16 * 1024**2
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 
@@ -67,7 +68,7 @@ def _bounded(members: Iterator[dict], max_pages: int) -> Iterator[list[dict]]:
     """Split a cohort further if its pages are too many or too large to hold at once."""
     cohort, size = [], 0
     for row in members:
-        if len(cohort) == max_pages or size > 4 * CHUNK_BYTES:
+        if len(cohort) == max_pages or size > COHORT_BYTES:
             yield cohort
             cohort, size = [], 0
         cohort.append(row)

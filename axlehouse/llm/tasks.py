@@ -18,7 +18,8 @@ from pyspark.sql.types import StructType
 from axlehouse.storage import Folders, new_work_folder
 
 # Text that a task works on at a time. Its arrays of words and hashes take some twenty times this.
-CHUNK_BYTES = 4 * 1024**2
+CHUNK_BYTES = 2 * 1024**2
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # An array travels between tasks as rows of this many numbers, so that no task sums all of it.
 SLICE_LENGTH = 16_384
@@ -52,6 +53,7 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(chunk for batch in batches for chunk in chunks_of(batch)):
             yield pa.record_batch(list(columns), schema=layout)
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -63,18 +65,21 @@ def map_groups(
     layout = _prepare(rows.sparkSession, schema)
 
     def run(values, group):
-        return pa.table(list(work(values[0].as_py(), group)), schema=layout)
+        result = pa.table(list(work(values[0].as_py(), group)), schema=layout)
+        _release_memory()
+        return result
 
     return rows.groupBy(key).applyInArrow(run, schema)
 
 
 def chunks_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Cut a batch wherever its strings pass a multiple of ``CHUNK_BYTES``."""
+    """Cut a batch into equal chunks with about ``CHUNK_BYTES`` of strings."""
     sizes = np.zeros(len(batch), np.int64)
     for column in batch.columns:
         if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
             sizes += pc.binary_length(column).fill_null(0).to_numpy()
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK_BYTES, prepend=-1))
+    chunk_bytes = sizes.sum() // max(round(sizes.sum() / CHUNK_BYTES), 1) + 1
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // chunk_bytes, prepend=-1))
     for start, end in pairwise([*cuts, len(batch)]):
         yield batch.slice(start, end - start)
 
@@ -106,7 +111,16 @@ def sum_slices(shares: DataFrame, shape: tuple[int, ...], dtype: type) -> np.nda
     return flat.reshape(shape)
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and both allocators would keep their high-water marks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
+    # A batch is copied several times outside the heap, and Spark's default allows 64 MB.
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
     with _shipping:
         _ship_library(spark)
     return to_arrow_schema(StructType.fromDDL(schema))
