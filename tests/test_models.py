@@ -222,6 +222,16 @@ def test_the_forecast_ignores_the_weeks_that_it_forecasts(spark):
     assert 0 <= weeks.where("work_type = 'Rare'").first().forecast_orders <= 0.1
 
 
+def test_weeks_of_over_a_year_ago_still_bear_on_the_forecast(spark):
+    def level(swing: int) -> float:
+        old = [("Check", -n, 20 + swing * (n // 10 % 2)) for n in range(90, 130)]
+        recent = [("Check", -n, 20 + n % 3) for n in range(1, 90)]
+        history = spark.createDataFrame(old + recent, "work_type string, week long, orders long")
+        return demand.weekly_levels(history).first().forecast_orders
+
+    assert level(0) != pytest.approx(level(40), abs=1e-3)
+
+
 def test_a_past_recall_campaign_does_not_inflate_the_forecast(spark):
     weeks = [n for n in range(1, 31) for _ in range(8)] + [11] * 1000
     orders = [order(service_date=day(-7 * n), work_type="Check") for n in weeks]
