@@ -23,12 +23,13 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 # Each statistic, transformed to even out its variance, and the least spread it is credited with.
 # Most documents have no symbol and no repeated line at all; without a least spread, the first one
-# would be infinitely far from normal.
+# would be infinitely far from normal. A few imagined ordinary lines and words keep a single repeat
+# from being a large share of a short text.
 FEATURES = {
     "ln(word_chars / n_words)": 0.06,
     "sqrt(n_symbols / word_chars)": 0.03,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.12,
-    "asin(sqrt(n_repeat_words / n_words))": 0.12,
+    "asin(sqrt(n_dup_lines / (n_lines + 5)))": 0.12,
+    "asin(sqrt(n_repeat_words / (n_words + 100)))": 0.12,
 }
 
 
