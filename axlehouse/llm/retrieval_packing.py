@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from axlehouse.llm.corpus import KEY, texts
 from axlehouse.llm.tasks import SLICES, Columns, chunks_of, map_groups, map_partitions
-from axlehouse.llm.term_statistics import BUCKETS, TermStatistics, TermTally, term_counts
+from axlehouse.llm.term_statistics import (
+    BUCKET_BITS,
+    BUCKETS,
+    TermStatistics,
+    TermTally,
+    term_counts,
+)
 from axlehouse.llm.token_ids import DocumentTokenizer
 from axlehouse.llm.words import Ragged, offsets_of, ranges, stacked, utf8_bytes
 from axlehouse.operators.joins import lookup_join
@@ -30,6 +36,8 @@ B = 0.75
 
 # A document takes up this much of a shard besides its text, which bounds a shard's rows as well.
 _ROW_BYTES = 256
+_FAMILIES = 1024
+_LOTS_PER_SHARD = 32
 # A term in over this share of a shard's documents has its postings stored as one dense row.
 _DENSE_SHARE = 1 / 12
 
@@ -54,9 +62,9 @@ def pack_by_retrieval(
     whether its id is null or repeated. Equal scores go by id, null last. No rows give no rows, and
     other columns are ignored.
     """
-    rows = texts(docs)
-    schema = f"sort_id long, text_hash long, route long, bytes long, {SLICES}"
-    profile = written(map_partitions(rows.select("text", *KEY), _profiles, schema), "term-profile")
+    schema = f"doc_id long, text string, route long, bytes long, {SLICES}"
+    rows = texts(docs).select("doc_id", "text")
+    profile = written(map_partitions(rows, _profiles, schema), "routed-texts")
     statistics = TermStatistics.from_tallies(profile.select("slice", "numbers").dropna())
     rarity = docs.sparkSession.sparkContext.broadcast(statistics.rarity())
     mean_terms = max(statistics.terms, 1) / max(statistics.documents, 1)
@@ -81,7 +89,7 @@ def pack_by_retrieval(
             score,
         )
 
-    sharded = _with_shards(rows, profile.select(*KEY, "route", "bytes").dropna(), shard_bytes)
+    sharded = _with_shards(profile.where("route IS NOT NULL").drop("slice", "numbers"), shard_bytes)
     return map_groups(
         sharded,
         "shard",
@@ -156,13 +164,13 @@ def _profiles(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         terms, counts = term_counts(chunk["text"])
         tally.add(terms, counts)
         size = utf8_bytes(chunk["text"]).lengths + _ROW_BYTES
-        yield *chunk.select(KEY).columns, _routes(terms, counts), size, *[pa.nulls(len(chunk))] * 2
+        yield *chunk.columns, _routes(terms, counts), size, *[pa.nulls(len(chunk))] * 2
     numbers, parts = tally.slices()
     yield *[pa.nulls(len(numbers))] * 4, numbers, parts
 
 
 def _routes(terms: Ragged, counts: np.ndarray) -> np.ndarray:
-    """A 32-bit sort key that puts similar documents close together.
+    """A number of three parts, of which similar documents share the first one, two or all.
 
     It starts with the most frequent term, which tells languages and formats apart, and goes on
     with the two least hashed terms, which documents share as often as they share any term.
@@ -170,41 +178,39 @@ def _routes(terms: Ragged, counts: np.ndarray) -> np.ndarray:
     routes = np.zeros(len(terms), np.int64)
     filled = np.flatnonzero(terms.lengths)
     first, last = terms.offsets[filled], terms.offsets[filled + 1] - 1
-    commonest = np.maximum.reduceat(counts << 8 | terms.values & 0xFF, first) & 0xFF
+    family = np.maximum.reduceat(counts * _FAMILIES + terms.values % _FAMILIES, first) % _FAMILIES
     least, second = terms.values[first], terms.values[np.minimum(first + 1, last)]
-    routes[filled] = commonest << 24 | (least & 0xFFFF) << 8 | second & 0xFF
+    routes[filled] = (family << BUCKET_BITS | least) << BUCKET_BITS | second
     return routes
 
 
-def _with_shards(rows: DataFrame, profiles: DataFrame, shard_bytes: int) -> DataFrame:
-    """Lay the routes end to end, each as long as its texts, and cut that line into shards.
+def _with_shards(routed: DataFrame, shard_bytes: int) -> DataFrame:
+    """Lay the families end to end, each as long as its texts, and cut that line into shards.
 
-    A document takes a hashed place within its route's stretch, so a crowded route spreads over as
-    many shards as it needs. The running total is taken in 65,536 blocks and then across them.
+    Documents with the same least term take the same hashed place in their family's stretch. If
+    they are too many for that, the second term parts them; if they still are, they are dealt into
+    as many lots as it takes. So a shard is made of small lots, whatever the corpus repeats.
     """
-    before = Window.unboundedPreceding, -1
-    in_block = Window.partitionBy("block").orderBy("route").rowsBetween(*before)
-    across_blocks = Window.orderBy("block").rowsBetween(*before)
-    routes = (
-        profiles.groupBy("route")
-        .agg(F.sum("bytes").alias("stretch"))
-        .withColumn("block", F.shiftright("route", 16))
-    )
-    blocks = (
-        routes.groupBy("block")
-        .agg(F.sum("stretch").alias("bytes"))
-        .select("block", F.zeroifnull(F.sum("bytes").over(across_blocks)).alias("block_start"))
-    )
-    stretches = (
-        routes.withColumn("start", F.zeroifnull(F.sum("stretch").over(in_block)))
-        .join(F.broadcast(blocks), "block")
-        .selectExpr("route", "block_start + start AS start", "stretch")
-    )
-    places = lookup_join(profiles.groupBy(*KEY, "route").count(), stretches, ["route"])
+    lot_bytes = shard_bytes / _LOTS_PER_SHARD
+    rows = routed.withColumn("kin", F.shiftright("route", BUCKET_BITS))
+    rows = rows.withColumn("family", F.shiftright("kin", BUCKET_BITS))
+
+    def sizes(key: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.sum("bytes").alias(f"{key}_bytes"))
+
+    # ``_FAMILIES`` bounds both this window and the broadcast.
+    end = F.sum("family_bytes").over(Window.orderBy("family"))
+    placed = rows.join(F.broadcast(sizes("family").withColumn("end", end)), "family")
+    crowded = sizes("kin").where(F.col("kin_bytes") > lot_bytes)
+    placed = lookup_join(placed, crowded, ["kin"], "left")
+    crowded = sizes("route").where(F.col("route_bytes") > lot_bytes)
+    placed = lookup_join(placed, crowded, ["route"], "left")
+
     # Nothing but their position in the input tells repeated rows apart.
-    copy = F.when(F.col("count") > 1, F.monotonically_increasing_id())
-    return (
-        lookup_join(rows, places.drop("route"), KEY)
-        .withColumn("place", F.col("start") + F.pmod(F.xxhash64(*KEY, copy), F.col("stretch")))
-        .select("doc_id", "text", *KEY, F.expr(f"place DIV {shard_bytes} AS shard"))
+    draw = F.xxhash64("doc_id", F.monotonically_increasing_id())
+    lot = F.xxhash64(
+        F.expr("if(kin_bytes IS NULL, kin, route)"),
+        F.pmod(draw, F.ceil(F.col("route_bytes") / lot_bytes)),
     )
+    place = F.col("end") - 1 - F.pmod(lot, F.col("family_bytes"))
+    return texts(placed, F.floor(place / shard_bytes).alias("shard"))
