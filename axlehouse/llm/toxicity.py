@@ -267,8 +267,10 @@ def _weighted_examples(rows: DataFrame, labels: DataFrame, limit: int) -> DataFr
     signed = checkpointed(
         map_chunks(labelled, _signatures, "sort_id long, text_hash long, toxic int, signature long")
     )
+    shared = signed.groupBy("signature", "toxic").count().where("count > 1")
     weights = (
-        lookup_join(signed, signed.groupBy("signature", "toxic").count(), ["signature", "toxic"])
+        lookup_join(signed, shared, ["signature", "toxic"], "left")
+        .fillna(1, ["count"])
         .distinct()
         .groupBy(*KEY, "toxic")
         .agg((1 / F.median("count")).alias("weight"))
