@@ -32,4 +32,6 @@ def open_file(path: str) -> pa.NativeFile:
 
 
 def _resolved(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe=":/@"))
+    # Hadoop's paths are not percent-encoded, and it has its own name for S3.
+    uri = quote(path, safe=":/@").replace("s3a://", "s3://", 1)
+    return FileSystem.from_uri(path if path.startswith("/") else uri)
