@@ -102,6 +102,13 @@ def backfill(args: Arguments) -> None:
     _warehouse(args).backfill()
 
 
+def compact(args: Arguments) -> DataFrame:
+    """Merge the small files of a suspended warehouse's readings, and show each day's files."""
+    readings = _warehouse(args).readings
+    readings.compact()
+    return readings.file_statistics().orderBy("day", ascending=False)
+
+
 def snapshot(args: Arguments) -> DataFrame:
     """Rebuild and show a warehouse's wide table, which also has positions and fault codes."""
     warehouse = _warehouse(args)
@@ -190,6 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--every", default=DEFAULT_INTERVAL)
     options.add_argument("--once", action="store_true", help="catch up, then stop")
     add(backfill, warehouse)
+    add(compact, warehouse, result)
     add(snapshot, warehouse, result)
     add(sql, warehouse, role, result).add_argument("statement")
     add(rejects, warehouse, role, result).add_argument("table", choices=[f.target for f in FEEDS])

@@ -15,14 +15,12 @@ from axlehouse.plans.loads import load_feed
 from axlehouse.schemas import LANDING_ORDER, LANDING_STAMP, VEHICLE, VEHICLE_ATTRIBUTES, schema_of
 from axlehouse.sources.datasets import read_table
 from axlehouse.sources.landing import VEHICLE_FEED
-from axlehouse.sources.tables import Tally
 from axlehouse.sources.versioned import SnapshotTable
 from axlehouse.storage import checkpointed, new_work_folder
 
 IS_RETIRED = "(upper(trim(status)) <=> 'RETIRED')"
 
 _MERGE = schema_of(merge_action=StringType(), merged_rows=LongType())
-_TALLY = schema_of(**dict.fromkeys(Tally._fields, LongType()))
 
 
 def current_attributes(vehicles: DataFrame, *columns: str) -> DataFrame:
@@ -65,16 +63,11 @@ class VehicleTable(SnapshotTable):
         order = ["arrived_at", landed_earlier, "source_file", "line_no"]
         self.write(upsert(self.read().drop(*_MERGE.names), landed, "vehicle_id", order), label)
 
-    def tally(self, labels: Sequence[str]) -> Tally:
-        tallies = self._scan(self._in_batches("_history/tally", labels), _TALLY)
-        return Tally(*(total or 0 for total in tallies.groupBy().sum().first()))
-
     def _write_files(self, rows: DataFrame, folder: str) -> None:
         super()._write_files(rows, folder)
-        # The rows will be replaced, so what this merge did is kept apart from them.
         merged = self._scan(self._folders.glob(f"{folder}/_part=*"), _MERGE)
-        tally = merged.selectExpr("sum(merged_rows)", "count_if(merge_action = 'inserted')")
-        tally.toDF(*_TALLY.names).write.parquet(f"{folder}/_history/tally")
+        counts = ["zeroifnull(sum(merged_rows))", "count_if(merge_action = 'inserted')"]
+        self._keep_tally(merged.selectExpr(counts), folder)
 
 
 def merge_vehicle_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

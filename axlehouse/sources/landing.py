@@ -18,7 +18,7 @@ from axlehouse.sources.formats import (
     parse_json_lines,
 )
 from axlehouse.sources.stages import Stage
-from axlehouse.sources.tables import LABEL_COLUMN, AppendTable
+from axlehouse.sources.tables import LABEL_COLUMN, QUARANTINE, AppendTable
 from axlehouse.storage import checkpointed
 
 PARSERS = {"csv": parse_csv_lines, "json": parse_json_lines}
@@ -141,7 +141,7 @@ class LandingTable(AppendTable):
             return
         # Counting three narrow columns of what was written spares parsing the lines again.
         written = self._scan(
-            self._folders.glob(f"{folder}/{{*.parquet,_quarantine/_rejected=true}}"),
+            self._folders.glob(f"{folder}/{{*.parquet,{QUARANTINE}}}"),
             schemas.schema_of(schemas.LOAD_STAMP, **{schemas.REJECT_COLUMN: schemas.REJECT}),
         )
         file_report(written).write.parquet(f"{folder}/{_HISTORY}")

@@ -4,7 +4,7 @@ Spark's ``overwrite`` deletes the old rows before the new ones exist, and its ``
 rows on a retry. Here each write goes to a hidden folder and is published by one rename, so readers
 see all of it or none. A second write under the same label does nothing::
 
-    <table>/generation-000000/write_label=<label>/[<column>=<value>/]*.parquet
+    <table>/generation-000000/write_label=<label>/*.parquet
                                                  /_quarantine/...
                              /_checkpoints/<task>/
 
@@ -33,10 +33,7 @@ from axlehouse.sources.datasets import FILE_STREAM_OPTIONS
 from axlehouse.storage import Folders
 
 LABEL_COLUMN = "write_label"
-
-_QUARANTINED = "_quarantine/_rejected=true"
-# What Spark calls the partition of nulls.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+QUARANTINE = "_quarantine/_rejected=true"
 
 
 class RowCountError(RuntimeError):
@@ -189,32 +186,40 @@ class CatalogTable(StoredTable):
         if self._catalog_name and not self._draft:
             self._define(self._catalog_name)
 
+    def _define_partitioned(self, name: str, stored: StructType, keys: str, folder: str) -> None:
+        catalog = self.spark.catalog
+        known = catalog.getTable(name) if catalog.tableExists(name) else None
+        if known and known.description != folder:
+            if known.tableType != "EXTERNAL":
+                raise ValueError(f"{name} exists, and is not an external table")
+            # A moved entry would keep its partitions. Dropping an external one keeps the files.
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(f"""
+            CREATE TABLE IF NOT EXISTS {name} ({stored.toDDL()}) USING parquet
+            PARTITIONED BY ({keys}) LOCATION {literal(folder)} COMMENT {literal(folder)}
+        """)
+
+    def _add_partitions(self, specifications: Sequence[str]) -> None:
+        if self._catalog_name and not self._draft and specifications:
+            partitions = " ".join(f"PARTITION ({each})" for each in specifications)
+            self.spark.sql(f"ALTER TABLE {self._catalog_name} ADD IF NOT EXISTS {partitions}")
+
     def _rejects(self) -> DataFrame:
         return self._quarantined()
 
     def _quarantined(self, labels: Sequence[str] | None = None) -> DataFrame:
         stamp = StructType([field for field in self.schema if field.name in LOAD_STAMP.names])
         schema = schema_of(stamp, **{REJECT_COLUMN: REJECT})
-        stored = self._scan(self._in_batches(_QUARANTINED, labels), schema)
+        stored = self._scan(self._in_batches(QUARANTINE, labels), schema)
         return stored.select(*stamp.names, f"{REJECT_COLUMN}.*")
 
 
 class AppendTable(CatalogTable):
-    """A table to which each write adds rows. Those with the reject struct set are quarantined.
+    """A table to which each write adds rows. Those with the reject struct set are quarantined."""
 
-    ``date_column`` partitions the rows, so that a query for some dates opens only their files.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, date_column: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
         super().__init__(spark, path, schema)
-        self._dates = [date_column] if date_column else []
-        self._stored = schema_of(
-            StructType([field for field in schema if field.name != date_column]),
-            **{LABEL_COLUMN: StringType()},
-            **{name: schema[name].dataType for name in self._dates},
-        )
+        self._stored = schema_of(schema, **{LABEL_COLUMN: StringType()})
 
     def read(self) -> DataFrame:
         return self._conformed(self.spark.read.schema(self._stored).parquet(self.home))
@@ -240,52 +245,22 @@ class AppendTable(CatalogTable):
     def _publish(self, rows: DataFrame, label: str) -> None:
         with self._folders.publish(self._batch(label)) as draft:
             self._write_files(rows, draft)
-        if self._catalog_name and not self._draft and (partitions := self._partitions(label)):
-            self.spark.sql(f"ALTER TABLE {self._catalog_name} ADD IF NOT EXISTS {partitions}")
+        self._add_partitions([f"{LABEL_COLUMN} = {literal(label)}"])
 
     def _write_files(self, rows: DataFrame, folder: str) -> None:
-        has_rejects = REJECT_COLUMN in rows.columns
-        marks = [REJECT_COLUMN, f"{REJECT_COLUMN} IS NOT NULL AS _rejected"] * has_rejects
-        rows = self._conformed(rows, *marks)
-        for name in self._dates:
-            if has_rejects:
-                rows = rows.withColumn(name, F.expr(f"if(_rejected, NULL, {name})"))
-            # Rebalancing gathers a quiet day into one file and splits a busy day over many tasks.
-            rows = rows.hint("rebalance", name)
-        if not has_rejects:
-            rows.write.mode("append").partitionBy(self._dates).parquet(folder)
+        if REJECT_COLUMN not in rows.columns:
+            self._conformed(rows).write.mode("append").parquet(folder)
             return
         # One pass writes both kinds of row. The accepted ones then change places with the rest.
-        rows.write.mode("append").partitionBy("_rejected", *self._dates).parquet(folder)
+        marked = self._conformed(rows, REJECT_COLUMN, f"{REJECT_COLUMN} IS NOT NULL AS _rejected")
+        marked.write.mode("append").partitionBy("_rejected").parquet(folder)
         self._folders.make(f"{folder}/_rejected=false")
         self._folders.rename(folder, f"{folder}-rest")
         self._folders.rename(f"{folder}-rest/_rejected=false", folder)
         self._folders.rename(f"{folder}-rest", f"{folder}/_quarantine")
 
-    def _partitions(self, label: str) -> str:
-        """The SQL clauses that name the partitions of one write."""
-        own = f"{LABEL_COLUMN} = {literal(label)}"
-        if not self._dates:
-            return f"PARTITION ({own})"
-        (name,) = self._dates
-        folders = self._folders.glob(f"{self._batch(label)}/{name}=*")
-        days = (folder.rsplit("=", 1)[1] for folder in folders)
-        values = ("NULL" if day == _NULL_PARTITION else literal(day) for day in days)
-        return " ".join(f"PARTITION ({own}, {name} = {value})" for value in values)
-
     def _define(self, name: str) -> None:
-        catalog, home = self.spark.catalog, self.home
-        known = catalog.getTable(name) if catalog.tableExists(name) else None
-        if known and known.description != home:
-            if known.tableType != "EXTERNAL":
-                raise ValueError(f"{name} exists, and is not an external table")
-            # A moved entry would keep its partitions. Dropping an external one keeps the files.
-            self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(f"""
-            CREATE TABLE IF NOT EXISTS {name} ({self._stored.toDDL()}) USING parquet
-            PARTITIONED BY ({", ".join([LABEL_COLUMN, *self._dates])})
-            LOCATION {literal(home)} COMMENT {literal(home)}
-        """)
+        self._define_partitioned(name, self._stored, LABEL_COLUMN, self.home)
         self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 

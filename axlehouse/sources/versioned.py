@@ -3,7 +3,7 @@
 A *part* is the whole table or one day of it. Its versions lie together, so a write looks only at
 the parts that it touches::
 
-    <generation>/parts/<part>/<number>-<adds or replaces>-<attempt>/*.parquet
+    <generation>/parts/<column>=<part>/version=<number>-<adds or replaces>-<attempt>/*.parquet
 
 A write's folder waits under ``_pending`` while its versions are moved into place, and then takes
 its label's name in one rename. Readers pass over the versions of a write that is still pending.
@@ -16,20 +16,35 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from axlehouse.functions.sql_text import literal
-from axlehouse.sources.tables import CatalogTable, RowCountError, StoredTable
+from axlehouse.schemas import REJECT_COLUMN, schema_of
+from axlehouse.sources.tables import QUARANTINE, CatalogTable, RowCountError, StoredTable, Tally
 
 # Replaced rows stay for this many further writes, for queries that are still reading them.
 GRACE_WRITES = 3
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# What Spark calls the partition of nulls.
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
+_TALLY = schema_of(**dict.fromkeys(Tally._fields, LongType()))
+_TALLY_FOLDER = "_history/tally"
+
 
 class VersionedTable(StoredTable):
     """A table of parts. Of the versions that it wrote itself, it removes those long replaced."""
 
+    _part_column = "part"
+
+    def read(self) -> DataFrame:
+        return self._conformed(self._read_versions(self._current()))
+
+    def tally(self, labels: Sequence[str]) -> Tally:
+        tallies = self._scan(self._in_batches(_TALLY_FOLDER, labels), _TALLY)
+        return Tally(*tallies.groupBy().sum().first())
+
     def superseded(self) -> list[str]:
         old = (folder for versions in self._versions().values() for folder in _replaced(versions))
         return [*super().superseded(), *old]
@@ -43,37 +58,48 @@ class VersionedTable(StoredTable):
         with self._folders.publish(pending) as draft:
             write(draft)
         parts = [path.rsplit("=", 1)[1] for path in self._folders.glob(f"{pending}/_part=*")]
-        earlier = self._versions(parts)
+        earlier, added = self._versions(parts), []
         for part in parts:
             number = int(_fields(earlier[part][-1])[0]) + 1 if earlier[part] else 0
             version = f"{number:010d}-{'replaces' if replaces else 'adds'}-{attempt}"
-            self._folders.move(f"{pending}/_part={part}", f"{home}/parts/{part}/{version}")
+            added.append(f"{home}/parts/{self._part_column}={part}/version={version}")
+            self._folders.move(f"{pending}/_part={part}", added[-1])
         self._folders.rename(pending, self._batch(label))
-        if replaces:
-            self._after_replacing()
-            for versions in earlier.values():
-                for folder in versions[: max(len(versions) - grace, 0)]:
-                    self._folders.discard(folder)
+        if not replaces:
+            self._after_adding(added)
+            return
+        self._after_replacing()
+        for versions in earlier.values():
+            for folder in versions[: max(len(versions) - grace, 0)]:
+                self._folders.discard(folder)
 
     def _versions(self, parts: Sequence[str] = ("*",)) -> dict[str, list[str]]:
         """The folders of each part's published versions, oldest first."""
         home, versions = self.home, defaultdict(list)
         pending = self._folders.glob(f"{home}/_pending/*")
-        folders = self._folders.glob(f"{home}/parts/{{{','.join(parts)}}}/*") if parts else []
+        pattern = f"{home}/parts/{self._part_column}={{{','.join(parts)}}}/*"
+        folders = self._folders.glob(pattern) if parts else []
         # A write that began or ended during the listing may have been seen only in part.
         pending += self._folders.glob(f"{home}/_pending/*")
         unfinished = {path.rsplit("/", 1)[1] for path in pending}
         for folder in folders:
             if _fields(folder)[2] not in unfinished:
-                versions[folder.rsplit("/", 2)[1]].append(folder)
+                versions[_values(folder)[0]].append(folder)
         return versions
 
     def _current(self, parts: Sequence[str] = ("*",)) -> list[str]:
         versions = self._versions(parts).values()
         return [folder for each in versions for folder in each[len(_replaced(each)) :]]
 
-    def read(self) -> DataFrame:
-        return self._scan(self._current(), self.schema)
+    def _read_versions(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(folders, self.schema)
+
+    def _after_adding(self, versions: Sequence[str]) -> None:
+        """Called with the folders of a write that has added to its parts."""
+
+    def _keep_tally(self, tally: DataFrame, folder: str) -> None:
+        """A write's rows may be replaced later, so what it came to is stored under its label."""
+        tally.toDF(*_TALLY.names).write.parquet(f"{folder}/{_TALLY_FOLDER}")
 
 
 class SnapshotTable(VersionedTable, CatalogTable):
@@ -115,7 +141,8 @@ class DatedLog(VersionedTable):
         order: Sequence[str] = (),
     ):
         super().__init__(spark, path, schema)
-        self._day = f"coalesce(CAST({day} AS STRING), 'undated') AS _part"
+        self._date = f"coalesce(CAST({day} AS STRING), '{_UNDATED}')"
+        self._day = f"{self._date} AS _part"
         self._order = order
 
     def same_days_as(self, rows: DataFrame) -> DataFrame:
@@ -200,9 +227,63 @@ class DatedTable(DatedLog):
         self._write_days(self._conformed(rows, self._day), folder)
 
 
-def _fields(version: str) -> list[str]:
-    """The number, the kind and the attempt in a version's folder name."""
-    return version.rsplit("/", 1)[1].split("-")
+class PartitionedLog(DatedLog, CatalogTable):
+    """A dated log with a quarantine, which Spark sees as partitioned by the date column ``day``.
+
+    A query for some dates opens only their files, and through the catalog it lists no others.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, day: str):
+        super().__init__(spark, path, schema, day)
+        self._part_column = day
+        values = StructType([field for field in schema if field.name != day])
+        self._stored = schema_of(values, **{day: schema[day].dataType}, version=StringType())
+
+    def _read_versions(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return super()._read_versions(folders)
+        reader = self.spark.read.schema(self._stored).option("basePath", f"{self.home}/parts")
+        return reader.parquet(*folders)
+
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        columns = [self._day]
+        if REJECT_COLUMN in rows.columns:
+            columns = [REJECT_COLUMN, f"nvl2({REJECT_COLUMN}, 'rejected', {self._date}) AS _part"]
+        self._write_days(self._conformed(rows, *columns).hint("rebalance", "_part"), folder)
+        # No column of the files is selected, so only their footers are read.
+        written = self.spark.read.schema(schema_of(self.schema, _part=StringType())).parquet(folder)
+        tally = written.selectExpr("count(*)", "count_if(_part IS DISTINCT FROM 'rejected')")
+        self._keep_tally(tally, folder)
+        for rejected in self._folders.glob(f"{folder}/_part=rejected"):
+            self._folders.move(rejected, f"{folder}/{QUARANTINE}")
+
+    def _after_adding(self, versions: Sequence[str]) -> None:
+        self._add_partitions(list(map(self._partition, versions)))
+
+    def _define(self, name: str) -> None:
+        keys = f"{self._part_column}, version"
+        self._define_partitioned(name, self._stored, keys, f"{self.home}/parts")
+        listed = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
+        known = {self._partition(path) for (path,) in listed}
+        current = set(map(self._partition, self._current()))
+        if stale := ", ".join(f"PARTITION ({each})" for each in known - current):
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {stale}")
+        self._add_partitions(sorted(current - known))
+
+    def _partition(self, folder: str) -> str:
+        day, version = _values(folder)
+        value = "NULL" if day in (_UNDATED, "null") else literal(day)
+        return f"{self._part_column} = {value}, version = {literal(version)}"
+
+
+def _values(folder: str) -> list[str]:
+    """The part and the version that a version's folder stands for."""
+    return [name.split("=", 1)[1] for name in folder.split("/")[-2:]]
+
+
+def _fields(folder: str) -> list[str]:
+    """The number, the kind and the attempt of a version."""
+    return _values(folder)[1].split("-")
 
 
 def _replaced(versions: list[str]) -> list[str]:

@@ -8,18 +8,19 @@ from axlehouse.schemas import DATED_READING, READING, VEHICLE, WORK_ORDER
 from axlehouse.sources.datasets import stream_table
 from axlehouse.sources.tables import AppendTable
 from axlehouse.sources.telemetry import type_documents
+from axlehouse.sources.versioned import PartitionedLog
 from axlehouse.storage import new_work_folder
 from axlehouse.streaming.tasks import RunLog, Task
 
 
-def reading_table(spark: SparkSession, path: str) -> AppendTable:
+def reading_table(spark: SparkSession, path: str) -> PartitionedLog:
     """The processed readings, partitioned by the day on which they were taken."""
-    return AppendTable(spark, path, DATED_READING, date_column="event_date")
+    return PartitionedLog(spark, path, DATED_READING, day="event_date")
 
 
 def telemetry_task(
     documents: DataFrame,
-    readings: AppendTable,
+    readings: PartitionedLog,
     log: RunLog | None = None,
     name: str = "telemetry_task",
 ) -> Task:
@@ -51,7 +52,7 @@ def vehicles_task(
     return Task(name, landed, vehicles, vehicles.merge, log)
 
 
-def backfill(documents: DataFrame, readings: AppendTable) -> None:
+def backfill(documents: DataFrame, readings: PartitionedLog) -> None:
     """Rebuild ``readings`` from the whole stream of ``documents``.
 
     This is the telemetry task, run from the first document into a new generation of the table. Its

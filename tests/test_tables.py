@@ -10,7 +10,13 @@ from pyspark.sql.types import DateType, LongType
 
 from axlehouse.schemas import schema_of
 from axlehouse.sources.tables import AppendTable, RowCountError
-from axlehouse.sources.versioned import GRACE_WRITES, DatedLog, DatedTable, SnapshotTable
+from axlehouse.sources.versioned import (
+    GRACE_WRITES,
+    DatedLog,
+    DatedTable,
+    PartitionedLog,
+    SnapshotTable,
+)
 from axlehouse.storage import Folders, new_work_folder, shared_folder
 from tests.support import assert_rows, day
 
@@ -69,7 +75,7 @@ def test_a_run_removes_only_its_own_old_versions(spark, tmp_path):
     for _ in range(GRACE_WRITES + 3):
         table.write(table.read().withColumn("id", F.col("id") + 1))
     assert ids(table) == [GRACE_WRITES + 3]
-    kept = sorted(int(path.name[:10]) for path in tmp_path.glob("*/parts/all/*"))
+    kept = sorted(int(path.name[8:18]) for path in tmp_path.glob("*/parts/*/version=*"))
     assert kept == [0, *range(3, GRACE_WRITES + 4)]
 
 
@@ -81,12 +87,12 @@ def test_the_versions_of_earlier_runs_are_named_for_retention(spark, tmp_path):
             table.reset()
     superseded = {Path(folder.removeprefix("file:")) for folder in table.superseded()}
     files = [each for each in tmp_path.rglob("*.parquet") if superseded.isdisjoint(each.parents)]
-    assert {file.as_uri() for file in files} == set(table.read().inputFiles())
+    assert {f"file://{file}" for file in files} == set(table.read().inputFiles())
 
 
-@pytest.mark.parametrize("kind", [AppendTable, DatedLog, DatedTable])
+@pytest.mark.parametrize("kind", [AppendTable, DatedLog, DatedTable, PartitionedLog])
 def test_a_write_lists_no_earlier_writes(spark, tmp_path, monkeypatch, kind):
-    table = kind(spark, str(tmp_path), SCHEMA, "day")
+    table = kind(spark, str(tmp_path), SCHEMA, *["day"] * (kind is not AppendTable))
     table.write(rows(spark, (0, day(0))), "task-0")
     patterns, glob = [], Folders.glob
     monkeypatch.setattr(Folders, "glob", lambda *call: patterns.append(call[1]) or glob(*call))
@@ -143,7 +149,7 @@ def test_compaction_merges_files_and_changes_no_row(spark, tmp_path, monkeypatch
     expected = [(day(9), 1, 1), (day(0), 1, 3), (None, 1, 3)]
     assert_rows(table.file_statistics(), expected, "day", "files", "rows")
     assert alone in table.read().inputFiles()
-    assert not small_files & {file.as_uri() for file in tmp_path.rglob("*.parquet")}
+    assert not small_files & {f"file://{file}" for file in tmp_path.rglob("*.parquet")}
     table.write(rows(spark, (3, day(0))))
     assert ids(table) == [0, 1, 1, 1, 2, 2, 2, 3]
 
@@ -182,7 +188,7 @@ def test_the_catalog_follows_writes_and_resets(spark, tmp_path):
 
 
 def test_a_query_for_one_day_opens_only_its_files(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), SCHEMA, date_column="day")
+    table = PartitionedLog(spark, str(tmp_path), SCHEMA, day="day")
     table.write(rows(spark, (1, day(0)), (2, day(1)), (3, None)))
     table.register("by_day")
     table.write(rows(spark, (4, day(0)), (5, day(1)), (6, None)))
@@ -195,6 +201,20 @@ def test_a_query_for_one_day_opens_only_its_files(spark, tmp_path):
         assert_rows(relation.where(F.col("day") == day(0)), [(1,), (4,)], "id")
 
 
+def test_the_catalog_follows_a_compaction_by_a_later_run(spark, tmp_path):
+    def opened() -> PartitionedLog:
+        table = PartitionedLog(spark, str(tmp_path), SCHEMA, day="day")
+        table.register("compacted")
+        return table
+
+    for _ in range(2):
+        opened().write(rows(spark, (1, day(0)), (2, None)))
+    opened().compact()
+    assert_rows(spark.table("compacted"), [(1, day(0)), (2, None)] * 2, "id", "day")
+    assert len(opened().read().inputFiles()) == 2
+    assert spark.table("compacted").count() == len(opened().superseded()) == 4
+
+
 def test_work_folders_lie_in_the_shared_folder(spark):
     assert Path(new_work_folder(spark, "x")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 

@@ -147,6 +147,7 @@ def test_the_command_line_runs_a_warehouse(spark, tmp_path, dropbox, capsys):
     assert "Low Fuel" in output_of("refresh", root, *stages)
     dropbox.drop("B")
     output_of("live", root, *stages, "--once")
+    assert "|2025-01-06|1 " in output_of("compact", root)
     output_of("backfill", root)
     assert '["K1"]' in output_of("snapshot", root)
     assert "telemetry_processed/generation-000001" in output_of("superseded", root)
