@@ -25,7 +25,7 @@ HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 4 <=> 2"
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The credentials in each document as ``kind:start:end``, counted by kind and by verdict."""
+    """The credentials in each document as ``kind:start:end``, counted by kind and by status."""
 
     def having(field: str, *values: str) -> Column:
         return F.filter("spans", lambda span: span[field].isin(*values))
@@ -44,7 +44,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         *(counted("kind", name) for name in base),
         F.sha2(listed(having("kind", *base)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
-        *(counted("verdict", verdict) for verdict in ("live", "shared", "example")),
+        *(counted("status", status) for status in ("live", "shared", "example")),
     )
 
 

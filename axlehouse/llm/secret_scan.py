@@ -71,7 +71,7 @@ def scan_secrets(docs: DataFrame, ownership: Ownership) -> DataFrame:
 
     A span has ``kind``; ``start``, ``value_start`` and ``end`` in code points from 0, end
     exclusive; the value's SHA-256 as ``secret``; how many ``repositories`` and ``owners`` hold it;
-    and a ``verdict``. That is ``example`` for a widely copied value, ``live`` for one with a single
+    and a ``status``. That is ``example`` for a widely copied value, ``live`` for one with a single
     owner, and ``shared`` in between.
 
     Null and empty texts have no spans, and long ones are searched in full. Every row is returned,
@@ -85,11 +85,11 @@ def scan_secrets(docs: DataFrame, ownership: Ownership) -> DataFrame:
 
     spans = lookup_join(_located(scanned), ownership_frequency(scanned, ownership), ["secret"])
     span = F.struct(
-        "start", "rank", "kind", "value_start", "end", "secret", "repositories", "owners", "verdict"
+        "start", "rank", "kind", "value_start", "end", "secret", "repositories", "owners", "status"
     )
     earlier = Window.partitionBy(KEY).orderBy("start", "rank")
     covered_to = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    adds_something = (F.col("verdict") == "live") & (F.col("end") > F.col("covered_to"))
+    adds_something = (F.col("status") == "live") & (F.col("end") > F.col("covered_to"))
     per_document = (
         spans.withColumn("covered_to", F.coalesce(covered_to, F.lit(0)))
         .where((F.col("kind") != OPAQUE.name) | adds_something)
@@ -107,7 +107,7 @@ def redact_secrets(docs: DataFrame, ownership: Ownership) -> DataFrame:
     Overlapping values become one placeholder. All rows and columns stay, a null text stays null,
     and ``n_chars``, if there is such a column, follows a changed text.
     """
-    values = F.expr("filter(spans, span -> span.verdict <> 'example')")
+    values = F.expr("filter(spans, span -> span.status <> 'example')")
     cuts = (
         scan_secrets(docs, ownership)
         .select(*KEY, values.alias("values"))
@@ -137,7 +137,7 @@ def ownership_frequency(scanned: DataFrame, ownership: Ownership) -> DataFrame:
     spread = (F.col("owners") >= ownership.example_owners) & (
         F.col("repositories") >= ownership.example_repositories
     )
-    verdict = F.when(spread, "example").when(F.col("owners") == 1, "live").otherwise("shared")
+    status = F.when(spread, "example").when(F.col("owners") == 1, "live").otherwise("shared")
     return (
         scanned.select(F.explode("matches.secret").alias("secret"), "owner", "repository")
         .where("secret IS NOT NULL")
@@ -146,7 +146,7 @@ def ownership_frequency(scanned: DataFrame, ownership: Ownership) -> DataFrame:
         .count()
         .groupBy("secret")
         .agg(F.sum("count").alias("repositories"), F.count("*").alias("owners"))
-        .withColumn("verdict", verdict)
+        .withColumn("status", status)
     )
 
 

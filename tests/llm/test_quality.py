@@ -29,7 +29,7 @@ def statistics(text: str | None) -> tuple:
     return len(words), len("".join(words)), symbols, dup_lines, len(repeated), failed
 
 
-def test_statistics_and_verdicts(spark, without_broadcasts):
+def test_statistics_and_decisions(spark, without_broadcasts):
     def marked_up(seed: int) -> str:
         return prose(seed, 200).replace(" ", "** ")
 

@@ -59,7 +59,7 @@ def test_ownership_tells_examples_from_live_values(spark):
     }
     rows = [(n, text, *holder) for n, text in enumerate(holders) for holder in holders[text]]
     spans = scan_secrets(documents(spark, rows), BY_LANGUAGE).selectExpr("doc_id", "inline(spans)")
-    assert set(bag(spans, "doc_id", "kind", "repositories", "owners", "verdict")) == {
+    assert set(bag(spans, "doc_id", "kind", "repositories", "owners", "status")) == {
         (0, "hex", 4, 3, "example"),
         (1, "hex", 3, 3, "shared"),
         (2, "hex", 6, 1, "live"),
