@@ -312,7 +312,7 @@ def test_useful_life_looks_back_over_all_weeks_with_readings(spark):
         frame(spark, "telemetry", [reading("A", time) for time in times]),
         frame(spark, "maintenance", []),
         frame(spark, "vehicles", [vehicle("A")]),
-        frame(spark, "work_types", [{"work_type": "Flush", "component": "driver's cab"}]),
+        frame(spark, "work_types", [{"work_type": "Flush", "component": "crew's cab"}]),
         as_of=day(0),
     )
     assert_rows(observed.select("as_of_date"), [(day(-7 * week),) for week in range(29)])
