@@ -198,19 +198,19 @@ def _with_shards(routed: DataFrame, shard_bytes: int) -> DataFrame:
     def sizes(key: str) -> DataFrame:
         return rows.groupBy(key).agg(F.sum("bytes").alias(f"{key}_bytes"))
 
+    # Only their position tells repeated rows apart. Before any shuffle, a retry sees the same one.
+    placed = rows.withColumn("draw", F.xxhash64("doc_id", F.monotonically_increasing_id()))
     # ``_FAMILIES`` bounds both this window and the broadcast.
     end = F.sum("family_bytes").over(Window.orderBy("family"))
-    placed = rows.join(F.broadcast(sizes("family").withColumn("end", end)), "family")
+    placed = placed.join(F.broadcast(sizes("family").withColumn("end", end)), "family")
     crowded = sizes("kin").where(F.col("kin_bytes") > lot_bytes)
     placed = lookup_join(placed, crowded, ["kin"], "left")
     crowded = sizes("route").where(F.col("route_bytes") > lot_bytes)
     placed = lookup_join(placed, crowded, ["route"], "left")
 
-    # Nothing but their position in the input tells repeated rows apart.
-    draw = F.xxhash64("doc_id", F.monotonically_increasing_id())
     lot = F.xxhash64(
         F.expr("if(kin_bytes IS NULL, kin, route)"),
-        F.pmod(draw, F.ceil(F.col("route_bytes") / lot_bytes)),
+        F.pmod("draw", F.ceil(F.col("route_bytes") / lot_bytes)),
     )
     place = F.col("end") - 1 - F.pmod(lot, F.col("family_bytes"))
     return texts(placed, F.floor(place / shard_bytes).alias("shard"))

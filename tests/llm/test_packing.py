@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
+from axlehouse.llm import token_ids
 from axlehouse.llm.queries import packed_token_matrices, related_sequences
 from axlehouse.llm.retrieval_packing import Bm25Index, pack_by_retrieval
 from axlehouse.llm.term_statistics import TermStatistics, term_counts
@@ -74,6 +75,12 @@ def test_tokenizing_by_pieces_changes_no_id(spark, name, literal):
         assert found[row].tolist() == [*plain.encode(text, add_special_tokens=False).ids, 2], text
 
 
+def test_a_full_word_cache_changes_no_id(monkeypatch, tokenizer):
+    monkeypatch.setattr(token_ids, "CACHED_PIECES", 50)
+    texts = [prose(seed % 7, 100) for seed in range(20)]
+    assert [tokenizer.encode(pa.array([text]))[0].tolist() for text in texts] == plain_ids(texts)
+
+
 @settings(deadline=None, derandomize=True)
 @given(st.data(), st.sampled_from([1, 7, 16]))
 def test_the_segment_tree_finds_the_best_fit(data, width):
