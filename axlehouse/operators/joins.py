@@ -3,8 +3,9 @@
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from axlehouse.functions.clock import time_slice
 from axlehouse.operators.sequences import SLICE
@@ -55,11 +56,12 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be a {how} join")
     salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*keys)
+    key_hash = _key_hash(facts, lookup, keys)
     hot_keys = facts.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
     is_hot = key_hash.isin(hot_keys)
+    values = [_column(field.name) for field in facts.schema if _is_hashable(field.dataType)]
     # The partition number separates identical rows, and a retried task draws the same salts.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(salts))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *values), F.lit(salts))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return (
         facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
@@ -68,6 +70,25 @@ def salted_join(
     )
 
 
+def _key_hash(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash that is equal on both sides for equal keys, even if one side's type is narrower."""
+    common = facts.select(*keys).union(lookup.select(*keys)).schema
+    return F.xxhash64(*(_column(field.name).cast(field.dataType) for field in common))
+
+
+def _is_hashable(kind: T.DataType) -> bool:
+    match kind:
+        case T.StructType():
+            return all(_is_hashable(field.dataType) for field in kind)
+        case T.ArrayType():
+            return _is_hashable(kind.elementType)
+    return not isinstance(kind, T.MapType | T.VariantType)
+
+
+def _column(name: str) -> Column:
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose ``keys`` occur in ``others``, where null equals null.
 

@@ -161,6 +161,19 @@ def test_a_salted_join_equals_a_plain_one(spark, without_broadcasts, how):
     assert_rows(salted_join(facts, lookup, ["key"], how), tuples(facts.join(lookup, "key", how)))
 
 
+def test_a_hot_key_finds_its_match_in_a_wider_type(spark, without_broadcasts):
+    facts = spark.range(1000).selectExpr("id", "CAST(id * 0 AS int) AS key")
+    assert salted_join(facts, spark.range(3).toDF("key"), ["key"]).count() == 1000
+
+
+def test_a_salted_join_carries_columns_of_any_type_and_name(spark, without_broadcasts):
+    extras = ["struct(array(map('a', id))) AS nested", "parse_json('{}') AS v", "id AS `a.b``c`"]
+    facts = spark.range(50).selectExpr("id % 2 AS key", *extras)
+    joined = salted_join(facts, spark.range(1).toDF("key"), ["key"])
+    assert joined.dtypes == facts.dtypes
+    assert sorted(row["a.b`c"] for row in joined.collect()) == list(range(0, 50, 2))
+
+
 def test_a_salted_join_spreads_identical_rows(spark, without_broadcasts):
     facts = spark.range(0, 6400, numPartitions=64).selectExpr("id * 0 AS key")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
