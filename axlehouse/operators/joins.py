@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,11 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 # A key with this share of the rows is always treated as hot, so there are at most 500 hot keys.
 HOT_KEY_SHARE = 0.002
 
+# A Bloom filter has a row per block of this many 64-bit words. Broadcast, a row takes less room
+# than the bytes given here.
+_BLOCK_WORDS = 16
+_BLOCK_BYTES = 256
+
 Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
 
 
@@ -31,12 +37,57 @@ def lookup_join(
     return join_strategy(lookup)(facts, lookup, keys, how)
 
 
+def sparse_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A :func:`lookup_join` for wide ``facts``, few of which have a match.
+
+    A lookup over the broadcast limit is summed up in a Bloom filter within that limit, and only
+    the facts that pass it are shuffled. With as many keys as the limit has bytes, about a sixth of
+    the unmatched facts pass. Beyond that the filter is not worth its second scan.
+    """
+    lookup = checkpointed(lookup)
+    join, limit = join_strategy(lookup), _broadcast_limit(lookup)
+    if join is _broadcast_join or (size := lookup.count()) > limit:
+        return join(facts, lookup, keys, how)
+    blocks = max(min(size // _BLOCK_WORDS, limit // _BLOCK_BYTES), 1)
+    bloom, passes = _bloom_filter(lookup, _key_hash(facts, lookup, keys), blocks)
+    joined = join(facts.join(bloom, passes, "left_semi"), lookup, keys, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(facts.join(bloom, passes, "left_anti"), allowMissingColumns=True)
+
+
+def _bloom_filter(rows: DataFrame, key_hash: Column, blocks: int) -> tuple[DataFrame, Column]:
+    """A filter in which each key sets three bits of one word, and the condition for passing it."""
+
+    def digit(shift: int, base: int) -> Column:
+        return (F.shiftrightunsigned(key_hash, shift) % base).cast("int")
+
+    block, word, one = digit(22, blocks), digit(18, _BLOCK_WORDS), F.lit(1).cast("long")
+    bits = reduce(
+        lambda a, b: a.bitwiseOR(b),
+        (F.call_function("shiftleft", one, digit(shift, 64)) for shift in (0, 6, 12)),
+    )
+    words = (F.expr(f"bit_or(if(word = {number}, bits, 0))") for number in range(_BLOCK_WORDS))
+    bloom = (
+        rows.select(block.alias("_block"), word.alias("word"), bits.alias("bits"))
+        .groupBy("_block")
+        .agg(F.array(*words).alias("_words"))
+    )
+    passes = (block == F.col("_block")) & (F.get("_words", word).bitwiseAND(bits) == bits)
+    return F.broadcast(checkpointed(bloom)), passes
+
+
 def join_strategy(lookup: DataFrame) -> Join:
     """Measure ``lookup``: broadcast it if it is within the limit, and else salt the hot keys."""
-    limit = lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
     size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
-    return _broadcast_join if size <= int(limit) else salted_join
+    return _broadcast_join if size <= _broadcast_limit(lookup) else salted_join
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def _broadcast_join(

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from axlehouse.operators.components import connected_components
 from axlehouse.operators.itemsets import frequent_itemsets
-from axlehouse.operators.joins import as_of_join, join_nearby_days, lookup_join, salted_join
+from axlehouse.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    as_of_join,
+    join_nearby_days,
+    lookup_join,
+    salted_join,
+    sparse_join,
+)
 from axlehouse.operators.medians import with_median_candidate
 from axlehouse.operators.sequences import (
     flagged_runs,
@@ -24,7 +31,15 @@ from axlehouse.operators.sequences import (
     with_previous,
 )
 from axlehouse.operators.versions import row_changes, upsert
-from tests.support import assert_rows, at, day, physical_plan, session_settings, tuples
+from tests.support import (
+    assert_rows,
+    at,
+    bytes_shuffled,
+    day,
+    physical_plan,
+    session_settings,
+    tuples,
+)
 
 
 def hot_keys(draw: random.Random, size: int) -> list[str]:
@@ -183,6 +198,17 @@ def test_a_salted_join_spreads_identical_rows(spark, without_broadcasts):
     assert max(sizes) < 6400 / 2
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_join_equals_a_plain_one_and_shuffles_few_facts(spark, without_broadcasts, how):
+    facts = spark.range(20_000).selectExpr("nullif(int(id), 7) AS key", "md5(string(id)) AS wide")
+    lookup = spark.range(0, 30_000, 100).selectExpr("id AS key", "explode(array(1, 2)) AS value")
+    before = bytes_shuffled(spark)
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "4096"}):
+        found = sparse_join(facts, lookup, ["key"], how).toArrow()
+    assert bytes_shuffled(spark) - before < 20_000 * 32 / 5
+    assert_rows(found, tuples(facts.join(lookup, "key", how)))
+
+
 def test_a_lookup_over_the_limit_is_not_broadcast(spark, without_broadcasts):
     assert "Broadcast" not in physical_plan(lookup_join(spark.range(9), spark.range(3), ["id"]))
 
