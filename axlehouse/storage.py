@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,10 +38,22 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def written(rows: DataFrame, purpose: str) -> DataFrame:
     """Like :func:`checkpointed`, but as Parquet: compressed, and read by column."""
-    spark = rows.sparkSession
-    folder = new_work_folder(spark, purpose)
+    return _written_to(rows, new_work_folder(rows.sparkSession, purpose))
+
+
+def written_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier run finished under ``folder``, or else the result of ``compute``.
+
+    Each attempt has a folder of its own, so a broken one need not be removed and is never read.
+    """
+    if finished := Folders(spark, folder).glob(f"{folder}/attempt-*/_SUCCESS"):
+        return spark.read.parquet(finished[0].removesuffix("/_SUCCESS"))
+    return _written_to(compute(), f"{folder}/attempt-{uuid.uuid4().hex}")
+
+
+def _written_to(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
