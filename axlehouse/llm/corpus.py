@@ -7,7 +7,7 @@ together with a hash of its text. Repeated rows share a key and therefore a resu
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlehouse.operators.joins import lookup_join
+from axlehouse.operators.joins import sparse_join
 from axlehouse.sources.datasets import table_path
 
 KEY = ["sort_id", "text_hash"]
@@ -43,7 +43,7 @@ def texts(docs: DataFrame, *more: Column) -> DataFrame:
 def with_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """Join ``findings``, one row per key, to ``docs``, which become the struct ``document``."""
     wrapped = docs.select(F.struct("*").alias("document"), *key_columns())
-    return lookup_join(wrapped, findings, KEY, how)
+    return sparse_join(wrapped, findings, KEY, how)
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from axlehouse.llm.words import (
     split_words,
     word_hashes,
 )
-from axlehouse.operators.joins import lookup_join
+from axlehouse.operators.joins import sparse_join
 
 WINDOW_WORDS = 20
 GROUP_BYTES = 4 * 1024**2
@@ -82,7 +82,7 @@ def remove_repeated_passages(
     schema = "sort_id long, text_hash long, start int, end int"
     intervals = _maximal_intervals(map_groups(parcels, "group", exchange.repeats, schema))
     return map_chunks(
-        lookup_join(rows, intervals, KEY, "left").select("doc_id", "text", "removed"),
+        sparse_join(rows, intervals, KEY, "left").select("doc_id", "text", "removed"),
         _cut_out,
         "doc_id long, n_words long, n_removed long, removed array<struct<start: int, end: int>>,"
         " text string",
@@ -92,7 +92,7 @@ def remove_repeated_passages(
 def _with_short_keys(rows: DataFrame) -> DataFrame:
     """Every window carries its row's key. Where the id is unique, a zero hash costs no space."""
     shared_ids = rows.groupBy("sort_id").count().where("count > 1")
-    return lookup_join(rows, shared_ids, ["sort_id"], "left").withColumn(
+    return sparse_join(rows, shared_ids, ["sort_id"], "left").withColumn(
         "text_hash", F.expr("if(count IS NULL, 0, text_hash)")
     )
 
