@@ -13,7 +13,7 @@ from axlehouse.llm.simhash import near_duplicate_groups
 from axlehouse.llm.substrings import remove_repeated_passages
 from axlehouse.llm.token_ids import DocumentTokenizer, tokenizer_path
 from axlehouse.llm.token_matrices import read_pieces, write_token_matrices
-from axlehouse.llm.toxicity import fit_toxicity, score_toxicity
+from axlehouse.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from axlehouse.llm.web_archives import read_index, read_records, resolve_revisits, write_packages
 from axlehouse.storage import new_work_folder
 
@@ -96,7 +96,7 @@ def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, and its number of toxic passages."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return scored_by_labels(docs, data_dir).select(
+    return score_toxicity(docs, toxicity_model(docs, data_dir)).select(
         "doc_id",
         F.expr(HELD_OUT).alias("held_out"),
         "score",
@@ -105,10 +105,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def scored_by_labels(docs: DataFrame, data_dir: str) -> DataFrame:
-    """The toxicity of ``docs``, learned from the folder's labels that are not ``HELD_OUT``."""
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """The model learned from ``docs`` and the folder's labels that are not ``HELD_OUT``."""
     labels = read_corpus_table(docs.sparkSession, data_dir, "labels").where(~F.expr(HELD_OUT))
-    return score_toxicity(docs, fit_toxicity(docs, labels))
+    return fit_toxicity(docs, labels)
 
 
 def related_sequences(

@@ -72,6 +72,24 @@ def map_groups(
     return rows.groupBy(key).applyInArrow(run, schema)
 
 
+def with_computed(rows: DataFrame, work: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
+    """Add the columns of ``schema``, which ``work`` returns row for row for a chunk of ``text``.
+
+    The other columns never leave the JVM, so they may have any type.
+    """
+    layout = _prepare(rows.sparkSession, schema)
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for chunk in chunks_of(pa.record_batch({"text": batch})):
+                yield pa.record_batch(list(work(chunk["text"])), schema=layout).to_struct_array()
+        _release_memory()
+
+    # Else the optimiser may copy the call into every expression that uses its result.
+    computed = F.arrow_udf(run, StructType.fromDDL(schema)).asNondeterministic()("text")
+    return rows.withColumn("computed", computed).select("*", "computed.*").drop("computed")
+
+
 def chunks_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Cut a batch into equal chunks with about ``CHUNK_BYTES`` of strings."""
     sizes = np.zeros(len(batch), np.int64)

@@ -18,8 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axlehouse.llm.corpus import KEY, texts
-from axlehouse.llm.tasks import SLICES, Columns, map_chunks, map_partitions, slices_of, sum_slices
+from axlehouse.llm.corpus import KEY, texts, whole_text
+from axlehouse.llm.tasks import (
+    SLICES,
+    Columns,
+    map_chunks,
+    map_partitions,
+    slices_of,
+    sum_slices,
+    with_computed,
+)
 from axlehouse.llm.words import Ragged, hash_strings, split_terms, term_hashes
 from axlehouse.operators.joins import lookup_join
 from axlehouse.storage import checkpointed
@@ -130,6 +138,11 @@ class ToxicityModel:
     intercept: float
     slope: float
 
+    def chance(self) -> Column:
+        """The chance that a text with these ``n_terms`` and ``segments`` is toxic."""
+        curve = 1 / (1 + F.exp(-self.intercept - self.slope * self.law.evidence()))
+        return self.base_rate + (1 - self.base_rate) * curve * F.sign(F.size("segments"))
+
 
 def fit_toxicity(
     docs: DataFrame,
@@ -188,16 +201,25 @@ def score_toxicity(
     def with_p_value(segment: Column) -> Column:
         return segment.withField("p_value", F.exp(-model.law.surprise(segment.score)))
 
-    curve = 1 / (1 + F.exp(-model.intercept - model.slope * model.law.evidence()))
-    score = model.base_rate + (1 - model.base_rate) * curve * F.sign(F.size("segments"))
     passages = F.filter(F.transform("segments", with_p_value), lambda it: it.p_value < SIGNIFICANCE)
     return (
         map_chunks(texts(docs), scan, f"doc_id long, sort_id long, text_hash long, {_SEGMENTS}")
-        .select("doc_id", *KEY, score.alias("score"), passages.alias("passages"))
+        .select("doc_id", *KEY, model.chance().alias("score"), passages.alias("passages"))
         .withColumn("predicted", (F.col("score") >= threshold).cast("int"))
     )
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows, unchanged, that :func:`score_toxicity` does not predict to be toxic.
+
+    They are judged as they are read, so there is no shuffle however many are rejected.
+    """
+    lexicon = docs.sparkSession.sparkContext.broadcast(model.lexicon)
+    wrapped = docs.select(F.struct("*").alias("document"), whole_text().alias("text"))
+    scanned = with_computed(wrapped, lambda chunk: lexicon.value.segments(chunk), _SEGMENTS)
+    return scanned.where(model.chance() < threshold).select("document.*")
+
+
 def maximal_segments(
     positions: list[int], gains: list[float], ordinary: float
 ) -> list[tuple[int, int, float]]:

@@ -12,8 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from axlehouse.llm.queries import toxicity_scores
-from axlehouse.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity
+from axlehouse.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity, without_toxic
 from tests.llm.support import ODD_ROWS, bag, documents, edited, prose
+from tests.support import physical_plan
 
 INSULTS = ["grrk", "snarlish", *(f"blarg{ending}" for ending in "abcdefghijklmnopqrstuvwx")]
 
@@ -67,6 +68,19 @@ def test_unseen_texts_are_told_apart(spark, model):
     assert all(0 <= row.score <= 1 for row in found)
 
 
+def test_filtering_keeps_the_clean_rows_in_one_pass(spark, model):
+    # The longest text makes a batch that is cut into several chunks.
+    clean = [*ODD_ROWS, (1, f"{prose(1, 1000)} " * 1000)]
+    toxic = [(None, insulting(2001)), (905, insulting(2003)), *[(2, insulting(2005))] * 2]
+    docs = documents(spark, toxic + clean + toxic).selectExpr("*", "map('a', 1) AS segments")
+    kept = without_toxic(docs, model)
+    assert kept.dtypes == docs.dtypes
+    assert bag(kept, "doc_id", "text") == Counter(clean)
+    assert "Exchange" not in physical_plan(kept)
+    assert physical_plan(kept).count(") ArrowEvalPython") == 1
+    assert without_toxic(documents(spark, []), model).count() == 0
+
+
 def test_each_tirade_in_a_long_text_is_a_passage(spark, model):
     tirade = " grrk ba snarlish ce grrk "
     text = tirade.join(prose(seed, 20_000) for seed in range(3))
