@@ -30,7 +30,7 @@ from axlehouse.llm.tasks import (
 )
 from axlehouse.llm.words import Ragged, hash_strings, split_terms, term_hashes
 from axlehouse.operators.joins import lookup_join
-from axlehouse.storage import checkpointed
+from axlehouse.storage import checkpointed, written
 
 MAX_EXAMPLES = 200_000
 MAX_FEATURES = 65_536
@@ -285,7 +285,8 @@ def _weighted_examples(rows: DataFrame, labels: DataFrame, limit: int) -> DataFr
         .orderBy(F.xxhash64("doc_id"))
         .limit(limit)
     )
-    labelled = lookup_join(rows, sample, ["doc_id"]).select("text", *KEY, "toxic")
+    # Fitting takes four passes. With the examples set aside, it scans the corpus only once.
+    labelled = written(lookup_join(rows, sample, ["doc_id"]).drop("doc_id"), "labelled-texts")
     signed = checkpointed(
         map_chunks(labelled, _signatures, "sort_id long, text_hash long, toxic int, signature long")
     )
@@ -298,7 +299,7 @@ def _weighted_examples(rows: DataFrame, labels: DataFrame, limit: int) -> DataFr
         .agg((1 / F.median("count")).alias("weight"))
     )
     fold = F.pmod("text_hash", F.lit(_FOLDS)).alias("fold")
-    return lookup_join(rows, weights, KEY).select("text", "toxic", "weight", fold)
+    return lookup_join(labelled, weights, [*KEY, "toxic"]).select("text", "toxic", "weight", fold)
 
 
 def _signatures(chunk: pa.RecordBatch) -> Iterator[Columns]:
