@@ -20,7 +20,6 @@ from axlehouse.llm.latent_space import (
     NO_TERM,
     PASSAGE_TERMS,
     RANK,
-    SAMPLE_PASSAGES,
     LatentSpace,
     cut_into_blocks,
     fit_latent_space,
@@ -68,15 +67,14 @@ def find_leaks(
     rules: LeakRules = LeakRules(),
     answer: str | None = None,
     rank: int = RANK,
-    sample_passages: int = SAMPLE_PASSAGES,
     block_bytes: int = BENCHMARK_BLOCK_BYTES,
 ) -> DataFrame:
     """One row per document and leaked item of ``benchmark``, which has ``item_id`` and ``text``.
 
-    ``answer`` names the benchmark's column of answers, if it has one. ``rank`` and
-    ``sample_passages`` are those of :func:`fit_latent_space`; the search covers every passage. The
-    result has ``doc_id``, the key, ``item_id``, the best ``cosine`` and ``lcs_share``,
-    ``answer_found`` and ``near_term``, where the first leaking passage starts.
+    ``answer`` names the benchmark's column of answers, if it has one. ``rank`` is that of
+    :func:`fit_latent_space`. Both the fit and the search cover every passage. The result has
+    ``doc_id``, the key, ``item_id``, the best ``cosine`` and ``lcs_share``, ``answer_found`` and
+    ``near_term``, where the first leaking passage starts.
 
     Case and punctuation are ignored. Null and empty texts hold no leak, and such items match
     nothing. Long texts and items count in full. Repeated rows of either table are reported once,
@@ -91,7 +89,7 @@ def find_leaks(
             (whole_text(answer) if answer else F.lit("")).alias("answer"),
         ).distinct()
     )
-    space = fit_latent_space(rows, items, rank, sample_passages)
+    space = fit_latent_space(rows, items, rank)
     shared_space = context.broadcast(space)
     item_bytes = F.octet_length(F.concat("text", "answer")) + _ITEM_BYTES
     blocks = math.ceil((items.agg(F.sum(item_bytes)).first()[0] or 1) / block_bytes)

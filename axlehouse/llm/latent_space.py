@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from axlehouse.llm.tasks import SLICES, Columns, map_chunks, map_partitions, slices_of, sum_slices
-from axlehouse.llm.term_statistics import TermStatistics, bucket_of
+from axlehouse.llm.term_statistics import TermStatistics, TermTally, bucket_counts, bucket_of
 from axlehouse.llm.words import Ragged, offsets_of, ranges, term_hashes, utf8_bytes
-from axlehouse.storage import checkpointed
+from axlehouse.storage import written
 
 RANK = 128
-SAMPLE_PASSAGES = 131_072
 PASSAGE_TERMS = 32
 
 # Terms share this many columns of the matrix.
@@ -29,7 +28,10 @@ COLUMNS = 2**15
 NO_TERM = -1
 
 _OVERSAMPLING = 8
-_PASSAGES_PER_TASK = 32_768
+# Each task sends on a whole thin matrix, which should be small beside the passages that it read.
+_PASSAGES_PER_TASK = 2**19
+# A product with fewer passages would touch nearly as many columns.
+_BATCH_PASSAGES = 16_384
 # So many terms' vectors fit the processor's cache.
 _TILE_TERMS = 1024
 
@@ -44,39 +46,36 @@ class LatentSpace:
     def project(self, passages: np.ndarray) -> np.ndarray:
         """The weighted sum of the term vectors of each row of term buckets."""
         sums = np.empty((len(passages), 1, self.vectors.shape[1]), np.float32)
-        weights, columns = self.weights[passages][:, None, :], passages & (COLUMNS - 1)
+        weights = self.weights.take(passages)[:, None, :]
+        columns = (passages & (COLUMNS - 1)).astype(np.intp)
         step = max(_TILE_TERMS // passages.shape[1], 1)
+        room = np.empty((step, passages.shape[1], self.vectors.shape[1]), self.vectors.dtype)
         for tile in (slice(start, start + step) for start in range(0, len(passages), step)):
-            np.matmul(weights[tile], self.vectors.take(columns[tile], axis=0), out=sums[tile])
+            wanted = columns[tile]
+            # No column is out of range, and the default mode would copy the vectors twice.
+            taken = self.vectors.take(wanted, axis=0, out=room[: len(wanted)], mode="clip")
+            np.matmul(weights[tile], taken, out=sums[tile])
         return sums[:, 0]
 
 
 def fit_latent_space(
-    rows: DataFrame,
-    always: DataFrame,
-    rank: int = RANK,
-    sample_passages: int = SAMPLE_PASSAGES,
-    iterations: int = 1,
+    rows: DataFrame, always: DataFrame, rank: int = RANK, iterations: int = 1
 ) -> LatentSpace:
-    """Weigh terms by all texts of ``rows``, and fit their vectors on a sample of passages.
+    """Weigh terms by all texts of ``rows``, and fit their vectors on all distinct passages.
 
-    The sample is the distinct passages of whole texts, chosen by ``text_hash`` to make about
-    ``sample_passages``, and of all texts of ``always``. The vectors are scaled to length 1: rare
+    The texts of ``always`` add passages but no weight. The vectors are scaled to length 1: rare
     terms identify a passage best, yet a truncated SVD leaves them next to no length. Then the axes
     are scaled so that passages vary equally along each, lest a shared language make them close.
     """
-    statistics = TermStatistics.of(rows)
+    profile = written(_passages_and_tallies(rows, always), "passages")
+    statistics = TermStatistics.from_tallies(profile.select("slice", "numbers").dropna())
     weights = np.append(1 + statistics.rarity(), np.float32(0))
-    share = sample_passages * PASSAGE_TERMS / max(statistics.terms, 1)
-    chosen = rows.where(F.pmod("text_hash", F.lit(2**40)) < share * 2**40)
-    sample = chosen.select("text").unionByName(always.select("text"))
-    tasks = math.ceil(sample_passages / max(share, 1) / _PASSAGES_PER_TASK)
-    passages = checkpointed(
-        map_chunks(sample, _passage_rows, "terms binary").distinct().repartition(tasks)
-    )
+    passages = profile.where("slice IS NULL").select("terms")
+    tasks = math.ceil(passages.count() / _PASSAGES_PER_TASK)
+    passages = passages.coalesce(max(tasks, rows.sparkSession.sparkContext.defaultParallelism))
     _, vectors = randomised_svd(passages, weights, rank, iterations)
     space = LatentSpace(weights, unit_rows(vectors))
-    variances, axes = np.linalg.eigh(_summed(passages, space, _gram_matrix, (rank, rank)))
+    variances, axes = np.linalg.eigh(_summed(passages, space, _add_gram_matrix, (rank, rank)))
     spreads = np.sqrt(np.maximum(variances, 1e-4 * variances.max() + 1e-20))
     return LatentSpace(weights, space.vectors @ (axes / spreads))
 
@@ -91,9 +90,9 @@ def randomised_svd(
     width = rank + _OVERSAMPLING
     basis = np.random.default_rng(0).standard_normal((COLUMNS, width), np.float32)
     for _ in range(iterations):
-        product = _summed(passages, LatentSpace(weights, basis), _back_to_terms, (COLUMNS, width))
+        product = _summed(passages, LatentSpace(weights, basis), _add_to_terms, (COLUMNS, width))
         basis = _orthonormal(product)
-    gram = _summed(passages, LatentSpace(weights, basis), _gram_matrix, (width, width))
+    gram = _summed(passages, LatentSpace(weights, basis), _add_gram_matrix, (width, width))
     squares, rotation = np.linalg.eigh(gram)
     return np.sqrt(np.maximum(squares[::-1][:rank], 0)), basis @ rotation[:, ::-1][:, :rank]
 
@@ -127,23 +126,64 @@ def _orthonormal(columns: np.ndarray) -> np.ndarray:
     return columns @ (axes * spanned / np.sqrt(np.where(spanned, squares, 1))).astype(np.float32)
 
 
-def _passage_rows(chunk: pa.RecordBatch) -> Iterator[Columns]:
-    yield (list(map(bytes, cut_into_blocks(term_hashes(chunk["text"]), PASSAGE_TERMS).values)),)
+def _passages_and_tallies(rows: DataFrame, always: DataFrame) -> DataFrame:
+    """From one scan, a row of ``terms`` per distinct passage, and the tallies of ``rows``."""
+
+    def work(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        tally = TermTally()
+        for chunk in chunks:
+            terms = term_hashes(chunk["text"])
+            tally.add(*bucket_counts(terms))
+            passages = _packed_passages(terms)
+            yield passages, pa.nulls(len(passages)), pa.nulls(len(passages))
+        slices, numbers = tally.slices()
+        yield pa.nulls(len(slices)), slices, numbers
+
+    added = map_chunks(
+        always.select("text"),
+        lambda chunk: [(_packed_passages(term_hashes(chunk["text"])),)],
+        "terms binary",
+    )
+    return (
+        map_partitions(rows.select("text"), work, f"terms binary, {SLICES}")
+        # Two tasks may come to equal tallies, and both count.
+        .withColumn("task", F.when(F.isnotnull("slice"), F.spark_partition_id()))
+        .unionByName(added, allowMissingColumns=True)
+        .distinct()
+        .drop("task")
+    )
+
+
+def _packed_passages(terms: Ragged) -> pa.Array:
+    passages = cut_into_blocks(terms, PASSAGE_TERMS).values
+    layout = pa.binary(passages.itemsize * PASSAGE_TERMS)
+    return pa.Array.from_buffers(layout, len(passages), [None, pa.py_buffer(passages.ravel())])
+
+
+def _unpacked_passages(chunks: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The ``terms`` as matrices, of which all but the last have ``_BATCH_PASSAGES`` or more."""
+    parts = []
+    for chunk in chunks:
+        parts.append(utf8_bytes(chunk["terms"]).values.view(np.int32).reshape(-1, PASSAGE_TERMS))
+        if sum(map(len, parts)) >= _BATCH_PASSAGES:
+            yield np.concatenate(parts)
+            parts = []
+    if parts:
+        yield np.concatenate(parts)
 
 
 def _summed(
     passages: DataFrame,
     space: LatentSpace,
-    product: Callable[[LatentSpace, np.ndarray], np.ndarray],
+    add_product: Callable[[np.ndarray, LatentSpace, np.ndarray], None],
     shape: tuple[int, int],
 ) -> np.ndarray:
     shared = passages.sparkSession.sparkContext.broadcast(space)
 
     def work(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         total = np.zeros(shape, np.float32)
-        for chunk in chunks:
-            rows = utf8_bytes(chunk["terms"]).values.view(np.int32).reshape(-1, PASSAGE_TERMS)
-            total += product(shared.value, rows)
+        for rows in _unpacked_passages(chunks):
+            add_product(total, shared.value, rows)
         yield slices_of(total)
 
     total = sum_slices(map_partitions(passages, work, SLICES), shape, np.float32)
@@ -151,16 +191,28 @@ def _summed(
     return total
 
 
-def _back_to_terms(space: LatentSpace, passages: np.ndarray) -> np.ndarray:
-    """``A' A Q``, where ``Q`` is the space's vectors."""
-    weights, columns = space.weights[passages], (passages & (COLUMNS - 1)).ravel().astype(np.intp)
-    product = np.empty_like(space.vectors, order="F")
-    for axis, along in enumerate(space.project(passages).T):
-        product[:, axis] = np.bincount(columns, (weights * along[:, None]).ravel(), COLUMNS)
-    return product
-
+def _add_to_terms(total: np.ndarray, space: LatentSpace, passages: np.ndarray) -> None:
+    """Add ``A' A Q`` to ``total``, where ``Q`` is the space's vectors.
 
-def _gram_matrix(space: LatentSpace, passages: np.ndarray) -> np.ndarray:
-    """``(A Q)' A Q``."""
+    Columns of ``A`` with equally many entries make a dense block, and are multiplied together.
+    """
+    projected, buckets = space.project(passages), passages.ravel()
+    cells = np.flatnonzero(buckets != NO_TERM)
+    columns = (buckets[cells] & (COLUMNS - 1)).astype(np.min_scalar_type(COLUMNS - 1))
+    cells = cells[np.argsort(columns, kind="stable")]
+    weights, rows = space.weights.take(buckets[cells]), cells // passages.shape[1]
+    sizes = np.bincount(columns, minlength=COLUMNS)
+    starts = offsets_of(sizes)
+    for size in np.unique(sizes[sizes > 0]):
+        alike = np.flatnonzero(sizes == size)
+        step = max(_TILE_TERMS // size, 1)
+        for tile in (alike[start : start + step] for start in range(0, len(alike), step)):
+            entries = starts[tile, None] + np.arange(size)
+            sums = weights[entries][:, None, :] @ projected.take(rows[entries], axis=0)
+            total[tile] += sums[:, 0]
+
+
+def _add_gram_matrix(total: np.ndarray, space: LatentSpace, passages: np.ndarray) -> None:
+    """Add ``(A Q)' A Q`` to ``total``."""
     projected = space.project(passages)
-    return projected.T @ projected
+    total += projected.T @ projected

@@ -22,7 +22,11 @@ def bucket_of(hashes: np.ndarray) -> np.ndarray:
 
 def term_counts(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     """Each text's distinct term buckets in rising order, and how often each occurs there."""
-    terms = term_hashes(texts)
+    return bucket_counts(term_hashes(texts))
+
+
+def bucket_counts(terms: Ragged) -> tuple[Ragged, np.ndarray]:
+    """Like :func:`term_counts`, for terms that are already hashed."""
     cells = terms.rows << BUCKET_BITS | bucket_of(terms.values)
     cells, counts = np.unique(cells, return_counts=True)
     offsets = np.searchsorted(cells, np.arange(len(terms) + 1) << BUCKET_BITS)

@@ -4,18 +4,29 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from axlehouse.llm.corpus import texts
 from axlehouse.llm.decontamination import (
     LeakRules,
     common_subsequence,
     find_leaks,
     flag_contaminated,
 )
-from axlehouse.llm.latent_space import PASSAGE_TERMS, randomised_svd
+from axlehouse.llm.latent_space import (
+    COLUMNS,
+    NO_TERM,
+    PASSAGE_TERMS,
+    cut_into_blocks,
+    fit_latent_space,
+    randomised_svd,
+)
 from axlehouse.llm.queries import contaminated_documents
+from axlehouse.llm.term_statistics import TermStatistics
+from axlehouse.llm.words import term_hashes
 from tests.llm.support import ODD_ROWS, bag, documents, edited, prose, with_clashing_columns
 
 ITEMS = [(n, prose(5000 + n, 12 + 3 * n), prose(6000 + n, 4)) for n in range(30)]
@@ -32,6 +43,21 @@ def planted(seed: int, passage: str) -> str:
     return f"{prose(seed, rng.randrange(200))} {passage} {prose(-seed - 7000, rng.randrange(100))}"
 
 
+def large_corpus() -> list[tuple[int, str]]:
+    """Short texts beside eight million words of copied filler, all made up for the test."""
+    filler = "ba ce " * 50_000
+    return [(n, prose(n, 60) if n < 200 else filler) for n in range(280)]
+
+
+def assert_fitted_on(space, rows: list[tuple]) -> None:
+    """Every term has a vector, and the distinct passages vary equally along all axes."""
+    blocks = cut_into_blocks(term_hashes(pa.array({row[1] for row in rows})), PASSAGE_TERMS)
+    passages = np.unique(blocks.values, axis=0)
+    assert space.vectors[passages[passages != NO_TERM] % COLUMNS].any(axis=1).all()
+    projected = space.project(passages)
+    assert projected.T @ projected == pytest.approx(np.eye(projected.shape[1]), abs=1e-3)
+
+
 def heaviest_subsequence(probe, region, weights) -> float:
     best = [0.0] * (len(region) + 1)
     for term, weight in zip(probe, weights):
@@ -63,6 +89,25 @@ def test_the_randomised_svd_is_close_to_the_exact_one(spark):
     assert np.linalg.svd(exact_vectors[:6] @ vectors[:400]).S.min() > 0.99
 
 
+def test_the_svd_counts_every_passage_of_a_long_partition(spark):
+    terms = np.arange(PASSAGE_TERMS, dtype=np.int32).tobytes()
+    rows = spark.range(45_000, numPartitions=1).selectExpr(f"X'{terms.hex()}' AS terms")
+    values, _ = randomised_svd(rows, np.ones(PASSAGE_TERMS, np.float32), rank=1, iterations=1)
+    assert values[0] ** 2 == pytest.approx(45_000 * PASSAGE_TERMS, rel=1e-3)
+
+
+def test_the_space_is_fitted_on_every_passage_of_a_large_corpus(spark):
+    rows = large_corpus()
+    space = fit_latent_space(texts(documents(spark, rows)), benchmark(spark, ITEMS))
+    assert_fitted_on(space, rows + ITEMS)
+
+
+def test_equal_partitions_all_count_for_the_weights_and_items_do_not(spark):
+    rows = texts(spark.range(4, numPartitions=4).selectExpr("id AS doc_id", "'ba ce di' AS text"))
+    space = fit_latent_space(rows, benchmark(spark, ITEMS), rank=8)
+    assert np.array_equal(space.weights[:-1], 1 + TermStatistics.of(rows).rarity())
+
+
 def test_recall_against_aligning_every_passage_with_every_item(spark):
     rows = [(n, planted(n, edited(ITEMS[n % 30][1], n, n % 4 / 10))) for n in range(120)]
     rows += [(n, prose(n, 200)) for n in range(120, 200)]
