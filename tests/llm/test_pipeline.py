@@ -5,9 +5,11 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from axlehouse.llm import decontamination
+from axlehouse.llm.latent_space import fit_latent_space
 from axlehouse.storage import written
 from tests.llm.support import ODD_ROWS, bag, documents, prose
-from tests.llm.test_decontamination import ITEMS, benchmark, planted
+from tests.llm.test_decontamination import ITEMS, assert_fitted_on, benchmark, large_corpus, planted
 from tests.llm.test_toxicity import insulting, labels
 
 
@@ -45,6 +47,21 @@ def test_each_stage_takes_out_its_own_cases(spark, folder):
     assert bag(pieces.where("start = 0"), "doc_id") == bag(docs, "doc_id")
 
 
+def test_decontamination_learns_from_every_document_of_a_large_corpus(spark, folder, monkeypatch):
+    spaces = []
+
+    def recording_fit(*arguments):
+        spaces.append(fit_latent_space(*arguments))
+        return spaces[-1]
+
+    monkeypatch.setattr(decontamination, "fit_latent_space", recording_fit)
+    clean = large_corpus()
+    rows = [*clean, (302, planted(302, ITEMS[5][1]))]
+    kept = corpus_pipeline.drop_contaminated(spark, documents(spark, rows), folder)
+    assert bag(kept, "doc_id") == Counter(row[:1] for row in clean)
+    assert_fitted_on(spaces[0], rows + ITEMS)
+
+
 def test_a_second_run_carries_on_after_the_last_finished_stage(spark, tmp_path, monkeypatch):
     calls = []
 
