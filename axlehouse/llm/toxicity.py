@@ -29,10 +29,9 @@ from axlehouse.llm.tasks import (
     with_computed,
 )
 from axlehouse.llm.words import Ragged, hash_strings, split_terms, term_hashes
-from axlehouse.operators.joins import lookup_join
+from axlehouse.operators.joins import lookup_join, sparse_join
 from axlehouse.storage import checkpointed, written
 
-MAX_EXAMPLES = 200_000
 MAX_FEATURES = 65_536
 THRESHOLD = 0.3
 SIGNIFICANCE = 0.05
@@ -145,21 +144,17 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = MAX_EXAMPLES,
-    max_features: int = MAX_FEATURES,
+    docs: DataFrame, labels: DataFrame, *, max_features: int = MAX_FEATURES
 ) -> ToxicityModel:
-    """Learn from the documents whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
+    """Learn from all documents whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
-    At most ``max_examples`` labels are used, chosen by a hash of the id, and the lexicon is drawn
-    from the ``max_features`` terms and stems that most toxic examples hold. The law and the curve
-    are fitted on examples that were scored without their own fold.
+    The lexicon is drawn from the ``max_features`` terms and stems that most toxic examples hold.
+    The law and the curve are fitted on all examples, each scored without its own fold.
 
     Labels with a null are ignored, and an id with both labels is toxic. Copies and near copies
     share the weight of one example. With no toxic example, every text scores 0.
     """
-    examples = _weighted_examples(texts(docs), labels, max_examples)
+    examples = _weighted_examples(texts(docs), labels)
     features = _frequent_features(examples.where("toxic = 1"), max_features)
     counts = _count_features(examples, features["feature"].to_numpy())
 
@@ -271,22 +266,20 @@ def _features(chunk: pa.Array) -> tuple[Ragged, np.ndarray]:
     return terms, np.array(features).view(np.int64)
 
 
-def _weighted_examples(rows: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+def _weighted_examples(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Labelled texts with a ``fold`` and a ``weight`` of one over their number of near copies.
 
     That number is the median, over a few min-hash signatures, of the examples that share one.
     Without it, every word of a much copied toxic text would look toxic.
     """
-    sample = (
+    known = (
         labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
         .where("doc_id IS NOT NULL AND toxic IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(limit)
     )
     # Fitting takes four passes. With the examples set aside, it scans the corpus only once.
-    labelled = written(lookup_join(rows, sample, ["doc_id"]).drop("doc_id"), "labelled-texts")
+    labelled = written(sparse_join(rows, known, ["doc_id"]).drop("doc_id"), "labelled-texts")
     signed = checkpointed(
         map_chunks(labelled, _signatures, "sort_id long, text_hash long, toxic int, signature long")
     )
@@ -298,8 +291,10 @@ def _weighted_examples(rows: DataFrame, labels: DataFrame, limit: int) -> DataFr
         .groupBy(*KEY, "toxic")
         .agg((1 / F.median("count")).alias("weight"))
     )
+    # Only copies are looked up, so that no pass has to shuffle all the labelled texts.
+    weighted = sparse_join(labelled, weights.where("weight < 1"), [*KEY, "toxic"], "left")
     fold = F.pmod("text_hash", F.lit(_FOLDS)).alias("fold")
-    return lookup_join(labelled, weights, [*KEY, "toxic"]).select("text", "toxic", "weight", fold)
+    return weighted.fillna(1, ["weight"]).select("text", "toxic", "weight", fold)
 
 
 def _signatures(chunk: pa.RecordBatch) -> Iterator[Columns]:

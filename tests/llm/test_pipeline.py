@@ -47,6 +47,14 @@ def test_each_stage_takes_out_its_own_cases(spark, folder):
     assert bag(pieces.where("start = 0"), "doc_id") == bag(docs, "doc_id")
 
 
+def test_toxicity_learns_from_the_few_examples_among_millions_of_labels(spark, tmp_path):
+    known = spark.range(4_000_000).selectExpr("id AS doc_id", "int(id < 40) AS toxic")
+    known.write.parquet(f"{tmp_path}/labels.parquet")
+    docs = documents(spark, [(n, insulting(n) if n < 40 else prose(n, 150)) for n in range(200)])
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert bag(kept, "doc_id") == Counter(zip(range(40, 200)))
+
+
 def test_decontamination_learns_from_every_document_of_a_large_corpus(spark, folder, monkeypatch):
     spaces = []
 

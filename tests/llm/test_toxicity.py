@@ -13,8 +13,9 @@ from hypothesis import strategies as st
 
 from axlehouse.llm.queries import toxicity_scores
 from axlehouse.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity, without_toxic
+from axlehouse.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.support import ODD_ROWS, bag, documents, edited, prose
-from tests.support import physical_plan
+from tests.support import physical_plan, session_settings
 
 INSULTS = ["grrk", "snarlish", *(f"blarg{ending}" for ending in "abcdefghijklmnopqrstuvwx")]
 
@@ -102,6 +103,31 @@ def test_without_examples_nothing_is_toxic(spark, rows, known):
     assert bag(result, "doc_id", "score") == Counter((doc_id, 0.0) for doc_id, _ in rows)
 
 
+def test_the_base_rate_counts_every_example_of_a_large_corpus(spark):
+    rows = spark.range(210_000).selectExpr(
+        "id AS doc_id", "concat('w', id) AS text", "int(id % 7 = 0) AS toxic"
+    )
+    assert fit_toxicity(rows, rows).base_rate == pytest.approx(30_000 / 210_001, rel=1e-9)
+
+
+def test_the_model_is_the_same_when_labels_and_weights_are_too_many_to_broadcast(spark):
+    rows = [(n, insulting(n) if n < 40 else prose(n, 150)) for n in range(300)] + ODD_ROWS
+    rows += [(1000 + n, insulting(0)) for n in range(100)]
+    known = [(n, int(n < 40 or n >= 1000)) for n in [*range(200), *range(900, 1100)]]
+    tables = documents(spark, rows), labels(spark, known)
+    expected = fit_toxicity(*tables)
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
+        found = fit_toxicity(*tables)
+
+    def numbers(model) -> list[float]:
+        curve = model.base_rate, model.intercept, model.slope
+        law = model.law.rate, model.law.decay
+        return [*model.lexicon.scores, model.lexicon.ordinary, *law, *curve]
+
+    assert found.lexicon.features.tolist() == expected.lexicon.features.tolist() != []
+    assert numbers(found) == pytest.approx(numbers(expected), rel=1e-4)
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_root, tmp_path):
     folder = data_root / "sf0.1"
     truth = dict(spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").collect())
