@@ -62,6 +62,14 @@ def _with_neighbour(
     return marked.where(~near_edge).select(*rows.columns, name).unionByName(mended)
 
 
+def gather_slices(rows: DataFrame, key: str, time: str, width: timedelta = SLICE) -> DataFrame:
+    """``rows`` partitioned as :func:`slice_totals` needs them, so that it does not shuffle them.
+
+    Its own shuffle would also carry each row's slice and a hash of it, which does not compress.
+    """
+    return rows.repartition(time_slice(time, width), key)
+
+
 def slice_totals(
     moments: DataFrame,
     key: str,
@@ -80,20 +88,24 @@ def slice_totals(
     step = 1 if neighbour == "previous" else -1
     near, far = (F.min_by, F.max_by)[::step]
     sliced, in_slice = _sliced(moments, key, time, slice_width)
-    inner = {name: F.when(F.isnotnull(neighbour), value) for name, value in totals.items()}
+    # Lagging a whole struct would make the shuffle and the sort hold every value twice.
+    beside = F.struct(*[F.lag(name, step).over(in_slice).alias(name) for name in values])
+    is_inner = F.isnotnull(F.col(neighbour)[time])
+    inner = {f"_inner_{name}": F.when(is_inner, value) for name, value in totals.items()}
+    # With the edges as structs, Spark sums the sorted slices in turn and needs no hash table.
     slices = (
-        sliced.withColumn(neighbour, F.lag(F.struct(*values), step).over(in_slice))
+        sliced.withColumn(neighbour, beside)
+        .withColumns(inner)
         .groupBy("_cell", "_slice", key)
         .agg(
-            *[F.sum(value).alias(f"_inner_{name}") for name, value in inner.items()],
-            *[far(name, time).alias(f"_far_{name}") for name in values],
-            *[near(name, time).alias(name) for name in values],
+            *[F.sum(name).alias(name) for name in inner],
+            far(F.struct(*values), time).alias("_far"),
+            near(F.struct(*values), time).alias("_near"),
         )
     )
-    far_moment = F.struct(*[F.col(f"_far_{name}").alias(name) for name in values])
-    across = F.lag(far_moment, step).over(Window.partitionBy(key).orderBy("_slice"))
+    across = F.lag("_far", step).over(Window.partitionBy(key).orderBy("_slice"))
     sums = [f"coalesce(_inner_{name} + {name}, _inner_{name}, {name}) AS {name}" for name in totals]
-    cuts = slices.withColumn(neighbour, across).withColumns(dict(totals))
+    cuts = slices.select(key, *inner, "_near.*", across.alias(neighbour)).withColumns(dict(totals))
     return cuts.selectExpr(key, time, *sums)
 
 

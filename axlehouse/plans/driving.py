@@ -13,7 +13,7 @@ from axlehouse.functions.clock import event_date, seconds, time_slice
 from axlehouse.functions.geo import has_fix, haversine_km
 from axlehouse.functions.sensors import in_range
 from axlehouse.operators.joins import lookup_join
-from axlehouse.operators.sequences import number_spells, slice_totals, steps_where
+from axlehouse.operators.sequences import gather_slices, number_spells, slice_totals, steps_where
 from axlehouse.plans.vehicles import vehicle_kinds
 from axlehouse.sources.datasets import read_table, read_tables
 from axlehouse.storage import checkpointed
@@ -86,6 +86,7 @@ def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def distances(telemetry: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
     """Sum the hops between consecutive fixes. A hop belongs to the day on which it ends."""
     fixes = _least_per_moment(placed_readings(telemetry).where(has_fix()), "gps_lat", "gps_lon")
+    fixes = gather_slices(fixes, "vehicle_id", "event_ts")
     is_hop = _follows_within(max_gap)
     totals = {
         "fixes": F.lit(1),

@@ -10,7 +10,15 @@ from axlehouse.functions.clock import time_slice
 from axlehouse.operators.joins import as_of_join
 from axlehouse.operators.sequences import SLICE, flagged_runs, with_position, with_previous
 from axlehouse.plans.diagnostics import implausible_readings
-from tests.support import deliver, reading, session_settings
+from axlehouse.plans.driving import daily_distance
+from tests.support import (
+    assert_meets_specification,
+    at,
+    bytes_shuffled,
+    deliver,
+    reading,
+    session_settings,
+)
 
 ROWS = 50_000
 
@@ -64,3 +72,17 @@ def test_sorting_copies_of_one_reading(spark, tmp_path):
         folder = deliver(tmp_path, telemetry=[reading(fuel_pct=127.5)] * 500)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
         assert_spread(implausible_readings(spark, folder), 8000)
+
+
+def test_a_stuck_clock_is_folded_before_the_fixes_are_shuffled(spark, tmp_path):
+    stuck = [reading(gps_lat=10 + number / ROWS, gps_lon=70.0) for number in range(ROWS)]
+    others = [
+        reading(vehicle_id, time, gps_lat=latitude, gps_lon=70.5)
+        for vehicle_id in ("A", "", None)
+        for time in (at(minutes=-10), at(minutes=20), at(minutes=45), at(minutes=70), None)
+        for latitude in (11.0, 11.0, 12.0, None)
+    ]
+    folder = deliver(tmp_path, telemetry=stuck + others)
+    before = bytes_shuffled(spark)
+    assert assert_meets_specification("daily_distance", daily_distance(spark, folder), folder) == 4
+    assert bytes_shuffled(spark) - before < ROWS

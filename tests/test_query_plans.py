@@ -47,6 +47,16 @@ def test_ordered_reports_read_the_readings_once(spark, folder, name):
     assert len(re.findall(r"Window \(\d+\)", final_plan)) == 2
 
 
+def test_distances_shuffle_the_fixes_without_helper_columns(spark, folder):
+    plan = physical_plan(JOBS["daily_distance"](spark, folder))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", re.sub(r"#\d+L?", "", plan))
+    assert len(shuffled) == 3
+    assert shuffled[1] == "vehicle_id, event_ts, gps_lat, gps_lon"
+    # The slices are summed in the window's order: no further sort, and no hash table.
+    assert len(re.findall(r"Arguments: \[_cell\S+ ASC", plan)) == 1
+    assert not re.search(r"\) HashAggregate\n.*\nKeys .*_cell", plan)
+
+
 def test_each_line_is_parsed_once(spark, folder):
     documents = type_documents(read_table(spark, folder, "telemetry_raw"))
     assert physical_plan(documents).count("from_json") == 1
