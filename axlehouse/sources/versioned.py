Stop caching a batch that stream_dedupe_readings reads only once

Symptom: stream_dedupe_readings copied its first batch, which is the whole backlog, into the cache and then scanned that copy once.
Evidence: On 0.08 GB, a stage of its own read 3,440,804 rows into a 243 MB cache, though an empty table leaves nothing to compare them with.
Fix: Cache a batch only when the table has stored days, since only the comparison with them reads it again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 630 -> 515 s, shuffle 3.87 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 1.79 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 3313 -> 2061 s, shuffle 23.47 -> 23.23 GB, spill 10.12 -> 0.00 GB, read 23.82 -> 11.47 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 570 -> 638 MB; with hot keys, at 1 GB of input CPU 701 -> 495 s, shuffle 3.85 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 1.79 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -145,11 +145,14 @@ class DatedLog(VersionedTable):
         self._day = f"{self._date} AS _part"
         self._order = order
 
+    def has_days(self) -> bool:
+        """Whether any day has been filed yet. No file is opened to tell."""
+        return self._folders.exists(f"{self.home}/parts")
+
     def same_days_as(self, rows: DataFrame) -> DataFrame:
         """The current rows of the days on which ``rows`` fall. Other days are not even listed."""
-        has_rows = self._folders.exists(f"{self.home}/parts")
         # One row per date: the calendar bounds what is collected.
-        days = rows.selectExpr(self._day).distinct().collect() if has_rows else []
+        days = rows.selectExpr(self._day).distinct().collect() if self.has_days() else []
         return self._scan(self._current([day for (day,) in days]), self.schema)
 
     def file_statistics(self) -> DataFrame:

@@ -57,8 +57,14 @@ def _written_to(rows: DataFrame, folder: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors during the block. Lost parts are computed again."""
+def cached(rows: DataFrame, reused: bool = True) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors during the block. Lost parts are computed again.
+
+    Rows that are not ``reused`` are left alone: keeping them would only add a pass.
+    """
+    if not reused:
+        yield rows
+        return
     try:
         yield rows.persist()
     finally:

@@ -54,7 +54,8 @@ def dedupe_task(readings: DataFrame, unique: DatedLog, log: RunLog | None = None
     """
 
     def append_unseen(batch: DataFrame, label: str) -> None:
-        with cached(batch):
+        # Only the comparison with stored days reads a batch more than once.
+        with cached(batch, reused=unique.has_days()):
             unique.write(unseen(batch, unique), label)
 
     hour = time_slice("event_ts", timedelta(hours=1)).alias("event_hour")

@@ -20,6 +20,7 @@ from axlehouse.streaming.processing import (
     stream_process_telemetry,
     telemetry_backfill,
 )
+from axlehouse.streaming.readings import stream_dedupe_readings
 from axlehouse.streaming.tasks import RunLog, Task
 from tests.odd_fleet import odd_fleet
 from tests.support import (
@@ -31,6 +32,7 @@ from tests.support import (
     day,
     deliver,
     order,
+    physical_plan,
     reading,
     session_settings,
     vehicle,
@@ -184,6 +186,22 @@ def test_a_small_batch_shuffles_no_rows_of_other_vehicles(spark, tmp_path, name)
     assert run(fleet[:3]) < 20_000
 
 
+def test_readings_are_cached_only_to_be_compared_with_stored_ones(spark, tmp_path, monkeypatch):
+    write, from_cache = StoredTable.write, []
+
+    def watched(table, rows, label=None):
+        from_cache.append("InMemoryRelation" in physical_plan(rows))
+        write(table, rows, label)
+
+    monkeypatch.setattr(StoredTable, "write", watched)
+    odd = [reading(), reading(dtc_codes=[]), reading(""), reading(None), reading(None, None)]
+    for wave, distinct in ([], 0), (odd * 2, 5), ([*odd, reading("B")] * 2, 6):
+        folder = deliver(tmp_path, telemetry=wave)
+        unique = stream_dedupe_readings(spark, folder, str(tmp_path / "output"))
+        assert assert_meets_specification("stream_dedupe_readings", unique, folder) == distinct
+    assert from_cache == [False, False, True]
+
+
 def test_the_task_carries_on_where_a_backfill_ends(spark, tmp_path):
     output = str(tmp_path / "output")
     task, backfill = stream_process_telemetry, telemetry_backfill
