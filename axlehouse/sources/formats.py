@@ -27,9 +27,13 @@ from axlehouse.storage import checkpointed
 # The reason given to headers and blank lines, which are neither loaded nor counted as rejects.
 NOT_A_RECORD = "not_a_record"
 
+# Only a line with an odd number of quotes can begin or end a record of several lines. A stage that
+# has looked for such lines adds the column MAY_BE_ODD, which is false where it found none.
+ODD_QUOTES = "(octet_length(line_text) - octet_length(replace(line_text, chr(34)))) % 2 = 1"
+MAY_BE_ODD = "_may_be_odd"
+
 _IS_BLANK = "line_text RLIKE " + literal(r"(?U)\A\s*+\z")
 _RECORD = "if(endswith(line_text, chr(13)), left(line_text, length(line_text) - 1), line_text)"
-_ODD_QUOTES = "(octet_length(line_text) - octet_length(replace(line_text, chr(34)))) % 2 = 1"
 _LINE = ["file_path", "line_no"]
 _LINE_ORIGIN = [name for name in STAGE_LINE.names if name != "line_text"]
 
@@ -110,8 +114,10 @@ def join_quoted_lines(lines: DataFrame, fields: int) -> DataFrame:
     The lines are joined only if they make a sound record with ``fields`` fields. Otherwise the
     first stays alone, to be rejected, and the last is free to open a record of its own.
     """
+    # If the stage has ruled out all lines, adaptive execution drops this scan of its files.
+    suspects = lines.where(MAY_BE_ODD) if MAY_BE_ODD in lines.columns else lines
     turns = checkpointed(
-        lines.where(_ODD_QUOTES).selectExpr(
+        suspects.where(ODD_QUOTES).selectExpr(
             *_LINE,
             f"{_commas('line_text || chr(34)')} AS opening",
             f"{_commas(f'chr(34) || {_RECORD}')} AS closing",
@@ -127,7 +133,7 @@ def join_quoted_lines(lines: DataFrame, fields: int) -> DataFrame:
     )
     # A line in between may close the quoted field and open another. A broken one spoils the count.
     inner_commas = f"coalesce({_commas('chr(34) || line_text || chr(34)')}, {fields}) AS commas"
-    inner = lines.where(f"contains(line_text, chr(34)) AND NOT {_ODD_QUOTES}")
+    inner = lines.where(f"contains(line_text, chr(34)) AND NOT {ODD_QUOTES}")
     sound = (
         _lines_of(candidates.drop("commas"))
         .join(inner.selectExpr(*_LINE, inner_commas), _LINE)

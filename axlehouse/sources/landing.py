@@ -80,7 +80,8 @@ class LandingTable(AppendTable):
 
     def load(self, stage: Stage, load_ts: datetime | None = None) -> None:
         """Bulk-load the feed's files that are not in the history yet, skipping their bad lines."""
-        lines = stage.read(self.feed.pattern, self.history() if self.labels() else None)
+        loaded = self.history() if self.labels() else None
+        lines = stage.read(self.feed.pattern, loaded, check_quotes=self.feed.multiline)
         self.write(self.feed.parse(lines, load_ts), f"bulk-{self.count_written('bulk')}")
 
     def recover(self, dialect: CsvDialect, load_ts: datetime | None = None) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from axlehouse.operators.joins import lookup_join
 from axlehouse.sources.datasets import FILE_STREAM_OPTIONS, read_table, stream_table
+from axlehouse.sources.formats import MAY_BE_ODD, ODD_QUOTES
 from axlehouse.storage import Folders
 
 _MIN_BLOCKS_SETTING = "spark.sql.files.minPartitionNum"
@@ -21,8 +22,13 @@ class Stage(Protocol):
     def files(self) -> DataFrame:
         """``file_path``, ``size_bytes`` and ``last_modified`` of every file."""
 
-    def read(self, pattern: str, loaded: DataFrame | None = None) -> DataFrame:
-        """The lines of the matching files, except the files that ``loaded`` lists."""
+    def read(
+        self, pattern: str, loaded: DataFrame | None = None, check_quotes: bool = False
+    ) -> DataFrame:
+        """The lines of the matching files, except the files that ``loaded`` lists.
+
+        With ``check_quotes``, a stage that passes over its files anyway adds ``MAY_BE_ODD``.
+        """
 
     def stream(self, pattern: str) -> DataFrame:
         """The content of the matching files as they arrive, for :meth:`lines_of`."""
@@ -48,7 +54,9 @@ class TableStage:
             F.max("arrived_at").alias("last_modified"),
         )
 
-    def read(self, pattern: str, loaded: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, pattern: str, loaded: DataFrame | None = None, check_quotes: bool = False
+    ) -> DataFrame:
         return self.lines_of(read_table(*self._table).where(path_matches(pattern)), loaded)
 
     def stream(self, pattern: str) -> DataFrame:
@@ -78,7 +86,9 @@ class FolderStage:
             F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"),
         )
 
-    def read(self, pattern: str, loaded: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, pattern: str, loaded: DataFrame | None = None, check_quotes: bool = False
+    ) -> DataFrame:
         # Numbering lines takes two passes, which must cut the files into the same blocks. Unless
         # this setting is fixed, the cut follows the number of executors, and that may change.
         if self._spark.conf.get(_MIN_BLOCKS_SETTING, None) is None:
@@ -90,25 +100,32 @@ class FolderStage:
             waiting = _without_files(self.files().where(path_matches(pattern)), loaded)
             oldest = waiting.agg(F.min("last_modified").cast("string")).first()[0]
             content = content.where(F.col("arrived_at") >= F.lit(oldest).cast("timestamp_ntz"))
-        return self.lines_of(content, loaded)
+        return self.lines_of(content, loaded, check_quotes)
 
     def stream(self, pattern: str) -> DataFrame:
         reader = self._spark.readStream.options(**FILE_STREAM_OPTIONS)
         return self._content(reader.text(self._root, **self._options), pattern)
 
-    def lines_of(self, batch: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+    def lines_of(
+        self, batch: DataFrame, loaded: DataFrame | None = None, check_quotes: bool = False
+    ) -> DataFrame:
         # A task knows only a line's position in its own input. A first pass counts the lines of
         # each block, which tells how far those positions are from the file's line numbers.
         block = ["file_path", "block_start"]
         content = batch.withColumn("position", F.monotonically_increasing_id())
         lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block_start"))
+        checks = {MAY_BE_ODD: F.bool_or(F.expr(ODD_QUOTES))} if check_quotes else {}
         shifts = (
             content.groupBy(*block)
-            .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
-            .select(*block, (lines_so_far - F.col("last_position")).alias("shift"))
+            .agg(
+                F.count("*").alias("lines"),
+                F.max("position").alias("last_position"),
+                *[check.alias(name) for name, check in checks.items()],
+            )
+            .select(*block, (lines_so_far - F.col("last_position")).alias("shift"), *checks)
         )
         return lookup_join(content, _without_files(shifts, loaded), block).selectExpr(
-            "file_path", "position + shift AS line_no", "line_text", "arrived_at"
+            "file_path", "position + shift AS line_no", "line_text", "arrived_at", *checks
         )
 
     def _content(self, text: DataFrame, pattern: str) -> DataFrame:

@@ -107,10 +107,18 @@ def physical_plan(rows) -> str:
 
 def bytes_shuffled(spark) -> int:
     """How many bytes all stages of the session have shuffled so far."""
+    return _totals(spark).totalShuffleWrite()
+
+
+def bytes_read(spark) -> int:
+    """How many bytes of input all stages of the session have read so far."""
+    return _totals(spark).totalInputBytes()
+
+
+def _totals(spark):
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
-    executors = context.statusStore().executorList(True)
-    return executors.head().totalShuffleWrite()
+    return context.statusStore().executorList(True).head()
 
 
 def _sort_key(row: tuple) -> list:

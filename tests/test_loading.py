@@ -18,7 +18,7 @@ from axlehouse.schemas import schema_of
 from axlehouse.sources.landing import MAINTENANCE_FEED, TELEMETRY_FEED, Feed, LandingTable
 from axlehouse.sources.stages import FolderStage
 from axlehouse.streaming.pipes import pipe
-from tests.support import assert_rows, at, day, deliver, session_settings, staged
+from tests.support import assert_rows, at, bytes_read, day, deliver, session_settings, staged
 
 SALES = Feed("sales", "csv", ".*pos.*[.]csv", schema_of(id=LongType(), reason=StringType()))
 
@@ -166,6 +166,35 @@ def test_a_stray_quote_costs_only_its_own_line(spark, tmp_path, stage, stage_fol
     assert_rows(table.history(), [(101, 2), (3, 1)], "rows_loaded", "rows_rejected")
 
 
+def test_files_without_an_open_quote_are_read_only_twice(spark, tmp_path, stage, stage_folder):
+    text = "id,reason\n" + f'1,"a ""b"", {"c" * 1000}"\n,\n2,""\r\n\nx,y\n' * 1000
+    (stage_folder / "pos1.csv").write_text(text)
+    (stage_folder / "pos2.csv").write_text("")
+    table = LandingTable(spark, str(tmp_path / "t"), replace(SALES, multiline=True))
+    before = bytes_read(spark)
+    table.load(stage)
+    # Once to number the lines, and once to parse them.
+    assert round((bytes_read(spark) - before) / len(text)) == 2
+    expected = [(1, 'a "b", ' + "c" * 1000), (None, None), (2, "")]
+    assert_rows(table.read(), expected * 1000, "id", "reason")
+    assert_rows(table.history(), [(3000, 1000)], "rows_loaded", "rows_rejected")
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_a_record_may_span_blocks_without_quotes(spark, stage, stage_folder, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("without_broadcasts")
+    table = LandingTable(spark, str(stage_folder.parent / "t"), replace(SALES, multiline=True))
+    table.load(stage)
+    reason = "line\n" * 1000
+    (stage_folder / "pos1.csv").write_text(f'id,reason\n1,"{reason}"\n2,b')
+    (stage_folder / "pos2.csv").write_text("id,reason\n3,c")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        table.load(stage)
+    expected = [(1, reason, 2), (2, "b", 1003), (3, "c", 2)]
+    assert_rows(table.read(), expected, "id", "reason", "line_no")
+
+
 def test_rejected_orders_are_recovered_once(spark, tmp_path):
     lines = [
         "header",
