@@ -129,6 +129,12 @@ class LandingTable(AppendTable):
     def _recovered(self) -> DataFrame:
         return self.read_batches(*self._series("recovery"))
 
+    def _row_counts(self, recount: bool) -> DataFrame:
+        # A write of rows that are typed already, such as recovered ones, leaves no history.
+        if recount or len(self._in_batches(_HISTORY)) < len(self.labels()):
+            return super()._row_counts(recount)
+        return self.history().selectExpr("rows_loaded AS rows")
+
     def _rejects(self) -> DataFrame:
         rejected = self._quarantined().where(F.col("reason") != NOT_A_RECORD)
         if not self.count_written("recovery"):

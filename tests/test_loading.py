@@ -15,8 +15,10 @@ from axlehouse.plans.loads import (
     recover_rejected_orders,
 )
 from axlehouse.schemas import schema_of
+from axlehouse.sources.formats import CsvDialect
 from axlehouse.sources.landing import MAINTENANCE_FEED, TELEMETRY_FEED, Feed, LandingTable
 from axlehouse.sources.stages import FolderStage
+from axlehouse.sources.tables import RowCountError
 from axlehouse.streaming.pipes import pipe
 from tests.support import assert_rows, at, bytes_read, day, deliver, session_settings, staged
 
@@ -81,6 +83,36 @@ def test_bad_lines_are_set_aside_and_counted(stage, stage_folder, sales):
     )
 
 
+def test_a_load_is_checked_without_reading_its_rows_again(stage, stage_folder, sales, monkeypatch):
+    monkeypatch.setattr(sales, "read", lambda: pytest.fail("the stored rows were read again"))
+    sales.load(stage)
+    sales.expect_rows(0, recount=False)
+    for name in ("pos1.csv", "pos2.csv"):
+        (stage_folder / name).write_text("id,reason\n1,a\n1,a\n,\n\nx,b\n")
+        sales.load(stage)
+    sales.expect_rows(8, recount=False)
+    for wrong in (7, 9):
+        with pytest.raises(RowCountError):
+            sales.expect_rows(wrong, recount=False)
+
+
+def test_recovered_rows_count_although_they_are_in_no_history(stage, stage_folder, sales):
+    (stage_folder / "pos.csv").write_text("id,reason\n1,a\n2;b\nx,c\n")
+    sales.load(stage)
+    sales.recover(CsvDialect(separators=";"))
+    assert sales.read().count() == 2
+    sales.expect_rows(3, recount=False)
+
+
+def test_a_recount_finds_a_lost_file(tmp_path, stage, stage_folder, sales):
+    (stage_folder / "pos.csv").write_text("id,reason\n1,a\n")
+    sales.load(stage)
+    (stored,) = tmp_path.glob("sales/*/*/*.parquet")
+    stored.unlink()
+    with pytest.raises(RowCountError):
+        sales.expect_rows(1)
+
+
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_lines_are_numbered_across_a_large_file(spark, stage, stage_folder, request, broadcast):
     if not broadcast:
